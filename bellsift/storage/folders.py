@@ -1,0 +1,46 @@
+"""Looking into folders on whichever file system Spark is set up to reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def has(self, name: str = "") -> bool:
+        """Whether this entry exists or, without a name, the folder itself."""
+        return self._file_system.exists(self._child(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names of the entries of the folder, or of one of its subfolders."""
+        folder = self._child(subfolder)
+        if not self._file_system.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
+
+    def mark(self, name: str) -> None:
+        """Leave an empty marker file."""
+        self._file_system.createNewFile(self._child(name))
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside `parent`. It goes when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._child(""))
+        self._file_system.deleteOnExit(self._child(""))
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was written into it."""
+        self._file_system.delete(self._child(""), True)
+        self._file_system.cancelDeleteOnExit(self._child(""))

@@ -1,0 +1,72 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bellsift.storage.folders import TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope", default=None)
+_application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="bellsift-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may do without one."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """The given folder or, for a caller that only wants the result, an unused one in the shared folder."""
+    return output_dir or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes inside the block when the block ends, so a long job doesn't pile it up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _scratch(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scope.get():
+        return scoped
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_scratch:
+        _application_scratch[key] = TemporaryFolder(spark, shared_folder(spark))
+    return _application_scratch[key]
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a table in the shared folder, and go on from that table.
+
+    This cuts lineage in a way that survives the loss of executors. Unlike `checkpoint()`, it lets
+    later steps read only the columns they need and plan their joins on a measured size. The table
+    is read through `spark`, by default the rows' own session, and lasts as long as the enclosing
+    `scratch_scope` or else the application.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
