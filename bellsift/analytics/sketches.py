@@ -14,8 +14,8 @@ LOT_PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 RATIO_STEPS = 250
-# 2**14 HyperLogLog registers give a standard error of 0.8 %.
-REGISTER_BITS = 14
+# A theta sketch that keeps the 2**14 lowest hashes has a standard error of 0.8 %.
+SKETCH_BITS = 14
 # With this many counters, a frequent-items estimate is off by less than 0.1 % of the day's prints.
 TRACKED_SYMBOLS = 4096
 # Halfway between the share that must be reported, 1 %, and the share that must not, 0.5 %.
@@ -39,23 +39,25 @@ def buying_breadth(raw_prints: DataFrame) -> DataFrame:
     """How many different symbols saw large buys each day, in the seven days up to it and ever before.
 
     The prints are read once, into one sketch a day; the windows only merge those few sketches.
+    A theta sketch depends on nothing but the set of symbols, so neither repeated prints nor the
+    way the table is split into files can move an estimate.
     """
     # The sketch skips empty strings, but an empty code is a symbol, so it is given hashes.
     days = (
         large_prints(raw_prints)
         .where("is_buy")
         .groupBy("run_date")
-        .agg(F.count("*").alias("prints"), F.hll_sketch_agg(F.xxhash64("symbol"), REGISTER_BITS).alias("sketch"))
+        .agg(F.count("*").alias("prints"), F.theta_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("sketch"))
     )
 
     def distinct_over(window: WindowSpec) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(window))
+        return F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS).over(window))
 
     calendar = Window.orderBy(F.unix_date("run_date"))
     return days.select(
         "run_date",
         "prints",
-        F.hll_sketch_estimate("sketch").alias("symbols_day"),
+        F.theta_sketch_estimate("sketch").alias("symbols_day"),
         distinct_over(calendar.rangeBetween(-6, 0)).alias("symbols_week"),
         distinct_over(calendar.rangeBetween(Window.unboundedPreceding, 0)).alias("symbols_to_date"),
     )

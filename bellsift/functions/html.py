@@ -179,6 +179,11 @@ class Element:
         pattern = rf"\A(?s:.*?){self._opening}({self._content})"
         return F.get(F.regexp_extract_all(fragment, F.lit(pattern), 1), 0)
 
+    def first_inside(self, outer: "Element", fragment: ColumnOrName) -> Column:
+        """The same as `self.first(outer.first(fragment))`, without reading a long outer element to its end."""
+        up_to_inner = F.regexp_extract(fragment, f"{outer._opening}(?s:.*?){self._opening}{self._content}", 0)
+        return self.first(outer.first(up_to_inner))
+
     def first_or_whole(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element, or the whole fragment if there is none."""
         return F.regexp_extract(fragment, rf"\A(?:(?s:.*?){self._opening})?({self._content})", 1)

@@ -12,8 +12,9 @@ DEFAULT_LINK_BASE = "https://screen.example"
 CHART_KINDS = ("tc_overview", "tc_detail", "bp", "pc")
 GRID_KINDS = ("nr", "m")
 GRID_WORDS = {"daily": "daily", "cumulative": "cummulative"}
-CHART_PATH = "screenshot/{run_date}_{symbol}_{kind}.png"
-GRID_PATH = "screenshot/{run_date}_{kind}_{word}.png"
+CHART_NAME = "{run_date}_{symbol}_{kind}.png"
+GRID_NAME = "{run_date}_{kind}_{word}.png"
+SHOT_FOLDER = "screenshot/"
 
 
 def detail_link(link_base: str = DEFAULT_LINK_BASE) -> Column:
@@ -21,13 +22,13 @@ def detail_link(link_base: str = DEFAULT_LINK_BASE) -> Column:
     return F.concat(F.lit(f"{link_base.rstrip('/')}/stock_detail/"), "symbol")
 
 
-def chart_paths() -> Column:
+def chart_paths(folder: str = SHOT_FOLDER) -> Column:
     """The chart screenshots of a row's `symbol` on its `run_date`."""
-    return F.transform(text_array(CHART_KINDS), lambda kind: render(CHART_PATH, kind=kind))
+    return F.transform(text_array(CHART_KINDS), lambda kind: render(folder + CHART_NAME, kind=kind))
 
 
-def grid_paths() -> Column:
+def grid_paths(folder: str = SHOT_FOLDER) -> Column:
     """The grid screenshots of a row's `report` on its `run_date`; none for reports without a grid."""
     word = translate_by(GRID_WORDS, "report")
-    paths = F.transform(text_array(GRID_KINDS), lambda kind: render(GRID_PATH, kind=kind, word=word))
+    paths = F.transform(text_array(GRID_KINDS), lambda kind: render(folder + GRID_NAME, kind=kind, word=word))
     return F.when(word.isNotNull(), paths).otherwise(text_array([]))

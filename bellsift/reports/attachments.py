@@ -14,13 +14,10 @@ def expected_files(lists: DataFrame) -> DataFrame:
 
     The first row of a list also stands in for the list's summary.
     """
-    own = F.struct("list_pos", "symbol", chart_paths().alias("paths"))
-    summary = F.struct(
-        F.lit(0).cast("bigint").alias("list_pos"), F.lit(None).cast("string").alias("symbol"), grid_paths().alias("paths")
-    )
+    own = F.struct("list_pos", "symbol", chart_paths(folder="").alias("names"))
+    summary = F.struct(F.lit(0).alias("list_pos"), F.lit(None).alias("symbol"), grid_paths(folder="").alias("names"))
     messages = lists.select(*LIST_KEY, F.inline(F.array(own, F.when(F.col("list_pos") == 1, summary))))
-    slots = messages.select("*", F.posexplode("paths").alias("slot", "path"))
-    return slots.select(*LIST_KEY, "list_pos", "slot", "symbol", file_name("path").alias("file_name"))
+    return messages.select(*LIST_KEY, "list_pos", "symbol", F.posexplode("names").alias("slot", "file_name"))
 
 
 def newest_files(listing: DataFrame) -> DataFrame:

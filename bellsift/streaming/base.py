@@ -28,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self.checkpoint_dir = f"{output_dir}/checkpoints/{type(self).__name__}"
 
     def table(self, name: str, schema: str) -> DatedTable:
         """One of this job's tables."""
@@ -65,7 +66,7 @@ class StreamJob(ABC):
         return (
             self.prepare(reader.parquet(landing_dir))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self.process)
             .trigger(**trigger)
             .start()

@@ -2,9 +2,13 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bellsift.sources.tables import SCHEMAS, table_path
 
@@ -56,3 +60,22 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
         assert row.keys() == other.keys(), f"columns {list(row)} != {list(other)}"
         assert all(_is_same(row[name], other[name]) for name in row), f"{row} != {other}"
     assert len(got) == len(wanted), f"{len(got)} rows != {len(wanted)} rows"
+
+
+def table_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame of known size, made without starting Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)))
+
+
+def evaluate(spark: SparkSession, expression: Column, values, kind: str = "string") -> dict:
+    """What an expression over the column `value` gives for each of the values."""
+    rows = table_of(spark, f"place int, value {kind}", list(enumerate(values)))
+    results = dict(tuples(rows.select("place", expression.alias("result"))))
+    return {value: results[place] for place, value in enumerate(values)}
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark never reuses a name, so a rewrite shows as a change."""
+    return set(Path(folder).rglob("part-*.parquet"))
