@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.operators.chains import SHORT_CHAIN, follow_chains
+from bellsift.operators.frames import compute_once
 from bellsift.operators.ranking import keep_first
 from bellsift.sources import feed
 from bellsift.storage.workspace import materialize
@@ -11,22 +12,37 @@ from bellsift.storage.workspace import materialize
 _NO_CURSOR = "start"
 
 
+def _fields_by_page(pages: DataFrame) -> DataFrame:
+    """For each page and key, which of its prints have the key and their non-null values.
+
+    A row for each page and key, rather than for each print and key, is a hundred times fewer to aggregate.
+    """
+    parsed = feed.parse_pages(pages, "map<string,string>")
+    keyed = compute_once(parsed, prints=F.array_compact("records"))
+    names = F.array_distinct(F.flatten(F.transform("prints", lambda record: F.map_keys(record))))
+    return keyed.withColumn("field_name", F.explode(names)).select(
+        "page_id",
+        "field_name",
+        F.transform("prints", lambda record: F.map_contains_key(record, F.col("field_name"))).alias("has_field"),
+        F.array_compact(F.transform("prints", lambda record: F.try_element_at(record, "field_name"))).alias("texts"),
+    )
+
+
 def field_census(pages: DataFrame, search: str = "lot") -> DataFrame:
     """Every key that any print has, how often it is there and filled, and its first value as text.
 
     `name_matches` marks the keys that contain `search` in any case, and `chosen` the one of those
     that turns up first.
     """
-    records = feed.parse_pages(pages, "map<string,string>").select("page_id", F.posexplode("records").alias("place", "record"))
-    fields = records.select("*", F.explode(F.array_distinct(F.map_keys("record"))).alias("field_name"))
-    text, seen_at = F.try_element_at("record", "field_name"), F.struct("page_id", "place")
     census = materialize(
-        fields.groupBy("field_name").agg(
-            F.count("*").alias("present"),
-            F.count(text).alias("filled"),
-            F.min_by(text, F.when(text.isNotNull(), seen_at)).alias("first_text"),
+        _fields_by_page(pages)
+        .groupBy("field_name")
+        .agg(
+            F.sum(F.array_size(F.array_remove("has_field", False))).alias("present"),
+            F.sum(F.array_size("texts")).alias("filled"),
+            F.min_by(F.get("texts", 0), F.when(F.array_size("texts") > 0, F.col("page_id"))).alias("first_text"),
             F.lower("field_name").contains(search.lower()).alias("name_matches"),
-            F.min(seen_at).alias("first_seen"),
+            F.min(F.struct("page_id", F.array_position("has_field", True))).alias("first_seen"),
         )
     )
     first_match = census.where("name_matches").agg(F.min_by("field_name", F.struct("first_seen", "field_name")))

@@ -3,6 +3,9 @@
 Pass a page through `tidy` once. After that every `<name ...>` in it is a real tag, so the other
 functions can find things by pattern, without building a tree and without leaving the JVM. Pages
 are expected as a browser saves them, with their elements closed.
+
+Repeated groups in the patterns are possessive, so that matching neither backtracks nor uses up the
+stack, however long a page is.
 """
 
 import re
@@ -22,36 +25,38 @@ MAX_SELF_NESTING = 32
 # The characters that stay escaped in a tidy page, `&` last so that nothing is decoded twice.
 _ESCAPES = {character: escape(character) for character in "<>\"'&"}
 
-_NAME_END = r"(?=[\s/>])"
+# Spark searches a map from the front, so the entities that browsers write come first.
+_NAMED_CHARACTERS = {
+    name: escape(html5[name]) for name in ("nbsp;", "amp;", "lt;", "gt;", "quot;", *html5) if name.endswith(";")
+}
+# Numbers that don't simply give the character of that code: browsers read 128 to 159 as Windows-1252.
+_SPECIAL_CODES = {
+    **{str(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)},
+    **{str(ord(character)): escaped for character, escaped in _ESCAPES.items()},
+}
+
 _TAG_START = "</?[a-zA-Z]"
-_INERT = (
-    r"<(?s:!--.*?(?:-->|\z)"
-    rf"|(?i:script{_NAME_END}.*?(?:</script\s*>|\z))"
-    rf"|(?i:style{_NAME_END}.*?(?:</style\s*>|\z)))"
-)
-_ANY_TAG = rf"""{_TAG_START}(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-_PLAIN_TAG = rf"""{_TAG_START}(?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+>"""
-_PLAIN_PAGE = rf"\A(?:[^<]++|{_INERT}|{_PLAIN_TAG}|(?!{_TAG_START})<)*+\z"
-_TOKEN = rf"[^<]++|{_INERT}|{_ANY_TAG}|<"
-_RARE_ENTITY = r"&(?!(?:amp|lt|gt|quot|nbsp);)(?:#[0-9]++|#[xX][0-9a-fA-F]++|[a-zA-Z][a-zA-Z0-9]*+);"
+_INERT = r"(?is:<(?:!--.*?(?:-->|\z)|script[\s/>].*?(?:</script\s*>|\z)|style[\s/>].*?(?:</style\s*>|\z)))"
+_ANY_TAG = rf"""{_TAG_START}[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
+_PLAIN_TAG = r"""<(?![!]|(?i:s(?:cript|tyle))[\s/>])[^<>"']*+(?:"[^<>"]*+"[^<>"']*+)*+>"""
+_PLAIN_STRETCH = rf"(?:[^<]++|{_PLAIN_TAG})++"
 _TIDY_TAG = "<[a-zA-Z/!][^>]*+>"
 
 
-def _escape_inside_tags(page: Column) -> Column:
-    """Escape angle brackets in attribute values. Only pages that have any are taken apart."""
+def _without_false_tags(page: Column) -> Column:
+    """Cut the page into long stretches of plain markup and the few pieces between them that need care."""
 
-    def escaped(token: Column) -> Column:
-        inside = F.regexp_replace(F.regexp_replace(token, r"(?!\A)<", "&lt;"), r">(?!\z)", "&gt;")
-        return F.when(token.rlike(rf"\A(?!{_INERT}){_TAG_START}"), inside).otherwise(token)
+    def cleaned(piece: Column) -> Column:
+        escaped = F.regexp_replace(F.regexp_replace(piece, r"(?!\A)<", "&lt;"), r">(?!\z)", "&gt;")
+        is_unusual_tag = piece.rlike(rf"\A(?!{_PLAIN_TAG}){_TAG_START}")
+        return F.when(piece == "", "<!>").when(is_unusual_tag, escaped).otherwise(piece)
 
-    tokens = F.regexp_extract_all(page, F.lit(_TOKEN), 0)
-    return F.when(page.rlike(_PLAIN_PAGE), page).otherwise(F.array_join(F.transform(tokens, escaped), ""))
+    pieces = F.regexp_extract_all(page, F.lit(f"{_INERT}|({_PLAIN_STRETCH}|{_ANY_TAG}|<)"), 1)
+    return F.array_join(F.transform(pieces, cleaned), "")
 
 
 def _numbered_character(entity: Column) -> Column:
-    """The character of `&#233;` or `&#xE9;`. As in a browser, 128 to 159 are read as Windows-1252."""
-    special = {str(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
-    special |= {str(ord(character)): escaped for character, escaped in _ESCAPES.items()}
+    """The character of `#233;` or `#xE9;`; null for anything else."""
     code = F.coalesce(
         F.conv(F.regexp_extract(entity, "#[xX]0*([0-9a-fA-F]{1,6});", 1), 16, 10),
         F.regexp_extract(entity, "#0*([0-9]{1,7});", 1),
@@ -59,31 +64,30 @@ def _numbered_character(entity: Column) -> Column:
     number = code.try_cast("int")
     is_character = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
     character = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
-    return F.coalesce(translate_by(special, code), character, F.lit("\N{REPLACEMENT CHARACTER}"))
+    decoded = F.coalesce(translate_by(_SPECIAL_CODES, code), character, F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.when(entity.rlike(r"\A#(?:[0-9]+|[xX][0-9a-fA-F]+);"), decoded)
 
 
 def _decode_entities(page: Column) -> Column:
     """Decode every entity, except that characters with a meaning in markup stay escaped."""
-    named = {f"&{name}": escape(text) for name, text in html5.items() if name.endswith(";")}
 
-    def decoded(piece: Column) -> Column:
-        return (
-            F.when(~piece.rlike(rf"\A{_RARE_ENTITY}"), piece)
-            .when(piece.startswith("&#"), _numbered_character(piece))
-            .otherwise(F.coalesce(translate_by(named, piece), piece))
-        )
+    def decoded(piece: Column, place: Column) -> Column:
+        end = F.instr(piece, ";")
+        entity = F.left(piece, end)
+        character = F.coalesce(translate_by(_NAMED_CHARACTERS, entity), _numbered_character(entity))
+        after_ampersand = F.coalesce(F.concat(character, F.substr(piece, end + 1)), F.concat(F.lit("&"), piece))
+        return F.when(place == 0, piece).otherwise(after_ampersand)
 
-    pieces = F.regexp_extract_all(page, F.lit(f"{_RARE_ENTITY}|(?:[^&]++|(?!{_RARE_ENTITY})&)++"), 0)
-    joined = F.array_join(F.transform(pieces, decoded), "")
-    return F.replace(joined, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
+    return F.array_join(F.transform(F.split(page, "&"), decoded), "")
 
 
 def tidy(page: ColumnOrName) -> Column:
     """A page with nothing left in it that only looks like markup.
 
-    Comments, scripts and styles become the empty tag `<!>`, which still parts the text around it.
+    Comments, scripts and styles become the empty tag `<!>`, which still parts the text around it,
+    and angle brackets inside attribute values are escaped.
     """
-    return _decode_entities(F.regexp_replace(_escape_inside_tags(as_column(page)), _INERT, "<!>"))
+    return _decode_entities(_without_false_tags(as_column(page)))
 
 
 def _unescape(text: Column) -> Column:
@@ -99,30 +103,35 @@ def text_of(fragment: ColumnOrName) -> Column:
 
 def trimmed_text_of(fragment: ColumnOrName) -> Column:
     """The pieces of text between a tidy fragment's tags, each trimmed, joined without a separator."""
-    blanks = f"(?<!{WHITE_SPACE}){WHITE_SPACE}++"
-    padded_tag = rf"\A{blanks}|(?:{blanks})?{_TIDY_TAG}{WHITE_SPACE}*+|{blanks}\z"
-    return _unescape(F.regexp_replace(fragment, padded_tag, ""))
+    blanks = f"{WHITE_SPACE}(?<!{WHITE_SPACE}{{2}}){WHITE_SPACE}*+"
+    padding = rf"{_TIDY_TAG}{WHITE_SPACE}*+|\A{blanks}|{blanks}(?={_TIDY_TAG}|\z)"
+    return _unescape(F.regexp_replace(fragment, padding, ""))
 
 
 def _up_to_attribute(name: str) -> str:
     """A pattern from the end of a tag's name to the end of one attribute's name."""
-    wanted = rf"(?i:{re.escape(name)})(?=[\s=/>])"
+    wanted = rf"{re.escape(name)}(?=[\s=/>])"
     other = r"""[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-    return rf"(?:[\s/]*+(?!{wanted}){other})*+[\s/]*+{wanted}"
+    return rf"[\s/]*+(?:(?!{wanted}){other}[\s/]*+)*+{wanted}"
+
+
+def _first_match(fragment: ColumnOrName, pattern: str) -> Column:
+    """The first group of a pattern that matches at the start; unlike with `regexp_extract`, null if it doesn't."""
+    return F.get(F.regexp_extract_all(fragment, F.lit(rf"(?is)\A{pattern}"), 1), 0)
 
 
 def attribute_of(tag: ColumnOrName, name: str) -> Column:
     """The decoded value of an attribute of an opening tag; null if the tag lacks it."""
     value = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])[^\s>]*+|)"""
-    pattern = rf"\A<[^\s/>]++{_up_to_attribute(name)}{value}"
-    return _unescape(F.get(F.regexp_extract_all(tag, F.lit(pattern), 1), 0))
+    return _unescape(_first_match(tag, rf"<[^\s/>]++{_up_to_attribute(name)}{value}"))
 
 
 @dataclass(frozen=True)
 class Element:
     """Finds elements in tidy HTML: `Element("div").where("id", "prices").first(page)`.
 
-    `name` is a pattern, so `t[hd]` finds both kinds of cell. Left out, any element is found.
+    `name` is a pattern, so `t[hd]` finds both kinds of cell; left out, any element is found. As in
+    HTML itself, names match in any case and attribute values only in their own.
     """
 
     name: str = r"[a-z][^\s/>]*+"
@@ -130,60 +139,70 @@ class Element:
 
     def where(self, attribute: str, value: str) -> "Element":
         """Only elements whose attribute is exactly this value."""
-        return self._with_value(attribute, "{value}", value)
+        return self._with_value(attribute, "{value}(?=[{end}])", value)
 
     def where_word(self, attribute: str, word: str) -> "Element":
         """Only elements whose attribute lists this word, the way `class` lists classes."""
-        return self._with_value(attribute, r"(?:{any}*(?={any})\s)?{value}(?:(?={any})\s{any}*)?", word)
+        return self._with_value(attribute, r"(?:[^{end}\s]*+[^{end}\S])*?{value}(?=[{end}\s])", word)
 
     def where_part(self, attribute: str, part: str) -> "Element":
         """Only elements whose attribute contains this text."""
-        return self._with_value(attribute, "{any}*?{value}{any}*", part)
+        return self._with_value(attribute, "[^{end}]*?{value}", part)
 
     def _with_value(self, attribute: str, shape: str, value: str) -> "Element":
-        double, single, bare = (
-            shape.format(value=re.escape(value), any=any_character)
-            for any_character in ('[^"]', "[^']", r"""[^\s"'>]""")
-        )
-        quoted = rf"""(?:"{double}"|'{single}'|{bare}(?=[\s>]))"""
-        return Element(self.name, rf"{_up_to_attribute(attribute)}\s*+=\s*+{quoted}")
+        quotings = {'"': '"', "'": "'", """(?!["'])""": r"\s>"}
+        values = "|".join(start + shape.format(value=re.escape(value), end=end) for start, end in quotings.items())
+        return Element(self.name, rf"{_up_to_attribute(attribute)}\s*+=\s*+(?-i:{values})")
 
     @property
     def _opening(self) -> str:
-        return f"<(?i:{self.name}){_NAME_END}{self.condition}[^>]*+>"
+        return rf"<{self.name}(?=[\s/>]){self.condition}[^>]*+>"
 
     @property
-    def _content(self) -> str:
-        """Everything up to the element's own closing tag, passing over inner ones of the same name."""
-        name = f"(?i:{self.name}){_NAME_END}"
-        flat = f"[^<]++|<(?!/?{name})"
-        content = f"(?:{flat}|<{name})*+"
+    def _flat_content(self) -> str:
+        """Everything up to the next opening or closing tag of this name."""
+        return rf"[^<]*(?:<(?!/?{self.name}[\s/>])[^<]*)*+"
+
+    @property
+    def _nested_content(self) -> str:
+        """What may follow `_flat_content`: inner elements of the same name, each with the content after it."""
+        flat = self._flat_content
+        nested = f"(?:<(?!/){flat})*+"
         for _ in range(MAX_SELF_NESTING):
-            content = f"(?:{flat}|<{name}{content}(?:</)?+)*+"
-        return content
+            nested = f"(?:<(?!/){flat}{nested}<?+{flat})*+"
+        return nested
+
+    @property
+    def _content(self) -> str:
+        return self._flat_content + self._nested_content
 
     def occurs_in(self, fragment: ColumnOrName) -> Column:
         """Whether the fragment has such an element."""
-        return as_column(fragment).rlike(self._opening)
+        return as_column(fragment).rlike(f"(?i){self._opening}")
 
     def opening_tags(self, fragment: ColumnOrName) -> Column:
         """The opening tag of every such element, in document order, for `attribute_of`."""
-        return F.regexp_extract_all(fragment, F.lit(self._opening), 0)
+        return F.regexp_extract_all(fragment, F.lit(f"(?i){self._opening}"), 0)
 
     def every(self, fragment: ColumnOrName) -> Column:
         """The content of every such element, at any depth, in document order."""
-        return F.regexp_extract_all(fragment, F.lit(f"{self._opening}(?=({self._content}))"), 1)
+        # The content is captured by looking ahead. The search then skips only as far as an inner element.
+        pattern = rf"(?i){self._opening}(?=(({self._flat_content}){self._nested_content}))(?-i)\2"
+        return F.regexp_extract_all(fragment, F.lit(pattern), 1)
 
     def first(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element; null if there is none."""
-        pattern = rf"\A(?s:.*?){self._opening}({self._content})"
-        return F.get(F.regexp_extract_all(fragment, F.lit(pattern), 1), 0)
+        return _first_match(fragment, f".*?{self._opening}({self._content})")
 
     def first_inside(self, outer: "Element", fragment: ColumnOrName) -> Column:
         """The same as `self.first(outer.first(fragment))`, without reading a long outer element to its end."""
-        up_to_inner = F.regexp_extract(fragment, f"{outer._opening}(?s:.*?){self._opening}{self._content}", 0)
+        up_to_inner = _first_match(fragment, f"((?>.*?{outer._opening}).*?{self._opening}{self._content})")
         return self.first(outer.first(up_to_inner))
 
+    def first_or_empty(self, fragment: ColumnOrName) -> Column:
+        """The content of the first such element, or empty text if there is none."""
+        return F.regexp_extract(fragment, f"(?i){self._opening}({self._content})", 1)
+
     def first_or_whole(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element, or the whole fragment if there is none."""
-        return F.regexp_extract(fragment, rf"\A(?:(?s:.*?){self._opening})?({self._content})", 1)
+        return F.regexp_extract(fragment, rf"(?is)\A(?:.*?{self._opening})?({self._content})", 1)

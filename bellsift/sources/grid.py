@@ -24,7 +24,7 @@ def dated_pages(pages: DataFrame) -> DataFrame:
     The session shows only in the title, and a page may be saved long after it.
     """
     tidied = compute_once(spread_for_parsing(pages), markup=tidy("html")).drop("html")
-    titled = compute_once(tidied, label_text=text_of(Element("label").first(_SUMMARY.first("markup"))))
+    titled = compute_once(tidied, label_text=text_of(Element("label").first_inside(_SUMMARY, "markup")))
     return titled.withColumns({"run_date": bracketed_date("label_text"), "fetch_date": market_date("fetched_at")})
 
 
@@ -35,7 +35,7 @@ def _column_name(header_tag: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    value = Element("p").first_or_whole(F.coalesce(_CELL_VALUE.first(cell), F.lit("")))
+    value = Element("p").first_or_whole(_CELL_VALUE.first_or_empty(cell))
     return F.replace(trimmed_text_of(value), F.lit(_WATCHLIST_STAR))
 
 

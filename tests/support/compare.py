@@ -71,7 +71,7 @@ def table_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 
 def evaluate(spark: SparkSession, expression: Column, values, kind: str = "string") -> dict:
     """What an expression over the column `value` gives for each of the values."""
-    rows = table_of(spark, f"place int, value {kind}", list(enumerate(values)))
+    rows = table_of(spark, f"place int, value {kind}", list(enumerate(values))).repartition(2)
     results = dict(tuples(rows.select("place", expression.alias("result"))))
     return {value: results[place] for place, value in enumerate(values)}
 
