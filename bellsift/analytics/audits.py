@@ -54,14 +54,18 @@ def reconcile_feed(raw_prints: DataFrame, quotes: DataFrame) -> DataFrame:
     """For each day and symbol, whether the feed's prints fit the exchange's quote.
 
     Prints are added up by price first, so a busy symbol meets its quote with one row for each price.
+    Quotes are added below a left join, because a hot key can't be split in a full one.
     """
     by_price = (
-        valid_prints(raw_prints).groupBy(*QUOTE_KEY, "price").agg(F.count("*").alias("prints"), F.sum("lot").alias("lot"))
+        valid_prints(raw_prints)
+        .groupBy(*QUOTE_KEY, "price")
+        .agg(F.count("*").alias("prints"), F.sum("lot").alias("lot"))
     )
     is_outside = ~F.col("price").between(F.col("low_price"), F.col("high_price"))
     has_quote = F.col("lots").isNotNull()
+    limits = quotes.select(*QUOTE_KEY, "lots", "low_price", "high_price")
     days = (
-        by_price.join(quotes.select(*QUOTE_KEY, "lots", "low_price", "high_price"), list(QUOTE_KEY), "full")
+        stack([lookup(by_price, limits, QUOTE_KEY, "left"), limits])
         .groupBy(*QUOTE_KEY)
         .agg(
             F.coalesce(F.sum("prints"), F.lit(0)).alias("prints"),

@@ -6,8 +6,11 @@ market into one instant, so pairs of symbols are never listed:
 * Symbols are numbered, and the crowd of an instant is a bitmap cut into words of `WORD` symbols.
   A symbol is compared with a whole word at a time, and its links are counted as bits.
 * A link needs `min_dates` shared instants, so it also shows outside a symbol's `min_dates - 1` most
-  crowded ones. Those are not searched; they are only asked about words that were found elsewhere.
+  crowded ones. Those are spared the search, and only asked about words that were found elsewhere.
 * The search of any other crowded instant is split over `SALTS` keys.
+
+None of this drops a link. Only crowds that really meet on `min_dates` days, and so really have that
+many links, cost more than linear time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,30 +31,39 @@ _INSTANT = ["run_date", "traded_at"]
 def symbol_groups(raw_prints: DataFrame, min_dates: int = MIN_SHARED_DATES) -> DataFrame:
     """Each linked symbol with its number of `links` and the group that chains of links put it in."""
     ticks = materialize(_shared_ticks(raw_prints))
-    regulars = ticks.groupBy("symbol").agg(F.array_size(F.collect_set("run_date")).alias("dates"))
-    # Numbers follow the order of the symbols, so a group's lowest number is its lowest symbol.
-    numbers = materialize(with_position(regulars.where(F.col("dates") >= min_dates).select("symbol"), [], ["symbol"], "node"))
-    partners = materialize(_linked_words(lookup(ticks, numbers, ["symbol"]).drop("symbol"), min_dates))
+    nodes = materialize(_numbered_symbols(ticks, min_dates))
+    partners = materialize(_linked_words(lookup(ticks, nodes, ["symbol"]).drop("symbol"), min_dates))
 
-    members = connected_components(_spanning_edges(partners)).join(numbers, "node")
-    groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
     links = partners.groupBy("node").agg(F.sum(F.bit_count("bits")).alias("links"))
-    return lookup(members.join(links, "node"), groups, ["component"]).select("symbol", "group_symbol", "group_size", "links")
+    members = connected_components(_spanning_edges(partners)).join(nodes, "node")
+    groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
+    grouped = lookup(members.join(links, "node"), groups, ["component"])
+    return grouped.select("symbol", "group_symbol", "group_size", "links")
 
 
 def _shared_ticks(raw_prints: DataFrame) -> DataFrame:
-    """Each symbol once for each instant that it shares, with the size of that instant's `crowd`."""
-    ticks = raw_prints.select(*_INSTANT, F.col("code").alias("symbol")).dropna().distinct()
+    """Each symbol once for each of its instants that has several prints, with their number as `crowd`."""
+    ticks = raw_prints.select(*_INSTANT, F.col("code").alias("symbol")).dropna()
     crowds = ticks.groupBy(*_INSTANT).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return lookup(ticks, crowds, _INSTANT)
+    return lookup(ticks, crowds, _INSTANT).distinct()
+
+
+def _numbered_symbols(ticks: DataFrame, min_dates: int) -> DataFrame:
+    """The symbols that share instants on enough dates to have a link at all, each with a `node` number."""
+    symbols = ticks.groupBy("symbol").agg(F.array_size(F.collect_set("run_date")).alias("dates"))
+    return with_position(symbols.where(F.col("dates") >= min_dates).select("symbol"), [], ["symbol"], "node")
+
 
+def _own_word() -> Column:
+    return F.expr(f"node div {WORD}")
 
-def _word(node: Column) -> Column:
-    return F.call_function("div", node, F.lit(WORD))
 
+def _own_bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(node % {WORD}))")
 
-def _bit(node: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (node % WORD).cast("int"))
+
+def _united(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.bit_or("bits").alias("bits"))
 
 
 def _bits_set_in_at_least(times: int, masks: Column) -> Column:
@@ -61,26 +73,29 @@ def _bits_set_in_at_least(times: int, masks: Column) -> Column:
         carried = [mask, *(levels[level].bitwiseAND(mask) for level in range(times - 1))]
         return F.array(*(levels[level].bitwiseOR(bits) for level, bits in enumerate(carried)))
 
-    return F.aggregate(masks, F.array_repeat(F.lit(0).cast("bigint"), times), add, lambda levels: levels[times - 1])
+    return F.aggregate(masks, F.array_repeat(F.lit(0).cast("bigint"), times), add)[times - 1]
+
+
+def _search(ticks: DataFrame, crowds: DataFrame) -> DataFrame:
+    """For each node, word and date, the symbols that the node met in these ticks."""
+    salted_ticks = ticks.withColumn("salt", F.col("node") % SALTS)
+    salted_crowds = crowds.join(salted_ticks.select(*_INSTANT, "salt").distinct(), _INSTANT)
+    return _united(salted_ticks.join(salted_crowds, [*_INSTANT, "salt"]), "node", "word", "run_date")
 
 
 def _linked_words(ticks: DataFrame, min_dates: int) -> DataFrame:
     """For each `node` and each `word` that holds partners of it, those partners as `bits`."""
-    node = F.col("node")
-    crowds = ticks.groupBy(*_INSTANT, _word(node).alias("word")).agg(F.bit_or(_bit(node)).alias("bits"))
-    spared = top_per_group(ticks, ["node"], [F.desc("crowd"), *_INSTANT], min_dates - 1, "place").select("node", *_INSTANT)
-
-    searches = ticks.join(spared, ["node", *_INSTANT], "left_anti").withColumn("salt", node % SALTS)
-    salted_crowds = crowds.join(searches.select(*_INSTANT, "salt").distinct(), _INSTANT)
-    found = materialize(
-        searches.join(salted_crowds, [*_INSTANT, "salt"]).groupBy("node", "word", "run_date").agg(F.bit_or("bits").alias("bits"))
-    )
-    asked = found.select("node", "word").distinct().join(spared, "node").join(crowds, [*_INSTANT, "word"])
+    crowds = _united(ticks.withColumns({"word": _own_word(), "bits": _own_bit()}), *_INSTANT, "word")
+    spared = top_per_group(ticks, ["node"], [F.desc("crowd"), *_INSTANT], min_dates - 1, "place")
+    found = materialize(_search(ticks.join(spared, ["node", *_INSTANT], "left_anti"), crowds))
+
+    questions = found.select("node", "word").distinct().join(spared, "node")
+    answers = lookup(questions, crowds, [*_INSTANT, "word"]).select(*found.columns)
+    met = _united(found.unionByName(answers), "node", "word", "run_date")
 
-    by_date = found.unionByName(asked.drop("traded_at")).groupBy("node", "word", "run_date").agg(F.bit_or("bits").alias("bits"))
-    others = F.bitwise_not(F.when(F.col("word") == _word(node), _bit(node)).otherwise(0))
+    others = F.bitwise_not(F.when(F.col("word") == _own_word(), _own_bit()).otherwise(0))
     linked = _bits_set_in_at_least(min_dates, F.collect_list("bits")).bitwiseAND(others)
-    return by_date.groupBy("node", "word").agg(linked.alias("bits")).where(F.col("bits") != 0)
+    return met.groupBy("node", "word").agg(linked.alias("bits")).where(F.col("bits") != 0)
 
 
 def _spanning_edges(partners: DataFrame) -> DataFrame:
@@ -91,8 +106,7 @@ def _spanning_edges(partners: DataFrame) -> DataFrame:
     bits, word_start = F.col("bits"), F.col("word") * WORD
     anchored = partners.withColumn("anchor", word_start + F.bit_count(bits.bitwiseAND(-bits) - 1))
     within_words = (
-        anchored.groupBy("word", "anchor")
-        .agg(F.bit_or("bits").alias("bits"))
+        _united(anchored, "word", "anchor")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD - 1))))
         .where(F.bit_get("bits", "place") == 1)
         .select((word_start + F.col("place")).alias("node"), "anchor")

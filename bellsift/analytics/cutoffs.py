@@ -90,6 +90,8 @@ def _peel_across_cluster(histogram: DataFrame, factor: int) -> DataFrame:
         unsettled = symbols.where(F.col("cutoff_lot") > limit)
         if unsettled.isEmpty():
             return stack(settled)
-        next_pass = unsettled.select("symbol", "all_prints", (F.col("passes") + 1).alias("passes"), limit.alias("limit"))
+        next_pass = unsettled.select(
+            "symbol", "all_prints", (F.col("passes") + 1).alias("passes"), limit.alias("limit")
+        )
         kept = lookup(histogram, next_pass, ["symbol"]).where(F.col("lot") <= F.col("limit"))
         symbols = kept.groupBy("symbol", "all_prints", "passes").agg(*standing)

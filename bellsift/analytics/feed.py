@@ -1,4 +1,4 @@
-"""What the saved feed pages say about the feed itself: its record layout and the state of each drain."""
+"""What the saved feed pages say about the feed itself: its layout, its filters and the state of each drain."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from bellsift.operators.chains import SHORT_CHAIN, follow_chains
 from bellsift.operators.frames import compute_once
 from bellsift.operators.ranking import keep_first
 from bellsift.sources import feed
+from bellsift.sources.prints import typed_prints
 from bellsift.storage.workspace import materialize
 
 _NO_CURSOR = "start"
@@ -49,6 +50,24 @@ def field_census(pages: DataFrame, search: str = "lot") -> DataFrame:
     return census.withColumn("chosen", F.col("field_name").eqNullSafe(first_match.scalar())).drop("first_seen")
 
 
+def filter_compliance(pages: DataFrame) -> DataFrame:
+    """For each day and size filter asked for, how many served prints were unreadable or below that filter.
+
+    The screens apply the filter again, so this shows how much they would have been misled otherwise.
+    """
+    asked = ("min_lot", "price_from")
+    served = typed_prints(feed.page_prints(feed.parse_pages(pages), *asked))
+    is_valid = F.col("symbol").isNotNull() & F.col("trade_value").isNotNull()
+    too_small, too_cheap = F.col("lot") < F.col("min_lot"), F.col("price") < F.col("price_from")
+    return served.groupBy("run_date", *asked).agg(
+        F.count("*").alias("prints"),
+        F.count_if(~is_valid).alias("unreadable"),
+        F.count_if(is_valid & too_small).alias("below_lot"),
+        F.count_if(is_valid & too_cheap).alias("below_price"),
+        F.count_if(is_valid & ~too_small & ~too_cheap).alias("as_asked"),
+    )
+
+
 def _node(cursor: Column) -> Column:
     """A cursor as a node of its drain's chain, with a prefix that keeps it apart from `_NO_CURSOR`."""
     return F.concat(F.lit("after "), cursor.cast("string"))

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bellsift.functions.text import text_array
+from bellsift.functions.text import text_array, translate_by
 from bellsift.operators.calendar import sessions
+from bellsift.operators.frames import stack
 from bellsift.operators.ranking import top_per_group
 from bellsift.screens.lists import LIST_KEY, REPORTS
+from bellsift.sources.sheets import TAB_REPORTS
 from bellsift.storage.workspace import materialize
 
 DIGEST_SIZE = 15
@@ -63,9 +65,11 @@ def turnover(lists: DataFrame) -> DataFrame:
         dates = (F.col(day).alias("run_date"), F.col(day_before).alias("previous_date"))
         return F.struct(*dates, F.lit(movement).alias("movement"), first_time.alias("first_time"))
 
+    entered = move("entered", "run_date", "previous_date", first_time=F.isnull("seen_before"))
+    left = move("left", "next_date", "run_date", first_time=F.lit(False))
     moves = F.array(
-        F.when(absent_on("previous_date", "seen_before"), move("entered", "run_date", "previous_date", F.isnull("seen_before"))),
-        F.when(absent_on("next_date", "seen_after"), move("left", "next_date", "run_date", F.lit(False))),
+        F.when(absent_on("previous_date", "seen_before"), entered),
+        F.when(absent_on("next_date", "seen_after"), left),
     )
     moved = seen.select("report", "symbol", "list_pos", F.inline(moves)).where(F.col("movement").isNotNull())
     return moved.select("report", "run_date", "symbol", "previous_date", "movement", "list_pos", "first_time")
@@ -82,6 +86,27 @@ def weekly_digest(picks: DataFrame, size: int = DIGEST_SIZE) -> DataFrame:
     return best.select("week_start", "list_pos", "symbol", "picks", "pick_days", "report_count")
 
 
+def pick_record(picks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Each symbol's whole record in each report, from the old report tabs through to the newest picks.
+
+    `sheet_rows` are typed rows of `bellsift.sources.sheets`. `sheet_days` of the `pick_days` are known from
+    the tabs; a day that was appended twice, or that both sides know, counts once.
+    """
+    report = translate_by(TAB_REPORTS, "tab_name").alias("report")
+    from_tabs = sheet_rows.where(F.isnull("reason")).select(report, "symbol", "report_date").dropna()
+    day = F.coalesce("run_date", "report_date")
+    return (
+        stack([picks, from_tabs])
+        .groupBy("report", "symbol")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.array_size(F.collect_set(day)).alias("pick_days"),
+            F.array_size(F.collect_set("report_date")).alias("sheet_days"),
+        )
+    )
+
+
 def announcements(picks: DataFrame, cooldown_days: int = COOLDOWN_DAYS) -> DataFrame:
     """Of one report's picks, those made at least `cooldown_days` after the symbol's last announced one.
 

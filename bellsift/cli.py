@@ -63,7 +63,8 @@ def queue(options: argparse.Namespace) -> None:
     """Render the messages of past sessions from the stored rows, numbered in order of delivery."""
     spark = build_session()
     history, dates = History(spark, options.input), DateRange(options.first, options.last)
-    Outbox(spark, options.output).queue(history.on([day for day in history.sessions if day in dates]), options.link_base)
+    sessions = [day for day in history.sessions if day in dates]
+    Outbox(spark, options.output).queue(history.on(sessions), options.link_base)
 
 
 def load(options: argparse.Namespace) -> None:

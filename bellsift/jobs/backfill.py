@@ -22,7 +22,7 @@ from bellsift.screens.lists import LIST_KEY, numbered
 from bellsift.session import side_by_side
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize
+from bellsift.storage.workspace import materialize, scratch_scope
 
 # About a quarter of a year: enough to keep a cluster busy, little enough to lose to a failure.
 SESSIONS_PER_STEP = 64
@@ -45,7 +45,8 @@ class ShortlistHistory:
         pending = [day for day in history.sessions if day in dates and day not in finished]
         for start in range(0, len(pending), step):
             days = pending[start : start + step]
-            self.table.replace(history.on(days).shortlists(), days)
+            with scratch_scope(history.spark):
+                self.table.replace(history.on(days).shortlists(), days)
             self.finished.record(*((day,) for day in days))
         return pending
 

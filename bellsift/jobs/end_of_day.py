@@ -22,7 +22,8 @@ _log = logging.getLogger(__name__)
 
 def attempts(run: Run) -> Ledger:
     """The record of every attempt at a screener and how it ended."""
-    return Ledger(run.spark, f"{run.output_dir}/ledger", "run_id string, screener string, attempt int, outcome string, error string")
+    schema = "run_id string, screener string, attempt int, outcome string, error string"
+    return Ledger(run.spark, f"{run.output_dir}/ledger", schema)
 
 
 def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREENERS) -> dict[str, str]:
@@ -32,16 +33,13 @@ def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREEN
     skips the screeners that have finished; a new `run_id` runs them all afresh.
     """
     ledger = attempts(run)
-    earlier = ledger.read().where(F.col("run_id") == run_id).groupBy("screener")
-    standing = {
-        row.screener: row
-        for row in earlier.agg(F.max("attempt").alias("attempts"), F.bool_or(F.col("outcome") == FINISHED).alias("done")).collect()
-    }
+    earlier = ledger.read().where(F.col("run_id") == run_id).select("screener", "outcome").collect()
 
     def attempt(name: str) -> str:
-        if name in standing and standing[name].done:
+        outcomes = [outcome for screener, outcome in earlier if screener == name]
+        if FINISHED in outcomes:
             return SKIPPED
-        number = standing[name].attempts + 1 if name in standing else 1
+        number = len(outcomes) + 1
         screener = SCREENERS[name](run)
         try:
             screener.execute()
@@ -52,7 +50,8 @@ def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREEN
         ledger.record((run_id, name, number, FINISHED, None))
         return FINISHED
 
-    return dict(zip(screeners, side_by_side(run.spark, *(partial(attempt, name) for name in screeners))))
+    actions = {name: partial(attempt, name) for name in screeners}
+    return dict(zip(actions, side_by_side(run.spark, *actions.values())))
 
 
 def stored_editions(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> DataFrame:

@@ -14,7 +14,8 @@ def _store_both(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, path:
     """Replace the dates of the raw rows in the table at `path` and in its quarantine."""
     spark = raw.sparkSession
     dates = distinct_dates(raw)
-    table, quarantine = DatedTable(spark, path, accepted.schema), DatedTable(spark, f"{path}_quarantine", rejected.schema)
+    table = DatedTable(spark, path, accepted.schema)
+    quarantine = DatedTable(spark, f"{path}_quarantine", rejected.schema)
     side_by_side(spark, lambda: table.replace(accepted, dates), lambda: quarantine.replace(rejected, dates))
     return table, quarantine
 

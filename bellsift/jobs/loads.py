@@ -10,12 +10,12 @@ from bellsift.session import side_by_side
 from bellsift.sources import exchange, feed, grid, quotes
 from bellsift.sources.prints import valid_prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
-from bellsift.sources.tables import GRID_CELLS, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
+from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
 from bellsift.storage.ledger import Ledger
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.tables import DatedTable, GrowingTable
 from bellsift.storage.workspace import materialize
 
-_QUARANTINE_KEY = ("page_id", "row_no", "reason")
+_QUARANTINE_KEY = (*PAGE_ORDER, "reason")
 
 
 class QuoteHistory:
@@ -25,7 +25,7 @@ class QuoteHistory:
         measures = ", ".join(f"{name} bigint" for name in quotes.MEASURES.values())
         schema = f"run_date date, symbol string, {measures}, {text_columns(*quotes.TEXT_CELLS)}, outcome string"
         self.table = DatedTable(spark, f"{output_dir}/quote_history", schema)
-        self.quarantine = DatedTable(spark, f"{output_dir}/quote_history_quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = GrowingTable(spark, f"{output_dir}/quote_history_quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, exchange_rows: DataFrame) -> None:
         """Store the quotes of captured rows, as `kept`."""
@@ -39,7 +39,7 @@ class QuoteHistory:
         """
         parsed = materialize(exchange.parse_pages(pages))
         rows = exchange.page_rows(parsed)
-        updates = materialize(quotes.current_quotes(rows, quotes.PAGE_ORDER))
+        updates = materialize(quotes.current_quotes(rows, PAGE_ORDER))
         key = list(quotes.QUOTE_KEY)
 
         def revise(stored: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ class GridHistory:
         order = "row_id bigint, page_id bigint, row_no int"
         schema = f"run_date date, {VIEW_SCHEMA}, {order}, {text_columns(*GRID_CELLS)}, outcome string"
         self.table = DatedTable(spark, f"{output_dir}/grid_history", schema)
-        self.quarantine = DatedTable(spark, f"{output_dir}/grid_history_quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = GrowingTable(spark, f"{output_dir}/grid_history_quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, grid_rows: DataFrame) -> None:
         """Store captured rows as they are, as `kept`. They keep their order in `row_id`."""
@@ -128,7 +128,7 @@ class ServedTrades:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         cells = text_columns(*feed.PRINT_KEYS.values())
         schema = f"run_date date, trade_number bigint, page_id bigint, min_lot int, {cells}"
-        self.table = DatedTable(spark, f"{output_dir}/served_trades", schema)
+        self.table = GrowingTable(spark, f"{output_dir}/served_trades", schema)
         self.progress = Ledger(spark, f"{output_dir}/loaded_pages", "last_page_id bigint")
 
     def load_new(self, pages: DataFrame) -> None:
@@ -139,6 +139,6 @@ class ServedTrades:
         if last_page_id is None:
             return
         served = feed.page_prints(feed.parse_pages(fresh), "min_lot").where(F.col("trade_number").isNotNull())
-        firsts = keep_first(served, ["trade_number", "run_date"], quotes.PAGE_ORDER)
+        firsts = keep_first(served, ["trade_number", "run_date"], PAGE_ORDER)
         self.table.insert_missing(firsts, ["trade_number"], dates)
         self.progress.record((last_page_id,))

@@ -19,6 +19,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bellsift.functions.dates import DateRange
 from bellsift.functions.links import DEFAULT_LINK_BASE, chart_paths, detail_link
@@ -31,7 +32,15 @@ from bellsift.screens.lists import numbered, tally_reports
 from bellsift.session import side_by_side
 from bellsift.sources import detail, exchange, feed, grid, prints, quotes
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
-from bellsift.sources.tables import CUMULATIVE_CELLS, DAILY_CELLS, FLAG_CELLS, read_table_at, table_path, text_columns
+from bellsift.sources.tables import (
+    CUMULATIVE_CELLS,
+    DAILY_CELLS,
+    FLAG_CELLS,
+    PAGE_ORDER,
+    read_table_at,
+    table_path,
+    text_columns,
+)
 from bellsift.storage.tables import DatedTable
 from bellsift.storage.workspace import materialize
 
@@ -62,7 +71,8 @@ class Run:
         """Whether each symbol's latest detail page is usable."""
         with self._lock:
             if self._statuses is None:
-                self._statuses = materialize(detail.latest_status(self.landed("detail_pages")).select("symbol", "usable"))
+                latest = detail.latest_status(self.landed("detail_pages"))
+                self._statuses = materialize(latest.select("symbol", "usable"))
             return self._statuses
 
 
@@ -127,7 +137,7 @@ class Screener(ABC):
             lambda: distinct_dates(screening.accepted_pages),
             lambda: materialize(enrichment.with_latest_detail(screening.picks, statuses)),
         )
-        figures = [column.split()[0] for column in self.figures_schema.split(",")]
+        figures = StructType.fromDDL(self.figures_schema).names
         lists = materialize(numbered(enrichment.confirmed(checked), *figures))
         rows = lists.withColumns({"link": detail_link(link_base), "attachments": chart_paths()})
         counts = stage_counts(*screening.tallies, tally(checked, picked=True), tally_reports(lists, self.reports))
@@ -152,7 +162,7 @@ class AccumulationScreener(Screener):
         pages = materialize(grid.parse_pages(self.run.landed("screener_pages"), self.run.dates))
         is_accepted = F.col("verdict") == "ok"
         rows = grid.page_rows(pages)
-        listings = materialize(accumulation.first_listings(rows, order=quotes.PAGE_ORDER))
+        listings = materialize(accumulation.first_listings(rows, order=PAGE_ORDER))
         return Screening(
             accepted_pages=pages.where(is_accepted),
             picks=accumulation.picks(listings),
@@ -185,7 +195,7 @@ class NonregScreener(Screener):
         rows = exchange.page_rows(pages)
         return Screening(
             accepted_pages=pages.where(is_accepted),
-            picks=quotes.with_last_trade_date(nonreg.picks(quotes.current_quotes(rows, quotes.PAGE_ORDER))),
+            picks=quotes.with_last_trade_date(nonreg.picks(quotes.current_quotes(rows, PAGE_ORDER))),
             rejects=[exchange.rejected_pages(pages), quotes.quarantined_cells(rows)],
             tallies=[
                 tally(pages, pages=True, accepted_pages=is_accepted),
@@ -205,21 +215,23 @@ class LargeTradeScreener(Screener):
 
     def screen(self) -> Screening:
         was_asked = (F.col("min_lot") == self.size.min_lot) & (F.col("price_from") == self.size.min_price)
-        pages = materialize(feed.parse_pages(self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())))
+        landed = self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())
+        pages = materialize(feed.without_refetches(feed.parse_pages(landed)))
         is_accepted = F.col("verdict").isin(*feed.READABLE_VERDICTS)
-        rows = feed.page_prints(feed.first_answers(pages))
+        rows = feed.page_prints(pages)
         return Screening(
             accepted_pages=pages.where(is_accepted),
-            picks=trades.picks(trades.report_totals(rows, [self.size], F.struct(*quotes.PAGE_ORDER))),
+            picks=trades.picks(trades.report_totals(rows, [self.size], F.struct(*PAGE_ORDER))),
             rejects=[feed.rejected_pages(pages), prints.quarantined_prints(rows)],
             tallies=[
-                tally(pages, pages=True, accepted_pages=is_accepted),
+                tally(landed, pages=True),
+                tally(pages, accepted_pages=is_accepted),
                 tally(rows, page_rows=True, readable_rows=prints.is_valid()),
             ],
         )
 
 
-class DearStockScreener(LargeTradeScreener):
+class Lot1000Screener(LargeTradeScreener):
     """The large-trade screener for dearer stocks, in which 1000 lots are already a big print."""
 
     name = "large_trade_1000"
@@ -227,5 +239,5 @@ class DearStockScreener(LargeTradeScreener):
     reports = (size.report,)
 
 
-SCREENERS = {screener.name: screener for screener in (AccumulationScreener, NonregScreener, LargeTradeScreener, DearStockScreener)}
+SCREENERS = {kind.name: kind for kind in (AccumulationScreener, NonregScreener, LargeTradeScreener, Lot1000Screener)}
 DAILY_SCREENERS = (AccumulationScreener.name, NonregScreener.name, LargeTradeScreener.name)

@@ -38,7 +38,9 @@ def daily_signals(history: History) -> DataFrame:
         F.log1p(F.col("total_lot") / LOT_5000.min_lot).alias("large_lots"),
         ((F.col("buys") * 2 - F.col("prints")) / F.sqrt("prints")).alias("buy_pressure"),
     )
-    quotes = nonreg.with_metrics(history.quotes).select("run_date", "symbol", F.log1p("value_ratio").alias("negotiated_value"))
+    quotes = nonreg.with_metrics(history.quotes).select(
+        "run_date", "symbol", F.log1p("value_ratio").alias("negotiated_value")
+    )
     grids = accumulation.method_flows(history.grid_rows, [accumulation.DAILY]).select(
         "run_date", "symbol", F.asinh(F.coalesce("non_retail_flow", "market_maker_flow") / 10).alias("grid_flow")
     )
@@ -68,9 +70,11 @@ def unusual_days(signals: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     ).where(F.col("baseline_days") >= min_days)
 
     sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in LEAST_SPREAD]
-    scored = departures.withColumns(
-        {"score": F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in LEAST_SPREAD)), "main_signal": F.greatest(*sizes)["name"]}
-    ).withColumn("symbol_rank", F.row_number().over(symbol.orderBy(F.desc("score"), "run_date")))
+    scored = (
+        departures.withColumn("score", F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in LEAST_SPREAD)))
+        .withColumn("main_signal", F.greatest(*sizes)["name"])
+        .withColumn("symbol_rank", F.row_number().over(symbol.orderBy(F.desc("score"), "run_date")))
+    )
     return with_position(scored, [], [F.desc("score"), "symbol", "run_date"], "overall_rank").select(
         "overall_rank",
         "run_date",

@@ -68,7 +68,11 @@ def cluster_profiles(
         unused = set(range(clusters)) - {row.cluster_no for row in summaries.collect()}
         outlier = _worst_fit(members) if unused else None
         if outlier is None:
-            means = (F.col("mean")[index].alias(cell) for index, cell in enumerate(DAILY_FLOW_CELLS))
-            return members.select("run_date", "symbol", "cluster_no", "distance"), summaries.select("cluster_no", "size", *means)
+            break
         moved = F.when(F.col("profile") == F.lit(outlier.profile), min(unused)).otherwise(F.col("cluster_no"))
         assigned = assigned.withColumn("cluster_no", moved)
+    means = (F.col("mean")[index].alias(cell) for index, cell in enumerate(DAILY_FLOW_CELLS))
+    return (
+        members.select("run_date", "symbol", "cluster_no", "distance"),
+        summaries.select("cluster_no", "size", *means),
+    )

@@ -23,6 +23,7 @@ def fit_price_impact(raw_prints: DataFrame, quotes: DataFrame, min_observations:
     """
     returns = quotes.select("run_date", "symbol", change_pct(F.col("close_price"), later("close_price")).alias("y"))
     imbalances = daily_flow(raw_prints).select("run_date", "symbol", (F.col("net_lot") / F.col("total_lot")).alias("x"))
+    r_squared = F.try_divide(F.covar_pop("x", "y") ** 2, F.var_pop("x") * F.var_pop("y"))
     fits = (
         imbalances.join(returns.where(F.col("y").isNotNull()), ["run_date", "symbol"])
         .groupBy("symbol")
@@ -30,7 +31,7 @@ def fit_price_impact(raw_prints: DataFrame, quotes: DataFrame, min_observations:
             F.count("*").alias("observations"),
             _without_noise(F.regr_slope("y", "x")).alias("slope"),
             _without_noise(F.regr_intercept("y", "x")).alias("intercept"),
-            _without_noise(F.try_divide(F.covar_pop("x", "y") ** 2, F.var_pop("x") * F.var_pop("y"))).alias("r_squared"),
+            _without_noise(r_squared).alias("r_squared"),
             F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("span"),
         )
     )

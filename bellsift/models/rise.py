@@ -58,13 +58,16 @@ def _as_vectors(rows: DataFrame) -> DataFrame:
 
 def train(training: DataFrame) -> LogisticRegressionModel:
     """A logistic regression of `rose` on the features of these examples."""
-    learner = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE, family="binomial")
+    learner = LogisticRegression(
+        regParam=PENALTY, elasticNetParam=1.0, maxIter=MAX_ITERATIONS, tol=TOLERANCE, family="binomial"
+    )
     return learner.fit(_as_vectors(training).withColumn("label", F.col("rose").cast("double")))
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """The examples with the `probability` of a rise."""
-    return model.transform(_as_vectors(rows)).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    of_a_rise = vector_to_array("probability")[1]
+    return model.transform(_as_vectors(rows)).select(*rows.columns, of_a_rise.alias("probability"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

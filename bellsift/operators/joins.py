@@ -27,8 +27,7 @@ def as_of(rows: DataFrame, history: DataFrame, by: Sequence[str], day: str, name
     one match. Reduce the history to one row for each key and date first.
     """
     known = F.struct(*(column for column in history.columns if column not in (*by, day)))
-    timeline = stack(
-        [rows.withColumn("_asks", F.lit(True)), history.select(*by, day, known.alias(name), F.lit(False).alias("_asks"))]
-    )
+    facts = history.select(*by, day, known.alias(name), F.lit(False).alias("_asks"))
+    timeline = stack([rows.withColumn("_asks", F.lit(True)), facts])
     so_far = Window.partitionBy(*by).orderBy(day, "_asks").rowsBetween(Window.unboundedPreceding, 0)
     return timeline.withColumn(name, F.last(name, ignorenulls=True).over(so_far)).where("_asks").drop("_asks")

@@ -13,7 +13,7 @@ from bellsift.functions import ColumnOrName
 from bellsift.operators.sizing import is_small
 from bellsift.storage.workspace import materialize
 
-ID_BLOCK_BITS = 20
+ID_BLOCK_BITS = 22
 
 
 def top_per_group(

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from bellsift.functions.dates import DateRange
 from bellsift.jobs.backfill import ShortlistHistory
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
-from bellsift.jobs.screeners import AccumulationScreener, LargeTradeScreener, NonregScreener, Run, Screener
+from bellsift.jobs.screeners import (
+    AccumulationScreener,
+    LargeTradeScreener,
+    Lot1000Screener,
+    NonregScreener,
+    Run,
+    Screener,
+)
 from bellsift.operators.batches import split_in_order
 from bellsift.screens.history import History
 from bellsift.screens.trades import FIGURES
@@ -33,7 +40,9 @@ def accumulation_screener_job(spark: SparkSession, data_dir: str, output_dir: st
 def nonreg_screener_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the non-regular screener on the saved exchange pages; its two reports as stored."""
     reports = _screened(NonregScreener, spark, data_dir, output_dir)
-    return reports.select("run_date", "report", "symbol", "list_pos", "close_price", "value_ratio", "premium_pct", "link")
+    return reports.select(
+        "run_date", "report", "symbol", "list_pos", "close_price", "value_ratio", "premium_pct", "link"
+    )
 
 
 def large_trade_screener_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,6 +51,12 @@ def large_trade_screener_job(spark: SparkSession, data_dir: str, output_dir: str
     return report.select("run_date", "symbol", "list_pos", "screen", *FIGURES, "link")
 
 
+def lot_1000_screener_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the large-trade screener on the feed pages for 1000 lots from price 1000; its report as stored."""
+    report = _screened(Lot1000Screener, spark, data_dir, output_dir)
+    return report.select("run_date", "symbol", "list_pos", "screen", *FIGURES, "link")
+
+
 def shortlist_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all five shortlists of the whole history in two runs, the second resuming where the first ended."""
     history = History(spark, data_dir)
@@ -72,7 +87,8 @@ def screener_history_replace(spark: SparkSession, data_dir: str, output_dir: str
 def trade_amendment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the prints, load by load as they arrived, into one current row for each trade."""
     trades = CurrentTrades(spark, output_folder(spark, output_dir, "trades"))
-    for number, load in enumerate(split_in_order(read_table(spark, data_dir, "trade_prints"), "received_at", PRINT_LOADS)):
+    loads = split_in_order(read_table(spark, data_dir, "trade_prints"), "received_at", PRINT_LOADS)
+    for number, load in enumerate(loads):
         trades.upsert(load, f"history-{number}")
     return trades.table.read()
 

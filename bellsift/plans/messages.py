@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellsift.jobs.backfill import Outbox
 from bellsift.reports.attachments import match_files
-from bellsift.reports.messages import AccumulationFormat, NonregFormat, TradeFormat
+from bellsift.reports.messages import AccumulationFormat, NonregFormat, TradeFormat, summary_parts
 from bellsift.screens import accumulation, trades
 from bellsift.screens.history import History
 from bellsift.screens.lists import numbered
@@ -53,7 +53,13 @@ def msg_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def msg_trade_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message for each symbol on the large-trade shortlist, with its counts, lots and values."""
-    return History(spark, data_dir).trade_picks().select("run_date", "symbol", TradeFormat().symbol_body().alias("body"))
+    picks = History(spark, data_dir).trade_picks()
+    return picks.select("run_date", "symbol", TradeFormat().symbol_body().alias("body"))
+
+
+def msg_summary_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols of all five reports as summaries of at most 100 each, short enough for any chat service."""
+    return summary_parts(History(spark, data_dir).shortlists())
 
 
 def message_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,5 +75,6 @@ def message_attachments(spark: SparkSession, data_dir: str, output_dir: str | No
     matched = materialize(match_files(lists, read_table(spark, data_dir, "shot_files")))
     slot = ("run_date", "report", "list_pos", "slot", "symbol")
     missing = matched.where(F.isnull("file_path")).select(*slot, "file_name")
-    DatedTable(spark, f"{output_folder(spark, output_dir, 'attachments')}/missing_files", missing.schema).replace(missing)
+    folder = output_folder(spark, output_dir, "attachments")
+    DatedTable(spark, f"{folder}/missing_files", missing.schema).replace(missing)
     return matched.where(F.isnotnull("file_path")).select(*slot, "file_path", "has_caption")

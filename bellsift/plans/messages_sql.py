@@ -2,6 +2,7 @@
 
 from bellsift.plans.exchange_sql import LINK, NONREG_LISTS, date_text
 from bellsift.plans.grids_sql import ACCUMULATION_LISTS
+from bellsift.plans.studies_sql import ALL_SHORTLISTS
 from bellsift.plans.trades_sql import TRADE_SHORTLIST, shortlist
 
 
@@ -110,6 +111,15 @@ GROUP BY run_date, report, title"""
 
 MSG_TRADE_SYMBOL = f"SELECT run_date, symbol, {_TRADE_BODY} AS body FROM ({TRADE_SHORTLIST})"
 
+MSG_SUMMARY_PARTS = f"""
+SELECT run_date, report, (list_pos + 99) // 100 AS part_no, min(list_pos) AS first_pos, max(list_pos) AS last_pos,
+       concat('<b>', run_date, ' - TOP ',
+              CASE report WHEN 'daily' THEN 'DAILY ACUM' WHEN 'cumulative' THEN 'CUMMULATIVE ACUM'
+                          WHEN 'higher_price' THEN 'NON REGULAR HIGHER PRICE'
+                          WHEN 'non_regular' THEN 'NON REGULAR TRANSACTION VALUE' ELSE 'MIN 5000 LOT FILTERED' END,
+              '</b> (', min(list_pos), '-', max(list_pos), ')', chr(10), chr(10), {_SYMBOLS}) AS body
+FROM ({ALL_SHORTLISTS}) GROUP BY run_date, report, part_no"""
+
 MESSAGE_OUTBOX = f"""
 WITH summaries AS (
     FROM ({MSG_ACCUMULATION_SUMMARY}) UNION ALL FROM ({MSG_NONREG_SUMMARY})

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellsift.analytics.feed import field_census, walk_drains
+from bellsift.analytics.feed import field_census, filter_compliance, walk_drains
 from bellsift.sources import detail, exchange, feed, grid
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import read_table
@@ -13,7 +13,9 @@ from bellsift.storage.tables import DatedTable
 from bellsift.storage.workspace import materialize, output_folder
 
 
-def _set_aside(parsed: DataFrame, rejected: Callable[[DataFrame], DataFrame], output_dir: str | None, name: str) -> DataFrame:
+def _set_aside(
+    parsed: DataFrame, rejected: Callable[[DataFrame], DataFrame], output_dir: str | None, name: str
+) -> DataFrame:
     """Parse the pages once, store the rejected ones in the table `name`, and return all of them."""
     spark, pages = parsed.sparkSession, materialize(parsed)
     DatedTable(spark, f"{output_folder(spark, output_dir, name)}/{name}", QUARANTINE_SCHEMA).replace(rejected(pages))
@@ -29,7 +31,8 @@ def screener_grid_scan(spark: SparkSession, data_dir: str, output_dir: str | Non
 def screener_page_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session that each grid page shows, and how many days after it the page was saved."""
     pages = grid.dated_pages(read_table(spark, data_dir, "screener_pages"))
-    return pages.select("page_id", "label_text", "run_date", "fetch_date", F.datediff("fetch_date", "run_date").alias("lag_days"))
+    lag_days = F.datediff("fetch_date", "run_date").alias("lag_days")
+    return pages.select("page_id", "label_text", "run_date", "fetch_date", lag_days)
 
 
 def screener_ticked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +72,11 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(read_table(spark, data_dir, "feed_pages"))
 
 
+def feed_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day and size filter, how many of the served prints weren't what the feed was asked for."""
+    return filter_compliance(read_table(spark, data_dir, "feed_pages"))
+
+
 def feed_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drain of the feed, whether its saved pages are complete, or where to resume fetching."""
     return walk_drains(read_table(spark, data_dir, "feed_pages"))

@@ -1,5 +1,7 @@
 """The results of the page queries in DuckDB's SQL, as far as they need no HTML parser."""
 
+from bellsift.plans.trades_sql import number
+
 FEED_PAGES = """
 SELECT *, CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
                WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
@@ -39,6 +41,16 @@ SELECT * EXCLUDE (first_seen),
        name_matches AND row_number() OVER (PARTITION BY name_matches ORDER BY first_seen, field_name) = 1 AS chosen
 FROM census"""
 
+FEED_FILTER_AUDIT = f"""
+SELECT run_date, min_lot, price_from, count(*) AS prints, count(*) FILTER (NOT is_valid) AS unreadable,
+       count(*) FILTER (is_valid AND lots < min_lot) AS below_lot,
+       count(*) FILTER (is_valid AND paid < price_from) AS below_price,
+       count(*) FILTER (is_valid AND lots >= min_lot AND paid >= price_from) AS as_asked
+FROM (SELECT *, {number("lot")} AS lots, {number("price")} AS paid,
+             code IS NOT NULL AND lots IS NOT NULL AND paid IS NOT NULL AS is_valid
+      FROM ({FEED_PRINTS}))
+GROUP BY run_date, min_lot, price_from"""
+
 FEED_CURSOR_WALK = f"""
 WITH RECURSIVE answers AS (
     SELECT * FROM ({FEED_PAGE_CURSOR}) WHERE verdict IN ('prints', 'empty')

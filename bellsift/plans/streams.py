@@ -10,7 +10,9 @@ from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 
 
-def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *static: DataFrame) -> DataFrame:
+def _replayed(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *static: DataFrame
+) -> DataFrame:
     job = kind(spark, output_folder(spark, output_dir, "stream"), *static)
     return job.replay(read_table(spark, data_dir, kind.source))
 

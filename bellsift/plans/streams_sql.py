@@ -33,7 +33,8 @@ STREAM_BUY_BURSTS = f"""
 WITH buys AS (
     SELECT *, epoch_us(traded_at) - lag(epoch_us(traded_at)) OVER (PARTITION BY symbol ORDER BY traded_at) AS pause
     FROM ({LARGE_PRINTS}) WHERE is_buy AND abs(epoch_us(received_at) - epoch_us(traded_at)) <= 3600000000)
-SELECT symbol, make_timestamp(epoch_us(min(traded_at))) AS first_at, make_timestamp(epoch_us(max(traded_at))) AS last_at,
+SELECT symbol, make_timestamp(epoch_us(min(traded_at))) AS first_at,
+       make_timestamp(epoch_us(max(traded_at))) AS last_at,
        count(*) AS prints, sum(lot)::BIGINT AS total_lot, sum(price * lot)::BIGINT AS total_value
 FROM (SELECT *, count(*) FILTER (pause > 60000000) OVER (PARTITION BY symbol ORDER BY traded_at) AS burst FROM buys)
 GROUP BY symbol, burst HAVING count(*) >= 3"""

@@ -8,6 +8,8 @@ from bellsift.analytics import audits, flows, picks, returns
 from bellsift.models import anomalies, clusters, impact, rise
 from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
+from bellsift.sources import sheets
+from bellsift.sources.tables import read_table
 from bellsift.storage.workspace import output_folder
 
 BACKTEST_SPLIT = date(2025, 9, 16)
@@ -33,6 +35,12 @@ def shortlist_weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.weekly_digest(History(spark, data_dir).picks())
 
 
+def symbol_pick_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when and how often each report has picked each symbol, counting the old report tabs too."""
+    sheet_rows = sheets.typed_rows(sheets.data_rows(read_table(spark, data_dir, "sheet_rows")))
+    return picks.pick_record(History(spark, data_dir).picks(), sheet_rows)
+
+
 def shortlist_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each report's picks did over the following 1 to 20 sessions, against the market."""
     history = History(spark, data_dir)

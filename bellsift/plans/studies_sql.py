@@ -2,6 +2,7 @@
 
 from bellsift.plans.exchange_sql import NONREG_HIGH_RATIO, NONREG_LISTS, QUOTES
 from bellsift.plans.grids_sql import ACCUMULATION_LISTS, SCREENER_VIEW_UNION, decimal
+from bellsift.plans.sheets_sql import SHEET_HISTORY_IMPORT
 from bellsift.plans.trades_sql import LARGE_PRINTS, TRADE_SHORTLIST, VALID_PRINTS
 
 ALL_SHORTLISTS = f"""
@@ -41,6 +42,17 @@ FROM (SELECT date_trunc('week', run_date)::DATE AS week_start, symbol, count(*)
       FROM ({ALL_SHORTLISTS}) GROUP BY ALL)
 QUALIFY list_pos <= 15"""
 
+SYMBOL_PICK_RECORD = f"""
+SELECT report, symbol, min(run_date) AS first_date, max(run_date) AS last_date,
+       count(DISTINCT run_date)::INTEGER AS pick_days, count(*) FILTER (from_tab)::INTEGER AS sheet_days
+FROM (SELECT report, symbol, run_date, false AS from_tab FROM ({ALL_SHORTLISTS})
+      UNION ALL
+      SELECT CASE tab_name WHEN 'Daily' THEN 'daily' WHEN 'Cummulative' THEN 'cumulative'
+                           WHEN 'Higher Price' THEN 'higher_price' WHEN 'Non Regular' THEN 'non_regular'
+                           WHEN '> 5000 Lot' THEN 'lot_5000' END, symbol, report_date, true
+      FROM ({SHEET_HISTORY_IMPORT}))
+WHERE report IS NOT NULL GROUP BY report, symbol"""
+
 SHORTLIST_FORWARD_RETURNS = f"""
 WITH closes AS (
     SELECT run_date, symbol, penutupan, row_number() OVER (PARTITION BY symbol ORDER BY run_date) AS n FROM ({QUOTES})),
@@ -71,7 +83,8 @@ _STAGES = {
 SCREEN_STAGE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{screener}' AS screener, run_date, '{stage}' AS stage, count(counted) AS row_count
-    FROM (SELECT DISTINCT run_date FROM {table}) LEFT JOIN (SELECT run_date, 1 AS counted FROM ({rows})) USING (run_date)
+    FROM (SELECT DISTINCT run_date FROM {table})
+    LEFT JOIN (SELECT run_date, 1 AS counted FROM ({rows})) USING (run_date)
     GROUP BY run_date"""
     for (screener, table), stages in _STAGES.items()
     for stage, rows in {"raw": f"FROM {table}", **stages}.items()
@@ -92,12 +105,14 @@ SELECT *, CASE WHEN exchange_lots IS NULL THEN 'no_quote' WHEN prints = 0 THEN '
                ELSE 'ok' END AS verdict
 FROM (SELECT run_date, symbol, count(lot) AS prints, coalesce(sum(lot), 0)::BIGINT AS feed_lots,
              volume::DOUBLE / 100 AS exchange_lots,
-             CASE WHEN volume IS NOT NULL THEN count(*) FILTER (price < terendah OR price > tertinggi) END AS outside_range
+             CASE WHEN volume IS NOT NULL
+                  THEN count(*) FILTER (price < terendah OR price > tertinggi) END AS outside_range
       FROM ({VALID_PRINTS}) FULL JOIN ({QUOTES}) USING (run_date, symbol) GROUP BY run_date, symbol, volume)"""
 
 NONREG_SURROUNDING_FLOW = f"""
 SELECT run_date, symbol,
-       count(*) FILTER (days BETWEEN -7 AND -1) AS prints_before, count(*) FILTER (days BETWEEN 1 AND 7) AS prints_after,
+       count(*) FILTER (days BETWEEN -7 AND -1) AS prints_before,
+       count(*) FILTER (days BETWEEN 1 AND 7) AS prints_after,
        coalesce(sum(net) FILTER (days BETWEEN -7 AND -1), 0)::BIGINT AS net_lot_before,
        coalesce(sum(net) FILTER (days BETWEEN 1 AND 7), 0)::BIGINT AS net_lot_after
 FROM (SELECT pick.run_date, symbol, p.run_date - pick.run_date AS days, CASE WHEN is_buy THEN lot ELSE -lot END AS net
@@ -110,7 +125,8 @@ WITH observed AS (
     FROM (SELECT run_date, symbol, sum(CASE WHEN is_buy THEN lot ELSE -lot END)::DOUBLE / sum(lot) AS x
           FROM ({LARGE_PRINTS}) GROUP BY ALL)
     JOIN (SELECT run_date, symbol,
-                 (lead(penutupan::DOUBLE) OVER (PARTITION BY symbol ORDER BY run_date) / nullif(penutupan, 0) - 1) * 100 AS y
+                 (lead(penutupan::DOUBLE) OVER (PARTITION BY symbol ORDER BY run_date)
+                  / nullif(penutupan, 0) - 1) * 100 AS y
           FROM ({QUOTES})) USING (run_date, symbol)
     WHERE y IS NOT NULL),
 fits AS (

@@ -8,7 +8,7 @@ from bellsift.analytics import audits, baskets, cutoffs, flows, sketches
 from bellsift.jobs.intake import sort_prints
 from bellsift.screens import trades
 from bellsift.screens.lists import numbered
-from bellsift.sources.prints import LOT_1000, LOT_5000, SizeFilter, coded_prints, valid_prints, with_side_columns
+from bellsift.sources.prints import LOT_1000, LOT_5000, SizeFilter, typed_prints, valid_prints, with_side_columns
 from bellsift.sources.tables import read_table
 from bellsift.storage.workspace import output_folder
 
@@ -27,7 +27,9 @@ def trade_prints_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trade_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def trade_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the prints as a typed table and a quarantine, and list the rejected ones with their reasons."""
     _, quarantine = sort_prints(_prints(spark, data_dir), output_folder(spark, output_dir, "prints"), strict)
     return quarantine.read().select("row_id", "run_date", "trade_number", "reason", "raw_value")
@@ -35,7 +37,8 @@ def trade_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def trade_symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily totals by side, with its last price and change, over prints of all sizes."""
-    return trades.symbol_totals(coded_prints(_prints(spark, data_dir))).select(*trades.DAY_KEY, *trades.FIGURES)
+    prints = typed_prints(_prints(spark, data_dir)).dropna(subset="symbol")
+    return trades.symbol_totals(prints).select(*trades.DAY_KEY, *trades.FIGURES)
 
 
 def trade_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,9 @@ def trade_shortlist_metric_dedup(spark: SparkSession, data_dir: str) -> DataFram
     return numbered(trades.without_lookalikes(picks), "total_count", "total_lot", "dropped").drop("report")
 
 
-def trade_filter_variants(spark: SparkSession, data_dir: str, sizes: Sequence[SizeFilter] = (LOT_5000, LOT_1000)) -> DataFrame:
+def trade_filter_variants(
+    spark: SparkSession, data_dir: str, sizes: Sequence[SizeFilter] = (LOT_5000, LOT_1000)
+) -> DataFrame:
     """Each day's large-trade shortlist under several size filters, side by side."""
     return trades.compare_sizes(_prints(spark, data_dir), sizes)
 

@@ -23,6 +23,9 @@ MESSAGE_SCHEMA = (
     "attachments array<string>"
 )
 
+# So many five-letter symbols fit under a picture, where 1024 characters are a common limit.
+SUMMARY_PART_SIZE = 100
+
 
 def _messages(rows: DataFrame, body: Column, attachments: Column) -> DataFrame:
     place = (report_no().alias("report_no"), "list_pos", "symbol")
@@ -73,7 +76,8 @@ class AccumulationFormat(MessageFormat):
         return {field: F.when(F.col("flow_method") == method, F.col("symbol")) for field, method in methods.items()}
 
     def symbol_body(self) -> Column:
-        daily, cumulative = (render(text, link=self.link) for text in (templates.DAILY_SYMBOL, templates.CUMULATIVE_SYMBOL))
+        daily = render(templates.DAILY_SYMBOL, link=self.link)
+        cumulative = render(templates.CUMULATIVE_SYMBOL, link=self.link)
         return F.when(F.col("report") == accumulation.DAILY, daily).otherwise(cumulative)
 
 
@@ -115,6 +119,21 @@ class TradeFormat(MessageFormat):
         return render(templates.TRADE_SYMBOL, link=self.link)
 
 
+def summary_parts(lists: DataFrame, part_size: int = SUMMARY_PART_SIZE) -> DataFrame:
+    """Each shortlist's symbols as a series of short messages, for lists too long for one summary.
+
+    A whole summary grows with the market, but chat services refuse texts beyond a fixed length.
+    """
+    part_no = F.ceil(F.col("list_pos") / part_size).alias("part_no")
+    parts = lists.groupBy(*LIST_KEY, part_no).agg(
+        F.min("list_pos").alias("first_pos"),
+        F.max("list_pos").alias("last_pos"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("list_pos", "symbol")))["symbol"], ", ").alias("symbols"),
+    )
+    body = render(templates.SUMMARY_PART, title=translate_by(templates.TITLES, "report"))
+    return parts.select(*LIST_KEY, "part_no", "first_pos", "last_pos", body.alias("body"))
+
+
 def in_delivery_order(messages: DataFrame, lists: DataFrame) -> DataFrame:
     """Add `message_no`, which counts a day's messages from 1 across the reports of `lists`.
 

@@ -18,6 +18,11 @@ SUMMARY = """\
 
 {symbols}"""
 
+SUMMARY_PART = """\
+<b>{run_date} - {title}</b> ({first_pos}-{last_pos})
+
+{symbols}"""
+
 ACCUMULATION_SUMMARY = """\
 <b>{run_date} - {title}</b>
 

@@ -111,5 +111,5 @@ def method_flows(rows: DataFrame, modes: Sequence[str] = REPORTS) -> DataFrame:
 
 def method_agreement(rows: DataFrame) -> DataFrame:
     """The symbols that both methods list on a day, and whether both see net buying."""
-    both_positive = (F.col("non_retail_flow") > 0) & (F.col("market_maker_flow") > 0)
-    return method_flows(rows).where("listed_by_both").withColumn("both_positive", F.coalesce(both_positive, F.lit(False)))
+    both_positive = F.coalesce((F.col("non_retail_flow") > 0) & (F.col("market_maker_flow") > 0), F.lit(False))
+    return method_flows(rows).where("listed_by_both").withColumn("both_positive", both_positive)

@@ -58,7 +58,8 @@ class History:
     @cached_property
     def sessions(self) -> list[date]:
         """The dates that any of the three tables has, oldest first."""
-        return distinct_dates(stack(rows.select("run_date") for rows in (self.grid_rows, self.exchange_rows, self.prints)))
+        tables = (self.grid_rows, self.exchange_rows, self.prints)
+        return distinct_dates(stack(rows.select("run_date") for rows in tables))
 
     def accumulation_picks(self) -> DataFrame:
         """The picks of the daily and cumulative reports."""

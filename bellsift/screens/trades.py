@@ -37,8 +37,8 @@ def _last_seen(name: str, seen_at: Column) -> list[Column]:
     return [F.max_by(name, seen_at).alias(name), F.max(seen_at).alias(f"{name}_at")]
 
 
-def symbol_totals(prints: DataFrame, by: Sequence[str] = DAY_KEY, order: ColumnOrName = "row_id") -> DataFrame:
-    """Counts, lots and values of typed prints, in total and by side, with the last price and change.
+def symbol_totals(prints: DataFrame, also_by: Sequence[str] = (), order: ColumnOrName = "row_id") -> DataFrame:
+    """Each symbol's daily counts, lots and values, in total and by side, with its last price and change.
 
     Price and change are each the last one that isn't null. `price_at` and `price_change_at` say where
     in the order they were seen, which lets `combine_totals` go on from here.
@@ -50,7 +50,7 @@ def symbol_totals(prints: DataFrame, by: Sequence[str] = DAY_KEY, order: ColumnO
     last_seen = [_last_seen(name, F.when(F.col(name).isNotNull(), as_column(order))) for name in LAST_SEEN]
     return (
         with_side_columns(prints)
-        .groupBy(*by)
+        .groupBy("symbol", "run_date", *also_by)
         .agg(
             *(column for pair in last_seen for column in pair),
             F.count("*").alias("total_count"),
@@ -69,11 +69,13 @@ def combine_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*DAY_KEY).agg(*last_seen, *(F.sum(name).alias(name) for name in SUMS))
 
 
-def report_totals(raw: DataFrame, sizes: Sequence[SizeFilter] = (LOT_5000,), order: ColumnOrName = "row_id") -> DataFrame:
+def report_totals(
+    raw: DataFrame, sizes: Sequence[SizeFilter] = (LOT_5000,), order: ColumnOrName = "row_id"
+) -> DataFrame:
     """`symbol_totals` under each size filter, told apart by `report`, from one pass over the raw prints."""
     reports = F.array(*(F.when(size.passes(), size.report) for size in sizes))
     large = valid_prints(raw).withColumn("report", F.explode(reports)).where(F.col("report").isNotNull())
-    return symbol_totals(large, (*DAY_KEY, "report"), order)
+    return symbol_totals(large, ["report"], order)
 
 
 def is_buy_dominant() -> Column:

@@ -75,7 +75,8 @@ def layout_report(parsed: DataFrame) -> DataFrame:
         "extra_headers": F.array_join(F.sort_array(extra), ", "),
     }
     has_table = F.col("verdict") != "no_table"
-    return parsed.select("page_id", "verdict", *(F.when(has_table, value).alias(name) for name, value in figures.items()))
+    shown = (F.when(has_table, value).alias(name) for name, value in figures.items())
+    return parsed.select("page_id", "verdict", *shown)
 
 
 def calendar_check(pages: DataFrame) -> DataFrame:

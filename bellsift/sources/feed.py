@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.operators.frames import compute_once
+from bellsift.operators.ranking import keep_first
 from bellsift.operators.sizing import spread_for_parsing
 from bellsift.sources.quarantine import quarantined
 
@@ -56,14 +57,10 @@ def page_cursors(parsed: DataFrame) -> DataFrame:
     )
 
 
-def first_answers(parsed: DataFrame) -> DataFrame:
-    """Of the pages that answered one request of a drain with prints, the first. Retries drop out.
-
-    The choice is made on ids alone, so that the prints of the other pages are never shuffled.
-    """
-    answers = parsed.where(F.col("verdict") == "prints")
-    first_ids = answers.groupBy("drain_id", "cursor_sent").agg(F.min("page_id").alias("page_id"))
-    return answers.join(first_ids.select("page_id"), "page_id", "left_semi")
+def without_refetches(parsed: DataFrame) -> DataFrame:
+    """Of the pages that answered one request of a drain with prints, only the first. Pages without prints stay."""
+    stands_alone = F.when(F.col("verdict") != "prints", F.col("page_id"))
+    return keep_first(parsed, ["drain_id", "cursor_sent", stands_alone], ["page_id"])
 
 
 def page_prints(parsed: DataFrame, *page_columns: str) -> DataFrame:

@@ -52,10 +52,9 @@ def valid_prints(raw: DataFrame) -> DataFrame:
     return _typed(raw.where(is_valid()), checked_number("price", _SEPARATOR), checked_number("lot", _SEPARATOR))
 
 
-def coded_prints(raw: DataFrame) -> DataFrame:
-    """Like `valid_prints`, but a print stays, with a null, if only its price or lot is unreadable."""
-    price, lot = (whole_number(cell, separator=_SEPARATOR) for cell in ("price", "lot"))
-    return _typed(raw.where(F.col("code").isNotNull()), price, lot)
+def typed_prints(raw: DataFrame) -> DataFrame:
+    """Like `valid_prints`, but every print stays, with nulls for whatever can't be read."""
+    return _typed(raw, whole_number("price", separator=_SEPARATOR), whole_number("lot", separator=_SEPARATOR))
 
 
 def large_prints(raw: DataFrame, size: SizeFilter = LOT_5000) -> DataFrame:
@@ -65,10 +64,14 @@ def large_prints(raw: DataFrame, size: SizeFilter = LOT_5000) -> DataFrame:
 
 def with_side_columns(prints: DataFrame) -> DataFrame:
     """Add lot and value once more under the print's own side; those of the other side are null."""
-    sides = {"buy": F.col("is_buy"), "sell": ~F.col("is_buy")}
-    amounts = {"lot": F.col("lot"), "value": F.col("trade_value")}
+    is_buy, lot, value = F.col("is_buy"), F.col("lot"), F.col("trade_value")
     return prints.withColumns(
-        {f"{side}_{name}": F.when(is_side, amount) for side, is_side in sides.items() for name, amount in amounts.items()}
+        {
+            "buy_lot": F.when(is_buy, lot),
+            "buy_value": F.when(is_buy, value),
+            "sell_lot": F.when(~is_buy, lot),
+            "sell_value": F.when(~is_buy, value),
+        }
     )
 
 

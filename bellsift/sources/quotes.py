@@ -13,11 +13,10 @@ from bellsift.functions.numbers import are_whole_numbers, checked_number
 from bellsift.functions.text import is_filled
 from bellsift.operators.ranking import keep_last
 from bellsift.sources.quarantine import quarantined
-from bellsift.sources.tables import EXCHANGE_CELLS
+from bellsift.sources.tables import EXCHANGE_CELLS, PAGE_ORDER
 
 SHARES_PER_LOT = 100
 QUOTE_KEY = ("run_date", "symbol")
-PAGE_ORDER = ("page_id", "row_no")
 
 # The cells that a capture needs as numbers, and their names in a quote. Volumes are in shares.
 MEASURES = {

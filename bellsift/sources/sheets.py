@@ -11,6 +11,15 @@ from bellsift.operators.joins import lookup
 
 HEADER_ROW = 1
 
+# The names of the tabs and the reports that they hold.
+TAB_REPORTS = {
+    "Daily": "daily",
+    "Cummulative": "cumulative",
+    "Higher Price": "higher_price",
+    "Non Regular": "non_regular",
+    "> 5000 Lot": "lot_5000",
+}
+
 
 def data_rows(exported: DataFrame) -> DataFrame:
     """Each data row once, with its tab's `headers`. Blank rows and repeats of the header are left out."""

@@ -5,6 +5,9 @@ Ids give the order of landing. Timestamps are instants; `run_date` is the tradin
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The order of rows that were read from pages, which stands in for `row_id`.
+PAGE_ORDER = ("page_id", "row_no")
+
 # The cells of the exchange's daily summary, in the exchange's own words and spelling.
 EXCHANGE_CELLS = (
     "kode_saham",

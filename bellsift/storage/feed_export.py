@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from bellsift.functions.numbers import checked_number, format_whole
 from bellsift.operators.ranking import keep_first, with_position
+from bellsift.operators.sizing import cluster_for_write
 from bellsift.sources.feed import PRINT_KEYS
+from bellsift.storage.tables import partition_writer
 
 PAGE_SIZE = 100
 PAGE_SCHEMA = (
@@ -30,12 +32,13 @@ def keyset_pages(prints: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     own_page = F.expr(f"(place - 1) div {page_size} + 1")
     pages = F.when(F.col("place") % page_size == 0, F.array(own_page, own_page + 1)).otherwise(F.array(own_page))
     is_own = F.col("page_no") == own_page
+    own_records = F.sort_array(F.collect_list(F.when(is_own, F.col("record"))))
     return (
         placed.withColumn("page_no", F.explode(pages))
         .groupBy("run_date", "page_no")
         .agg(
             F.max(F.when(~is_own, F.col("trade_number"))).alias("cursor_sent"),
-            F.struct(F.sort_array(F.collect_list(F.when(is_own, F.col("record")))).alias("running_trade")).alias("data"),
+            F.struct(own_records.alias("running_trade")).alias("data"),
         )
         .where(F.array_size("data.running_trade") > 0)
     )
@@ -43,7 +46,7 @@ def keyset_pages(prints: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def write_pages(pages: DataFrame, path: str) -> None:
     """One JSON document for each page, a line each, in a folder for each day. A day exported again is replaced."""
-    pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").json(path)
+    partition_writer(cluster_for_write(pages, "run_date"), "run_date").json(path)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

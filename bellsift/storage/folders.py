@@ -1,6 +1,7 @@
 """Looking into folders on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,22 +11,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def _child(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def has(self, name: str = "") -> bool:
         """Whether this entry exists or, without a name, the folder itself."""
         return self._file_system.exists(self._child(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries of the folder, or of one of its subfolders."""
-        folder = self._child(subfolder)
-        if not self._file_system.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
+    def names(self, subfolder: str = "", pattern: str = "*") -> Iterator[str]:
+        """The names that match a glob pattern in the folder, or in one of its subfolders."""
+        if self.has(subfolder):
+            matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for entry in self._file_system.listStatus(self._child(subfolder), matching):
+                yield entry.getPath().getName()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place inside the folder. That place must be free."""
+        self._file_system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
@@ -37,10 +45,10 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._file_system.mkdirs(self._child(""))
-        self._file_system.deleteOnExit(self._child(""))
+        self._file_system.mkdirs(self._child())
+        self._file_system.deleteOnExit(self._child())
 
     def remove(self) -> None:
         """Remove the folder now, with all that was written into it."""
-        self._file_system.delete(self._child(""), True)
-        self._file_system.cancelDeleteOnExit(self._child(""))
+        self._file_system.delete(self._child(), True)
+        self._file_system.cancelDeleteOnExit(self._child())

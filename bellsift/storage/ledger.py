@@ -1,27 +1,35 @@
 """A durable record of what a job has done, for the next run to go on from."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from bellsift.storage.folders import Folder
+from bellsift.storage.tables import read_or_empty
 
 
 class Ledger:
-    """An append-only Parquet table of a few facts for each run, stamped with `recorded_at`."""
+    """An append-only Parquet table of a few facts for each run, stamped with `recorded_at`.
+
+    Threads may share a ledger. They take turns, because Spark can't append to one folder twice at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._lock = threading.Lock()
 
     def record(self, *entries: tuple) -> None:
         """Append entries, their values in schema order. They land in one file: all of them or none."""
         rows = [F.struct(*map(F.lit, entry)).cast(self.schema) for entry in entries]
         stamp = F.current_timestamp().alias("recorded_at")
-        self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)), stamp).write.mode("append").parquet(self.path)
+        stamped = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)), stamp)
+        with self._lock:
+            stamped.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         """Every entry so far."""
-        paths = [self.path] if Folder(self.spark, self.path).has() else []
-        return self.spark.read.schema(StructType(self.schema.fields[:]).add("recorded_at", "timestamp")).parquet(*paths)
+        stamped = StructType([*self.schema, StructField("recorded_at", TimestampType())])
+        return read_or_empty(self.spark, self.path, stamped)

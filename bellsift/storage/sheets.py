@@ -1,5 +1,6 @@
 """Report sheets: tables for people, with numbered rows or as CSV with a header."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from bellsift.operators.ranking import with_position
 from bellsift.storage.folders import Folder
+from bellsift.storage.tables import partition_writer, read_or_empty
 
 HEADER_ROWS = 1
 
+_SHEET_FILE = re.compile(r"\.?(?:part-.*\.csv|_SUCCESS)(?:\.crc)?|_temporary")
+
 # With these options blanks, commas, quotes and line breaks come back exactly as they were written.
 _CSV_OPTIONS = {
     "header": "true",
@@ -31,8 +35,7 @@ class AppendSheet:
 
     def read(self) -> DataFrame:
         """Every row appended so far."""
-        paths = [self.path] if Folder(self.spark, self.path).has() else []
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_or_empty(self.spark, self.path, self.schema)
 
     def append(self, rows: DataFrame, order: Sequence[str], batch_no: int) -> None:
         """Add the rows, in this order, below the last used row. Nothing stored is merged or rewritten."""
@@ -40,7 +43,8 @@ class AppendSheet:
         placed = with_position(rows, [], order, "sheet_row").withColumns(
             {"sheet_row": F.col("sheet_row") + last_used, "batch_no": F.lit(batch_no)}
         )
-        placed.select(*self.schema.names).write.mode("append").parquet(self.path)
+        in_own_folder = placed.select(*self.schema.names, F.lit(last_used).alias("after_row"))
+        partition_writer(in_own_folder, "after_row").parquet(self.path)
 
 
 class CsvSheet:
@@ -54,7 +58,7 @@ class CsvSheet:
     def publish(self, rows: DataFrame) -> None:
         """Put the rows in place of the previous edition. A folder that holds anything else is refused."""
         names = Folder(self.spark, self.path).names()
-        foreign = [name for name in names if name != "_SUCCESS" and name != "_temporary" and not _is_part(name)]
+        foreign = [name for name in names if not _SHEET_FILE.fullmatch(name)]
         if foreign:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, which is no part of a published sheet")
         writer = rows.select(*self.schema.names).write.options(**_CSV_OPTIONS, quoteAll="true")
@@ -64,7 +68,3 @@ class CsvSheet:
         """The current edition. CSV can't tell an empty text from a missing one; both come back as null."""
         reader = self.spark.read.schema(self.schema).options(**_CSV_OPTIONS, multiLine="true", mode="FAILFAST")
         return reader.csv(self.path)
-
-
-def _is_part(name: str) -> bool:
-    return name.startswith("part-") and name.endswith(".csv")

@@ -14,67 +14,77 @@ from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.sizing import cluster_for_write
 from bellsift.storage.folders import Folder
 
-_STAGED = "_staged"
-_APPLIED = "_applied"
+# Spark doesn't read names that start with an underscore, so these can lie inside the table.
+_STAGED = "_merge/staged"
+_APPLIED = "_merge/applied"
 _LOAD_MARK = "_load-"
 
 
-class DatedTable:
-    """A plain Parquet table with one folder per date, for one writer at a time.
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, which has no rows until it is first written."""
+    if not Folder(spark, path).has():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def partition_writer(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
+    """A writer that puts each partition of the rows in place whole, and leaves all other partitions alone.
+
+    It also serves for adding rows, as a new partition. Spark's append mode would commit whatever
+    files an earlier, killed job had left behind along with its own.
+    """
+    return rows.write.partitionBy(*partition_columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+class _Table:
+    """A plain Parquet table with one folder for each `run_date`, for one writer at a time.
 
     Every write matches columns by name and touches only the dates it concerns, so its cost follows
     the new data and not the length of the history.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, date_column: str = "run_date"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.date_column = date_column
         self._folder = Folder(spark, path)
 
-    def dates(self) -> list[date]:
-        """The dates that have a folder, oldest first."""
-        entries = (name.partition("=") for name in self._folder.names())
-        return [date.fromisoformat(value) for column, _, value in entries if column == self.date_column]
+    def held(self, dates: Collection[date]) -> list[date]:
+        """Those of the dates that have ever been written."""
+        return [day for day in sorted(dates) if self._folder.has(_partition(day))] if self._folder.has() else []
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of these dates, or of all. A table never written to has no rows, but all its columns."""
-        held = self.dates()
-        wanted = [day for day in held if dates is None or day in dates]
-        if not wanted:
-            return self._no_rows()
-        folders = [self.path] if wanted == held else [f"{self.path}/{self._name(day)}" for day in wanted]
+        if dates is None:
+            return read_or_empty(self.spark, self.path, self.schema)
+        folders = [f"{self.path}/{_partition(day)}" for day in self.held(dates)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names) if folders else no_rows(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, **subfolders: int | str) -> None:
+        constants = [F.lit(value).alias(name) for name, value in subfolders.items()]
+        clustered = cluster_for_write(rows.select(*self.schema.names), "run_date").select("*", *constants)
+        partition_writer(clustered, "run_date", *subfolders).parquet(self.path)
+
+
+class DatedTable(_Table):
+    """A table whose dates are rewritten whole, when they are computed anew or revised."""
 
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Store the rows in place of whatever their dates held. Any other of `dates` is emptied."""
-        old_files = {day: self._data_files(day) for day in set(dates).intersection(self.dates())}
-        self._overwriter(rows).parquet(self.path)
-        # Spark leaves a date alone if it has no rows for it, which shows in files that are still there.
-        for day, files in old_files.items():
-            if files and self._folder.has(f"{self._name(day)}/{files[0]}"):
-                emptied = self._no_rows().drop(self.date_column)
-                emptied.write.mode("overwrite").parquet(f"{self.path}/{self._name(day)}")
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a numbered batch. Given again, a batch takes the place of its first copy."""
-        self._overwriter(rows, batch_id=batch_id).parquet(self.path)
-
-    def insert_missing(self, rows: DataFrame, key: Sequence[ColumnOrName], dates: Collection[date] | None = None) -> None:
-        """Add the rows whose key their date doesn't hold yet, and change no stored row.
-
-        The rows must differ in their keys; null equals null. Pass their `dates` if they are known,
-        to save a pass over the rows.
-        """
-        dates = distinct_dates(rows, self.date_column) if dates is None else dates
-        identity = F.struct(self.date_column, *key)
-        known = self.read(dates).select(identity.alias("known"))
-        missing = rows.join(known, identity == F.col("known"), "left_anti")
-        self._writer(missing).mode("append").parquet(self.path)
+        old_files = {day: self._any_file(day) for day in self.held(dates)}
+        self._write(rows)
+        # Spark leaves a date alone if it has no rows for it, which shows in a file that is still there.
+        for day, old_file in old_files.items():
+            if old_file and self._folder.has(old_file):
+                emptied = no_rows(self.spark, self.schema).drop("run_date")
+                emptied.write.mode("overwrite").parquet(f"{self.path}/{_partition(day)}")
 
     def merge(
         self, dates: Collection[date], revise: Callable[[DataFrame], DataFrame], load_id: str | int | None = None
@@ -84,36 +94,46 @@ class DatedTable:
         The revised rows are staged in full before the table is touched. If a run stops while
         putting them in place, the next merge finishes that from the staged copy, so stored rows
         are neither lost nor revised twice. A revision that is harmless to repeat needs no id.
+        It may not leave a stored date without any row; use `replace` for that.
         """
-        for mark in self._folder.names(_STAGED):
-            if mark.startswith(_LOAD_MARK) and not self._folder.has(f"{_APPLIED}/{mark}"):
+        for mark in self._folder.names(_STAGED, f"{_LOAD_MARK}*"):
+            if not self._folder.has(f"{_APPLIED}/{mark}"):
                 self._publish_staged(mark)
         mark = _LOAD_MARK + quote(str(uuid.uuid4() if load_id is None else load_id), safe="")
         if not dates or self._folder.has(f"{_APPLIED}/{mark}"):
             return
         revised = revise(self.read(dates)).select(*self.schema.names)
-        revised.write.mode("overwrite").parquet(f"{self.path}/{_STAGED}/rows")
+        revised.write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
         self._folder.mark(f"{_STAGED}/{mark}")
         self._publish_staged(mark)
 
     def _publish_staged(self, mark: str) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED}/rows"))
+        self.replace(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED}"))
         self._folder.mark(f"{_APPLIED}/{mark}")
 
-    def _name(self, day: date) -> str:
-        return f"{self.date_column}={day.isoformat()}"
+    def _any_file(self, day: date) -> str | None:
+        return next((f"{_partition(day)}/{name}" for name in self._folder.names(_partition(day), "[^_.]*")), None)
 
-    def _data_files(self, day: date) -> list[str]:
-        return [name for name in self._folder.names(self._name(day)) if name.endswith(".parquet")]
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+class GrowingTable(_Table):
+    """A table that is only ever added to. Inside a date, each batch has a folder of its own."""
+
+    def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
+        """Add the rows of a batch. Given again under the same id, a batch takes the place of its first copy."""
+        self._write(rows, batch_id=batch_id)
+
+    def insert_missing(
+        self, rows: DataFrame, key: Sequence[ColumnOrName], dates: Collection[date] | None = None
+    ) -> None:
+        """Add the rows whose key their date doesn't hold yet, and change no stored row.
+
+        The rows must differ in their keys; null equals null. Pass their `dates` if they are known,
+        to save a pass over the rows.
+        """
+        identity = F.struct("run_date", *key)
+        known = self.read(distinct_dates(rows) if dates is None else dates).select(identity.alias("known"))
+        self.append_batch(rows.join(known, identity == F.col("known"), "left_anti"), str(uuid.uuid4()))
 
-    def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
-        constants = [F.lit(value).alias(name) for name, value in subfolders.items()]
-        clustered = cluster_for_write(rows.select(*self.schema.names, *constants), self.date_column)
-        return clustered.write.partitionBy(self.date_column, *subfolders)
 
-    def _overwriter(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
-        return self._writer(rows, **subfolders).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _partition(day: date) -> str:
+    return f"run_date={day.isoformat()}"

@@ -2,14 +2,17 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bellsift.operators.batches import split_in_order
 from bellsift.operators.calendar import distinct_dates
+from bellsift.session import side_by_side
 from bellsift.sources.tables import SCHEMAS
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.folders import Folder
+from bellsift.storage.tables import DatedTable, GrowingTable
 from bellsift.storage.workspace import materialize, scratch_scope
 
 REPLAY_BATCHES = 3
@@ -19,6 +22,7 @@ class StreamJob(ABC):
     """Follows a folder in which files of the table `source` land, and keeps tables in `output_dir` current.
 
     After a stop Spark hands over the unfinished batch again, so `apply_batch` must be harmless to repeat.
+    The tables and the checkpoint belong together: give each job an `output_dir` of its own.
     """
 
     source: str
@@ -31,16 +35,24 @@ class StreamJob(ABC):
         self.checkpoint_dir = f"{output_dir}/checkpoints/{type(self).__name__}"
 
     def table(self, name: str, schema: str) -> DatedTable:
-        """One of this job's tables."""
+        """A table of this job that batches revise."""
         return DatedTable(self.spark, f"{self.output_dir}/{name}", schema)
 
+    def growing_table(self, name: str, schema: str) -> GrowingTable:
+        """A table of this job that batches add to."""
+        return GrowingTable(self.spark, f"{self.output_dir}/{name}", schema)
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. Its rows have a `run_date`, and only the columns still needed."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch of prepared rows, such as by adding them up, before it meets the stored state."""
+        return batch
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        """Bring the tables up to date with a batch of prepared rows, which are of these dates."""
+        """Bring the tables up to date with a condensed batch, whose rows are of these dates."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -49,7 +61,7 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Compute a micro-batch once and apply it, unless it is empty."""
         with scratch_scope(self.spark):
-            rows = materialize(batch, self.spark)
+            rows = materialize(self.condense(batch), self.spark)
             if dates := distinct_dates(rows):
                 self.apply_batch(rows, batch_id, dates)
 
@@ -59,7 +71,7 @@ class StreamJob(ABC):
         With an `interval` such as `1 minute` the job runs until it is stopped; without one it takes
         in what has landed and ends. `max_files` limits a batch, taking the oldest files first.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -78,8 +90,11 @@ class StreamJob(ABC):
         This shows what the job would have done on past sessions. It runs as it would on a schedule:
         a batch lands, and the job resumes from its checkpoint, catches up and stops.
         """
-        landing_dir = f"{self.output_dir}/replayed_{self.source}"
-        for batch in split_in_order(history, self.arrival_order, batches):
-            batch.write.mode("append").parquet(landing_dir)
-            self.start(landing_dir).awaitTermination()
+        folder = Folder(self.spark, f"{self.output_dir}/replay")
+        loads = {f"batch-{n}": rows for n, rows in enumerate(split_in_order(history, self.arrival_order, batches))}
+        writes = (partial(rows.write.parquet, f"{folder.path}/waiting/{name}") for name, rows in loads.items())
+        side_by_side(self.spark, *writes)
+        for name in loads:
+            folder.move(f"waiting/{name}", f"landed/{name}")
+            self.start(f"{folder.path}/landed").awaitTermination()
         return self.result()

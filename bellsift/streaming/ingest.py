@@ -20,12 +20,12 @@ class FeedIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.prints = self.table(
+        self.prints = self.growing_table(
             "feed_prints",
             "page_id bigint, row_no int, run_date date, trade_number bigint, symbol string, "
             "price bigint, lot bigint, is_buy boolean",
         )
-        self.quarantine = self.table("feed_prints_quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.growing_table("feed_prints_quarantine", QUARANTINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed.parse_pages(stream).select("page_id", "run_date", "http_status", "verdict", "records")
@@ -54,17 +54,21 @@ class PrintDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.passed = self.table(
+        self.passed = self.growing_table(
             "passed_prints",
-            "row_id bigint, run_date date, trade_number bigint, code string, trade_action string, price string, lot string",
+            "row_id bigint, run_date date, trade_number bigint, "
+            "code string, trade_action string, price string, lot string",
         )
+        self.trade_key = ["trade_number", F.when(F.isnull("trade_number"), F.col("row_id"))]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.passed.schema.names)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return keep_first(batch, [*self.trade_key, "run_date"], ["row_id"])
+
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        trade = ["trade_number", F.when(F.isnull("trade_number"), F.col("row_id"))]
-        self.passed.insert_missing(keep_first(batch, [*trade, "run_date"], ["row_id"]), trade, dates)
+        self.passed.insert_missing(batch, self.trade_key, dates)
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -52,7 +52,8 @@ class IntradayBars(StreamJob):
             F.sum("lot").alias("total_lot"),
             F.sum(F.when(F.col("is_buy"), F.col("lot")).otherwise(0)).alias("buy_lot"),
         )
-        return bars.withColumns({"bar_start": F.col("window.start"), "run_date": market_date("window.start")}).drop("window")
+        start = F.col("window.start")
+        return bars.withColumns({"bar_start": start, "run_date": market_date(start)}).drop("window")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         def upsert(stored: DataFrame) -> DataFrame:
@@ -98,12 +99,14 @@ class BuyBursts(StreamJob):
             F.col("trade_value").alias("total_value"),
         )
 
-    def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         # Prints in one stretch of the length of the gap always share a burst. Adding them up first
         # leaves even the busiest symbol at most 1440 rows a day to put in order.
         stretch = F.unix_micros("first_at") - F.pmod(F.unix_micros("first_at"), in_micros(self.gap))
-        self.minutes.merge(dates, lambda stored: _joined_up(stored.unionByName(batch), "run_date", stretch), batch_id)
+        return _joined_up(batch, "run_date", stretch.alias("stretch")).drop("stretch")
 
+    def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
+        self.minutes.merge(dates, lambda stored: self.condense(stored.unionByName(batch)), batch_id)
         affected = self._linked_dates(dates)
         timeline = Window.partitionBy("symbol").orderBy("first_at")
         pause = micros_between(F.lag("last_at").over(timeline), "first_at")
@@ -114,10 +117,10 @@ class BuyBursts(StreamJob):
 
     def _linked_dates(self, dates: list[date]) -> set[date]:
         """These dates, and the neighbouring ones that a burst might reach into across midnight."""
-        linked, held, day = set(dates), set(self.minutes.dates()), timedelta(days=1)
-        while neighbours := {near for known in linked for near in (known - day, known + day)} & (held - linked):
-            reaches = (market_date(F.col("first_at") - self.gap), market_date(F.col("last_at") + self.gap))
-            touching = self.minutes.read(neighbours).where(F.arrays_overlap(F.array(*reaches), F.lit(sorted(linked))))
+        linked, day = set(dates), timedelta(days=1)
+        reaches = F.array(market_date(F.col("first_at") - self.gap), market_date(F.col("last_at") + self.gap))
+        while neighbours := self.minutes.held({known + step for known in linked for step in (-day, day)} - linked):
+            touching = self.minutes.read(neighbours).where(F.arrays_overlap(reaches, F.lit(sorted(linked))))
             if not (found := distinct_dates(touching)):
                 break
             linked.update(found)
@@ -129,7 +132,8 @@ class BuyBursts(StreamJob):
 
 def _joined_up(runs: DataFrame, *by: Column | str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("prints", "total_lot", "total_value"))
-    return runs.groupBy("symbol", *by).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums)
+    span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    return runs.groupBy("symbol", *by).agg(*span, *sums)
 
 
 class WatchlistAlerts(StreamJob):
@@ -149,28 +153,30 @@ class WatchlistAlerts(StreamJob):
             "prints_so_far bigint, lot_so_far bigint"
         )
         self.progress = self.table("progress", schema)
-        self.outbox = self.table("outbox", schema)
+        self.outbox = self.growing_table("outbox", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         buys = prints.large_prints(stream, self.size).where("is_buy")
         return buys.select("row_id", "run_date", "symbol", "price", "lot")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        # Every large print has the minimum size, so a symbol's first few are sure to reach the alert,
+        # and those after them can't change it.
+        enough = math.ceil(self.alert_lot / self.size.min_lot)
+        return top_per_group(batch, ["symbol", "run_date"], ["row_id"], enough, "place")
+
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         self.progress.merge(dates, lambda stored: self._advance(stored, self._watched(batch, dates)), batch_id)
-        self.outbox.insert_missing(self.progress.read(dates).where(F.col("lot_so_far") >= self.alert_lot), ["symbol"], dates)
+        alerts = self.progress.read(dates).where(F.col("lot_so_far") >= self.alert_lot)
+        self.outbox.insert_missing(alerts, ["symbol"], dates)
 
     def _watched(self, buys: DataFrame, dates: list[date]) -> DataFrame:
-        """The buys of watched symbols that can matter, with the date of their list.
-
-        Every large print has the minimum size, so the first few of a symbol are sure to reach the
-        alert and the rest can't change it.
-        """
-        enough = math.ceil(self.alert_lot / self.size.min_lot)
-        firsts = top_per_group(buys, ["symbol", "run_date"], ["row_id"], enough, "place")
+        """The buys of symbols on the latest list before their day, with the date of that list."""
         in_force = {day: max((listed for listed in self.list_dates if listed < day), default=None) for day in dates}
-        list_date = F.create_map(*(F.lit(day).cast("date") for pair in in_force.items() for day in pair))[F.col("run_date")]
+        list_date_of = F.create_map(*(F.lit(day).cast("date") for pair in in_force.items() for day in pair))
         lists = self.watchlists.where(F.col("list_date").isin([day for day in in_force.values() if day]))
-        return firsts.withColumn("list_date", list_date).join(lists, ["list_date", "symbol"], "left_semi")
+        dated = buys.withColumn("list_date", F.try_element_at(list_date_of, "run_date"))
+        return dated.join(lists, ["list_date", "symbol"], "left_semi")
 
     def _advance(self, stored: DataFrame, buys: DataFrame) -> DataFrame:
         """Each day and symbol with its last print counted; counting stops at the print that alerts."""

@@ -34,9 +34,11 @@ class SymbolTotals(StreamJob):
         large = prints.large_prints(stream, self.size)
         return large.select("row_id", *trades.DAY_KEY, "price", "price_change", "lot", "trade_value", "is_buy")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return trades.symbol_totals(batch)
+
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        arrivals = trades.symbol_totals(batch)
-        self.totals.merge(dates, lambda stored: trades.combine_totals(stored.unionByName(arrivals)), batch_id)
+        self.totals.merge(dates, lambda stored: trades.combine_totals(stored.unionByName(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().select(*trades.DAY_KEY, *trades.FIGURES)
@@ -54,7 +56,7 @@ class TradeShortlist(SymbolTotals):
         self.shortlist = self.table(
             "shortlist", f"run_date date, symbol string, list_pos bigint, screen string, {trades.FIGURES_SCHEMA}"
         )
-        self.outbox = self.table("outbox", MESSAGE_SCHEMA)
+        self.outbox = self.growing_table("outbox", MESSAGE_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         super().apply_batch(batch, batch_id, dates)
@@ -86,7 +88,10 @@ class NonregScreen(StreamJob):
         return captures.withColumn("reports", nonreg.passed_reports()).select(*self.quotes.schema.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.quotes.merge(dates, lambda stored: keep_last(stored.unionByName(batch), quotes.QUOTE_KEY, ["row_id"]), batch_id)
+        def latest(stored: DataFrame) -> DataFrame:
+            return keep_last(stored.unionByName(batch), quotes.QUOTE_KEY, ["row_id"])
+
+        self.quotes.merge(dates, latest, batch_id)
         self.picks.replace(self.quotes.read(dates).withColumn("report", F.explode("reports")), dates)
 
     def result(self) -> DataFrame:
@@ -109,7 +114,8 @@ class AccumulationLists(StreamJob):
             "report string, rank_key struct<branch: int, row_id: bigint>",
         )
         self.lists = self.table(
-            "shortlists", "run_date date, symbol string, report string, list_pos bigint, flow_method string, price bigint"
+            "shortlists",
+            "run_date date, symbol string, report string, list_pos bigint, flow_method string, price bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def screener_grid_scan(data_dir):
     for page in _table(data_dir, "screener_pages"):
         tree = dom.parse(page["html"])
         lines, (_, day) = tree.every("tr"), _label_and_date(tree)
-        raw_headers = [header.attributes.get("data-dash-column", "") for line in lines[:1] for header in line.every("th")]
+        raw_headers = [
+            header.attributes.get("data-dash-column", "") for line in lines[:1] for header in line.every("th")
+        ]
         headers = [header.replace("%", "pct_").replace("-", "_") for header in raw_headers]
         data = [[_grid_value(cell) for cell in line.every("td")] for line in lines[2:]]
         if headers and day and max(map(len, data), default=0) == len(headers):
@@ -126,7 +128,9 @@ def exchange_page_check(data_dir):
 def exchange_calendar_check(data_dir):
     rows = []
     for page in _table(data_dir, "exchange_pages"):
-        picker = dom.parse(page["html"]).first("div", lambda attributes: attributes.get("class") == "mx-calendar-header")
+        picker = dom.parse(page["html"]).first(
+            "div", lambda attributes: attributes.get("class") == "mx-calendar-header"
+        )
         shown, clock = picker and " ".join(picker.text().split()), _market_time(page)
         month = f"{MONTHS[clock.month - 1]} {clock.year}"
         rows.append(
@@ -157,7 +161,9 @@ def _captures(data_dir):
 
 
 def detail_page_status(data_dir):
-    return [dict(_judged(pages[-1]), symbol=symbol, captures=len(pages)) for symbol, pages in _captures(data_dir).items()]
+    return [
+        dict(_judged(pages[-1]), symbol=symbol, captures=len(pages)) for symbol, pages in _captures(data_dir).items()
+    ]
 
 
 def _decoded_size(payload):
@@ -233,12 +239,16 @@ def nonreg_screener_job(data_dir):
     return _with_usable_details(data_dir, sql_rows(connection, f"SELECT {columns} FROM ({exchange_sql.NONREG_LISTS})"))
 
 
-def large_trade_screener_job(data_dir):
+def large_trade_screener_job(data_dir, min_lot=5000, min_price=60):
     counted = f"""
-    SELECT * FROM ({pages_sql.FEED_PRINTS}) WHERE min_lot = 5000 AND price_from = 60
+    SELECT * FROM ({pages_sql.FEED_PRINTS}) WHERE min_lot = {min_lot} AND price_from = {min_price}
     QUALIFY page_id = min(page_id) OVER (PARTITION BY drain_id, cursor_sent)"""
     connection = _with_history(data_dir, "trade_prints", sql_rows(sql_connection(data_dir), counted))
-    return _with_usable_details(data_dir, sql_rows(connection, trades_sql.TRADE_SHORTLIST))
+    return _with_usable_details(data_dir, sql_rows(connection, trades_sql.shortlist(min_lot, min_price)))
+
+
+def lot_1000_screener_job(data_dir):
+    return large_trade_screener_job(data_dir, min_lot=1000, min_price=1000)
 
 
 def stored_editions(data_dir):
@@ -256,7 +266,9 @@ def stored_editions(data_dir):
 def exchange_history_upsert(data_dir):
     sql = f"SELECT run_date, symbol, close_price, traded_value, nonreg_value FROM ({exchange_sql.EXCHANGE_CLEAN})"
     connections = (sql_connection(data_dir), _with_history(data_dir, "exchange_rows", exchange_table_scan(data_dir)))
-    old, new = ({(row["run_date"], row["symbol"]): row for row in sql_rows(connection, sql)} for connection in connections)
+    old, new = (
+        {(row["run_date"], row["symbol"]): row for row in sql_rows(connection, sql)} for connection in connections
+    )
     return [
         dict(row, outcome="kept" if key not in new else "updated" if key in old else "inserted")
         for key, row in (old | new).items()
@@ -290,6 +302,7 @@ PAGE_QUERIES = {
         accumulation_screener_job,
         nonreg_screener_job,
         large_trade_screener_job,
+        lot_1000_screener_job,
         exchange_history_upsert,
         screener_history_replace,
     )

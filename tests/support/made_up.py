@@ -90,7 +90,8 @@ def grid_html(rows, headers=("symbol", "price"), title=f"Market summary [{DAY}]"
     data = "\n".join(f"<tr>{''.join(map(cell, row))}</tr>" for row in rows)
     return (
         f'<html><body><div id="market-summary"><div class="card"><label>{title}</label></div>'
-        f'<table><tbody><tr>{header_row}</tr><tr><th><input type="text"></th></tr>{data}</tbody></table></div></body></html>'
+        f'<table><tbody><tr>{header_row}</tr><tr><th><input type="text"></th></tr>{data}</tbody></table>'
+        "</div></body></html>"
     )
 
 
@@ -103,7 +104,8 @@ def exchange_html(rows, headers=HEADERS, cell="<td><span>{}</span></td>".format,
     data = "\n".join(f"<tr><th>{number}</th>{''.join(map(cell, row))}</tr>" for number, row in enumerate(rows, start=1))
     return (
         f'<html><body><div class="mx-calendar-header">{month}</div>'
-        f'<table id="vgt-table"><thead><tr><th></th>{header_row}</tr></thead><tbody>{data}</tbody></table></body></html>'
+        f'<table id="vgt-table"><thead><tr><th></th>{header_row}</tr></thead><tbody>{data}</tbody></table>'
+        "</body></html>"
     )
 
 

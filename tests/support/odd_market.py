@@ -45,7 +45,13 @@ BROKEN_BODIES = [
     '{"data":{"running_trade":[{"code":"HOT"}]}} and more',
     '{"data":{"running_trade":[{"code":"HOT"}]}},{}',
 ]
-EMPTY_BODIES = ["{}", '{"data":null}', '{"data":{}}', '{"data":{"running_trade":null}}', ' {"data":{"running_trade":[]}}\n']
+EMPTY_BODIES = [
+    "{}",
+    '{"data":null}',
+    '{"data":{}}',
+    '{"data":{"running_trade":null}}',
+    ' {"data":{"running_trade":[]}}\n',
+]
 
 
 class _Market(random.Random):
@@ -73,7 +79,9 @@ class _Market(random.Random):
     def trade_print(self):
         session = self.session()
         # Some trades lie around the market's midnight, fifteen hours after the opening.
-        traded_at = at(session * 86_400 + self.choice([0, 0, 53_880]) + 30 * self.randrange(12) + self.choice([0, 0, 1e-6]))
+        traded_at = at(
+            session * 86_400 + self.choice([0, 0, 53_880]) + 30 * self.randrange(12) + self.choice([0, 0, 1e-6])
+        )
         delay = self.choice([0, 1, 1, 1, 60, 600, -600, 600.000001, 3600, -3600, 3600.000001, 200_000])
         return self.print_cells() | {
             "run_date": day(session),
@@ -83,7 +91,9 @@ class _Market(random.Random):
         }
 
     def feed_record(self, number):
-        record = dict(zip(["code", "action", "change", "price", "lot"], self.print_cells().values()), trade_number=number)
+        record = dict(
+            zip(["code", "action", "change", "price", "lot"], self.print_cells().values()), trade_number=number
+        )
         extras = {"LotSize": 100, "odd_lot": True, "Code": "X", "note": 'é "quoted"', "never": None}
         return {key: value for key, value in record.items() if not self.rarely(0.02)} | {
             key: value for key, value in extras.items() if self.rarely()
@@ -116,7 +126,16 @@ class _Market(random.Random):
             "offer_volume": [0] + [100] * 9,
             "bid_volume": [0] + [100] * 9,
         }
-        dates = ["05 September 2025", "1 Mei 2025", "31 Februari 2025", "05 AGUSTUS 2025", "05 Mei 25", "1 Mei 0000", "", None]
+        dates = [
+            "05 September 2025",
+            "1 Mei 2025",
+            "31 Februari 2025",
+            "05 AGUSTUS 2025",
+            "05 Mei 25",
+            "1 Mei 0000",
+            "",
+            None,
+        ]
         texts = ["1.234", "", None, " padded ", 'a,"b"', "two\nlines", "crlf\r\nend\r", "back\\slash\\", "#é😀"]
         return {cell: self.number(choices, ".", 0.01) for cell, choices in values.items()} | {
             "kode_saham": self.symbol(),
@@ -146,8 +165,14 @@ class _Market(random.Random):
             self.choice(["Sep 2025", "\n <b>Sep</b>&nbsp; <div>2025</div> ", "<b>Sep</b><b>2025</b>", "Oct 2025", ""]),
         )
         decoy = '<div class="mx-calendar-header x">no</div><table data-id="vgt-table"><tbody><tr></tr></tbody></table>'
-        html = self.choice([html.replace("<body>", f"<body>{decoy}")] * 9 + [None, "<h1>502</h1>", html.replace("thead", "tfoot")])
-        return {"run_date": day(self.choice([0, 1, 40])), "fetched_at": at(self.choice([0, 2_559_599.9, 2_559_600])), "html": html}
+        html = self.choice(
+            [html.replace("<body>", f"<body>{decoy}")] * 9 + [None, "<h1>502</h1>", html.replace("thead", "tfoot")]
+        )
+        return {
+            "run_date": day(self.choice([0, 1, 40])),
+            "fetched_at": at(self.choice([0, 2_559_599.9, 2_559_600])),
+            "html": html,
+        }
 
     def view(self):
         return {
@@ -168,23 +193,41 @@ class _Market(random.Random):
 
     def grid_page(self):
         headers = self.sample(["symbol", "price", "likuid", "%1d", "dn-0", "dn_0", "cn-5", "other"], 8)
-        fillers = ["v", "", "&lt;0.01", "-3.25", "A &amp;amp; B", "&#x41;&#66;&eacute;&#150;&#39;&bogus;", "X ⭐", "a <b>b</b> c"]
+        fillers = [
+            "v",
+            "",
+            "&lt;0.01",
+            "-3.25",
+            "A &amp;amp; B",
+            "&#x41;&#66;&eacute;&#150;&#39;&bogus;",
+            "X ⭐",
+            "a <b>b</b> c",
+        ]
         listed = [self.grid_cells() for _ in range(self.choice([0, 6, 12, 12]))]
-        rows = [[row[name] or "" if name in ("symbol", "price") else self.choice(fillers) for name in headers] for row in listed]
+        rows = [
+            [row[name] or "" if name in ("symbol", "price") else self.choice(fillers) for name in headers]
+            for row in listed
+        ]
         rows += self.choice([[], rows[:2], [[]], [row[:3] for row in rows[:1]] * 2] * 3 + [[["1"] * 9]])
         session = day(self.choice([0, 1, 40]))
         titles = [f"Market <b>summary</b>&nbsp;[{session}] "] * 12 + ["Market summary", f"[2025-02-30] [{session}]", ""]
 
         def cell(value):
-            return "<td>bare</td>" if self.rarely(0.02) else self.choice(GRID_WRAPPERS).format(self.choice(TEXT_WRAPPERS).format(value))
+            if self.rarely(0.02):
+                return "<td>bare</td>"
+            return self.choice(GRID_WRAPPERS).format(self.choice(TEXT_WRAPPERS).format(value))
 
         html = made_up.grid_html(rows, headers, self.choice(titles), cell)
         html = html.replace("<body>", '<script>"<tr><td>"</script><body><label>[2026-01-31]</label><!-- <tr> -->')
         label_outside = html.replace('<div class="card">', "<div></div></div><div><div>")
         return self.view() | {
-            "html": self.choice([html] * 15 + [None, "<h1>502</h1>", label_outside, html.replace(' data-dash-column="other"', "")]),
+            "html": self.choice(
+                [html] * 15 + [None, "<h1>502</h1>", label_outside, html.replace(' data-dash-column="other"', "")]
+            ),
             "fetched_at": at(self.choice([0, 53_999.999999, 54_000])),
-            "ticked": self.choice([None, "rows:1/4/7", "rows: 3/1/3 :9", "rows:0", "rows:", "1/2", "rows:1//2", "rows:1/x", "r:\t1"]),
+            "ticked": self.choice(
+                [None, "rows:1/4/7", "rows: 3/1/3 :9", "rows:0", "rows:", "1/2", "rows:1//2", "rows:1/x", "r:\t1"]
+            ),
         }
 
     def detail_page(self):
@@ -199,8 +242,12 @@ class _Market(random.Random):
             '<img data-src="data:image/png;base64,QUI=" src="data:image/png;base64," alt="">',
             '<img src="data:image/svg+xml;base64,QUI=">',
         ]
-        parts = [f"<!-- {part} -->" if self.rarely() else part for part in (*made_up.DETAIL_PARTS, *self.sample(extras, 3))]
-        body = self.choice(['<body class="a  dark-mode\n">', "<body id=x class=open>"] * 9 + ["<body>", '<body class=" ">'])
+        parts = [
+            f"<!-- {part} -->" if self.rarely() else part for part in (*made_up.DETAIL_PARTS, *self.sample(extras, 3))
+        ]
+        body = self.choice(
+            ['<body class="a  dark-mode\n">', "<body id=x class=open>"] * 9 + ["<body>", '<body class=" ">']
+        )
         return {
             "symbol": self.symbol() or "",
             "fetched_at": at(self.choice([0, 3, 10]) * 86_400 + self.choice([53_999, 54_000])),
@@ -208,23 +255,35 @@ class _Market(random.Random):
         }
 
     def shot_file(self):
-        names = [f"{self.symbol()}_{kind}" for kind in ("tc_overview", "tc_detail", "bp", "pc")] + ["nr_daily", "m_cummulative"]
+        names = [f"{self.symbol()}_{kind}" for kind in ("tc_overview", "tc_detail", "bp", "pc")]
+        names += ["nr_daily", "m_cummulative"]
         folder = self.choice(["", "screenshot/", "D:\\runs\\", "old/copy/"])
-        return {"file_path": f"{folder}{day(self.session())}_{self.choice(names)}.png", "modified_at": at(self.randrange(3))}
+        return {
+            "file_path": f"{folder}{day(self.session())}_{self.choice(names)}.png",
+            "modified_at": at(self.randrange(3)),
+        }
 
     def tab(self, tab_id):
         headers = self.choice(
-            [["date", "symbol", "price"], ["symbol", "date", "Penutupan", None], ["Penutupan", "date", "symbol", "price", "date"]] * 3
+            [
+                ["date", "symbol", "price"],
+                ["symbol", "date", "Penutupan", None],
+                ["Penutupan", "date", "symbol", "price", "date"],
+            ] * 3
             + [["Date", "symbol"], [], None]
         )
-        values = {
-            "date": ["2024-09-05", "05-9-2024", "5-09-2024", "2024-09-06"] * 3 + ["2024-9-5", "31-2-2024", "#REF!", None],
-            "symbol": ["HOT", "HOT", "hot", "S01", "", None],
-        }
-        rows = [[self.choice(values.get(name, ["100", "250", "007", "1,250", ""])) for name in headers or ["x"]] for _ in range(15)]
+        dates = ["2024-09-05", "05-9-2024", "5-09-2024", "2024-09-06"] * 3 + ["2024-9-5", "31-2-2024", "#REF!", None]
+        values = {"date": dates, "symbol": ["HOT", "HOT", "hot", "S01", "", None]}
+        rows = [
+            [self.choice(values.get(name, ["100", "250", "007", "1,250", ""])) for name in headers or ["x"]]
+            for _ in range(15)
+        ]
         rows += [headers, None, [], ["", None], rows[0][:2], [*rows[1], "beyond"]]
         name = self.choice(["Daily", "> 5000 Lot"])
-        numbered = [{"tab_id": tab_id, "tab_name": name, "row_no": n, "cells": cells} for n, cells in enumerate([headers, *rows], 1)]
+        numbered = [
+            {"tab_id": tab_id, "tab_name": name, "row_no": n, "cells": cells}
+            for n, cells in enumerate([headers, *rows], 1)
+        ]
         return numbered[1:] if tab_id == 2 else numbered + numbered[:3]
 
     def landed(self, rows, key):
@@ -241,7 +300,9 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "trade_prints": market.landed(prints + prints[:50] + twins, "row_id"),
         "feed_pages": market.landed([page for drain_id in range(24) for page in market.drain(drain_id)], "page_id"),
-        "exchange_rows": market.landed([market.quote_cells() | {"run_date": day(market.session())} for _ in range(2500)], "row_id"),
+        "exchange_rows": market.landed(
+            [market.quote_cells() | {"run_date": day(market.session())} for _ in range(2500)], "row_id"
+        ),
         "exchange_pages": market.landed([market.exchange_page() for _ in range(50)], "page_id"),
         "screener_rows": market.landed(grid_rows + grid_rows[:60], "row_id"),
         "screener_pages": market.landed([market.grid_page() for _ in range(80)], "page_id"),

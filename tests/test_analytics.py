@@ -20,7 +20,11 @@ def test_wide_histograms_are_peeled_like_narrow_ones(spark, odd_dir):
 def test_a_lot_of_exactly_four_times_the_mean_stays(frame):
     lots = {"EDGE": [1, 1, 1, 1, 16], "OVER": [1, 1, 1, 1, 17], "ZERO": [0]}
     prints = frame("trade_prints", [{"code": code, "lot": str(lot)} for code, own in lots.items() for lot in own])
-    assert tuples(lot_cutoffs(prints)) == [("EDGE", 0, 5, 0, 16, 4.0), ("OVER", 1, 4, 1, 1, 1.0), ("ZERO", 0, 1, 0, 0, 0.0)]
+    assert tuples(lot_cutoffs(prints)) == [
+        ("EDGE", 0, 5, 0, 16, 4.0),
+        ("OVER", 1, 4, 1, 1, 1.0),
+        ("ZERO", 0, 1, 0, 0, 0.0),
+    ]
 
 
 def test_long_drains_are_walked_like_short_ones(spark, odd_dir):

@@ -60,7 +60,8 @@ def test_dates_must_be_whole_and_real(spark):
 def test_market_time_ignores_the_hour_that_the_session_zone_skips(cluster_spark):
     instant = datetime(2025, 3, 8, 19, 30, 15, 999_999, tzinfo=UTC)
     labels = F.array(dates.file_stamp("value"), dates.month_label("value"), dates.market_date("value").cast("string"))
-    assert evaluate(cluster_spark, labels, [instant], "timestamp")[instant] == ["20250309_023015", "Mar 2025", "2025-03-09"]
+    shown = evaluate(cluster_spark, labels, [instant], "timestamp")
+    assert shown[instant] == ["20250309_023015", "Mar 2025", "2025-03-09"]
 
 
 def test_a_date_range_includes_both_ends_and_cannot_run_backwards():
@@ -72,7 +73,7 @@ def test_a_date_range_includes_both_ends_and_cannot_run_backwards():
 
 
 def test_last_word(spark):
-    cases = {"a  b\n": "b", "a c": "c", "a": "a", " ": None, None: None}
+    cases = {"a  b\n": "b", "a\u00a0c": "c", "a": "a", " ": None, None: None}
     assert evaluate(spark, text.last_word("value"), cases) == cases
 
 

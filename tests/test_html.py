@@ -9,7 +9,9 @@ from bellsift.functions.html import MAX_SELF_NESTING, Element, attribute_of, tex
 from tests.support import dom
 from tests.support.compare import evaluate
 
-TEXTS = ["a", " b ", "\n", "c d", "&nbsp;", "&amp;lt;", "&lt;div&gt;", "&#x3c;p&#62;", "&eacute;", " ", '"', "'", "⭐"]
+TEXTS = [
+    "a", " b ", "\n", "c d", "&nbsp;", "&amp;lt;", "&lt;div&gt;", "&#x3c;p&#62;", "&eacute;", "\u2003", '"', "'", "⭐"
+]
 INERT = ["<!-- <div> -->", "<!---->", "<script>'<div class=\"x\">'</script>", "<style>p > a {}</style>", "<br>"]
 ATTRIBUTES = [
     *("", "", ' class="x"', " class='y x'", " CLASS=x", ' class="xx"', ' data-class="x"', ' hidden class = "x y"'),
@@ -57,7 +59,15 @@ def test_elements_and_text_match_a_real_parser(spark):
 
 
 def test_entities_are_decoded_exactly_once(spark):
-    pages = ["&amp;amp;", "&#38;lt;", "&AMP;gt;", "&#x1F600;&#128512;", "&#150;", "&#0;&#xD800;&#99999999999;", "&star;"]
+    pages = [
+        "&amp;amp;",
+        "&#38;lt;",
+        "&AMP;gt;",
+        "&#x1F600;&#128512;",
+        "&#150;",
+        "&#0;&#xD800;&#99999999999;",
+        "&star;",
+    ]
     pages += ["&apos;&#39;&quot;", "&unknown;", "AT&T; a & b &", "&&amp;&", "&amp;nbsp;", "&#0000065;", "", "1 < 2 > 0"]
     assert evaluate(spark, text_of(tidy("value")), pages) == {page: html.unescape(page) for page in pages}
 

@@ -16,8 +16,9 @@ from tests.support.made_up import NEGOTIATED, day, exchange_cells, exchange_html
 
 
 def test_accumulation_screener_stores_everything_once(spark, land, output_dir):
+    daily = [["NOPAGE", "100"], ["GOOD ⭐", "100"], ["GOOD", "100"], ["ODD", "1,250"], ["BLANK", "100"]]
     pages = [
-        {"html": grid_html([["NOPAGE", "100"], ["GOOD ⭐", "100"], ["GOOD", "100"], ["ODD", "1,250"], ["BLANK", "100"]])},
+        {"html": grid_html(daily)},
         {"html": grid_html([["GOOD", "100"], ["SLOW", "200"]]), "summary_mode": "cumulative"},
         {"html": grid_html([["GOOD", "100"]], title="no date")},
     ]
@@ -26,7 +27,8 @@ def test_accumulation_screener_stores_everything_once(spark, land, output_dir):
     screener.execute()
     screener.execute()
 
-    assert tuples(screener.stored_reports(), "report", "list_pos", "symbol") == [("cumulative", 1, "SLOW"), ("daily", 1, "GOOD")]
+    reports = tuples(screener.stored_reports(), "report", "list_pos", "symbol")
+    assert reports == [("cumulative", 1, "SLOW"), ("daily", 1, "GOOD")]
     messages = screener.outbox().read().withColumn("first_file", F.get("attachments", 0))
     assert tuples(messages, "report_no", "list_pos", "first_file") == [
         (1, 0, "screenshot/2025-09-01_nr_daily.png"),
@@ -47,13 +49,17 @@ def test_accumulation_screener_stores_everything_once(spark, land, output_dir):
 
 def test_nonreg_screener_adds_and_revises_only_its_own_dates(spark, land, output_dir):
     def screen(pages, dates=DateRange()):
-        screener = NonregScreener(Run(spark, land(exchange_pages=pages, detail_pages=usable_details("AAAAA")), output_dir, dates))
+        screener = NonregScreener(
+            Run(spark, land(exchange_pages=pages, detail_pages=usable_details("AAAAA")), output_dir, dates)
+        )
         screener.execute()
         return screener
 
     picked = exchange_html([exchange_cells(**NEGOTIATED)])
     screen([{"run_date": day(offset), "html": picked} for offset in range(3)], DateRange(last=day(1)))
-    revised = exchange_html([exchange_cells(**NEGOTIATED, tertinggi="500"), exchange_cells(kode_saham="BAD", nilai="-")])
+    revised = exchange_html(
+        [exchange_cells(**NEGOTIATED, tertinggi="500"), exchange_cells(kode_saham="BAD", nilai="-")]
+    )
     screener = screen([{"run_date": day(1), "html": revised}])
 
     editions = [(day(0), "higher_price"), (day(0), "non_regular"), (day(1), "non_regular")]
@@ -64,12 +70,24 @@ def test_nonreg_screener_adds_and_revises_only_its_own_dates(spark, land, output
 
 def test_large_trade_screener_counts_a_refetched_page_once(spark, land, output_dir):
     first = feed_body({"trade_number": 1}, {"trade_number": 2, "lot": "N/A"})
-    pages = [{"http_status": 429}, {"body": first}, {"body": first}, {"cursor_sent": "2", "body": feed_body({"trade_number": 1})}]
-    run = Run(spark, land(feed_pages=pages, detail_pages=usable_details("AAAAA")), output_dir, link_base="https://charts.example")
+    pages = [
+        {"http_status": 429},
+        {"body": first},
+        {"body": first},
+        {"cursor_sent": "2", "body": feed_body({"trade_number": 1})},
+    ]
+    run = Run(
+        spark,
+        land(feed_pages=pages, detail_pages=usable_details("AAAAA")),
+        output_dir,
+        link_base="https://charts.example",
+    )
     screener = LargeTradeScreener(run)
     screener.execute()
-    assert tuples(screener.stored_reports(), "total_count", "link") == [(2, "https://charts.example/stock_detail/AAAAA")]
-    assert tuples(screener.quarantine().read(), "reason", "page_id", "raw_value") == [("bad_lot", 2, "N/A"), ("http_error", 1, "429")]
+    reports = tuples(screener.stored_reports(), "total_count", "link")
+    assert reports == [(2, "https://charts.example/stock_detail/AAAAA")]
+    rejects = tuples(screener.quarantine().read(), "reason", "page_id", "raw_value")
+    assert rejects == [("bad_lot", 2, "N/A"), ("http_error", 1, "429")]
 
 
 @pytest.mark.parametrize("table, failing", [("feed_pages", "large_trade"), ("screener_pages", "accumulation")])
@@ -85,7 +103,8 @@ def test_end_of_day_survives_a_failing_screener_and_resumes(spark, odd_dir, outp
     assert_same_rows(end_of_day.stored_editions(run), brute_force.stored_editions(odd_dir))
     attempts = end_of_day.attempts(run).read().where(F.col("screener") == failing)
     assert tuples(attempts, "attempt", "outcome") == [(1, "failed"), (2, "finished")]
-    assert tuples(spark.read.parquet(f"{output_dir}/outbox").select("screener").distinct()) == sorted(zip(DAILY_SCREENERS))
+    in_outbox = tuples(spark.read.parquet(f"{output_dir}/outbox").select("screener").distinct())
+    assert in_outbox == sorted(zip(DAILY_SCREENERS))
 
 
 def test_a_backfill_resumes_after_its_last_finished_date(spark, land, output_dir, monkeypatch):
@@ -121,11 +140,20 @@ def test_merging_exchange_pages_again_changes_nothing(spark, frame, output_dir):
     history = QuoteHistory(spark, output_dir)
     history.start_from(frame("exchange_rows", [{"kode_saham": "OLD", "run_date": day(-1)}, {}, {"kode_saham": "SAFE"}]))
     untouched = data_files(f"{history.table.path}/run_date={day(-1)}")
-    rows = [exchange_cells(penutupan="200"), exchange_cells(kode_saham="NEW"), exchange_cells(kode_saham="SAFE", volume="")]
+    rows = [
+        exchange_cells(penutupan="200"),
+        exchange_cells(kode_saham="NEW"),
+        exchange_cells(kode_saham="SAFE", volume=""),
+    ]
     for _ in range(2):
         history.upsert(frame("exchange_pages", [{"html": exchange_html(rows)}]))
         stored = tuples(history.table.read(), "symbol", "close_price", "outcome")
-        assert stored == [("AAAAA", 200, "updated"), ("NEW", 100, "inserted"), ("OLD", 100, "kept"), ("SAFE", 100, "kept")]
+        assert stored == [
+            ("AAAAA", 200, "updated"),
+            ("NEW", 100, "inserted"),
+            ("OLD", 100, "kept"),
+            ("SAFE", 100, "kept"),
+        ]
         assert tuples(history.quarantine.read(), "reason") == [("missing_volume",)]
     assert data_files(f"{history.table.path}/run_date={day(-1)}") == untouched
 
@@ -150,7 +178,10 @@ def test_the_latest_print_wins_in_whichever_load_it_came(spark, frame, output_di
 
 
 def test_served_trades_resume_after_the_last_page(spark, frame, output_dir):
-    pages = [{"body": feed_body({"trade_number": 1})}, {"body": feed_body({"trade_number": 1, "lot": "9"}, {"trade_number": 2})}]
+    pages = [
+        {"body": feed_body({"trade_number": 1})},
+        {"body": feed_body({"trade_number": 1, "lot": "9"}, {"trade_number": 2})},
+    ]
     ServedTrades(spark, output_dir).load_new(frame("feed_pages", pages[:1]))
     trades = ServedTrades(spark, output_dir)
     trades.load_new(frame("feed_pages", pages))
@@ -179,6 +210,8 @@ def test_repaired_rows_leave_the_quarantine(frame, output_dir):
 
 def test_rejected_sheet_rows_are_kept_with_their_reason(spark, frame, output_dir):
     cells = [["date", "symbol", "price"], ["#REF!", "A", "1"], ["05-9-2024", "", "1"], ["2024-09-05", "A"]]
-    intake.import_sheets(frame("sheet_rows", [{"row_no": n, "cells": row} for n, row in enumerate(cells, 1)]), output_dir)
+    intake.import_sheets(
+        frame("sheet_rows", [{"row_no": n, "cells": row} for n, row in enumerate(cells, 1)]), output_dir
+    )
     rejected = spark.read.parquet(f"{output_dir}/imported_reports_quarantine")
     assert tuples(rejected, "row_no", "reason") == [(2, "bad_date"), (3, "no_symbol"), (4, "bad_price")]

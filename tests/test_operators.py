@@ -36,7 +36,9 @@ def test_positions_run_without_gaps_through_a_hot_group(session):
     for row in sorted(rows, key=lambda row: (-row[1], row[2])):
         seen[row[0]] += 1
         expected.append((*row, seen[row[0]]))
-    placed = with_position(table_of(session, "key string, score int, id int", rows), ["key"], [F.desc("score"), "id"], "place")
+    placed = with_position(
+        table_of(session, "key string, score int, id int", rows), ["key"], [F.desc("score"), "id"], "place"
+    )
     assert tuples(placed) == sorted(expected)
 
 
@@ -76,7 +78,9 @@ def test_long_lists_are_joined_in_order(spark):
     count = 2 * STRETCH + 5
     rows = spark.range(1, count + 1).repartition(5).withColumn("key", F.lit("k"))
     value = F.col("id").cast("string")
-    joined = join_in_order(rows, ["key"], "id", ",", all=value, late=F.when(F.col("id") == count, value), none=F.when(F.lit(False), value))
+    joined = join_in_order(
+        rows, ["key"], "id", ",", all=value, late=F.when(F.col("id") == count, value), none=F.when(F.lit(False), value)
+    )
     assert tuples(joined) == [("k", ",".join(map(str, range(1, count + 1))), str(count), None)]
 
 

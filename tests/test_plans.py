@@ -23,7 +23,13 @@ def plan_of(rows):
 
 
 @pytest.mark.parametrize(
-    "query", [trades.trade_shortlist, trades.trade_filter_variants, grids.accumulation_cumulative_list, exchange.nonreg_high_ratio]
+    "query",
+    [
+        trades.trade_shortlist,
+        trades.trade_filter_variants,
+        grids.accumulation_cumulative_list,
+        exchange.nonreg_high_ratio,
+    ],
 )
 def test_a_screen_scans_its_table_once(session, odd_dir, query):
     assert plan_of(query(session, odd_dir)).count("FileScan") == 1

@@ -48,11 +48,17 @@ def results(request, datasets):
         pool.shutdown(cancel_futures=True)
 
 
+def expected_rows(name, data_dir):
+    if name in STATEMENTS:
+        return sql_rows(sql_connection(data_dir), STATEMENTS[name])
+    return PAGE_QUERIES[name](data_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 def test_result_is_the_expected_one(results, datasets, name, dataset):
     _, data_dir = datasets[dataset]
-    expected = sql_rows(sql_connection(data_dir), STATEMENTS[name]) if name in STATEMENTS else PAGE_QUERIES[name](data_dir)
+    expected = expected_rows(name, data_dir)
     rows, plan = results[name, dataset].result()
     assert expected or dataset == "empty", "the tables give this query nothing to do"
     assert_same_rows(rows, expected)

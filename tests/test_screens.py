@@ -3,7 +3,7 @@
 from bellsift.reports.messages import AccumulationFormat, NonregFormat, TradeFormat
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import numbered
-from bellsift.sources.prints import SizeFilter, coded_prints
+from bellsift.sources.prints import SizeFilter, typed_prints
 from bellsift.sources.quotes import current_quotes
 from tests.support.compare import tuples
 from tests.support.made_up import NEGOTIATED
@@ -17,8 +17,9 @@ def test_anything_but_an_exact_buy_is_a_sell(frame):
 def test_last_price_and_change_skip_nulls_separately(frame):
     cells = [("100", "-1%"), ("200", None), ("N/A", ""), (None, None)]
     prints = frame("trade_prints", [{"price": price, "price_change": change} for price, change in cells])
-    totals = trades.symbol_totals(coded_prints(prints))
-    assert tuples(totals, "price", "price_change", "total_count", "total_value", "sell_value") == [(200, "", 4, 1_500_000, 0)]
+    totals = trades.symbol_totals(typed_prints(prints))
+    figures = tuples(totals, "price", "price_change", "total_count", "total_value", "sell_value")
+    assert figures == [(200, "", 4, 1_500_000, 0)]
 
 
 def test_the_shortlist_follows_the_screens_and_cuts_ties_by_symbol(frame):
@@ -83,7 +84,11 @@ def test_only_a_symbols_first_listing_is_priced(frame):
         *({"symbol": symbol, "summary_mode": "cumulative"} for symbol in ("BEST", "CHEAP")),
     ]
     lists = numbered(accumulation.picks(accumulation.first_listings(frame("screener_rows", rows))))
-    assert tuples(lists, "report", "list_pos", "symbol") == [("cumulative", 1, "CHEAP"), ("daily", 1, "BEST"), ("daily", 2, "LATE")]
+    assert tuples(lists, "report", "list_pos", "symbol") == [
+        ("cumulative", 1, "CHEAP"),
+        ("daily", 1, "BEST"),
+        ("daily", 2, "LATE"),
+    ]
 
 
 def bodies(wording, picks):

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from bellsift.session import side_by_side
 from bellsift.sources import feed
 from bellsift.sources.prints import large_prints
 from bellsift.storage import feed_export, workspace
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.sheets import AppendSheet, CsvSheet
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.tables import DatedTable, GrowingTable
 from tests.support.compare import data_files, table_of, tuples
 from tests.support.made_up import day
 
@@ -29,6 +30,13 @@ def table(spark, output_dir, rows):
     return stored
 
 
+@pytest.fixture
+def growing(spark, output_dir, rows):
+    stored = GrowingTable(spark, output_dir, SCHEMA)
+    stored.append_batch(rows((0, "A", 1), (1, "B", 2)), 0)
+    return stored
+
+
 def doubled(stored):
     return stored.withColumn("lots", F.col("lots") * 2)
 
@@ -51,14 +59,21 @@ def test_a_date_can_be_replaced_by_nothing(table, rows):
     assert table.read([day(1)]).isEmpty()
 
 
-def test_only_missing_keys_are_inserted(table, rows):
+def test_only_missing_keys_are_inserted(growing, rows):
     for _ in range(2):
-        table.insert_missing(rows((0, "A", 9), (0, "B", 9), (0, None, 9)), ["symbol"])
-    assert tuples(table.read()) == tuples(rows((0, "A", 1), (0, "B", 9), (0, None, 9), (1, "B", 2)))
+        growing.insert_missing(rows((0, "A", 9), (0, "B", 9), (0, None, 9)), ["symbol"])
+    assert tuples(growing.read()) == tuples(rows((0, "A", 1), (0, "B", 9), (0, None, 9), (1, "B", 2)))
+
+
+def test_files_left_behind_by_a_killed_job_are_never_committed(growing, rows):
+    leftover = f"{growing.path}/_temporary/0/task_1_0001_m_000000/run_date={day(5)}"
+    rows((5, "A", 9)).drop("run_date").write.parquet(leftover)
+    growing.insert_missing(rows((5, "A", 9)), ["symbol"])
+    assert tuples(growing.read([day(5)])) == tuples(rows((5, "A", 9)))
 
 
 def test_a_batch_appended_again_counts_once(spark, output_dir, rows):
-    table = DatedTable(spark, output_dir, SCHEMA)
+    table = GrowingTable(spark, output_dir, SCHEMA)
     for batch_id in (0, 1, 1):
         table.append_batch(rows((0, "A", batch_id)), batch_id)
     assert tuples(table.read()) == tuples(rows((0, "A", 0), (0, "A", 1)))
@@ -88,8 +103,7 @@ def test_a_merge_that_stopped_halfway_is_finished_by_the_next(table, rows, monke
 def test_a_ledger_keeps_every_entry(spark, output_dir):
     ledger = Ledger(spark, output_dir, "run_date date, note string")
     assert ledger.read().isEmpty()
-    ledger.record((day(0), "a"), (day(1), None))
-    ledger.record((day(0), "a"))
+    side_by_side(spark, lambda: ledger.record((day(0), "a"), (day(1), None)), lambda: ledger.record((day(0), "a")))
     assert tuples(ledger.read(), "run_date", "note") == [(day(0), "a"), (day(0), "a"), (day(1), None)]
 
 
@@ -105,7 +119,7 @@ def test_appended_rows_follow_the_last_used_row(spark, output_dir, rows):
 
 def test_text_survives_a_published_sheet(spark, output_dir):
     texts = [" padded ", "\t", 'a,"b"', '"', '""', "two\nlines", "crlf\r\nend\r", "\n", "\\", '\\"', "#no comment"]
-    texts += ["é😀", "﻿mark", "nul\x00", "null", "text", None]
+    texts += ["é😀", "\ufeffmark", "nul\x00", "null", "text", None]
     sheet = CsvSheet(spark, output_dir, "text string, again string")
     sheet.publish(table_of(spark, "text string, again string", [("old", "old")]))
     sheet.publish(table_of(spark, "text string, again string", [(text, text) for text in texts]))
@@ -123,7 +137,8 @@ def test_exported_pages_can_be_read_as_feed_pages(spark, frame, output_dir):
     prints = frame("trade_prints", [{"trade_number": 50 - number, "lot": f"5,00{number}"} for number in range(6)])
     feed_export.write_pages(feed_export.keyset_pages(large_prints(prints), page_size=3), output_dir)
     manifest = feed_export.page_manifest(feed_export.read_pages(spark, output_dir))
-    assert tuples(manifest, "page_no", "cursor_sent", "first_number", "last_number") == [(1, None, 45, 47), (2, 47, 48, 50)]
+    pages = tuples(manifest, "page_no", "cursor_sent", "first_number", "last_number")
+    assert pages == [(1, None, 45, 47), (2, 47, 48, 50)]
 
     bodies = [{"body": body} for (body,) in tuples(spark.read.text(output_dir), "value")]
     columns = ("trade_number", *feed.PRINT_KEYS.values())

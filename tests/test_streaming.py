@@ -81,7 +81,9 @@ def test_a_late_print_joins_two_bursts_across_midnight(spark, output_dir, delive
 
 
 def test_a_watched_symbol_alerts_once_a_day(spark, frame, output_dir, deliver):
-    lists = frame("screener_rows", [{"run_date": day(-9), "symbol": "STALE"}, {"run_date": day(-3)}, {"symbol": "TODAY"}])
+    lists = frame(
+        "screener_rows", [{"run_date": day(-9), "symbol": "STALE"}, {"run_date": day(-3)}, {"symbol": "TODAY"}]
+    )
     job = WatchlistAlerts(spark, output_dir, lists)
     deliver(job, 0, {"lot": "45,000"}, *({"code": code, "lot": "90,000"} for code in ("STALE", "TODAY")))
     assert job.result().isEmpty()
