@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bellsift.operators.components import connected_components
 from bellsift.operators.joins import lookup
 from bellsift.operators.ranking import top_per_group, with_position
-from bellsift.storage.workspace import materialize
+from bellsift.runtime.workspace import materialize
 
 MIN_SHARED_DATES = 3
 WORD = 63

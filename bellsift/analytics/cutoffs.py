@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bellsift.operators.frames import compute_once, stack
 from bellsift.operators.joins import lookup
+from bellsift.runtime.workspace import materialize
 from bellsift.sources.prints import valid_prints
-from bellsift.storage.workspace import materialize
 
 OUTSIZED_FACTOR = 4
 # A histogram of up to this many different lots, about 2 MB, is peeled inside one row.

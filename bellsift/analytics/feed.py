@@ -1,14 +1,16 @@
 """What the saved feed pages say about the feed itself: its layout, its filters and the state of each drain."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.operators.chains import SHORT_CHAIN, follow_chains
 from bellsift.operators.frames import compute_once
 from bellsift.operators.ranking import keep_first
+from bellsift.runtime.workspace import materialize
 from bellsift.sources import feed
 from bellsift.sources.prints import typed_prints
-from bellsift.storage.workspace import materialize
 
 _NO_CURSOR = "start"
 
@@ -42,7 +44,7 @@ def field_census(pages: DataFrame, search: str = "lot") -> DataFrame:
             F.sum(F.array_size(F.array_remove("has_field", False))).alias("present"),
             F.sum(F.array_size("texts")).alias("filled"),
             F.min_by(F.get("texts", 0), F.when(F.array_size("texts") > 0, F.col("page_id"))).alias("first_text"),
-            F.lower("field_name").contains(search.lower()).alias("name_matches"),
+            F.col("field_name").rlike(f"(?iu){re.escape(search)}").alias("name_matches"),
             F.min(F.struct("page_id", F.array_position("has_field", True))).alias("first_seen"),
         )
     )

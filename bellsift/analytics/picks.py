@@ -7,9 +7,9 @@ from bellsift.functions.text import text_array, translate_by
 from bellsift.operators.calendar import sessions
 from bellsift.operators.frames import stack
 from bellsift.operators.ranking import top_per_group
+from bellsift.runtime.workspace import materialize
 from bellsift.screens.lists import LIST_KEY, REPORTS
 from bellsift.sources.sheets import TAB_REPORTS
-from bellsift.storage.workspace import materialize
 
 DIGEST_SIZE = 15
 MIN_STREAK_DAYS = 2

@@ -6,9 +6,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bellsift.runtime.workspace import materialize
 from bellsift.screens.nonreg import with_metrics
 from bellsift.sources.prints import large_prints, valid_prints
-from bellsift.storage.workspace import materialize
 
 LOT_PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.

@@ -13,8 +13,8 @@ from bellsift.jobs.end_of_day import FAILED, run_screeners
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
 from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run
 from bellsift.plans.catalog import named_queries
+from bellsift.runtime.session import build_session
 from bellsift.screens.history import History
-from bellsift.session import build_session
 from bellsift.sources.tables import read_table, read_table_at
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
@@ -94,7 +94,11 @@ def stream(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run a named query and save its result, or show its first rows."""
-    result = named_queries()[options.name](build_session(), options.input)
+    function = named_queries()[options.name]
+    tables = {"output_dir": options.output} if options.output else {}
+    if tables and "output_dir" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{options.name} stores no tables; use --save for its result")
+    result = function(build_session(), options.input, **tables)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -145,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(query, source)
     options.add_argument("name", choices=named_queries(), metavar="name", help="see the queries command")
+    options.add_argument("--output", help="new folder for the tables that the query stores on its way")
     options.add_argument("--save", help="new folder to write the whole result to, as Parquet")
     options.add_argument("--rows", type=int, default=20, help="rows to show")
 

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial
-from string import Formatter
+from string import Formatter, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ _FIELD_FORMATS = {
     ",.0f": partial(format_fixed, decimals=0, grouped=True),
     ",.1f": partial(format_fixed, decimals=1, grouped=True),
     "+.1f": partial(format_fixed, decimals=1, plus=True),
-    "upper": F.upper,
+    # ASCII letters only, which spares every JVM the seconds that loading Unicode's case tables takes.
+    "upper": partial(F.translate, matching=ascii_lowercase, replace=ascii_uppercase),
 }
 
 

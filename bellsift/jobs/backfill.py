@@ -17,12 +17,12 @@ from bellsift.reports.messages import (
     TradeFormat,
     in_delivery_order,
 )
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.screens.history import History
 from bellsift.screens.lists import LIST_KEY, numbered
-from bellsift.session import side_by_side
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize, scratch_scope
 
 # About a quarter of a year: enough to keep a cluster busy, little enough to lose to a failure.
 SESSIONS_PER_STEP = 64

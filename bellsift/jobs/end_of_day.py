@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run
 from bellsift.operators.frames import stack
+from bellsift.runtime.session import side_by_side
 from bellsift.screens.lists import LIST_KEY
-from bellsift.session import side_by_side
 from bellsift.storage.ledger import Ledger
 
 FINISHED = "finished"

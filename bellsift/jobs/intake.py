@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.operators.calendar import distinct_dates
-from bellsift.session import side_by_side
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.sources import prints, quotes, sheets
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize
 
 
 def _store_both(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, path: str) -> tuple[DatedTable, DatedTable]:

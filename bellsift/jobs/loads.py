@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.joins import lookup
 from bellsift.operators.ranking import keep_first
-from bellsift.session import side_by_side
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.sources import exchange, feed, grid, quotes
 from bellsift.sources.prints import valid_prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable, GrowingTable
-from bellsift.storage.workspace import materialize
 
 _QUARANTINE_KEY = (*PAGE_ORDER, "reason")
 

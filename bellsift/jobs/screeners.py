@@ -27,9 +27,10 @@ from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.counts import stage_counts, tally
 from bellsift.operators.frames import stack
 from bellsift.reports.messages import MESSAGE_SCHEMA, AccumulationFormat, MessageFormat, NonregFormat, TradeFormat
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, enrichment, nonreg, trades
 from bellsift.screens.lists import numbered, tally_reports
-from bellsift.session import side_by_side
 from bellsift.sources import detail, exchange, feed, grid, prints, quotes
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import (
@@ -42,7 +43,6 @@ from bellsift.sources.tables import (
     text_columns,
 )
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize
 
 COUNTS_SCHEMA = "run_date date, stage string, row_count bigint"
 

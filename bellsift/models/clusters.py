@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bellsift.functions.numbers import decimal_number
-from bellsift.session import side_by_side
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.sources.tables import DAILY_FLOW_CELLS
-from bellsift.storage.workspace import materialize
 
 CLUSTERS = 6
 # k-means ends in a local optimum, so it is started from several seeds and the best result is kept.
@@ -22,6 +22,7 @@ TOLERANCE = 0.01
 
 def flow_profiles(daily_picks: DataFrame) -> DataFrame:
     """The picks whose nine flow cells are all numbers, with those numbers as `profile`."""
+    # Adding zero turns -0.0 into 0.0, so that equal profiles are equal everywhere.
     profile = F.transform(F.array(*DAILY_FLOW_CELLS), lambda cell: decimal_number(cell) + 0.0)
     profiles = daily_picks.select("run_date", "symbol", profile.alias("profile"))
     return profiles.where(F.forall("profile", lambda flow: flow.isNotNull()))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bellsift.analytics.flows import daily_flow
 from bellsift.analytics.returns import change_pct, later
-from bellsift.session import side_by_side
-from bellsift.storage.workspace import materialize
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 
 # A light lasso penalty, so that a short history gives no weight to features that are only noise.
 PENALTY = 0.01

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellsift.operators.joins import lookup
 from bellsift.operators.ranking import top_per_group
-from bellsift.storage.workspace import materialize
+from bellsift.runtime.workspace import materialize
 
 SHORT_CHAIN = 256
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.operators.joins import lookup
-from bellsift.storage.workspace import materialize
+from bellsift.runtime.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellsift.functions import ColumnOrName
-from bellsift.operators.sizing import is_small
-from bellsift.storage.workspace import materialize
+from bellsift.runtime.sizing import is_small
+from bellsift.runtime.workspace import materialize
 
 ID_BLOCK_BITS = 22
 
@@ -42,10 +42,10 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
     """Number the rows of each group from 1, without gaps. The `by` columns must not be null.
 
     A window would sort a whole group, such as a day of the market, in one task, so it only serves
-    inputs known to be small. Otherwise the rows are sorted into ranges across the cluster and
-    numbered inside each range, and a range is shifted by the rows that its group has before it.
+    grouped inputs known to be small. Otherwise the rows are sorted into ranges across the cluster
+    and numbered inside each range, and a range is shifted by the rows that its group has before it.
     """
-    if is_small(rows):
+    if by and is_small(rows):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
     # Range bounds come from a sample, so both uses below have to read one stored outcome.
     ranged = materialize(

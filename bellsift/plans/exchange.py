@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from bellsift.analytics import audits, flows, returns, sketches
 from bellsift.functions.links import detail_link
 from bellsift.jobs.intake import sort_exchange_rows
+from bellsift.runtime.workspace import output_folder
 from bellsift.screens import nonreg
 from bellsift.screens.lists import numbered
 from bellsift.sources.quotes import LOTS, current_quotes, with_last_trade_date
 from bellsift.sources.tables import read_table
-from bellsift.storage.workspace import output_folder
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +22,9 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current quote of each symbol and day, with numbers typed and shares turned into lots."""
-    return _quotes(spark, data_dir).select(
-        *("run_date", "symbol", "row_id", "close_price", "low_price", "high_price"),
-        *("traded_value", "nonreg_value", "nonreg_trades", *LOTS, "frekuensi"),
-        detail_link().alias("link"),
-    )
+    numbers = ("close_price", "low_price", "high_price", "traded_value", "nonreg_value", "nonreg_trades", *LOTS)
+    quotes = _quotes(spark, data_dir).withColumn("link", detail_link())
+    return quotes.select("run_date", "symbol", "row_id", *numbers, "frekuensi", "link")
 
 
 def exchange_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

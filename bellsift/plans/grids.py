@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from bellsift.analytics.audits import view_coverage
 from bellsift.analytics.picks import announcements
 from bellsift.functions.links import chart_paths, detail_link
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens import accumulation, enrichment
 from bellsift.screens.lists import numbered
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import CUMULATIVE_CELLS, DAILY_CELLS, FLAG_CELLS, read_table
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize, output_folder
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

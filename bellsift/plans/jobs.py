@@ -14,12 +14,11 @@ from bellsift.jobs.screeners import (
     Screener,
 )
 from bellsift.operators.batches import split_in_order
+from bellsift.runtime.workspace import output_folder
 from bellsift.screens.history import History
 from bellsift.screens.trades import FIGURES
-from bellsift.sources.prints import large_prints
 from bellsift.sources.tables import read_table
 from bellsift.storage import feed_export
-from bellsift.storage.workspace import output_folder
 
 PRINT_LOADS = 3
 PAGE_LOADS = 2
@@ -104,5 +103,5 @@ def feed_drain_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def feed_keyset_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each day's large prints as cursor-linked JSON pages of 100; a manifest of the written pages."""
     path = f"{output_folder(spark, output_dir, 'export')}/feed_export"
-    feed_export.write_pages(feed_export.keyset_pages(large_prints(read_table(spark, data_dir, "trade_prints"))), path)
+    feed_export.write_pages(feed_export.keyset_pages(read_table(spark, data_dir, "trade_prints")), path)
     return feed_export.page_manifest(feed_export.read_pages(spark, path))

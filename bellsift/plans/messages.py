@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from bellsift.jobs.backfill import Outbox
 from bellsift.reports.attachments import match_files
 from bellsift.reports.messages import AccumulationFormat, NonregFormat, TradeFormat, summary_parts
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens import accumulation, trades
 from bellsift.screens.history import History
 from bellsift.screens.lists import numbered
 from bellsift.sources.prints import LOT_1000, LOT_5000
 from bellsift.sources.tables import read_table
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize, output_folder
 
 
 def msg_accumulation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

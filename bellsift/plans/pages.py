@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.analytics.feed import field_census, filter_compliance, walk_drains
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.sources import detail, exchange, feed, grid
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import read_table
 from bellsift.storage.tables import DatedTable
-from bellsift.storage.workspace import materialize, output_folder
 
 
 def _set_aside(

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from bellsift.functions.links import detail_link
 from bellsift.jobs.intake import import_sheets
 from bellsift.operators.calendar import distinct_dates
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens import accumulation
 from bellsift.sources import quotes, sheets
 from bellsift.sources.tables import read_table
 from bellsift.storage.sheets import AppendSheet, CsvSheet
-from bellsift.storage.workspace import materialize, output_folder
 
 DAILY_SHEET_SCHEMA = "run_date date, symbol string, flow_method string, price bigint"
 MARKET_SHEET_SCHEMA = (

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bellsift.runtime.workspace import output_folder
 from bellsift.sources.tables import read_table
-from bellsift.storage.workspace import output_folder
 from bellsift.streaming.base import StreamJob
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellsift.analytics import audits, flows, picks, returns
 from bellsift.models import anomalies, clusters, impact, rise
+from bellsift.runtime.workspace import output_folder
 from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
 from bellsift.sources import sheets
 from bellsift.sources.tables import read_table
-from bellsift.storage.workspace import output_folder
 
 BACKTEST_SPLIT = date(2025, 9, 16)
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellsift.analytics import audits, baskets, cutoffs, flows, sketches
 from bellsift.jobs.intake import sort_prints
+from bellsift.runtime.workspace import output_folder
 from bellsift.screens import trades
 from bellsift.screens.lists import numbered
 from bellsift.sources.prints import LOT_1000, LOT_5000, SizeFilter, typed_prints, valid_prints, with_side_columns
 from bellsift.sources.tables import read_table
-from bellsift.storage.workspace import output_folder
 
 
 def _prints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +19,9 @@ def _prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_prints_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid prints, typed, with their value, their side and the size filters that they pass."""
-    return with_side_columns(valid_prints(_prints(spark, data_dir))).select(
-        *("row_id", "run_date", "symbol", "price", "lot", "trade_value", "is_buy"),
-        *("buy_lot", "buy_value", "sell_lot", "sell_value"),
-        LOT_5000.passes().alias("passes_5000"),
-        LOT_1000.passes().alias("passes_1000"),
-    )
+    prints = valid_prints(_prints(spark, data_dir))
+    sided = with_side_columns(prints.select("row_id", "run_date", "symbol", "price", "lot", "trade_value", "is_buy"))
+    return sided.withColumns({"passes_5000": LOT_5000.passes(), "passes_1000": LOT_1000.passes()})
 
 
 def trade_quarantine(

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.bellsift.smallInputBytes"
-SMALL_INPUT_DEFAULT = 64 * 1024 * 1024
+SMALL_INPUT_DEFAULT = 8 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind these rows together are no more than one task's share of work.
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether all files behind these rows together are a light load for so many tasks.
 
     This takes no job. It adds up the sizes of the sources instead of trusting the optimizer's guess
     at the result, and a source of unknown size counts as large.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_DEFAULT)))
+    limit = tasks * int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_DEFAULT)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < limit
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give every core some pages if the files are too few to do so. A large input is not shuffled."""
-    if pages.isStreaming or not is_small(pages):
-        return pages
-    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+    """Give every core some pages if the files are too small to do so. A large input is not shuffled."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if not pages.isStreaming and is_small(pages, cores) else pages
 
 
 def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few files of a good size.
 
-    Adaptive execution spreads a large folder over as many tasks as it needs.
+    Adaptive execution spreads a large folder over as many tasks as it needs. It would leave a small
+    input to one task, which then opens all the files one after another.
     """
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.frames import stack
+from bellsift.runtime.session import side_by_side
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import LIST_KEY, numbered
-from bellsift.session import side_by_side
 from bellsift.sources.quotes import current_quotes
 from bellsift.sources.tables import read_table
 

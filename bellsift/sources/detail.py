@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellsift.functions.html import Element, attribute_of, tidy
 from bellsift.functions.text import last_word
 from bellsift.operators.frames import compute_once
-from bellsift.operators.sizing import spread_for_parsing
+from bellsift.runtime.sizing import spread_for_parsing
 
 # What a page has to show for its screenshots to be taken, and the one chart that is optional.
 _REQUIRED = (

@@ -8,7 +8,7 @@ from bellsift.functions.dates import file_stamp, market_date, month_label
 from bellsift.functions.html import Element, text_of, tidy, trimmed_text_of
 from bellsift.functions.text import squeeze_white_space, text_array
 from bellsift.operators.frames import compute_once
-from bellsift.operators.sizing import spread_for_parsing
+from bellsift.runtime.sizing import spread_for_parsing
 from bellsift.sources.quarantine import quarantined
 from bellsift.sources.tables import EXCHANGE_CELLS
 

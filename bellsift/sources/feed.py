@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellsift.operators.frames import compute_once
 from bellsift.operators.ranking import keep_first
-from bellsift.operators.sizing import spread_for_parsing
+from bellsift.runtime.sizing import spread_for_parsing
 from bellsift.sources.quarantine import quarantined
 
 READABLE_VERDICTS = ("prints", "empty")

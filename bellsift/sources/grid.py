@@ -8,7 +8,7 @@ from bellsift.functions.dates import DateRange, bracketed_date, market_date
 from bellsift.functions.html import Element, attribute_of, text_of, tidy, trimmed_text_of
 from bellsift.functions.numbers import delimited_indexes
 from bellsift.operators.frames import compute_once
-from bellsift.operators.sizing import spread_for_parsing
+from bellsift.runtime.sizing import spread_for_parsing
 from bellsift.sources.quarantine import quarantined
 from bellsift.sources.tables import GRID_CELLS, VIEW_COLUMNS
 

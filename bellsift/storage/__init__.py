@@ -1 +1 @@
-"""Sinks: tables that can be written again safely, ledgers, report sheets and shared scratch space."""
+"""Sinks: tables that can be written again safely, ledgers, report sheets and the feed export."""

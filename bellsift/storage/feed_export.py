@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellsift.functions.numbers import checked_number, format_whole
+from bellsift.functions.numbers import checked_number
 from bellsift.operators.ranking import keep_first, with_position
-from bellsift.operators.sizing import cluster_for_write
+from bellsift.runtime.sizing import cluster_for_write
 from bellsift.sources.feed import PRINT_KEYS
+from bellsift.sources.prints import LOT_5000, SizeFilter, large_prints
 from bellsift.storage.tables import partition_writer
 
 PAGE_SIZE = 100
@@ -16,17 +17,15 @@ PAGE_SCHEMA = (
 )
 
 
-def keyset_pages(prints: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each day's typed prints, once for each trade number, as pages in ascending order of that number.
+def keyset_pages(raw_prints: DataFrame, size: SizeFilter = LOT_5000, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each day's large prints, once for each trade number, as pages in ascending order of that number.
 
     `cursor_sent` is the last number of the page before, which is what a client would ask with.
     """
-    with_number = prints.where(F.col("trade_number").isNotNull())
-    trades = keep_first(with_number, ["trade_number", "run_date"], ["row_id"])
-    as_served = trades.withColumns({"price": format_whole("price"), "lot": format_whole("lot")})
-    record = F.struct("trade_number", *(F.col(column).alias(key) for key, column in PRINT_KEYS.items()))
-    records = as_served.select("run_date", "trade_number", record.alias("record"))
-    placed = with_position(records, ["run_date"], ["trade_number"], "place")
+    as_served = F.struct("trade_number", *(F.col(column).alias(key) for key, column in PRINT_KEYS.items()))
+    prints = large_prints(raw_prints.withColumn("record", as_served), size).dropna(subset="trade_number")
+    trades = keep_first(prints, ["trade_number", "run_date"], ["row_id"]).select("run_date", "trade_number", "record")
+    placed = with_position(trades, ["run_date"], ["trade_number"], "place")
 
     # The last print of a page also goes to the next page, as its cursor. That saves a self-join.
     own_page = F.expr(f"(place - 1) div {page_size} + 1")
@@ -57,6 +56,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 def page_manifest(pages: DataFrame) -> DataFrame:
     """For each page its cursor, its range of trade numbers, and totals to check a hand-over against."""
     records = F.col("data.running_trade")
+    total_lot = F.aggregate(records["lot"], F.lit(0).cast("bigint"), lambda lots, lot: lots + checked_number(lot, ","))
     return pages.select(
         "run_date",
         "page_no",
@@ -64,7 +64,5 @@ def page_manifest(pages: DataFrame) -> DataFrame:
         F.element_at(records, 1)["trade_number"].alias("first_number"),
         F.element_at(records, -1)["trade_number"].alias("last_number"),
         F.array_size(records).cast("bigint").alias("prints"),
-        F.aggregate(records["lot"], F.lit(0).cast("bigint"), lambda lots, lot: lots + checked_number(lot, ",")).alias(
-            "total_lot"
-        ),
+        total_lot.alias("total_lot"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellsift.operators.ranking import with_position
-from bellsift.storage.folders import Folder
+from bellsift.runtime.folders import Folder
 from bellsift.storage.tables import partition_writer, read_or_empty
 
 HEADER_ROWS = 1

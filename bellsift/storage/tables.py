@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from bellsift.functions import ColumnOrName
 from bellsift.operators.calendar import distinct_dates
-from bellsift.operators.sizing import cluster_for_write
-from bellsift.storage.folders import Folder
+from bellsift.runtime.folders import Folder
+from bellsift.runtime.sizing import cluster_for_write
 
 # Spark doesn't read names that start with an underscore, so these can lie inside the table.
 _STAGED = "_merge/staged"

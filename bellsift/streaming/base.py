@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bellsift.operators.batches import split_in_order
 from bellsift.operators.calendar import distinct_dates
-from bellsift.session import side_by_side
+from bellsift.runtime.folders import Folder
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.sources.tables import SCHEMAS
-from bellsift.storage.folders import Folder
 from bellsift.storage.tables import DatedTable, GrowingTable
-from bellsift.storage.workspace import materialize, scratch_scope
 
 REPLAY_BATCHES = 3
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.operators.ranking import keep_first
-from bellsift.session import side_by_side
+from bellsift.runtime.session import side_by_side
 from bellsift.sources import feed, prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.streaming.base import StreamJob

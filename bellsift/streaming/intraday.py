@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from bellsift.functions.dates import in_micros, market_date, micros_between
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.ranking import keep_last, top_per_group
+from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation
 from bellsift.sources import prints
-from bellsift.storage.workspace import materialize
 from bellsift.streaming.base import StreamJob
 
 

@@ -9,12 +9,12 @@ from bellsift.functions.links import DEFAULT_LINK_BASE
 from bellsift.operators.frames import stack
 from bellsift.operators.ranking import keep_last
 from bellsift.reports.messages import MESSAGE_SCHEMA, TradeFormat
+from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import numbered
-from bellsift.session import side_by_side
 from bellsift.sources import prints, quotes
 from bellsift.sources.tables import VIEW_COLUMNS, VIEW_SCHEMA
-from bellsift.storage.workspace import materialize
 from bellsift.streaming.base import StreamJob
 
 

@@ -3,8 +3,8 @@ from functools import partial
 
 import pytest
 
-from bellsift.operators.sizing import SMALL_INPUT_SETTING
-from bellsift.session import build_session
+from bellsift.runtime.session import build_session
+from bellsift.runtime.sizing import SMALL_INPUT_SETTING
 from tests.support import made_up, odd_market
 
 

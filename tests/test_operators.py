@@ -13,7 +13,7 @@ from bellsift.operators.components import connected_components
 from bellsift.operators.joins import as_of, lookup
 from bellsift.operators.lists import STRETCH, join_in_order
 from bellsift.operators.ranking import with_position, with_previous
-from bellsift.operators.sizing import is_small
+from bellsift.runtime.sizing import is_small
 from tests.support.compare import table_of, tuples
 from tests.support.made_up import at, day
 

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from bellsift.session import side_by_side
+from bellsift.runtime import workspace
+from bellsift.runtime.session import side_by_side
 from bellsift.sources import feed
-from bellsift.sources.prints import large_prints
-from bellsift.storage import feed_export, workspace
+from bellsift.storage import feed_export
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.sheets import AppendSheet, CsvSheet
 from bellsift.storage.tables import DatedTable, GrowingTable
@@ -135,7 +135,7 @@ def test_a_sheet_is_not_published_over_other_files(spark, tmp_path, rows):
 
 def test_exported_pages_can_be_read_as_feed_pages(spark, frame, output_dir):
     prints = frame("trade_prints", [{"trade_number": 50 - number, "lot": f"5,00{number}"} for number in range(6)])
-    feed_export.write_pages(feed_export.keyset_pages(large_prints(prints), page_size=3), output_dir)
+    feed_export.write_pages(feed_export.keyset_pages(prints, page_size=3), output_dir)
     manifest = feed_export.page_manifest(feed_export.read_pages(spark, output_dir))
     pages = tuples(manifest, "page_no", "cursor_sent", "first_number", "last_number")
     assert pages == [(1, None, 45, 47), (2, 47, 48, 50)]
