@@ -21,7 +21,6 @@ from bellsift.sources.tables import read_table
 from bellsift.storage import feed_export
 
 PRINT_LOADS = 3
-PAGE_LOADS = 2
 
 
 def _screened(kind: type[Screener], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -93,10 +92,12 @@ def trade_amendment_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def feed_drain_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the feed pages run by run into one trade table, adding only trades that weren't served before."""
+    """Load the feed pages in two runs into one trade table, adding only trades that weren't served before."""
     trades = ServedTrades(spark, output_folder(spark, output_dir, "served"))
-    for load in split_in_order(read_table(spark, data_dir, "feed_pages"), "page_id", PAGE_LOADS):
-        trades.load_new(load)
+    pages = read_table(spark, data_dir, "feed_pages")
+    older_half, *_ = split_in_order(pages, "page_id", 2)
+    trades.load_new(older_half)
+    trades.load_new(pages)
     return trades.table.read()
 
 

@@ -11,9 +11,18 @@ from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.ranking import keep_last, top_per_group
 from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation
-from bellsift.sources import prints
+from bellsift.sources.prints import LOT_5000, large_prints, valid_prints
 from bellsift.streaming.base import StreamJob
 
+BAR_LENGTH = "5 minutes"
+BAR_TOLERANCE = timedelta(minutes=10)
+
+BURST_GAP = timedelta(seconds=60)
+BURST_TOLERANCE = timedelta(hours=1)
+BURST_MIN_PRINTS = 3
+
+ALERT_LOT = 50_000
+
 
 def _is_punctual(tolerance: timedelta) -> Column:
     """Whether a print landed within the tolerance of its trade time, before or after."""
@@ -21,18 +30,21 @@ def _is_punctual(tolerance: timedelta) -> Column:
 
 
 class IntradayBars(StreamJob):
-    """Keeps five-minute bars of price and volume for each symbol, the unfinished ones too."""
+    """Keeps bars of price and volume for each symbol. Files must land in the order of `received_at`.
+
+    A bar is written as soon as it has a print, and once more by each batch that adds to it. Its
+    version with the most `prints` is the current one, so a batch never rewrites the day's other bars.
+    """
 
     source = "trade_prints"
     arrival_order = "received_at"
     output_mode = "update"
-    bar_length = "5 minutes"
-    tolerance = timedelta(minutes=10)
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, bar_length: str = BAR_LENGTH) -> None:
         super().__init__(spark, output_dir)
-        self.bars = self.table(
-            "bars",
+        self.bar_length = bar_length
+        self.versions = self.growing_table(
+            "bar_versions",
             "run_date date, symbol string, bar_start timestamp, open_price bigint, high_price bigint, "
             "low_price bigint, close_price bigint, prints bigint, total_lot bigint, buy_lot bigint",
         )
@@ -40,8 +52,8 @@ class IntradayBars(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # One print may be early by the tolerance and the next late by it, so the watermark trails by
         # twice as much. It then releases finished bars without ever dropping a punctual print.
-        punctual = prints.valid_prints(stream).where(_is_punctual(self.tolerance))
-        in_time = punctual.withWatermark("traded_at", f"{2 * self.tolerance.total_seconds():.0f} seconds")
+        punctual = valid_prints(stream).where(_is_punctual(BAR_TOLERANCE))
+        in_time = punctual.withWatermark("traded_at", f"{2 * BAR_TOLERANCE.total_seconds():.0f} seconds")
         moment = F.struct("traded_at", "row_id")
         bars = in_time.groupBy("symbol", F.window("traded_at", self.bar_length)).agg(
             F.min_by("price", moment).alias("open_price"),
@@ -56,13 +68,10 @@ class IntradayBars(StreamJob):
         return bars.withColumns({"bar_start": start, "run_date": market_date(start)}).drop("window")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        def upsert(stored: DataFrame) -> DataFrame:
-            return stored.join(batch, ["symbol", "bar_start"], "left_anti").unionByName(batch)
-
-        self.bars.merge(dates, upsert, batch_id)
+        self.versions.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.bars.read().drop("run_date")
+        return keep_last(self.versions.read(), ["symbol", "bar_start"], ["prints"]).drop("run_date")
 
 
 class BuyBursts(StreamJob):
@@ -74,9 +83,6 @@ class BuyBursts(StreamJob):
 
     source = "trade_prints"
     arrival_order = "received_at"
-    gap = timedelta(seconds=60)
-    tolerance = timedelta(hours=1)
-    min_prints = 3
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -84,11 +90,11 @@ class BuyBursts(StreamJob):
             "run_date date, symbol string, first_at timestamp, last_at timestamp, "
             "prints bigint, total_lot bigint, total_value bigint"
         )
-        self.minutes = self.table("buying_minutes", schema)
+        self.minutes = self.growing_table("buying_minutes", schema)
         self.bursts = self.table("bursts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        buys = prints.large_prints(stream).where(F.col("is_buy") & _is_punctual(self.tolerance))
+        buys = large_prints(stream).where(F.col("is_buy") & _is_punctual(BURST_TOLERANCE))
         return buys.select(
             market_date("traded_at").alias("run_date"),
             "symbol",
@@ -100,25 +106,21 @@ class BuyBursts(StreamJob):
         )
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        # Prints in one stretch of the length of the gap always share a burst. Adding them up first
-        # leaves even the busiest symbol at most 1440 rows a day to put in order.
-        stretch = F.unix_micros("first_at") - F.pmod(F.unix_micros("first_at"), in_micros(self.gap))
-        return _joined_up(batch, "run_date", stretch.alias("stretch")).drop("stretch")
+        # The prints of one clock minute always share a burst. Adding them up first leaves even the
+        # busiest symbol only a row for each minute to put in order.
+        minute = F.unix_micros("first_at") - F.pmod(F.unix_micros("first_at"), in_micros(BURST_GAP))
+        return _joined_up(batch.withColumn("minute", minute), "run_date", "minute")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.minutes.merge(dates, lambda stored: self.condense(stored.unionByName(batch)), batch_id)
+        self.minutes.append_batch(batch, batch_id)
         affected = self._linked_dates(dates)
-        timeline = Window.partitionBy("symbol").orderBy("first_at")
-        pause = micros_between(F.lag("last_at").over(timeline), "first_at")
-        minutes = self.minutes.read(affected).withColumn("follows_a_pause", pause > in_micros(self.gap))
-        runs = _joined_up(minutes.withColumn("run_no", F.count_if("follows_a_pause").over(timeline)), "run_no")
-        bursts = runs.where(F.col("prints") >= self.min_prints).withColumn("run_date", market_date("first_at"))
-        self.bursts.replace(bursts, affected)
+        bursts = _chained(self.minutes.read(affected)).where(F.col("prints") >= BURST_MIN_PRINTS)
+        self.bursts.replace(bursts.withColumn("run_date", market_date("first_at")), affected)
 
     def _linked_dates(self, dates: list[date]) -> set[date]:
         """These dates, and the neighbouring ones that a burst might reach into across midnight."""
         linked, day = set(dates), timedelta(days=1)
-        reaches = F.array(market_date(F.col("first_at") - self.gap), market_date(F.col("last_at") + self.gap))
+        reaches = F.array(market_date(F.col("first_at") - BURST_GAP), market_date(F.col("last_at") + BURST_GAP))
         while neighbours := self.minutes.held({known + step for known in linked for step in (-day, day)} - linked):
             touching = self.minutes.read(neighbours).where(F.arrays_overlap(reaches, F.lit(sorted(linked))))
             if not (found := distinct_dates(touching)):
@@ -130,45 +132,55 @@ class BuyBursts(StreamJob):
         return self.bursts.read().drop("run_date")
 
 
-def _joined_up(runs: DataFrame, *by: Column | str) -> DataFrame:
+def _joined_up(runs: DataFrame, *by: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("prints", "total_lot", "total_value"))
     span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     return runs.groupBy("symbol", *by).agg(*span, *sums)
 
 
+def _chained(runs: DataFrame) -> DataFrame:
+    """Join each symbol's runs wherever they overlap or lie no more than the gap apart."""
+    timeline = Window.partitionBy("symbol").orderBy("first_at")
+    pause = micros_between(F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)), "first_at")
+    marked = runs.withColumn("starts_anew", pause > in_micros(BURST_GAP))
+    return _joined_up(marked.withColumn("chain", F.count_if("starts_anew").over(timeline)), "chain")
+
+
 class WatchlistAlerts(StreamJob):
-    """Alerts once a day when large buys of a symbol from the previous daily shortlist add up to `alert_lot`."""
+    """Alerts once a day when large buys of a symbol from the previous daily shortlist add up to `alert_lot`.
+
+    Files must land in the order of `row_id`. The shortlists are worked out from `grid_rows` once,
+    so start the job anew when a session has been added there.
+    """
 
     source = "trade_prints"
-    size = prints.LOT_5000
-    alert_lot = 50_000
 
-    def __init__(self, spark: SparkSession, output_dir: str, grid_rows: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, grid_rows: DataFrame, alert_lot: int = ALERT_LOT) -> None:
         super().__init__(spark, output_dir)
+        self.alert_lot = alert_lot
         daily = accumulation.daily_picks(grid_rows)
         self.watchlists = materialize(daily.select(F.col("run_date").alias("list_date"), "symbol"))
         self.list_dates = distinct_dates(self.watchlists, "list_date")
-        schema = (
-            "run_date date, symbol string, list_date date, row_id bigint, price bigint, "
-            "prints_so_far bigint, lot_so_far bigint"
-        )
-        self.progress = self.table("progress", schema)
-        self.outbox = self.growing_table("outbox", schema)
+        buy = "run_date date, symbol string, list_date date, row_id bigint, price bigint"
+        self.buys = self.growing_table("watched_buys", f"{buy}, lot bigint")
+        self.outbox = self.growing_table("outbox", f"{buy}, prints_so_far bigint, lot_so_far bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        buys = prints.large_prints(stream, self.size).where("is_buy")
-        return buys.select("row_id", "run_date", "symbol", "price", "lot")
+        return large_prints(stream).where("is_buy").select("row_id", "run_date", "symbol", "price", "lot")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # Every large print has the minimum size, so a symbol's first few are sure to reach the alert,
         # and those after them can't change it.
-        enough = math.ceil(self.alert_lot / self.size.min_lot)
-        return top_per_group(batch, ["symbol", "run_date"], ["row_id"], enough, "place")
+        enough = math.ceil(self.alert_lot / LOT_5000.min_lot)
+        return top_per_group(batch, ["symbol", "run_date"], ["row_id"], enough, "prints_so_far")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.progress.merge(dates, lambda stored: self._advance(stored, self._watched(batch, dates)), batch_id)
-        alerts = self.progress.read(dates).where(F.col("lot_so_far") >= self.alert_lot)
-        self.outbox.insert_missing(alerts, ["symbol"], dates)
+        self.buys.append_batch(self._watched(batch, dates), batch_id)
+        so_far = F.sum("lot").over(Window.partitionBy("symbol", "run_date").orderBy("row_id"))
+        counted = self.condense(self.buys.read(dates)).withColumn("lot_so_far", so_far)
+        reached = F.col("lot_so_far") >= self.alert_lot
+        reached_before = F.col("lot_so_far") - F.col("lot") >= self.alert_lot
+        self.outbox.insert_missing(counted.where(reached & ~reached_before), ["symbol"], dates)
 
     def _watched(self, buys: DataFrame, dates: list[date]) -> DataFrame:
         """The buys of symbols on the latest list before their day, with the date of that list."""
@@ -178,19 +190,5 @@ class WatchlistAlerts(StreamJob):
         dated = buys.withColumn("list_date", F.try_element_at(list_date_of, "run_date"))
         return dated.join(lists, ["list_date", "symbol"], "left_semi")
 
-    def _advance(self, stored: DataFrame, buys: DataFrame) -> DataFrame:
-        """Each day and symbol with its last print counted; counting stops at the print that alerts."""
-        key = ["symbol", "run_date"]
-        before = stored.select(*key, "prints_so_far", "lot_so_far")
-        running_lot = F.sum("lot").over(Window.partitionBy(*key).orderBy("row_id"))
-        counted = buys.join(before, key, "left").withColumns(
-            {
-                "prints_so_far": F.zeroifnull("prints_so_far") + F.col("place"),
-                "lot_so_far": F.zeroifnull("lot_so_far") + running_lot,
-            }
-        )
-        until_alert = counted.where(F.col("lot_so_far") - F.col("lot") < self.alert_lot)
-        return keep_last(stored.unionByName(until_alert.select(*stored.columns)), key, ["prints_so_far"])
-
     def result(self) -> DataFrame:
         return self.outbox.read()

@@ -1,4 +1,4 @@
-"""The screens kept current during the day. They apply the rules of `bellsift.screens` to running state."""
+"""The screens kept current during the day, by the rules of `bellsift.screens`. Files may land in any order."""
 
 from datetime import date
 
@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.functions.links import DEFAULT_LINK_BASE
-from bellsift.operators.frames import stack
 from bellsift.operators.ranking import keep_last
 from bellsift.reports.messages import MESSAGE_SCHEMA, TradeFormat
 from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import numbered
-from bellsift.sources import prints, quotes
-from bellsift.sources.tables import VIEW_COLUMNS, VIEW_SCHEMA
+from bellsift.sources.prints import LOT_5000, SizeFilter, large_prints
+from bellsift.sources.quotes import QUOTE_KEY, readable_captures
+from bellsift.sources.tables import VIEW_SCHEMA
 from bellsift.streaming.base import StreamJob
 
 
@@ -22,16 +22,16 @@ class SymbolTotals(StreamJob):
     """Keeps each symbol's large-print totals for each day. A late print counts for its own day."""
 
     source = "trade_prints"
-    size = prints.LOT_5000
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, size: SizeFilter = LOT_5000) -> None:
         super().__init__(spark, output_dir)
+        self.size = size
         self.totals = self.table(
             "totals", f"run_date date, symbol string, {trades.FIGURES_SCHEMA}, price_at bigint, price_change_at bigint"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        large = prints.large_prints(stream, self.size)
+        large = large_prints(stream, self.size)
         return large.select("row_id", *trades.DAY_KEY, "price", "price_change", "lot", "trade_value", "is_buy")
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -50,8 +50,10 @@ class TradeShortlist(SymbolTotals):
     A symbol that stops qualifying, say after its first large sell, leaves the list again.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, link_base: str = DEFAULT_LINK_BASE) -> None:
-        super().__init__(spark, output_dir)
+    def __init__(
+        self, spark: SparkSession, output_dir: str, size: SizeFilter = LOT_5000, link_base: str = DEFAULT_LINK_BASE
+    ) -> None:
+        super().__init__(spark, output_dir, size)
         self.wording = TradeFormat(link_base)
         self.shortlist = self.table(
             "shortlist", f"run_date date, symbol string, list_pos bigint, screen string, {trades.FIGURES_SCHEMA}"
@@ -73,26 +75,27 @@ class TradeShortlist(SymbolTotals):
 
 
 class NonregScreen(StreamJob):
-    """Keeps the picks of both non-regular screens. A revised capture can add a pick or withdraw one."""
+    """Keeps the picks of both non-regular screens. A revised capture can add a pick or withdraw one.
+
+    Each capture is judged once, as it arrives, and only that verdict is remembered.
+    """
 
     source = "exchange_rows"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        quote = "symbol string, row_id bigint, value_ratio double"
-        self.quotes = self.table("judged_quotes", f"run_date date, {quote}, reports array<string>")
-        self.picks = self.table("picks", f"run_date date, report string, {quote}")
+        capture = "symbol string, row_id bigint, value_ratio double"
+        self.captures = self.growing_table("judged_captures", f"run_date date, {capture}, reports array<string>")
+        self.picks = self.table("picks", f"run_date date, report string, {capture}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        captures = nonreg.with_metrics(quotes.readable_captures(stream))
-        return captures.withColumn("reports", nonreg.passed_reports()).select(*self.quotes.schema.names)
+        captures = nonreg.with_metrics(readable_captures(stream))
+        return captures.withColumn("reports", nonreg.passed_reports()).select(*self.captures.schema.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        def latest(stored: DataFrame) -> DataFrame:
-            return keep_last(stored.unionByName(batch), quotes.QUOTE_KEY, ["row_id"])
-
-        self.quotes.merge(dates, latest, batch_id)
-        self.picks.replace(self.quotes.read(dates).withColumn("report", F.explode("reports")), dates)
+        self.captures.append_batch(batch, batch_id)
+        quotes = keep_last(self.captures.read(dates), QUOTE_KEY, ["row_id"])
+        self.picks.replace(quotes.withColumn("report", F.explode("reports")), dates)
 
     def result(self) -> DataFrame:
         return self.picks.read()
@@ -108,10 +111,8 @@ class AccumulationLists(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.listings = self.table(
-            "first_listings",
-            f"row_id bigint, run_date date, {VIEW_SCHEMA}, symbol string, price string, "
-            "report string, rank_key struct<branch: int, row_id: bigint>",
+        self.listings = self.growing_table(
+            "listings", f"row_id bigint, run_date date, {VIEW_SCHEMA}, symbol string, price string"
         )
         self.lists = self.table(
             "shortlists",
@@ -119,11 +120,15 @@ class AccumulationLists(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("row_id", "run_date", *VIEW_COLUMNS, "symbol", "price")
+        return stream.select(*self.listings.schema.names)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return accumulation.first_listings(batch).select(*batch.columns)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.listings.merge(dates, lambda stored: accumulation.first_listings(stack([stored, batch])), batch_id)
-        self.lists.replace(numbered(accumulation.picks(self.listings.read(dates)), "flow_method", "price"), dates)
+        self.listings.append_batch(batch, batch_id)
+        picks = accumulation.picks(accumulation.first_listings(self.listings.read(dates)))
+        self.lists.replace(numbered(picks, "flow_method", "price"), dates)
 
     def result(self) -> DataFrame:
         return self.lists.read()
