@@ -20,6 +20,7 @@ from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 
+LOADS = ("quote-rows", "quote-pages", "grid-rows", "grid-pages", "served-trades", "current-trades")
 STREAMS = {
     "feed-ingest": FeedIngest,
     "print-dedup": PrintDedup,
@@ -68,12 +69,16 @@ def queue(options: argparse.Namespace) -> None:
 
 
 def load(options: argparse.Namespace) -> None:
-    """Take newly landed captures into one of the stored histories."""
+    """Start a stored history from rows, or take newly landed pages or prints into it."""
     spark = build_session()
-    match options.history:
-        case "quotes":
+    match options.what:
+        case "quote-rows":
+            QuoteHistory(spark, options.output).start_from(read_table(spark, options.input, "exchange_rows"))
+        case "quote-pages":
             QuoteHistory(spark, options.output).upsert(read_table(spark, options.input, "exchange_pages"))
-        case "grids":
+        case "grid-rows":
+            GridHistory(spark, options.output).start_from(read_table(spark, options.input, "screener_rows"))
+        case "grid-pages":
             GridHistory(spark, options.output).replace_views(read_table(spark, options.input, "screener_pages"))
         case "served-trades":
             ServedTrades(spark, options.output).load_new(read_table(spark, options.input, "feed_pages"))
@@ -137,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     command(queue, source, target, dates, links)
 
     options = command(load, source, target)
-    options.add_argument("history", choices=["quotes", "grids", "served-trades", "current-trades"])
+    options.add_argument("what", choices=LOADS)
     options.add_argument("--load-id", help="current-trades applies each id once; default: the input folder")
 
     options = command(stream, target)

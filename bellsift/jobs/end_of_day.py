@@ -1,6 +1,7 @@
 """The scheduled run: all screeners into one output folder, each failing and resuming on its own."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from bellsift.runtime.session import side_by_side
 from bellsift.screens.lists import LIST_KEY
 from bellsift.storage.ledger import Ledger
 
+STARTED = "started"
 FINISHED = "finished"
 FAILED = "failed"
 SKIPPED = "skipped"
@@ -21,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 
 def attempts(run: Run) -> Ledger:
-    """The record of every attempt at a screener and how it ended."""
+    """The record of every attempt at a screener and how it ended. One that only `started` was killed."""
     schema = "run_id string, screener string, attempt int, outcome string, error string"
     return Ledger(run.spark, f"{run.output_dir}/ledger", schema)
 
@@ -33,25 +35,25 @@ def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREEN
     skips the screeners that have finished; a new `run_id` runs them all afresh.
     """
     ledger = attempts(run)
-    earlier = ledger.read().where(F.col("run_id") == run_id).select("screener", "outcome").collect()
+    earlier = Counter(ledger.read().where(F.col("run_id") == run_id).select("screener", "outcome").collect())
+    pending = {name: SCREENERS[name](run) for name in screeners if not earlier[name, FINISHED]}
+
+    def entry(name: str, outcome: str, error: str | None = None) -> tuple:
+        return run_id, name, earlier[name, STARTED] + 1, outcome, error
 
     def attempt(name: str) -> str:
-        outcomes = [outcome for screener, outcome in earlier if screener == name]
-        if FINISHED in outcomes:
-            return SKIPPED
-        number = len(outcomes) + 1
-        screener = SCREENERS[name](run)
         try:
-            screener.execute()
+            pending[name].execute()
         except Exception as error:
-            _log.error("attempt %d at the %s screener failed: %s", number, name, error)
-            ledger.record((run_id, name, number, FAILED, f"{type(error).__name__}: {error}"))
+            _log.error("the %s screener failed: %s", name, error)
+            ledger.record(entry(name, FAILED, f"{type(error).__name__}: {error}"))
             return FAILED
-        ledger.record((run_id, name, number, FINISHED, None))
+        ledger.record(entry(name, FINISHED))
         return FINISHED
 
-    actions = {name: partial(attempt, name) for name in screeners}
-    return dict(zip(actions, side_by_side(run.spark, *actions.values())))
+    ledger.record(*(entry(name, STARTED) for name in pending))
+    outcomes = side_by_side(run.spark, *(partial(attempt, name) for name in pending))
+    return dict.fromkeys(screeners, SKIPPED) | dict(zip(pending, outcomes))
 
 
 def stored_editions(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> DataFrame:

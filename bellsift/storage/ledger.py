@@ -23,6 +23,8 @@ class Ledger:
 
     def record(self, *entries: tuple) -> None:
         """Append entries, their values in schema order. They land in one file: all of them or none."""
+        if not entries:
+            return
         rows = [F.struct(*map(F.lit, entry)).cast(self.schema) for entry in entries]
         stamp = F.current_timestamp().alias("recorded_at")
         stamped = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)), stamp)

@@ -13,6 +13,8 @@ def landed(spark, land):
     days = [{"run_date": day(offset), "trade_number": 1} for offset in range(2)]
     return land(
         trade_prints=days,
+        exchange_rows=days,
+        screener_rows=days[1:],
         feed_pages=[today | {"drain_id": n, "body": feed_body({"trade_number": 1})} for n, today in enumerate(days)],
         exchange_pages=[{"html": exchange_html([exchange_cells()])}],
         screener_pages=[{"html": grid_html([["AAAAA", "100"]])}],
@@ -50,8 +52,10 @@ def test_end_of_day_reports_a_failure_in_its_exit_status(spark, tmp_path, output
         (["screen", "accumulation"], "reports/daily", 1),
         (["backfill", "--to", str(day(0))], "shortlist_history", 1),
         (["queue", "--to", str(day(0))], "message_queue", 2),
-        (["load", "quotes"], "quote_history", 1),
-        (["load", "grids"], "grid_history", 1),
+        (["load", "quote-rows"], "quote_history", 2),
+        (["load", "quote-pages"], "quote_history", 1),
+        (["load", "grid-rows"], "grid_history", 1),
+        (["load", "grid-pages"], "grid_history", 1),
         (["load", "served-trades"], "served_trades", 2),
         (["load", "current-trades"], "current_trades", 2),
     ],

@@ -102,7 +102,7 @@ def test_end_of_day_survives_a_failing_screener_and_resumes(spark, odd_dir, outp
     assert written_first < data_files(output_dir)
     assert_same_rows(end_of_day.stored_editions(run), brute_force.stored_editions(odd_dir))
     attempts = end_of_day.attempts(run).read().where(F.col("screener") == failing)
-    assert tuples(attempts, "attempt", "outcome") == [(1, "failed"), (2, "finished")]
+    assert tuples(attempts, "attempt", "outcome") == [(1, "failed"), (1, "started"), (2, "finished"), (2, "started")]
     in_outbox = tuples(spark.read.parquet(f"{output_dir}/outbox").select("screener").distinct())
     assert in_outbox == sorted(zip(DAILY_SCREENERS))
 
