@@ -1,7 +1,9 @@
 """The days on which a symbol behaved least like itself, judged across all three sources.
 
-Each signal is compared with the symbol's own median, in units of its own usual spread. Medians and
-absolute deviations keep the very days that are looked for from bending the baseline.
+Each signal is compared with the symbol's own median, in units of its usual spread. Medians and
+absolute deviations keep the very days that are looked for from bending the baseline. The spread is
+half the symbol's own and half the market's: on its own, a flat series would make its first small
+sign of life outrank everything.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,15 +12,13 @@ from pyspark.sql import functions as F
 from bellsift.analytics.flows import daily_flow
 from bellsift.operators.frames import stack
 from bellsift.operators.ranking import with_position
+from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
 from bellsift.sources.prints import LOT_5000
 
 MIN_DAYS = 5
-
-# Each signal with the least spread that any symbol is granted. Without it, the first small sign of
-# life in an otherwise flat series would outrank everything.
-LEAST_SPREAD = {"large_lots": 0.75, "buy_pressure": 0.75, "negotiated_value": 0.5, "grid_flow": 0.75}
+SIGNALS = ("large_lots", "buy_pressure", "negotiated_value", "grid_flow")
 
 # Turns a mean absolute deviation into a standard deviation, were the values normal.
 _NORMAL_SCALE = 1.2533
@@ -44,44 +44,41 @@ def daily_signals(history: History) -> DataFrame:
     grids = accumulation.method_flows(history.grid_rows, [accumulation.DAILY]).select(
         "run_date", "symbol", F.asinh(F.coalesce("non_retail_flow", "market_maker_flow") / 10).alias("grid_flow")
     )
-    signals = (F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in LEAST_SPREAD)
+    signals = (F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in SIGNALS)
     return stack([prints, quotes, grids]).groupBy("symbol", "run_date").agg(*signals)
 
 
+def _departures(signals: DataFrame, min_days: int) -> DataFrame:
+    """Each signal as `<signal>_z`: how many spreads it lies from the symbol's median."""
+    symbol = Window.partitionBy("symbol")
+    gaps = {name: F.col(name) - F.median(name).over(symbol) for name in SIGNALS}
+    centred = signals.withColumns({**gaps, "baseline_days": F.count("*").over(symbol)})
+    known = materialize(centred.where(F.col("baseline_days") >= min_days))
+    market_variance = known.agg(*(F.zeroifnull(F.avg(F.col(name) ** 2)).alias(name) for name in SIGNALS)).first()
+
+    def departure(name: str) -> Column:
+        own_variance = (F.avg(F.abs(name)).over(symbol) * _NORMAL_SCALE) ** 2
+        spread = F.sqrt((own_variance + market_variance[name]) / 2)
+        # Rounded, so that the order in which a mean was added up can't change a rank.
+        return F.round(F.zeroifnull(F.try_divide(name, spread)), 6).alias(f"{name}_z")
+
+    return known.select("run_date", "symbol", "baseline_days", *map(departure, SIGNALS))
+
+
 def unusual_days(signals: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """Every day of every symbol with at least `min_days`, the most unusual at `overall_rank` 1.
 
     `<signal>_z` is a signal's departure from the symbol's norm, `score` the length of all four taken
     together, and `main_signal` the largest. `symbol_rank` is the day's place among the symbol's own.
     """
-    symbol = Window.partitionBy("symbol")
-
-    def departure(name: str) -> Column:
-        spread = F.avg(F.abs(name)).over(symbol) * _NORMAL_SCALE
-        return F.col(name) / F.hypot(spread, LEAST_SPREAD[name])
-
-    centred = signals.withColumns({name: F.col(name) - F.median(name).over(symbol) for name in LEAST_SPREAD})
-    departures = centred.select(
-        "run_date",
-        "symbol",
-        F.count("*").over(symbol).alias("baseline_days"),
-        # Rounded, so that the order in which a mean was added up can't change a rank.
-        *(F.round(departure(name), 6).alias(f"{name}_z") for name in LEAST_SPREAD),
-    ).where(F.col("baseline_days") >= min_days)
-
-    sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in LEAST_SPREAD]
+    sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS]
+    among_own_days = Window.partitionBy("symbol").orderBy(F.desc("score"), "run_date")
     scored = (
-        departures.withColumn("score", F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in LEAST_SPREAD)))
-        .withColumn("main_signal", F.greatest(*sizes)["name"])
-        .withColumn("symbol_rank", F.row_number().over(symbol.orderBy(F.desc("score"), "run_date")))
-    )
-    return with_position(scored, [], [F.desc("score"), "symbol", "run_date"], "overall_rank").select(
-        "overall_rank",
-        "run_date",
-        "symbol",
-        "score",
-        "main_signal",
-        "symbol_rank",
-        "baseline_days",
-        *(f"{name}_z" for name in LEAST_SPREAD),
+        _departures(signals, min_days)
+        .withColumn("score", F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS)))
+        .withColumn("main_signal", F.when(F.col("score") > 0, F.greatest(*sizes)["name"]))
+        .withColumn("symbol_rank", F.row_number().over(among_own_days))
     )
+    ranked = with_position(scored, [], [F.desc("score"), "symbol", "run_date"], "overall_rank")
+    details = ("symbol_rank", "baseline_days", *(f"{name}_z" for name in SIGNALS))
+    return ranked.select("overall_rank", "run_date", "symbol", "score", "main_signal", *details)
