@@ -1,7 +1,6 @@
 """Rebuilding past shortlists and their messages from the stored rows."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,15 +59,16 @@ class Outbox:
     def queue(self, history: History, link_base: str = DEFAULT_LINK_BASE) -> None:
         """Render the history's sessions. A session queued again has its messages replaced, not doubled."""
 
-        def store(picks: DataFrame, wording: MessageFormat) -> DataFrame:
-            return materialize(numbered(picks, *wording.columns))
+        def rendered(picks: DataFrame, wording: MessageFormat) -> tuple[DataFrame, DataFrame]:
+            lists = materialize(numbered(picks, *wording.columns))
+            return lists.select(*LIST_KEY), wording.messages(lists)
 
-        formats = (AccumulationFormat(link_base), NonregFormat(link_base), TradeFormat(link_base))
-        picks = (history.accumulation_picks(), history.nonreg_picks(), history.trade_picks())
-        dates, *lists = side_by_side(
+        dates, *screeners = side_by_side(
             self.table.spark,
             lambda: history.sessions,
-            *(partial(store, *pair) for pair in zip(picks, formats)),
+            lambda: rendered(history.accumulation_picks(), AccumulationFormat(link_base)),
+            lambda: rendered(history.nonreg_picks(), NonregFormat(link_base)),
+            lambda: rendered(history.trade_picks(), TradeFormat(link_base)),
         )
-        messages = stack(wording.messages(rows) for wording, rows in zip(formats, lists))
-        self.table.replace(in_delivery_order(messages, stack(rows.select(*LIST_KEY) for rows in lists)), dates)
+        lists, messages = zip(*screeners)
+        self.table.replace(in_delivery_order(stack(messages), stack(lists)), dates)

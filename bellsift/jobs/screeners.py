@@ -130,24 +130,31 @@ class Screener(ABC):
 
     def execute(self) -> None:
         """Screen the run's dates and store reports, messages, rejects and counts."""
-        spark, link_base = self.run.spark, self.run.link_base
+        spark = self.run.spark
         screening, statuses = side_by_side(spark, self.screen, self.run.detail_statuses)
         dates, checked = side_by_side(
             spark,
             lambda: distinct_dates(screening.accepted_pages),
             lambda: materialize(enrichment.with_latest_detail(screening.picks, statuses)),
         )
-        figures = StructType.fromDDL(self.figures_schema).names
-        lists = materialize(numbered(enrichment.confirmed(checked), *figures))
-        rows = lists.withColumns({"link": detail_link(link_base), "attachments": chart_paths()})
-        counts = stage_counts(*screening.tallies, tally(checked, picked=True), tally_reports(lists, self.reports))
-        outputs = [
-            *((self.report_table(report), rows.where(F.col("report") == report)) for report in self.reports),
-            (self.outbox(), self.message_format(link_base).messages(lists)),
-            (self.quarantine(), stack([*screening.rejects, enrichment.failed_lookups(checked)])),
-            (self.stage_counts(), counts),
-        ]
-        side_by_side(spark, *(partial(table.replace, content, dates) for table, content in outputs))
+        lists = materialize(numbered(enrichment.confirmed(checked), *StructType.fromDDL(self.figures_schema).names))
+
+        def store_report(report: str) -> None:
+            rows = lists.withColumns({"link": detail_link(self.run.link_base), "attachments": chart_paths()})
+            self.report_table(report).replace(rows.where(F.col("report") == report), dates)
+
+        def store_messages() -> None:
+            self.outbox().replace(self.message_format(self.run.link_base).messages(lists), dates)
+
+        def store_rejects() -> None:
+            self.quarantine().replace(stack([*screening.rejects, enrichment.failed_lookups(checked)]), dates)
+
+        def store_counts() -> None:
+            tallies = [*screening.tallies, tally(checked, picked=True), tally_reports(lists, self.reports)]
+            self.stage_counts().replace(stage_counts(*tallies), dates)
+
+        store_reports = (partial(store_report, report) for report in self.reports)
+        side_by_side(spark, *store_reports, store_messages, store_rejects, store_counts)
 
 
 class AccumulationScreener(Screener):

@@ -46,9 +46,9 @@ def report_append(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def report_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the last two days' market sheets as CSV, one over the other, and read back what remains."""
     rows = read_table(spark, data_dir, "exchange_rows")
-    days = distinct_dates(rows.where(quotes.is_readable()))
+    days = quotes.newest_quoted_dates(rows, 2)
     market = quotes.current_quotes(rows).withColumn("link", detail_link())
     sheet = CsvSheet(spark, f"{output_folder(spark, output_dir, 'sheets')}/market_sheet", MARKET_SHEET_SCHEMA)
-    for edition in (days[-2:-1], days[-1:]):
+    for edition in (days[1:], days[:1]):
         sheet.publish(market.where(F.col("run_date").isin(edition)))
     return sheet.read()

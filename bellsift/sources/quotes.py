@@ -4,6 +4,8 @@ A symbol's day may be captured several times. Its *quote* is the last capture th
 """
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from bellsift.functions.dates import day_first_date, numeric_date_text
 from bellsift.functions.numbers import are_whole_numbers, checked_number
 from bellsift.functions.text import is_filled
+from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.ranking import keep_last
 from bellsift.sources.quarantine import quarantined
 from bellsift.sources.tables import EXCHANGE_CELLS, PAGE_ORDER
@@ -58,6 +61,13 @@ def current_quotes(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFr
     return keep_last(readable_captures(raw), QUOTE_KEY, order)
 
 
+def newest_quoted_dates(raw: DataFrame, count: int) -> list[date]:
+    """Up to `count` dates that have a quote, newest first. The cells of older dates are never read."""
+    newest_first = reversed(distinct_dates(raw))
+    quoted = (day for day in newest_first if not raw.where((F.col("run_date") == day) & is_readable()).isEmpty())
+    return list(islice(quoted, count))
+
+
 def failing_cells(raw: DataFrame, ids: Sequence[str] = ("row_id",)) -> DataFrame:
     """One row for each cell that makes its row unreadable, as `missing` or `unreadable`."""
     checked = ("kode_saham", *MEASURES)
