@@ -69,3 +69,19 @@ def test_a_stream_catches_up_and_stops(spark, frame, tmp_path, output_dir):
     frame("trade_prints", [{}, {}]).write.parquet(str(tmp_path / "landing"))
     main(["stream", "symbol-totals", "--landing", str(tmp_path / "landing"), "--output", output_dir])
     assert tuples(spark.read.parquet(f"{output_dir}/totals"), "total_count") == [(2,)]
+
+
+def test_the_watchlist_stream_needs_its_grid_rows(spark, frame, landed, tmp_path, output_dir):
+    frame("trade_prints", [{"run_date": day(2), "lot": "50,000"}]).write.parquet(str(tmp_path / "landing"))
+    arguments = ["stream", "watchlist-alerts", "--landing", str(tmp_path / "landing"), "--output", output_dir]
+    with pytest.raises(SystemExit):
+        main(arguments)
+    main([*arguments, "--grid-rows", f"{landed}/screener_rows.parquet"])
+    assert tuples(spark.read.parquet(f"{output_dir}/outbox"), "symbol", "list_date") == [("AAAAA", day(1))]
+
+
+def test_only_a_query_that_stores_tables_takes_an_output_folder(spark, landed, output_dir):
+    with pytest.raises(SystemExit):
+        main(["query", "trade_shortlist", "--input", landed, "--output", output_dir])
+    main(["query", "trade_quarantine", "--input", landed, "--output", output_dir])
+    assert spark.read.parquet(f"{output_dir}/prints").count() == 2

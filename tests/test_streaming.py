@@ -126,3 +126,18 @@ def test_a_stream_that_fails_after_writing_resumes_without_repeats(spark, frame,
 def test_the_result_does_not_depend_on_the_batches(spark, odd_dir, output_dir, batches):
     totals = SymbolTotals(spark, output_dir).replay(read_table(spark, odd_dir, "trade_prints"), batches)
     assert_same_rows(totals, sql_rows(sql_connection(odd_dir), streams_sql.STREAM_SYMBOL_TOTALS))
+
+
+def test_a_job_with_an_interval_follows_the_folder_until_it_is_stopped(spark, frame, tmp_path, output_dir):
+    job, landing = SymbolTotals(spark, output_dir), tmp_path / "landing"
+    landing.mkdir()
+    running = job.start(str(landing), interval="1 second")
+    try:
+        for row_id in (1, 2):
+            frame("trade_prints", [{"row_id": row_id}]).write.mode("append").parquet(str(landing))
+            # The first wait may end with a trigger that had listed the folder just before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert tuples(job.result(), "total_count") == [(row_id,)]
+    finally:
+        running.stop()
