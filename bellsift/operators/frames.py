@@ -1,4 +1,4 @@
-"""Stacking frames, and keeping costly columns from being computed twice."""
+"""Stacking frames, naming helper columns, and keeping costly columns from being computed twice."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -20,3 +20,11 @@ def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A variant of the lower-case `name` that none of the columns has, for a helper column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellsift.functions import ColumnOrName
+from bellsift.operators.frames import unused_name
 from bellsift.runtime.sizing import is_small
 from bellsift.runtime.workspace import materialize
 
@@ -30,7 +31,8 @@ def top_per_group(
 
 def keep_first(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group. Null is a key like any other."""
-    return top_per_group(rows, by, order, 1, "_place").drop("_place")
+    place = unused_name(rows, "_place")
+    return top_per_group(rows, by, order, 1, place).drop(place)
 
 
 def keep_last(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
