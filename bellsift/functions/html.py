@@ -2,7 +2,8 @@
 
 Pass a page through `tidy` once. After that every `<name ...>` in it is a real tag, so the other
 functions can find things by pattern, without building a tree and without leaving the JVM. Pages
-are expected as a browser saves them, with their elements closed.
+are expected as a browser saves them, with their elements closed. An element's end is found by
+counting the opening and closing tags of its name, so elements may nest to any depth.
 
 Repeated groups in the patterns are possessive, so that matching neither backtracks nor uses up the
 stack, however long a page is.
@@ -16,12 +17,9 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bellsift.functions import ColumnOrName, as_column
+from bellsift.functions import ColumnOrName, as_column, let
 from bellsift.functions.text import WHITE_SPACE, translate_by
 
-# How deep an element may hold others of its own name, such as a div in a div, before it closes early.
-MAX_SELF_NESTING = 32
-
 # The characters that stay escaped in a tidy page, `&` last so that nothing is decoded twice.
 _ESCAPES = {character: escape(character) for character in "<>\"'&"}
 
@@ -158,23 +156,18 @@ class Element:
     def _opening(self) -> str:
         return rf"<{self.name}(?=[\s/>]){self.condition}[^>]*+>"
 
-    @property
-    def _flat_content(self) -> str:
-        """Everything up to the next opening or closing tag of this name."""
-        return rf"[^<]*(?:<(?!/?{self.name}[\s/>])[^<]*)*+"
+    def _pieces(self, fragment: ColumnOrName) -> Column:
+        """The fragment cut at the `<` of every tag of this name. Piece 0 is what comes before the first."""
+        return F.split(fragment, rf"<(?i)(?=/?{self.name}[\s/>])")
 
-    @property
-    def _nested_content(self) -> str:
-        """What may follow `_flat_content`: inner elements of the same name, each with the content after it."""
-        flat = self._flat_content
-        nested = f"(?:<(?!/){flat})*+"
-        for _ in range(MAX_SELF_NESTING):
-            nested = f"(?:<(?!/){flat}{nested}<?+{flat})*+"
-        return nested
+    def _up_to_end(self, rest: Column) -> Column:
+        """Of the text after an opening tag, what comes before the closing tag that has no opening one in it."""
 
-    @property
-    def _content(self) -> str:
-        return self._flat_content + self._nested_content
+        def content(pieces: Column) -> Column:
+            unmatched = F.filter(_tag_numbers(pieces, closing=True), lambda tag, before: tag == 2 * before + 1)
+            return F.array_join(F.slice(pieces, 1, F.coalesce(F.get(unmatched, 0), F.array_size(pieces))), "<")
+
+        return let(self._pieces(rest), content)
 
     def occurs_in(self, fragment: ColumnOrName) -> Column:
         """Whether the fragment has such an element."""
@@ -186,23 +179,55 @@ class Element:
 
     def every(self, fragment: ColumnOrName) -> Column:
         """The content of every such element, at any depth, in document order."""
-        # The content is captured by looking ahead. The search then skips only as far as an inner element.
-        pattern = rf"(?i){self._opening}(?=(({self._flat_content}){self._nested_content}))(?-i)\2"
-        return F.regexp_extract_all(fragment, F.lit(pattern), 1)
 
-    def first(self, fragment: ColumnOrName) -> Column:
-        """The content of the first such element; null if there is none."""
-        return _first_match(fragment, f".*?{self._opening}({self._content})")
+        def contents(pieces: Column) -> Column:
+            def content(element: Column) -> Column:
+                markup = F.array_join(F.slice(pieces, element["tag"] + 1, element["pieces"]), "<")
+                return F.substr(markup, F.instr(pieces[element["tag"]], ">") + 1)
 
-    def first_inside(self, outer: "Element", fragment: ColumnOrName) -> Column:
-        """The same as `self.first(outer.first(fragment))`, without reading a long outer element to its end."""
-        up_to_inner = _first_match(fragment, f"((?>.*?{outer._opening}).*?{self._opening}{self._content})")
-        return self.first(outer.first(up_to_inner))
+            elements = _paired_tags(pieces)
+            if self.condition:
+                wanted = rf"(?i)\A{self._opening.removeprefix('<')}"
+                elements = F.filter(elements, lambda element: pieces[element["tag"]].rlike(wanted))
+            return F.transform(elements, content)
 
-    def first_or_empty(self, fragment: ColumnOrName) -> Column:
-        """The content of the first such element, or empty text if there is none."""
-        return F.regexp_extract(fragment, f"(?i){self._opening}({self._content})", 1)
+        return let(self._pieces(fragment), contents)
+
+    def first(self, fragment: ColumnOrName) -> Column:
+        """The content of the first such element; null if there is none."""
+        return self._up_to_end(F.get(F.split(fragment, f"(?i){self._opening}", 2), 1))
 
     def first_or_whole(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element, or the whole fragment if there is none."""
-        return F.regexp_extract(fragment, rf"(?is)\A(?:.*?{self._opening})?({self._content})", 1)
+        return self._up_to_end(F.element_at(F.split(fragment, f"(?i){self._opening}", 2), -1))
+
+
+def _tag_numbers(pieces: Column, closing: bool) -> Column:
+    """The numbers of the pieces that begin with a closing tag, or of those that begin with an opening one."""
+    numbers = F.transform(pieces, lambda piece, number: F.when(piece.startswith("/") == closing, number))
+    return F.filter(numbers, lambda number: number > 0)
+
+
+def _paired_tags(pieces: Column) -> Column:
+    """Each opening `tag` by number, with how many `pieces` lie before its closing tag or else the end.
+
+    A tag's depth follows from its number and from how many of its kind precede it. Sorted by depth,
+    every opening tag stands right before its closing one.
+    """
+
+    def opening(tag: Column, before: Column) -> Column:
+        return F.struct((2 * before + 1 - tag).alias("depth"), tag.alias("tag"), F.lit(True).alias("opens"))
+
+    def closing(tag: Column, before: Column) -> Column:
+        return F.struct((tag - 2 * before - 2).alias("depth"), tag.alias("tag"), F.lit(False).alias("opens"))
+
+    def paired(by_depth: Column) -> Column:
+        def element(own: Column, place: Column) -> Column:
+            following = F.get(by_depth, place + 1)
+            end = F.when(following["depth"] == own["depth"], following["tag"]).otherwise(F.array_size(pieces))
+            return F.when(own["opens"], F.struct(own["tag"].alias("tag"), (end - own["tag"]).alias("pieces")))
+
+        return F.sort_array(F.array_compact(F.transform(by_depth, element)))
+
+    opened, closed = _tag_numbers(pieces, closing=False), _tag_numbers(pieces, closing=True)
+    return let(F.sort_array(F.concat(F.transform(opened, opening), F.transform(closed, closing))), paired)

@@ -5,9 +5,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from bellsift.functions.html import MAX_SELF_NESTING, Element, attribute_of, text_of, tidy, trimmed_text_of
+from bellsift.functions.html import Element, attribute_of, text_of, tidy, trimmed_text_of
+from bellsift.plans import pages as page_queries
 from tests.support import dom
-from tests.support.compare import evaluate
+from tests.support.compare import evaluate, tuples
+from tests.support.made_up import DAY, exchange_cells, exchange_html, grid_html
 
 TEXTS = [
     "a", " b ", "\n", "c d", "&nbsp;", "&amp;lt;", "&lt;div&gt;", "&#x3c;p&#62;", "&eacute;", "\u2003", '"', "'", "⭐"
@@ -42,6 +44,7 @@ def test_elements_and_text_match_a_real_parser(spark):
             "paragraph": (tree.first("p") or tree).trimmed_text(),
             "inner": exact and exact.first("p") and exact.first("p").text(),
             "has_exact": exact is not None,
+            "exact": [div.text() for div in tree.every("div") if div.attributes.get("class") == "x"],
         }
 
     page, div = tidy("value"), Element("div")
@@ -50,8 +53,9 @@ def test_elements_and_text_match_a_real_parser(spark):
         F.transform(div.opening_tags(page), lambda tag: attribute_of(tag, "class")).alias("classes"),
         trimmed_text_of(div.where_word("class", "x").first(page)).alias("marked"),
         trimmed_text_of(Element("p").first_or_whole(page)).alias("paragraph"),
-        text_of(Element("p").first_inside(div.where("class", "x"), page)).alias("inner"),
+        text_of(Element("p").first(div.where("class", "x").first(page))).alias("inner"),
         div.where("class", "x").occurs_in(page).alias("has_exact"),
+        F.transform(div.where("class", "x").every(page), text_of).alias("exact"),
     )
     draw = random.Random(7)
     pages = [random_markup(draw) for _ in range(600)]
@@ -72,9 +76,30 @@ def test_entities_are_decoded_exactly_once(spark):
     assert evaluate(spark, text_of(tidy("value")), pages) == {page: html.unescape(page) for page in pages}
 
 
+def nested(name, depth, text):
+    return f"<{name}>" * depth + text + f"</{name}>" * depth
+
+
+def test_pages_are_read_whole_at_any_depth_of_nesting(spark, land):
+    def grid(depth):
+        page = grid_html([["AAAAA", nested("div", depth, "12") + "50"]])
+        return {"html": page.replace("<label>", nested("div", depth, "") + "<label>")}
+
+    def summary(depth):
+        page = exchange_html([exchange_cells()], month=nested("div", depth, "Sep") + " 2025")
+        return {"html": page.replace("Kode Saham", nested("span", depth, "Ko") + "de Saham")}
+
+    depths = (33, 200, 2000)
+    data_dir = land(screener_pages=list(map(grid, depths)), exchange_pages=list(map(summary, depths)))
+    assert tuples(page_queries.screener_grid_scan(spark, data_dir), "price") == [("1250",)] * 3
+    assert tuples(page_queries.screener_page_date(spark, data_dir), "run_date") == [(DAY,)] * 3
+    assert tuples(page_queries.exchange_calendar_check(spark, data_dir), "calendar_text") == [("Sep 2025",)] * 3
+    assert tuples(page_queries.exchange_page_check(spark, data_dir), "verdict") == [("ok",)] * 3
+    assert tuples(page_queries.exchange_table_scan(spark, data_dir), "kode_saham") == [("AAAAA",)] * 3
+
+
 def test_an_element_ends_at_its_own_closing_tag(spark):
-    nested = "<div>" * MAX_SELF_NESTING + "deep" + "</div>" * MAX_SELF_NESTING
-    page = f"<div>{nested} end</div> outside"
+    page = f"<div>{nested('div', 50_000, 'deep')} end</div> outside"
     assert evaluate(spark, text_of(Element("div").first(tidy("value"))), [page, None]) == {page: "deep end", None: None}
 
 
