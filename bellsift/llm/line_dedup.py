@@ -10,7 +10,8 @@ for a line that a third of the corpus has. Matches that overlap chain into the w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.llm.corpus import BLANKS, join_by_id, let, temporary_table, texts_of
+from bellsift.functions import let
+from bellsift.llm.corpus import BLANKS, join_by_id, temporary_table, texts_of
 from bellsift.operators.frames import unused_name
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize

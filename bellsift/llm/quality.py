@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.llm.corpus import WORD, let
+from bellsift.functions import let
+from bellsift.llm.corpus import WORD
 from bellsift.llm.risk_control import Guarantee, certified_cutoffs
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize

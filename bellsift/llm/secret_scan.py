@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bellsift.llm.corpus import let
+from bellsift.functions import let
 from bellsift.operators.joins import lookup
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.workspace import materialize
