@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellsift.functions.text import render
 from bellsift.operators.frames import compute_once
 from bellsift.operators.ranking import keep_first
 from bellsift.runtime.sizing import spread_for_parsing
@@ -24,15 +25,17 @@ def parse_pages(pages: DataFrame, print_type: str = PRINT_TYPE) -> DataFrame:
 
     The verdict is `http_error`, `bad_json`, `empty` or `prints`; only the last has records.
     """
-    # from_json stops reading after the first object. Inside an envelope, whatever follows that
-    # object shows up as damage, as a second body or as an envelope that never closes.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    schema = f"bodies array<struct<data: struct<running_trade: array<{print_type}>>>>, closed boolean, damage string"
+    # from_json stops reading after the first value. Between two seals that a body can't forge, whatever
+    # follows that value shows up as damage, as a second body or as a lost seal.
+    seal = F.xxhash64("body")
+    envelope = render('{{"bodies":[{{"seal":{seal}}},{body},{{"seal":{seal}}}]}}', seal=seal)
+    schema = f"bodies array<struct<seal: string, data: struct<running_trade: array<{print_type}>>>>, damage string"
     answered = F.col("http_status").eqNullSafe(200)
     read = compute_once(spread_for_parsing(pages), json=F.when(answered, F.from_json(envelope, schema, _STRICT_JSON)))
 
-    body = F.get("json.bodies", 0)
-    is_whole = F.col("json.damage").isNull() & F.col("json.closed") & (F.array_size("json.bodies") == 1)
+    first, body, last = (F.get("json.bodies", place) for place in range(3))
+    is_sealed = (first["seal"] == seal.cast("string")) & (last["seal"] == first["seal"])
+    is_whole = F.col("json.damage").isNull() & is_sealed
     is_object = F.coalesce(is_whole & body.isNotNull(), F.lit(False))
     records = body["data"]["running_trade"]
     verdict = (

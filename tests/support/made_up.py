@@ -76,6 +76,10 @@ def frame(spark, folder: Path, name: str, rows: list[dict]):
     return read_table_at(spark, str(path), name)
 
 
+# Text after a whole object that would pass for the end of a list around it.
+JSON_TAILS = ('],"x":[1', '],"closed":true}', "]}", '],"bodies":[{},{}', ',{"seal":1}]}')
+
+
 def feed_body(*prints: dict) -> str:
     ordinary = {"code": "AAAAA", "action": "buy", "change": "+1.00%", "price": "100", "lot": "5,000"}
     return json.dumps({"data": {"running_trade": [ordinary | record for record in prints]}})

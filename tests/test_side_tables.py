@@ -3,7 +3,7 @@
 from bellsift.plans import grids, messages, pages
 from bellsift.sources.exchange import HEADERS
 from tests.support.compare import tuples
-from tests.support.made_up import at, day, detail_html, exchange_cells, exchange_html, feed_body, grid_html
+from tests.support.made_up import JSON_TAILS, at, day, detail_html, exchange_cells, exchange_html, feed_body, grid_html
 
 
 def test_rejected_grid_pages(spark, land, output_dir):
@@ -51,3 +51,10 @@ def test_missing_screenshots(spark, land, output_dir):
     assert attached == [(0, 0, True), (1, 1, False), (1, 2, False), (1, 3, False)]
     missing = tuples(spark.read.parquet(f"{output_dir}/missing_files"), "file_name")
     assert missing == [("2025-09-01_AAAAA_tc_overview.png",), ("2025-09-01_m_daily.png",)]
+
+
+def test_a_feed_page_with_anything_after_its_object_is_rejected(spark, land, output_dir):
+    data_dir = land(feed_pages=[{"body": feed_body({}) + tail} for tail in JSON_TAILS])
+    assert pages.feed_page_scan(spark, data_dir, output_dir).isEmpty()
+    rejects = tuples(spark.read.parquet(f"{output_dir}/feed_pages_quarantine"), "reason")
+    assert rejects == [("bad_json",)] * len(JSON_TAILS)

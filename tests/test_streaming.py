@@ -9,7 +9,7 @@ from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 from tests.support.compare import assert_same_rows, sql_connection, sql_rows, tuples
-from tests.support.made_up import NEGOTIATED, at, day, feed_body
+from tests.support.made_up import JSON_TAILS, NEGOTIATED, at, day, feed_body
 
 MIDNIGHT = 15 * 3600
 
@@ -38,6 +38,12 @@ def test_feed_pages_are_ingested_or_quarantined_once(spark, output_dir, deliver)
     assert tuples(job.quarantine.read(), "reason") == [("bad_json",), ("bad_price",)]
 
 
+def test_a_feed_page_with_anything_after_its_object_is_not_ingested(spark, output_dir, deliver):
+    job = FeedIngest(spark, output_dir)
+    deliver(job, 0, *({"body": feed_body({}) + tail} for tail in JSON_TAILS))
+    assert job.result().isEmpty() and tuples(job.quarantine.read(), "reason") == [("bad_json",)] * len(JSON_TAILS)
+
+
 def test_a_trade_passes_once_but_unnumbered_prints_always(spark, output_dir, deliver):
     job = PrintDedup(spark, output_dir)
     deliver(job, 0, {"trade_number": 1}, {"trade_number": 1}, {"trade_number": None})
