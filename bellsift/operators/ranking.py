@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from bellsift.functions import ColumnOrName
 from bellsift.operators.frames import unused_name
-from bellsift.runtime.sizing import is_small
 from bellsift.runtime.workspace import materialize
 
 ID_BLOCK_BITS = 22
@@ -43,12 +42,10 @@ def keep_last(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[Colum
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1, without gaps. The `by` columns must not be null.
 
-    A window would sort a whole group, such as a day of the market, in one task, so it only serves
-    grouped inputs known to be small. Otherwise the rows are sorted into ranges across the cluster
-    and numbered inside each range, and a range is shifted by the rows that its group has before it.
+    This is for few and large groups, such as the days of the market, each of which a window would sort
+    in one task. The rows are sorted into ranges across the cluster and numbered inside each range, and
+    a range is shifted by the rows that its group has before it. The sort runs at once, into the shared folder.
     """
-    if by and is_small(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
     # Range bounds come from a sample, so both uses below have to read one stored outcome.
     ranged = materialize(
         rows.repartitionByRange(*by, *order)
@@ -56,13 +53,14 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_rows")
-    shifts = materialize(
+    shifts = (
         ranged.groupBy(*by, "_range")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select(*by, "_range", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
     position = F.col("_serial") + F.col("_shift")
-    return ranged.join(shifts, [*by, "_range"]).select(*rows.columns, position.alias(name))
+    # There are no more shifts than groups and ranges together.
+    return ranged.join(F.broadcast(shifts), [*by, "_range"]).select(*rows.columns, position.alias(name))
 
 
 def with_previous(

@@ -3,7 +3,10 @@
 import pytest
 
 from bellsift.functions.dates import DateRange
+from bellsift.operators import ranking
 from bellsift.plans import exchange, grids, pages, trades
+from bellsift.runtime.workspace import materialize
+from bellsift.screens.accumulation import daily_picks
 from bellsift.screens.history import History
 from bellsift.sources.tables import read_table
 from tests.support.made_up import day
@@ -31,8 +34,11 @@ def plan_of(rows):
         exchange.nonreg_high_ratio,
     ],
 )
-def test_a_screen_scans_its_table_once(session, odd_dir, query):
-    assert plan_of(query(session, odd_dir)).count("FileScan") == 1
+def test_a_screen_scans_its_table_once(session, odd_dir, query, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    result = query(session, odd_dir)
+    assert [plan_of(rows).count("FileScan") for rows in stored] == [1] and odd_dir not in plan_of(result)
 
 
 def test_unused_columns_are_not_read(session, odd_dir):
@@ -45,7 +51,7 @@ def test_date_and_view_filters_reach_the_scan(session, odd_dir):
     some_pages = read_table(session, odd_dir, "feed_pages").where(DateRange(first=day(1)).holds())
     assert f"GreaterThanOrEqual(run_date,{day(1)})" in plan_of(some_pages)
     assert f"EqualTo(run_date,{day(1)})" in plan_of(History(session, odd_dir, [day(1)]).trade_picks())
-    assert "EqualTo(summary_mode,daily)" in plan_of(grids.accumulation_daily_list(session, odd_dir))
+    assert "EqualTo(summary_mode,daily)" in plan_of(daily_picks(read_table(session, odd_dir, "screener_rows")))
 
 
 def test_hot_groups_are_cut_down_before_every_shuffle(session, odd_dir):
@@ -54,8 +60,11 @@ def test_hot_groups_are_cut_down_before_every_shuffle(session, odd_dir):
     assert feeding_a_shuffle and all("partial" in step.lower() for step in feeding_a_shuffle)
 
 
-def test_large_shortlists_are_not_numbered_by_a_window_over_the_day(cluster_spark, odd_dir):
-    assert "Window" not in plan_of(grids.accumulation_daily_list(cluster_spark, odd_dir))
+def test_shortlists_of_any_size_are_not_numbered_by_a_window_over_the_day(session, cluster_spark, odd_dir):
+    for either in (session, cluster_spark):
+        steps = plan_of(grids.accumulation_daily_list(either, odd_dir)).splitlines()
+        windows = [step for step in steps if "Window" in step]
+        assert len(windows) == 1 and "sum(_rows" in windows[0]
 
 
 def test_a_filter_on_the_verdict_does_not_parse_a_page_again(session, odd_dir):
