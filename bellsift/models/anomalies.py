@@ -3,7 +3,8 @@
 Each signal is compared with the symbol's own median, in units of its usual spread. Medians and
 absolute deviations keep the very days that are looked for from bending the baseline. The spread is
 half the symbol's own and half the market's: on its own, a flat series would make its first small
-sign of life outrank everything.
+sign of life outrank everything. A symbol with a short history is held against the market at first,
+and more against itself with every day it has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,8 @@ from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
 from bellsift.sources.prints import LOT_5000
 
-MIN_DAYS = 5
+# From so many days on, a symbol's baseline is all its own.
+FULL_HISTORY = 10
 SIGNALS = ("large_lots", "buy_pressure", "negotiated_value", "grid_flow")
 
 # Turns a mean absolute deviation into a standard deviation, were the values normal.
@@ -48,25 +50,33 @@ def daily_signals(history: History) -> DataFrame:
     return stack([prints, quotes, grids]).groupBy("symbol", "run_date").agg(*signals)
 
 
-def _departures(signals: DataFrame, min_days: int) -> DataFrame:
-    """Each signal as `<signal>_z`: how many spreads it lies from the symbol's median."""
+def _departures(signals: DataFrame) -> DataFrame:
+    """Each signal as `<signal>_z`: how many spreads it lies from the symbol's baseline."""
     symbol = Window.partitionBy("symbol")
-    gaps = {name: F.col(name) - F.median(name).over(symbol) for name in SIGNALS}
-    centred = signals.withColumns({**gaps, "baseline_days": F.count("*").over(symbol)})
-    known = materialize(centred.where(F.col("baseline_days") >= min_days))
-    market_variance = known.agg(*(F.zeroifnull(F.avg(F.col(name) ** 2)).alias(name) for name in SIGNALS)).first()
+    medians = {f"{name}_median": F.median(name).over(symbol) for name in SIGNALS}
+    gaps = {name: F.col(name) - F.col(f"{name}_median") for name in SIGNALS}
+    deviations = {f"{name}_deviation": F.avg(F.abs(gap)).over(symbol) for name, gap in gaps.items()}
+    known = materialize(
+        signals.withColumns({**medians, "baseline_days": F.count("*").over(symbol)}).withColumns(deviations)
+    )
+    market = known.agg(
+        *(F.zeroifnull(F.avg(name)).alias(name) for name in medians),
+        *(F.zeroifnull(F.avg(gap**2)).alias(f"{name}_variance") for name, gap in gaps.items()),
+    ).first()
+    own_share = F.least((F.col("baseline_days") - 1) / (FULL_HISTORY - 1), F.lit(1.0))
 
     def departure(name: str) -> Column:
-        own_variance = (F.avg(F.abs(name)).over(symbol) * _NORMAL_SCALE) ** 2
-        spread = F.sqrt((own_variance + market_variance[name]) / 2)
+        baseline = own_share * F.col(f"{name}_median") + (1 - own_share) * market[f"{name}_median"]
+        own_variance = (F.col(f"{name}_deviation") * _NORMAL_SCALE) ** 2
+        spread = F.sqrt(own_share / 2 * own_variance + (1 - own_share / 2) * market[f"{name}_variance"])
         # Rounded, so that the order in which a mean was added up can't change a rank.
-        return F.round(F.zeroifnull(F.try_divide(name, spread)), 6).alias(f"{name}_z")
+        return F.round(F.zeroifnull(F.try_divide(F.col(name) - baseline, spread)), 6).alias(f"{name}_z")
 
     return known.select("run_date", "symbol", "baseline_days", *map(departure, SIGNALS))
 
 
-def unusual_days(signals: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """Every day of every symbol with at least `min_days`, the most unusual at `overall_rank` 1.
+def unusual_days(signals: DataFrame) -> DataFrame:
+    """Every day of every symbol, the most unusual at `overall_rank` 1.
 
     `<signal>_z` is a signal's departure from the symbol's norm, `score` the length of all four taken
     together, and `main_signal` the largest. `symbol_rank` is the day's place among the symbol's own.
@@ -74,7 +84,7 @@ def unusual_days(signals: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in SIGNALS]
     among_own_days = Window.partitionBy("symbol").orderBy(F.desc("score"), "run_date")
     scored = (
-        _departures(signals, min_days)
+        _departures(signals)
         .withColumn("score", F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS)))
         .withColumn("main_signal", F.when(F.col("score") > 0, F.greatest(*sizes)["name"]))
         .withColumn("symbol_rank", F.row_number().over(among_own_days))
