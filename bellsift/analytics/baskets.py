@@ -3,14 +3,15 @@
 Two symbols are *linked* if they share an instant on several dates. An auction can put the whole
 market into one instant, so pairs of symbols are never listed:
 
-* Symbols are numbered, and the crowd of an instant is a bitmap cut into words of `WORD` symbols.
-  A symbol is compared with a whole word at a time, and its links are counted as bits.
-* A link needs `min_dates` shared instants, so it also shows outside a symbol's `min_dates - 1` most
-  crowded ones. Those are spared the search, and only asked about words that were found elsewhere.
+* Symbols with the very same instants have the same links, and become one node with their number as weight.
+* Nodes are numbered, and the crowd of an instant is a bitmap cut into words of `WORD` nodes.
+  A node is compared with a whole word at a time, and its links are counted as bits.
+* A link needs `min_dates` shared dates, so it also shows outside a node's `min_dates - 1` most crowded
+  dates. Their crowded instants are spared the search, and only asked about words that were found elsewhere.
 * The search of any other crowded instant is split over `SALTS` keys.
 
-None of this drops a link. Only crowds that really meet on `min_dates` days, and so really have that
-many links, cost more than linear time.
+None of this drops a link. The work is more than linear only if many symbols that differ in their
+instants are in large crowds on `min_dates` or more dates; it is then the crowds' pairs divided by `WORD`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,14 +32,20 @@ _INSTANT = ["run_date", "traded_at"]
 def symbol_groups(raw_prints: DataFrame, min_dates: int = MIN_SHARED_DATES) -> DataFrame:
     """Each linked symbol with its number of `links` and the group that chains of links put it in."""
     ticks = materialize(_shared_ticks(raw_prints))
-    nodes = materialize(_numbered_symbols(ticks, min_dates))
-    partners = materialize(_linked_words(lookup(ticks, nodes, ["symbol"]).drop("symbol"), min_dates))
-
-    links = partners.groupBy("node").agg(F.sum(F.bit_count("bits")).alias("links"))
-    members = connected_components(_spanning_edges(partners)).join(nodes, "node")
-    groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    grouped = lookup(members.join(links, "node"), groups, ["component"])
-    return grouped.select("symbol", "group_symbol", "group_size", "links")
+    symbols = materialize(_signed_symbols(ticks, min_dates))
+    twins = symbols.groupBy("signature").agg(F.min("symbol").alias("symbol"), F.count("*").alias("weight"))
+    nodes = materialize(with_position(twins, [], ["symbol"], "node"))
+    node_ticks = materialize(lookup(ticks, nodes.select("symbol", "node"), ["symbol"]).drop("symbol"))
+    partners = materialize(_linked_words(node_ticks, min_dates))
+
+    components = connected_components(_spanning_edges(partners))
+    members = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = members.groupBy("component").agg(
+        F.min("symbol").alias("group_symbol"), F.sum("weight").alias("group_size")
+    )
+    links = _link_counts(partners, nodes).where(F.col("links") > 0)
+    grouped = lookup(members.join(links, "node"), groups, ["component"]).drop("symbol")
+    return lookup(symbols, grouped, ["signature"]).select("symbol", "group_symbol", "group_size", "links")
 
 
 def _shared_ticks(raw_prints: DataFrame) -> DataFrame:
@@ -48,10 +55,13 @@ def _shared_ticks(raw_prints: DataFrame) -> DataFrame:
     return lookup(ticks, crowds, _INSTANT).distinct()
 
 
-def _numbered_symbols(ticks: DataFrame, min_dates: int) -> DataFrame:
-    """The symbols that share instants on enough dates to have a link at all, each with a `node` number."""
-    symbols = ticks.groupBy("symbol").agg(F.array_size(F.collect_set("run_date")).alias("dates"))
-    return with_position(symbols.where(F.col("dates") >= min_dates).select("symbol"), [], ["symbol"], "node")
+def _signed_symbols(ticks: DataFrame, min_dates: int) -> DataFrame:
+    """The symbols that share instants on enough dates to have a link, with a 128-bit `signature` of those instants."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *_INSTANT)) for seed in range(2))
+    symbols = ticks.groupBy("symbol").agg(
+        F.array_size(F.collect_set("run_date")).alias("dates"), F.array(*halves).alias("signature")
+    )
+    return symbols.where(F.col("dates") >= min_dates).drop("dates")
 
 
 def _own_word() -> Column:
@@ -84,20 +94,32 @@ def _search(ticks: DataFrame, crowds: DataFrame) -> DataFrame:
 
 
 def _linked_words(ticks: DataFrame, min_dates: int) -> DataFrame:
-    """For each `node` and each `word` that holds partners of it, those partners as `bits`."""
+    """For each `node` and each `word` that holds partners of it, those partners as `bits`. It is one of them."""
     crowds = _united(ticks.withColumns({"word": _own_word(), "bits": _own_bit()}), *_INSTANT, "word")
-    spared = top_per_group(ticks, ["node"], [F.desc("crowd"), *_INSTANT], min_dates - 1, "place")
-    found = materialize(_search(ticks.join(spared, ["node", *_INSTANT], "left_anti"), crowds))
-
-    questions = found.select("node", "word").distinct().join(spared, "node")
+    is_crowded = F.col("crowd") > WORD
+    crowded_dates = ticks.where(is_crowded).groupBy("node", "run_date").agg(F.sum("crowd").alias("load"))
+    heaviest = top_per_group(crowded_dates, ["node"], [F.desc("load"), "run_date"], min_dates - 1, "place")
+    marked = lookup(ticks, heaviest, ["node", "run_date"], "left")
+    is_spared = is_crowded & F.col("place").isNotNull()
+    found = materialize(_search(marked.where(~is_spared), crowds))
+
+    questions = found.select("node", "word").distinct().join(marked.where(is_spared), "node")
     answers = lookup(questions, crowds, [*_INSTANT, "word"]).select(*found.columns)
     met = _united(found.unionByName(answers), "node", "word", "run_date")
-
-    others = F.bitwise_not(F.when(F.col("word") == _own_word(), _own_bit()).otherwise(0))
-    linked = _bits_set_in_at_least(min_dates, F.collect_list("bits")).bitwiseAND(others)
+    linked = _bits_set_in_at_least(min_dates, F.collect_list("bits"))
     return met.groupBy("node", "word").agg(linked.alias("bits")).where(F.col("bits") != 0)
 
 
+def _link_counts(partners: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `links` of each symbol of a node: the symbols of all its partners, but for itself."""
+    twins = F.struct(_own_bit().alias("bit"), (F.col("weight") - 1).alias("more"))
+    heavy = nodes.where("weight > 1").groupBy(_own_word().alias("word")).agg(F.collect_list(twins).alias("twins"))
+    linked_twins = F.filter("twins", lambda twin: twin["bit"].bitwiseAND(F.col("bits")) != 0)
+    more = F.aggregate(linked_twins, F.lit(0).cast("bigint"), lambda total, twin: total + twin["more"])
+    symbols = F.bit_count("bits") + F.zeroifnull(more)
+    return lookup(partners, heavy, ["word"], "left").groupBy("node").agg((F.sum(symbols) - 1).alias("links"))
+
+
 def _spanning_edges(partners: DataFrame) -> DataFrame:
     """Far fewer edges than there are links, which connect the same groups.
 

@@ -2,11 +2,15 @@
 
 import random
 
+import pytest
+
+from bellsift.analytics import baskets
 from bellsift.analytics.baskets import symbol_groups
 from bellsift.analytics.cutoffs import lot_cutoffs
 from bellsift.analytics.feed import walk_drains
 from bellsift.plans.pages_sql import FEED_CURSOR_WALK
 from bellsift.plans.trades_sql import ADAPTIVE_LOT_CUTOFF, BASKET_SYMBOL_GROUPS
+from bellsift.runtime.workspace import materialize
 from bellsift.sources.tables import read_table
 from tests.support.compare import assert_same_rows, sql_connection, sql_rows, tuples
 from tests.support.made_up import at, day
@@ -57,3 +61,19 @@ def test_two_market_wide_auctions_cost_no_billions_of_pairs(spark):
         f"string(id % {symbols}) AS code",
     )
     assert tuples(symbol_groups(prints).groupBy("group_size", "links").count()) == [(2, 1, symbols)]
+
+
+@pytest.mark.parametrize("auction_days, chance_days", [((0, 0, 0), (1, 2)), ((0, 0, 1, 1), (2,)), ((0, 1, 2), ())])
+def test_twice_the_symbols_in_auctions_cost_about_twice_the_rows(frame, monkeypatch, auction_days, chance_days):
+    def stored_rows_and_links(symbols):
+        prints = [(offset, second, code) for second, offset in enumerate(auction_days) for code in range(symbols)]
+        prints += [(offset, (code + offset) % symbols // 2, code) for offset in chance_days for code in range(symbols)]
+        rows = [dict(run_date=day(offset), traded_at=at(second), code=str(code)) for offset, second, code in prints]
+        stored = []
+        monkeypatch.setattr(baskets, "materialize", lambda step: stored.append(materialize(step)) or stored[-1])
+        links = tuples(symbol_groups(frame("trade_prints", rows)).groupBy("links").count())
+        return sum(step.count() for step in stored), links
+
+    (few, _), (many, links) = stored_rows_and_links(2000), stored_rows_and_links(4000)
+    assert many <= 2.1 * few
+    assert links == {2: [], 1: [(1, 4000)], 0: [(3999, 4000)]}[len(chance_days)]
