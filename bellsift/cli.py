@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from bellsift.functions.dates import MARKET_UTC_OFFSET, DateRange
 from bellsift.functions.links import DEFAULT_LINK_BASE
@@ -93,8 +94,8 @@ def stream(options: argparse.Namespace) -> None:
     if (kind is WatchlistAlerts) != bool(options.grid_rows):
         raise SystemExit("--grid-rows goes with the watchlist-alerts job, and only with that")
     spark = build_session()
-    static = [read_table_at(spark, options.grid_rows, "screener_rows")] if options.grid_rows else []
-    kind(spark, options.output, *static).start(options.landing, options.interval, options.max_files).awaitTermination()
+    inputs = [partial(read_table_at, spark, options.grid_rows, "screener_rows")] if options.grid_rows else []
+    kind(spark, options.output, *inputs).start(options.landing, options.interval, options.max_files).awaitTermination()
 
 
 def query(options: argparse.Namespace) -> None:

@@ -51,7 +51,7 @@ class QuoteHistory:
         side_by_side(
             self.table.spark,
             lambda: self.table.merge(distinct_dates(updates), revise),
-            lambda: self.quarantine.insert_missing(rejects, _QUARANTINE_KEY, distinct_dates(parsed)),
+            lambda: self.quarantine.insert_missing(rejects, _QUARANTINE_KEY),
         )
 
 
@@ -135,10 +135,10 @@ class ServedTrades:
         """Add the unseen trades of the pages after the last one loaded. Without such pages nothing changes."""
         (last_loaded,) = self.progress.read().agg(F.max("last_page_id")).first()
         fresh = pages if last_loaded is None else pages.where(F.col("page_id") > last_loaded)
-        last_page_id, dates = fresh.agg(F.max("page_id"), F.collect_set("run_date")).first()
+        (last_page_id,) = fresh.agg(F.max("page_id")).first()
         if last_page_id is None:
             return
         served = feed.page_prints(feed.parse_pages(fresh), "min_lot").where(F.col("trade_number").isNotNull())
         firsts = keep_first(served, ["trade_number", "run_date"], PAGE_ORDER)
-        self.table.insert_missing(firsts, ["trade_number"], dates)
+        self.table.insert_missing(materialize(firsts), ["trade_number"])
         self.progress.record((last_page_id,))

@@ -1,5 +1,8 @@
 """Queries that replay the stored history through a streaming job, restarting it between batches."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bellsift.runtime.workspace import output_folder
@@ -11,9 +14,9 @@ from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTo
 
 
 def _replayed(
-    kind: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *static: DataFrame
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, output_dir: str | None, *inputs: Callable
 ) -> DataFrame:
-    job = kind(spark, output_folder(spark, output_dir, "stream"), *static)
+    job = kind(spark, output_folder(spark, output_dir, "stream"), *inputs)
     return job.replay(read_table(spark, data_dir, kind.source))
 
 
@@ -60,4 +63,5 @@ def stream_buy_bursts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert a day for each symbol of the previous daily shortlist whose large buys reach 50,000 lots."""
-    return _replayed(WatchlistAlerts, spark, data_dir, output_dir, read_table(spark, data_dir, "screener_rows"))
+    read_grid_rows = partial(read_table, spark, data_dir, "screener_rows")
+    return _replayed(WatchlistAlerts, spark, data_dir, output_dir, read_grid_rows)

@@ -29,6 +29,10 @@ class Folder:
             for entry in self._file_system.listStatus(self._child(subfolder), matching):
                 yield entry.getPath().getName()
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry; 0 if it doesn't exist."""
+        return self._file_system.getContentSummary(self._child(name)).getLength() if self.has(name) else 0
+
     def move(self, name: str, new_name: str) -> None:
         """Give an entry another place inside the folder. That place must be free."""
         self._file_system.mkdirs(self._child(new_name).getParent())

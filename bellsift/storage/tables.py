@@ -1,16 +1,18 @@
 """Parquet tables partitioned by date, with writes that are safe to repeat."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellsift.functions import ColumnOrName
-from bellsift.operators.calendar import distinct_dates
+from bellsift.functions import ColumnOrName, as_column
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.sizing import cluster_for_write
 
@@ -18,6 +20,13 @@ from bellsift.runtime.sizing import cluster_for_write
 _STAGED = "_merge/staged"
 _APPLIED = "_merge/applied"
 _LOAD_MARK = "_load-"
+_DATE_MARK = "_date-"
+_PUBLISHED_MARK = "_published"
+
+# A date of a growing table is compacted once it has the first number of batches, if they have added a
+# quarter to its size, and at the second in any case. So a row is rewritten only a few times a day.
+COMPACT_BETWEEN = (16, 256)
+_COMPACTED = "compacted"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,7 +51,7 @@ def partition_writer(rows: DataFrame, *partition_columns: str) -> DataFrameWrite
     return rows.write.partitionBy(*partition_columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-class _Table:
+class _Table(ABC):
     """A plain Parquet table with one folder for each `run_date`, for one writer at a time.
 
     Every write matches columns by name and touches only the dates it concerns, so its cost follows
@@ -67,11 +76,50 @@ class _Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names) if folders else no_rows(self.spark, self.schema)
 
+    def read_matching(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
+        """The stored rows that have the date and key of one of these rows; null equals null.
+
+        Each date's range of the first key column reaches the scan, which skips the files outside it. If
+        the rows are few, Spark sends their keys to that scan, and no other stored row is shuffled.
+        """
+        lead = as_column(key[0])
+        ranges = rows.groupBy("run_date").agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).collect()
+        in_range = (
+            (F.col("run_date") == day) & (lead.between(lowest, highest) | (lead.isNull() & has_null))
+            for day, lowest, highest, has_null in ranges
+        )
+        near = self.read([day for day, *_ in ranges]).where(reduce(or_, in_range, F.lit(False)))
+        identity = F.struct("run_date", *key)
+        return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
+
     def _write(self, rows: DataFrame, **subfolders: int | str) -> None:
         constants = [F.lit(value).alias(name) for name, value in subfolders.items()]
         clustered = cluster_for_write(rows.select(*self.schema.names), "run_date").select("*", *constants)
         partition_writer(clustered, "run_date", *subfolders).parquet(self.path)
 
+    def _rewrite(self, dates: Collection[date], revise: Callable[[DataFrame], DataFrame], load: str = "") -> None:
+        """Replace the rows of these dates by `revise(stored rows)`, which are first staged in full."""
+        revise(self.read(dates)).select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
+        for mark in [*(f"{_DATE_MARK}{day}" for day in dates), f"{_LOAD_MARK}{load}"]:
+            self._folder.mark(f"{_STAGED}/{mark}")
+        self._publish_staged()
+
+    def _publish_staged(self) -> None:
+        """Put whatever is fully staged in place, unless that has been done."""
+        for mark in () if self._folder.has(f"{_STAGED}/{_PUBLISHED_MARK}") else self._marks(_LOAD_MARK):
+            staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED}")
+            self._put_in_place(staged, list(map(date.fromisoformat, self._marks(_DATE_MARK))))
+            if mark:
+                self._folder.mark(f"{_APPLIED}/{_LOAD_MARK}{mark}")
+            self._folder.mark(f"{_STAGED}/{_PUBLISHED_MARK}")
+
+    def _marks(self, kind: str) -> list[str]:
+        return [name.removeprefix(kind) for name in self._folder.names(_STAGED, f"{kind}*")]
+
+    @abstractmethod
+    def _put_in_place(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make these rows all that the dates hold."""
+
 
 class DatedTable(_Table):
     """A table whose dates are rewritten whole, when they are computed anew or revised."""
@@ -94,46 +142,68 @@ class DatedTable(_Table):
         The revised rows are staged in full before the table is touched. If a run stops while
         putting them in place, the next merge finishes that from the staged copy, so stored rows
         are neither lost nor revised twice. A revision that is harmless to repeat needs no id.
-        It may not leave a stored date without any row; use `replace` for that.
         """
-        for mark in self._folder.names(_STAGED, f"{_LOAD_MARK}*"):
-            if not self._folder.has(f"{_APPLIED}/{mark}"):
-                self._publish_staged(mark)
-        mark = _LOAD_MARK + quote(str(uuid.uuid4() if load_id is None else load_id), safe="")
-        if not dates or self._folder.has(f"{_APPLIED}/{mark}"):
-            return
-        revised = revise(self.read(dates)).select(*self.schema.names)
-        revised.write.mode("overwrite").parquet(f"{self.path}/{_STAGED}")
-        self._folder.mark(f"{_STAGED}/{mark}")
-        self._publish_staged(mark)
-
-    def _publish_staged(self, mark: str) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED}"))
-        self._folder.mark(f"{_APPLIED}/{mark}")
+        self._publish_staged()
+        load = "" if load_id is None else quote(str(load_id), safe="")
+        if dates and not self._folder.has(f"{_APPLIED}/{_LOAD_MARK}{load}"):
+            self._rewrite(dates, revise, load)
+
+    def _put_in_place(self, rows: DataFrame, dates: Collection[date]) -> None:
+        self.replace(rows, dates)
 
     def _any_file(self, day: date) -> str | None:
         return next((f"{_partition(day)}/{name}" for name in self._folder.names(_partition(day), "[^_.]*")), None)
 
 
 class GrowingTable(_Table):
-    """A table that is only ever added to. Inside a date, each batch has a folder of its own."""
+    """A table that is added to, at a cost that follows the batch. Inside a date, each batch has a folder.
+
+    `fold` says what the rows amount to, if later ones add to or supersede earlier ones. It must give
+    the same whether or not some of the rows were folded before.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, fold: Callable = lambda rows: rows
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.fold = fold
 
     def append_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add the rows of a batch. Given again under the same id, a batch takes the place of its first copy."""
         self._write(rows, batch_id=batch_id)
 
-    def insert_missing(
-        self, rows: DataFrame, key: Sequence[ColumnOrName], dates: Collection[date] | None = None
-    ) -> None:
+    def insert_missing(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> None:
         """Add the rows whose key their date doesn't hold yet, and change no stored row.
 
-        The rows must differ in their keys; null equals null. Pass their `dates` if they are known,
-        to save a pass over the rows.
+        The rows must differ in their keys; null equals null.
         """
         identity = F.struct("run_date", *key)
-        known = self.read(distinct_dates(rows) if dates is None else dates).select(identity.alias("known"))
+        known = self.read_matching(rows, key).select(identity.alias("known"))
         self.append_batch(rows.join(known, identity == F.col("known"), "left_anti"), str(uuid.uuid4()))
 
+    def compact(self, dates: Collection[date], next_batch_id: int | str) -> None:
+        """Fold the batches of those dates that have many into one. Call this before each batch is applied.
+
+        A date that holds the next batch already is left alone, because that batch is about to be repeated.
+        """
+
+        def is_due(day: date) -> bool:
+            batches = list(self._folder.names(_partition(day), "batch_id=*"))
+            if len(batches) < COMPACT_BETWEEN[0] or f"batch_id={next_batch_id}" in batches:
+                return False
+            compacted = self._folder.size(f"{_partition(day)}/batch_id={_COMPACTED}")
+            return len(batches) >= COMPACT_BETWEEN[1] or 4 * self._folder.size(_partition(day)) >= 5 * compacted
+
+        self._publish_staged()
+        if due := list(filter(is_due, dates)):
+            self._rewrite(due, self.fold)
+
+    def _put_in_place(self, rows: DataFrame, dates: Collection[date]) -> None:
+        for day in dates:
+            own = rows.where(F.col("run_date") == day).drop("run_date").withColumn("batch_id", F.lit(_COMPACTED))
+            writer = own.hint("rebalance").write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(f"{self.path}/{_partition(day)}")
+
 
 def _partition(day: date) -> str:
     return f"run_date={day.isoformat()}"

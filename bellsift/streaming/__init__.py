@@ -2,5 +2,6 @@
 
 Where lateness is bounded, state lives in Spark's state store behind a watermark. Where a row may
 come any number of days late, no watermark could ever release that state. Those jobs keep it in a
-table partitioned by date instead, and a batch works only on the dates that it touches.
+table partitioned by date instead, to which a batch appends the rows of its own keys. Results are
+worked out anew only for those keys, and a date's batches are compacted as they pile up.
 """

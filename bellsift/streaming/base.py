@@ -1,6 +1,7 @@
 """What every streaming job shares: its source, its checkpoint and the way it is started or replayed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -33,14 +34,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoints/{type(self).__name__}"
+        self._growing_tables: list[GrowingTable] = []
 
     def table(self, name: str, schema: str) -> DatedTable:
         """A table of this job that batches revise."""
         return DatedTable(self.spark, f"{self.output_dir}/{name}", schema)
 
-    def growing_table(self, name: str, schema: str) -> GrowingTable:
-        """A table of this job that batches add to."""
-        return GrowingTable(self.spark, f"{self.output_dir}/{name}", schema)
+    def growing_table(self, name: str, schema: str, fold: Callable = lambda rows: rows) -> GrowingTable:
+        """A table of this job that batches add to, and that is compacted between them."""
+        self._growing_tables.append(GrowingTable(self.spark, f"{self.output_dir}/{name}", schema, fold))
+        return self._growing_tables[-1]
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,6 +66,8 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             rows = materialize(self.condense(batch), self.spark)
             if dates := distinct_dates(rows):
+                for table in self._growing_tables:
+                    table.compact(dates, batch_id)
                 self.apply_batch(rows, batch_id, dates)
 
     def start(self, landing_dir: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:

@@ -68,7 +68,7 @@ class PrintDedup(StreamJob):
         return keep_first(batch, [*self.trade_key, "run_date"], ["row_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.passed.insert_missing(batch, self.trade_key, dates)
+        self.passed.insert_missing(batch, self.trade_key)
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -1,6 +1,7 @@
 """Signals from the live feed within a session: price bars, bursts of buying and watchlist alerts."""
 
 import math
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ BURST_TOLERANCE = timedelta(hours=1)
 BURST_MIN_PRINTS = 3
 
 ALERT_LOT = 50_000
+USUAL_LIST_AGE = timedelta(days=5)
 
 
 def _is_punctual(tolerance: timedelta) -> Column:
@@ -47,6 +49,7 @@ class IntradayBars(StreamJob):
             "bar_versions",
             "run_date date, symbol string, bar_start timestamp, open_price bigint, high_price bigint, "
             "low_price bigint, close_price bigint, prints bigint, total_lot bigint, buy_lot bigint",
+            fold=lambda versions: keep_last(versions, ["symbol", "bar_start"], ["prints"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ class IntradayBars(StreamJob):
         self.versions.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return keep_last(self.versions.read(), ["symbol", "bar_start"], ["prints"]).drop("run_date")
+        return self.versions.fold(self.versions.read()).drop("run_date")
 
 
 class BuyBursts(StreamJob):
@@ -79,6 +82,7 @@ class BuyBursts(StreamJob):
 
     A session window would only report a burst once the watermark has passed it, two hours later.
     Here a burst shows with the batch that brings its third print, and grows or merges afterwards.
+    A batch stores the bursts that it has a part in, and these supersede the ones that they span.
     """
 
     source = "trade_prints"
@@ -91,7 +95,7 @@ class BuyBursts(StreamJob):
             "prints bigint, total_lot bigint, total_value bigint"
         )
         self.minutes = self.growing_table("buying_minutes", schema)
-        self.bursts = self.table("bursts", schema)
+        self.bursts = self.growing_table("bursts", schema, _outermost)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         buys = large_prints(stream).where(F.col("is_buy") & _is_punctual(BURST_TOLERANCE))
@@ -113,9 +117,11 @@ class BuyBursts(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         self.minutes.append_batch(batch, batch_id)
-        affected = self._linked_dates(dates)
-        bursts = _chained(self.minutes.read(affected)).where(F.col("prints") >= BURST_MIN_PRINTS)
-        self.bursts.replace(bursts.withColumn("run_date", market_date("first_at")), affected)
+        touched = batch.groupBy("symbol").agg(F.min("first_at").alias("since"))
+        minutes = self.minutes.read(self._linked_dates(dates)).join(batch, "symbol", "left_semi")
+        bursts = _chained(minutes).where(F.col("prints") >= BURST_MIN_PRINTS)
+        changed = bursts.join(touched, "symbol").where(F.col("last_at") >= F.col("since"))
+        self.bursts.append_batch(changed.withColumn("run_date", market_date("first_at")), batch_id)
 
     def _linked_dates(self, dates: list[date]) -> set[date]:
         """These dates, and the neighbouring ones that a burst might reach into across midnight."""
@@ -129,7 +135,7 @@ class BuyBursts(StreamJob):
         return linked
 
     def result(self) -> DataFrame:
-        return self.bursts.read().drop("run_date")
+        return _outermost(self.bursts.read()).drop("run_date")
 
 
 def _joined_up(runs: DataFrame, *by: str) -> DataFrame:
@@ -146,23 +152,30 @@ def _chained(runs: DataFrame) -> DataFrame:
     return _joined_up(marked.withColumn("chain", F.count_if("starts_anew").over(timeline)), "chain")
 
 
+def _outermost(bursts: DataFrame) -> DataFrame:
+    """The versions of bursts that no larger one spans."""
+    order = Window.partitionBy("symbol").orderBy("first_at", F.desc("prints"))
+    reach = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return bursts.withColumn("reach", reach).where("reach IS NULL OR reach < last_at").drop("reach")
+
+
 class WatchlistAlerts(StreamJob):
     """Alerts once a day when large buys of a symbol from the previous daily shortlist add up to `alert_lot`.
 
-    Files must land in the order of `row_id`. The shortlists are worked out from `grid_rows` once,
-    so start the job anew when a session has been added there.
+    Files must land in the order of `row_id`. Each batch calls `read_grid_rows` for the grids as they
+    are by then, so a running job follows the lists from day to day.
     """
 
     source = "trade_prints"
 
-    def __init__(self, spark: SparkSession, output_dir: str, grid_rows: DataFrame, alert_lot: int = ALERT_LOT) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, read_grid_rows: Callable[[], DataFrame], alert_lot: int = ALERT_LOT
+    ) -> None:
         super().__init__(spark, output_dir)
         self.alert_lot = alert_lot
-        daily = accumulation.daily_picks(grid_rows)
-        self.watchlists = materialize(daily.select(F.col("run_date").alias("list_date"), "symbol"))
-        self.list_dates = distinct_dates(self.watchlists, "list_date")
+        self.read_grid_rows = read_grid_rows
         buy = "run_date date, symbol string, list_date date, row_id bigint, price bigint"
-        self.buys = self.growing_table("watched_buys", f"{buy}, lot bigint")
+        self.buys = self.growing_table("watched_buys", f"{buy}, lot bigint", self.condense)
         self.outbox = self.growing_table("outbox", f"{buy}, prints_so_far bigint, lot_so_far bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -177,18 +190,28 @@ class WatchlistAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         self.buys.append_batch(self._watched(batch, dates), batch_id)
         so_far = F.sum("lot").over(Window.partitionBy("symbol", "run_date").orderBy("row_id"))
-        counted = self.condense(self.buys.read(dates)).withColumn("lot_so_far", so_far)
+        counted = self.condense(self.buys.read_matching(batch, ["symbol"])).withColumn("lot_so_far", so_far)
         reached = F.col("lot_so_far") >= self.alert_lot
         reached_before = F.col("lot_so_far") - F.col("lot") >= self.alert_lot
-        self.outbox.insert_missing(counted.where(reached & ~reached_before), ["symbol"], dates)
+        self.outbox.insert_missing(materialize(counted.where(reached & ~reached_before)), ["symbol"])
 
     def _watched(self, buys: DataFrame, dates: list[date]) -> DataFrame:
         """The buys of symbols on the latest list before their day, with the date of that list."""
-        in_force = {day: max((listed for listed in self.list_dates if listed < day), default=None) for day in dates}
+        lists, list_dates = self._lists_in_force(dates)
+        in_force = {day: max((listed for listed in list_dates if listed < day), default=None) for day in dates}
         list_date_of = F.create_map(*(F.lit(day).cast("date") for pair in in_force.items() for day in pair))
-        lists = self.watchlists.where(F.col("list_date").isin([day for day in in_force.values() if day]))
         dated = buys.withColumn("list_date", F.try_element_at(list_date_of, "run_date"))
         return dated.join(lists, ["list_date", "symbol"], "left_semi")
 
+    def _lists_in_force(self, dates: list[date]) -> tuple[DataFrame, list[date]]:
+        """The lists that these dates may need, and their dates. Old grids are read only if no recent one has picks."""
+        earlier = self.read_grid_rows().where(F.col("run_date") < dates[-1])
+        for rows in (earlier.where(F.col("run_date") >= dates[0] - USUAL_LIST_AGE), earlier):
+            lists = materialize(accumulation.daily_picks(rows).select(F.col("run_date").alias("list_date"), "symbol"))
+            list_dates = distinct_dates(lists, "list_date")
+            if list_dates and list_dates[0] < dates[0]:
+                break
+        return lists, list_dates
+
     def result(self) -> DataFrame:
         return self.outbox.read()

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.functions.links import DEFAULT_LINK_BASE
+from bellsift.operators.frames import stack
 from bellsift.operators.ranking import keep_last
 from bellsift.reports.messages import MESSAGE_SCHEMA, TradeFormat
-from bellsift.runtime.session import side_by_side
-from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import numbered
 from bellsift.sources.prints import LOT_5000, SizeFilter, large_prints
@@ -19,16 +18,18 @@ from bellsift.streaming.base import StreamJob
 
 
 class SymbolTotals(StreamJob):
-    """Keeps each symbol's large-print totals for each day. A late print counts for its own day."""
+    """Keeps each symbol's large-print totals for each day. A late print counts for its own day.
+
+    A batch stores only its own totals. A symbol's rows in `totals` add up to its day, as in `result`.
+    """
 
     source = "trade_prints"
 
     def __init__(self, spark: SparkSession, output_dir: str, size: SizeFilter = LOT_5000) -> None:
         super().__init__(spark, output_dir)
         self.size = size
-        self.totals = self.table(
-            "totals", f"run_date date, symbol string, {trades.FIGURES_SCHEMA}, price_at bigint, price_change_at bigint"
-        )
+        schema = f"run_date date, symbol string, {trades.FIGURES_SCHEMA}, price_at bigint, price_change_at bigint"
+        self.totals = self.growing_table("totals", schema, trades.combine_totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         large = large_prints(stream, self.size)
@@ -38,16 +39,17 @@ class SymbolTotals(StreamJob):
         return trades.symbol_totals(batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.totals.merge(dates, lambda stored: trades.combine_totals(stored.unionByName(batch)), batch_id)
+        self.totals.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read().select(*trades.DAY_KEY, *trades.FIGURES)
+        return trades.combine_totals(self.totals.read()).select(*trades.DAY_KEY, *trades.FIGURES)
 
 
 class TradeShortlist(SymbolTotals):
     """Keeps the large-trade shortlist, and queues a message when a symbol first enters a day's list.
 
-    A symbol that stops qualifying, say after its first large sell, leaves the list again.
+    A symbol that stops qualifying, say after its first large sell, leaves the list again. Totals only
+    grow, so no symbol can enter without a print: the new list is chosen from the old one and the batch.
     """
 
     def __init__(
@@ -62,13 +64,18 @@ class TradeShortlist(SymbolTotals):
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         super().apply_batch(batch, batch_id, dates)
-        totals = self.totals.read(dates).withColumn("report", F.lit(self.size.report))
-        lists = materialize(numbered(trades.picks(totals), "screen", *trades.FIGURES))
-        side_by_side(
-            self.spark,
-            lambda: self.shortlist.replace(lists, dates),
-            lambda: self.outbox.insert_missing(self.wording.symbol_messages(lists), ["symbol"], dates),
-        )
+        changed = trades.combine_totals(self.totals.read_matching(batch, ["symbol"]))
+
+        def revise(listed: DataFrame) -> DataFrame:
+            contenders = stack([listed.join(batch, list(trades.DAY_KEY), "left_anti"), changed])
+            return numbered(trades.picks(self._in_report(contenders)), "screen", *trades.FIGURES)
+
+        self.shortlist.merge(dates, revise)
+        messages = self.wording.symbol_messages(self._in_report(self.shortlist.read(dates)))
+        self.outbox.insert_missing(messages, ["symbol"])
+
+    def _in_report(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("report", F.lit(self.size.report))
 
     def result(self) -> DataFrame:
         return self.shortlist.read()
@@ -85,7 +92,11 @@ class NonregScreen(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         capture = "symbol string, row_id bigint, value_ratio double"
-        self.captures = self.growing_table("judged_captures", f"run_date date, {capture}, reports array<string>")
+        self.captures = self.growing_table(
+            "judged_captures",
+            f"run_date date, {capture}, reports array<string>",
+            fold=lambda captures: keep_last(captures, QUOTE_KEY, ["row_id"]),
+        )
         self.picks = self.table("picks", f"run_date date, report string, {capture}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -94,8 +105,9 @@ class NonregScreen(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         self.captures.append_batch(batch, batch_id)
-        quotes = keep_last(self.captures.read(dates), QUOTE_KEY, ["row_id"])
-        self.picks.replace(quotes.withColumn("report", F.explode("reports")), dates)
+        quotes = self.captures.fold(self.captures.read_matching(batch, ["symbol"]))
+        picked = quotes.withColumn("report", F.explode("reports"))
+        self.picks.merge(dates, lambda stored: stack([stored.join(batch, list(QUOTE_KEY), "left_anti"), picked]))
 
     def result(self) -> DataFrame:
         return self.picks.read()
@@ -112,7 +124,7 @@ class AccumulationLists(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.listings = self.growing_table(
-            "listings", f"row_id bigint, run_date date, {VIEW_SCHEMA}, symbol string, price string"
+            "listings", f"row_id bigint, run_date date, {VIEW_SCHEMA}, symbol string, price string", self.condense
         )
         self.lists = self.table(
             "shortlists",

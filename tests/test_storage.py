@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bellsift.runtime import workspace
 from bellsift.runtime.session import side_by_side
 from bellsift.sources import feed
-from bellsift.storage import feed_export
+from bellsift.storage import feed_export, tables
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.sheets import AppendSheet, CsvSheet
 from bellsift.storage.tables import DatedTable, GrowingTable
@@ -100,6 +100,34 @@ def test_a_merge_that_stopped_halfway_is_finished_by_the_next(table, rows, monke
     assert tuples(table.read()) == tuples(rows((0, "A", lots), (1, "B", 2 * lots)))
 
 
+def test_a_merge_may_empty_a_date(table, rows):
+    table.merge([day(0), day(1)], lambda stored: stored.where("symbol = 'B'"))
+    assert tuples(table.read()) == tuples(rows((1, "B", 2)))
+
+
+def test_a_compaction_that_stopped_halfway_is_finished_by_the_next(growing, rows, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_BETWEEN", (2, 2))
+    growing.append_batch(rows((0, "C", 3), (1, "D", 4)), 1)
+    everything, put_in_place = tuples(growing.read()), growing._put_in_place
+
+    def stop_halfway(staged, dates):
+        put_in_place(staged.where(F.col("run_date") == day(0)), dates)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(growing, "_put_in_place", stop_halfway)
+        growing.compact([day(0), day(1)], 2)
+    growing.compact([], 2)
+    assert tuples(growing.read()) == everything and len(growing.read().inputFiles()) == 2
+
+
+def test_the_range_of_a_batchs_keys_reaches_the_scan(growing, rows):
+    matching = growing.read_matching(rows((1, "B", 0), (1, "C", 0)), ["symbol"])
+    assert tuples(matching) == tuples(rows((1, "B", 2)))
+    scan = matching._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(symbol,B), LessThanOrEqual(symbol,C)" in scan.metadata().apply("PushedFilters")
+
+
 def test_a_ledger_keeps_every_entry(spark, output_dir):
     ledger = Ledger(spark, output_dir, "run_date date, note string")
     assert ledger.read().isEmpty()

@@ -1,14 +1,19 @@
 """The streaming jobs batch by batch: late rows, withdrawn picks, repeated batches and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bellsift.plans import streams_sql
-from bellsift.sources.tables import read_table
+from bellsift.sources.tables import read_table, read_table_at
+from bellsift.storage import tables
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
-from tests.support.compare import assert_same_rows, sql_connection, sql_rows, tuples
+from tests.support.compare import assert_same_rows, data_files, sql_connection, sql_rows, tuples
 from tests.support.made_up import JSON_TAILS, NEGOTIATED, at, day, feed_body
 
 MIDNIGHT = 15 * 3600
@@ -90,7 +95,7 @@ def test_a_watched_symbol_alerts_once_a_day(spark, frame, output_dir, deliver):
     lists = frame(
         "screener_rows", [{"run_date": day(-9), "symbol": "STALE"}, {"run_date": day(-3)}, {"symbol": "TODAY"}]
     )
-    job = WatchlistAlerts(spark, output_dir, lists)
+    job = WatchlistAlerts(spark, output_dir, lambda: lists)
     deliver(job, 0, {"lot": "45,000"}, *({"code": code, "lot": "90,000"} for code in ("STALE", "TODAY")))
     assert job.result().isEmpty()
     deliver(job, 1, {"trade_action": "sell"}, {}, {})
@@ -128,10 +133,52 @@ def test_a_stream_that_fails_after_writing_resumes_without_repeats(spark, frame,
     assert tuples(job.result(), "total_count") == [(3,)]
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_the_result_does_not_depend_on_the_batches(spark, odd_dir, output_dir, batches):
-    totals = SymbolTotals(spark, output_dir).replay(read_table(spark, odd_dir, "trade_prints"), batches)
-    assert_same_rows(totals, sql_rows(sql_connection(odd_dir), streams_sql.STREAM_SYMBOL_TOTALS))
+@pytest.mark.parametrize("batches", [1, 7])
+def test_no_result_depends_on_the_batches(spark, odd_dir, output_dir, monkeypatch, batches):
+    def check(kind, statement):
+        inputs = [partial(read_table, spark, odd_dir, "screener_rows")] if kind is WatchlistAlerts else []
+        job = kind(spark, f"{output_dir}/{kind.__name__}", *inputs)
+        expected = sql_rows(sql_connection(odd_dir), statement)
+        assert_same_rows(job.replay(read_table(spark, odd_dir, kind.source), batches).select(*expected[0]), expected)
+
+    statements = {
+        TradeShortlist: streams_sql.STREAM_TRADE_SHORTLIST,
+        WatchlistAlerts: streams_sql.STREAM_WATCHLIST_ALERTS,
+        NonregScreen: streams_sql.STREAM_NONREG_SCREEN,
+        AccumulationLists: streams_sql.STREAM_ACCUMULATION_LISTS,
+        BuyBursts: streams_sql.STREAM_BUY_BURSTS,
+        FeedIngest: streams_sql.STREAM_FEED_INGEST,
+        PrintDedup: streams_sql.STREAM_PRINT_DEDUP,
+        SymbolTotals: streams_sql.STREAM_SYMBOL_TOTALS,
+        IntradayBars: streams_sql.STREAM_INTRADAY_BARS,
+    }
+    monkeypatch.setattr(tables, "COMPACT_BETWEEN", (5, 5))
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(check, statements, statements.values()))
+
+
+def test_a_batch_writes_only_its_own_totals_and_files_stay_few(spark, output_dir, deliver, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_BETWEEN", (3, 4))
+    job = SymbolTotals(spark, output_dir)
+    deliver(job, 0, *({"code": f"S{number}", "run_date": day(number % 2)} for number in range(80)))
+    before = data_files(job.totals.path)
+    deliver(job, 1, {"code": "S0"})
+    assert [pq.read_metadata(file).num_rows for file in data_files(job.totals.path) ^ before] == [1]
+    for batch_id in range(2, 9):
+        deliver(job, batch_id, {"code": "S0"})
+        assert len(data_files(f"{job.totals.path}/run_date={day(0)}")) <= 4
+    assert tuples(job.result().groupBy("total_count").count()) == [(1, 79), (9, 1)]
+
+
+def test_a_running_job_follows_a_new_watchlist(spark, frame, tmp_path, output_dir, deliver):
+    grids = str(tmp_path / "grids")
+    frame("screener_rows", [{"run_date": day(-30), "symbol": "OLD"}]).write.parquet(grids)
+    job = WatchlistAlerts(spark, output_dir, partial(read_table_at, spark, grids, "screener_rows"))
+    deliver(job, 0, *({"code": code, "lot": "50,000"} for code in ("OLD", "NEW")))
+    frame("screener_rows", [{"symbol": "NEW"}]).write.mode("append").parquet(grids)
+    deliver(job, 1, *({"code": code, "lot": "50,000", "run_date": day(1)} for code in ("OLD", "NEW")))
+    alerts = tuples(job.result(), "symbol", "run_date", "list_date")
+    assert alerts == [("NEW", day(1), day(0)), ("OLD", day(0), day(-30))]
 
 
 def test_a_job_with_an_interval_follows_the_folder_until_it_is_stopped(spark, frame, tmp_path, output_dir):
