@@ -18,8 +18,9 @@ _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="bellsift-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="bellsift-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
-    """The given folder or, for a caller that only wants the result, an unused one in the shared folder."""
-    return output_dir or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """The given folder or, for a caller that only wants the result, an unused one in the scratch space."""
+    return output_dir or f"{_scratch(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
