@@ -16,7 +16,7 @@ from bellsift.operators.ranking import with_previous
 from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
 from bellsift.screens.lists import tally_reports
-from bellsift.sources.prints import LOT_5000, valid_prints
+from bellsift.sources.prints import LOT_5000, typed_prints, valid_prints
 from bellsift.sources.quotes import MEASURES, QUOTE_KEY, readable_captures
 
 # The grids round to two decimals, so a gap up to this is no disagreement.
@@ -147,6 +147,7 @@ def view_coverage(grid_rows: DataFrame) -> DataFrame:
 
 def screener_stages(history: History) -> DataFrame:
     """For each `screener` and day, the rows that it reads, accepts and shortlists."""
+    is_valid = F.isnotnull("symbol") & F.isnotnull("price") & F.isnotnull("lot")
     tallies = {
         "accumulation": [
             tally(history.grid_rows, raw=True),
@@ -163,8 +164,7 @@ def screener_stages(history: History) -> DataFrame:
             ),
         ],
         "trades": [
-            tally(history.prints, raw=True),
-            tally(valid_prints(history.prints), valid=True, large=LOT_5000.passes()),
+            tally(typed_prints(history.prints), raw=True, valid=is_valid, large=is_valid & LOT_5000.passes()),
             tally_reports(history.trade_picks(), [LOT_5000.report]),
         ],
     }

@@ -1,5 +1,7 @@
 """Sorting raw rows into a typed table and a quarantine, so that one bad cell doesn't abort a run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from bellsift.operators.calendar import distinct_dates
 from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
 from bellsift.sources import prints, quotes, sheets
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.tables import DatedTable, add_edition, next_edition, read_or_empty
 
 
 def _store_both(raw: DataFrame, accepted: DataFrame, rejected: DataFrame, path: str) -> tuple[DatedTable, DatedTable]:
@@ -42,11 +44,20 @@ def import_sheets(exported: DataFrame, output_dir: str) -> DataFrame:
     """Move old report tabs into the typed table `imported_reports`, and return it as stored.
 
     Rows without a usable date, symbol or price go to `imported_reports_quarantine` with their cells.
-    This is a one-off migration, so it refuses to write over an earlier import.
+    An import only adds the rows that the tables lack, so running it again finishes one that stopped.
     """
     spark, path = exported.sparkSession, f"{output_dir}/imported_reports"
     typed = materialize(sheets.typed_rows(sheets.data_rows(exported)).drop("headers"))
     accepted = sheets.without_double_appends(typed.where(F.col("reason").isNull()))
     rejected = typed.where(F.col("reason").isNotNull()).select("tab_id", "tab_name", "row_no", "reason", "cells")
-    side_by_side(spark, lambda: accepted.write.parquet(path), lambda: rejected.write.parquet(f"{path}_quarantine"))
-    return spark.read.schema(accepted.schema).parquet(path)
+    side_by_side(
+        spark,
+        lambda: _add_missing(accepted, path, sheets.REPORT_KEY),
+        lambda: _add_missing(rejected, f"{path}_quarantine", ("tab_id", "row_no")),
+    )
+    return read_or_empty(spark, path, accepted.schema)
+
+
+def _add_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    stored = read_or_empty(rows.sparkSession, path, rows.schema)
+    add_edition(rows.join(stored, list(key), "left_anti"), path, next_edition(rows.sparkSession, path))

@@ -1,5 +1,6 @@
 """The chance that a symbol with large prints today closes higher at its next quote."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,7 @@ from bellsift.analytics.flows import daily_flow
 from bellsift.analytics.returns import change_pct, later
 from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
+from bellsift.storage.tables import add_edition, next_edition
 
 # A light lasso penalty, so that a short history gives no weight to features that are only noise.
 PENALTY = 0.01
@@ -20,6 +22,8 @@ MAX_ITERATIONS = 50
 TOLERANCE = 1e-4
 UNINFORMED_PROBABILITY = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 def _features() -> dict[str, Column]:
     """What is known of a symbol at the close. Each is bounded or logarithmic, so one odd quote can't dominate."""
@@ -75,7 +79,7 @@ def quality(scored: DataFrame) -> DataFrame:
     labelled = scored.withColumn("label", F.col("rose").cast("double"))
 
     def area_under_roc(column: str) -> float:
-        return BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(labelled)
+        return BinaryClassificationEvaluator(rawPredictionCol=column, numBins=0).evaluate(labelled)
 
     model_area, baseline_area = side_by_side(
         scored.sparkSession, lambda: area_under_roc("probability"), lambda: area_under_roc("buy_share")
@@ -93,15 +97,18 @@ def quality(scored: DataFrame) -> DataFrame:
 def backtest(raw_prints: DataFrame, quotes: DataFrame, split: date, output_dir: str) -> DataFrame:
     """Learn from what was known at the close of `split`, and score that day and the later ones.
 
-    The model is saved under `model`, a path that must be new, and scoring uses the saved copy.
-    Its `quality` on the held-out days is stored beside it. With nothing to learn from there is no
-    model, and every example gets even odds.
+    Each run saves its model as the next `edition` under `model`, and scoring uses the saved copy. Its
+    `quality` on the held-out days is stored under the same edition. With nothing to learn from there is
+    no model, and every example gets even odds.
     """
     known = materialize(examples(raw_prints, quotes).where(F.col("outcome_date").isNotNull()))
     training, held_out = known.where(F.col("outcome_date") <= split), known.where(F.col("run_date") >= split)
     if training.isEmpty():
+        _log.warning("no outcome is known by %s, so no model is trained and all odds are even", split)
         return held_out.withColumn("probability", F.lit(UNINFORMED_PROBABILITY))
-    train(training).save(f"{output_dir}/model")
-    scored = score(LogisticRegressionModel.load(f"{output_dir}/model"), held_out)
-    quality(scored).write.parquet(f"{output_dir}/quality")
+    edition = next_edition(known.sparkSession, f"{output_dir}/model")
+    model_path = f"{output_dir}/model/edition={edition}"
+    train(training).save(model_path)
+    scored = score(LogisticRegressionModel.load(model_path), held_out)
+    add_edition(quality(scored), f"{output_dir}/quality", edition)
     return scored

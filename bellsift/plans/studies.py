@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bellsift.analytics import audits, flows, picks, returns
+from bellsift.analytics.backtest import backtest
 from bellsift.models import anomalies, clusters, impact, rise
-from bellsift.runtime.workspace import output_folder
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens import accumulation, nonreg
 from bellsift.screens.history import History
 from bellsift.sources import sheets
 from bellsift.sources.tables import read_table
+from bellsift.storage.tables import DatedTable, add_edition, next_edition
 
 BACKTEST_SPLIT = date(2025, 9, 16)
 
@@ -43,10 +45,22 @@ def symbol_pick_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlist_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each report's picks did over the following 1 to 20 sessions, against the market."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir).with_stored_quotes()
     return returns.forward_returns(history.picks(), history.quotes)
 
 
+def shortlist_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each report's equity and drawdown, buying its picks at the next open. The trades are kept in a ledger."""
+    history = History(spark, data_dir).with_stored_quotes()
+    ledger, curves = backtest(materialize(history.picks()), history.quotes)
+    curves = curves.withColumnRenamed("session_date", "run_date")
+    folder = output_folder(spark, output_dir, "backtest")
+    DatedTable(spark, f"{folder}/trade_ledger", ledger.schema).replace(ledger, history.sessions)
+    equity = DatedTable(spark, f"{folder}/equity_curves", curves.schema)
+    equity.replace(curves, history.sessions)
+    return equity.read().withColumnRenamed("run_date", "session_date")
+
+
 def screen_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each screener reads, accepts and shortlists each day, to spot broken captures."""
     return audits.screener_stages(History(spark, data_dir))
@@ -86,10 +100,11 @@ def next_day_rise_model(
 
 
 def flow_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each daily pick's cluster by the shape of its recent flow. The cluster means are stored as a table."""
+    """Each daily pick's cluster by the shape of its recent flow. Each run stores its means as a new edition."""
     profiles = clusters.flow_profiles(accumulation.daily_picks(History(spark, data_dir).grid_rows))
     members, means = clusters.cluster_profiles(profiles)
-    means.write.parquet(f"{output_folder(spark, output_dir, 'clusters')}/flow_clusters")
+    path = f"{output_folder(spark, output_dir, 'clusters')}/flow_clusters"
+    add_edition(means, path, next_edition(spark, path))
     return members
 
 

@@ -135,3 +135,25 @@ fits AS (
 SELECT symbol, observations, if(abs(b) < 1e-9, 0, b) AS slope, if(abs(a) < 1e-9, 0, a) AS intercept,
        if(r2 < 1e-9, 0, r2) AS r_squared
 FROM fits"""
+
+SHORTLIST_BACKTEST = f"""
+WITH picks AS ({ALL_SHORTLISTS}),
+prices AS (
+    SELECT run_date AS session_date, symbol, penutupan, CASE WHEN regexp_full_match(digits, '[0-9]{{1,18}}')
+           THEN nullif(TRY_CAST(digits AS BIGINT), 0) END AS buy_price
+    FROM (SELECT *, replace(open_price, '.', '') AS digits FROM ({QUOTES}))),
+sessions AS (SELECT DISTINCT session_date FROM prices),
+due AS (
+    SELECT report, symbol, (SELECT min(session_date) FROM sessions WHERE session_date > run_date) AS session_date
+    FROM picks),
+days AS (
+    SELECT report, session_date, count(due.symbol) AS picks_due, count(buy_price) AS trades,
+           coalesce(avg(penutupan / buy_price), 1) AS day_factor
+    FROM (SELECT DISTINCT report FROM picks) CROSS JOIN sessions
+    LEFT JOIN due USING (report, session_date) LEFT JOIN prices USING (session_date, symbol)
+    GROUP BY report, session_date),
+equities AS (SELECT *, product(day_factor) OVER (PARTITION BY report ORDER BY session_date) AS equity FROM days),
+shares AS (
+    SELECT *, equity / greatest(max(equity) OVER (PARTITION BY report ORDER BY session_date), 1) AS peak_share
+    FROM equities)
+SELECT *, min(peak_share) OVER (PARTITION BY report ORDER BY session_date) AS worst_share FROM shares"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.frames import stack
 from bellsift.runtime.session import side_by_side
+from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import LIST_KEY, numbered
 from bellsift.sources.quotes import current_quotes
@@ -31,6 +32,12 @@ class History:
         """The same tables, for these sessions only."""
         return History(self.spark, self.data_dir, dates)
 
+    def with_stored_quotes(self) -> "History":
+        """The same history with its quotes cleaned once, for work that reads them several times."""
+        stored = History(self.spark, self.data_dir, self.dates)
+        stored.quotes = materialize(self.quotes)
+        return stored
+
     def _table(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.data_dir, name)
         return rows if self.dates is None else rows.where(F.col("run_date").isin(list(self.dates)))

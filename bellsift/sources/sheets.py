@@ -20,6 +20,8 @@ TAB_REPORTS = {
     "> 5000 Lot": "lot_5000",
 }
 
+REPORT_KEY = ("tab_name", "report_date", "symbol")
+
 
 def data_rows(exported: DataFrame) -> DataFrame:
     """Each data row once, with its tab's `headers`. Blank rows and repeats of the header are left out."""
@@ -61,6 +63,5 @@ def typed_rows(rows: DataFrame) -> DataFrame:
 
 def without_double_appends(accepted: DataFrame) -> DataFrame:
     """One row for each report, date and symbol: the one written last, with its number of `copies`."""
-    key = ("tab_name", "report_date", "symbol")
     last = F.max(F.struct("tab_id", "row_no", "price")).alias("last")
-    return accepted.groupBy(*key).agg(last, F.count("*").alias("copies")).select(*key, "last.*", "copies")
+    return accepted.groupBy(*REPORT_KEY).agg(last, F.count("*").alias("copies")).select(*REPORT_KEY, "last.*", "copies")

@@ -51,6 +51,17 @@ def partition_writer(rows: DataFrame, *partition_columns: str) -> DataFrameWrite
     return rows.write.partitionBy(*partition_columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def next_edition(spark: SparkSession, path: str) -> int:
+    """The first number, from 1, after those of the subfolders `edition=N` of a path."""
+    names = Folder(spark, path).names(pattern="edition=*")
+    return 1 + max((int(name.removeprefix("edition=")) for name in names), default=0)
+
+
+def add_edition(rows: DataFrame, path: str, edition: int) -> None:
+    """Store the rows whole or not at all, beside the table's other editions."""
+    partition_writer(rows.withColumn("edition", F.lit(edition)), "edition").parquet(path)
+
+
 class _Table(ABC):
     """A plain Parquet table with one folder for each `run_date`, for one writer at a time.
 
