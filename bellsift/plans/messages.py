@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.jobs.backfill import Outbox
+from bellsift.jobs.delivery import Corrections, RetryQueue
+from bellsift.operators.calendar import distinct_dates
 from bellsift.reports.attachments import match_files
 from bellsift.reports.messages import AccumulationFormat, NonregFormat, TradeFormat, summary_parts
 from bellsift.runtime.workspace import materialize, output_folder
@@ -71,10 +73,27 @@ def message_outbox(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def message_attachments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The screenshots that exist for each accumulation message. The missing ones go to a side table."""
-    lists = numbered(History(spark, data_dir).accumulation_picks())
+    history = History(spark, data_dir)
+    lists = numbered(history.accumulation_picks())
     matched = materialize(match_files(lists, read_table(spark, data_dir, "shot_files")))
     slot = ("run_date", "report", "list_pos", "slot", "symbol")
     missing = matched.where(F.isnull("file_path")).select(*slot, "file_name")
     folder = output_folder(spark, output_dir, "attachments")
-    DatedTable(spark, f"{folder}/missing_files", missing.schema).replace(missing)
+    DatedTable(spark, f"{folder}/missing_files", missing.schema).replace(missing, distinct_dates(history.grid_rows))
     return matched.where(F.isnotnull("file_path")).select(*slot, "file_path", "has_caption")
+
+
+def message_delivery_retry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The outbox messages that no receipt shows as delivered, in order, with their attempts so far."""
+    folder = output_folder(spark, output_dir, "retries")
+    outbox, retries = Outbox(spark, folder), RetryQueue(spark, folder)
+    outbox.queue(History(spark, data_dir))
+    retries.refresh(outbox.table.read(), read_table(spark, data_dir, "delivery_receipts"))
+    return retries.table.read()
+
+
+def report_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The picks that late prints or revised quotes added, withdrew or changed after their evening's report."""
+    corrections = Corrections(spark, output_folder(spark, output_dir, "corrections"))
+    corrections.refresh(History(spark, data_dir))
+    return corrections.table.read()

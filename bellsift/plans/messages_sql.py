@@ -120,20 +120,26 @@ SELECT run_date, report, (list_pos + 99) // 100 AS part_no, min(list_pos) AS fir
               '</b> (', min(list_pos), '-', max(list_pos), ')', chr(10), chr(10), {_SYMBOLS}) AS body
 FROM ({ALL_SHORTLISTS}) GROUP BY run_date, report, part_no"""
 
-MESSAGE_OUTBOX = f"""
-WITH summaries AS (
-    FROM ({MSG_ACCUMULATION_SUMMARY}) UNION ALL FROM ({MSG_NONREG_SUMMARY})
-    UNION ALL FROM ({MSG_TRADE_SUMMARY}) WHERE report = 'lot_5000'),
-messages AS (
-    SELECT run_date, report, 0 AS list_pos, NULL AS symbol, body FROM summaries
+
+def messages(accumulation_lists: str, nonreg_lists: str, trade_list: str) -> str:
+    """The summaries and symbol messages of three statements' shortlists."""
+    return f"""
+    SELECT run_date, report, 0 AS list_pos, NULL AS symbol, {_ACCUMULATION_SUMMARY} AS body
+    FROM ({accumulation_lists}) GROUP BY run_date, report
+    UNION ALL SELECT run_date, report, 0, NULL, {_NONREG_SUMMARY} FROM ({nonreg_lists}) GROUP BY run_date, report
+    UNION ALL SELECT run_date, 'lot_5000', 0, NULL, {_TRADE_SUMMARY}
+    FROM (SELECT *, 'TOP MIN 5000 LOT FILTERED' AS title FROM ({trade_list})) GROUP BY run_date, title
     UNION ALL
     SELECT run_date, report, list_pos, symbol, CASE report WHEN 'daily' THEN {_DAILY_BODY} ELSE {_CUMULATIVE_BODY} END
-    FROM ({ACCUMULATION_LISTS})
-    UNION ALL SELECT run_date, report, list_pos, symbol, {_NONREG_BODY} FROM ({NONREG_LISTS})
-    UNION ALL SELECT run_date, 'lot_5000', list_pos, symbol, {_TRADE_BODY} FROM ({TRADE_SHORTLIST}))
+    FROM ({accumulation_lists})
+    UNION ALL SELECT run_date, report, list_pos, symbol, {_NONREG_BODY} FROM ({nonreg_lists})
+    UNION ALL SELECT run_date, 'lot_5000', list_pos, symbol, {_TRADE_BODY} FROM ({trade_list})"""
+
+
+MESSAGE_OUTBOX = f"""
 SELECT run_date, report, symbol, body, row_number() OVER (PARTITION BY run_date ORDER BY
     list_position(['daily', 'cumulative', 'higher_price', 'non_regular', 'lot_5000'], report), list_pos) AS message_no
-FROM messages"""
+FROM ({messages(ACCUMULATION_LISTS, NONREG_LISTS, TRADE_SHORTLIST)})"""
 
 MESSAGE_ATTACHMENTS = rf"""
 WITH lists AS ({ACCUMULATION_LISTS}),
@@ -151,3 +157,35 @@ files AS (
 SELECT run_date, report, list_pos, slot, symbol, slot = 0 AS has_caption,
        first(file_path ORDER BY modified_at DESC, file_path) AS file_path
 FROM expected JOIN files USING (file_name) GROUP BY run_date, report, list_pos, slot, symbol"""
+
+MESSAGE_DELIVERY_RETRY = f"""
+WITH tries AS (
+    SELECT run_date, message_no, count(DISTINCT sent_at) AS attempts, max(sent_at) AS last_sent_at,
+           first(outcome ORDER BY sent_at DESC, receipt_id DESC) AS last_outcome,
+           bool_or(outcome = 'delivered') AS is_delivered
+    FROM delivery_receipts GROUP BY run_date, message_no)
+SELECT run_date, message_no, row_number() OVER (ORDER BY run_date, message_no) AS retry_pos, report, symbol, body,
+       coalesce(attempts, 0) AS attempts, last_sent_at, last_outcome
+FROM ({MESSAGE_OUTBOX}) LEFT JOIN tries USING (run_date, message_no) WHERE is_delivered IS NOT TRUE"""
+
+_EDITION = f"""
+SELECT run_date, report, symbol, list_pos, {_NONREG_BODY} AS body FROM ({NONREG_LISTS})
+UNION ALL SELECT run_date, 'lot_5000', symbol, list_pos, {_TRADE_BODY} FROM ({TRADE_SHORTLIST})"""
+
+
+def _landed_in_time(table: str, landed_at: str) -> str:
+    return f"(FROM {table} WHERE (make_timestamp(epoch_us({landed_at})) + INTERVAL 7 HOUR)::DATE <= run_date)"
+
+
+_EVENING_EDITION = _EDITION.replace("exchange_rows", _landed_in_time("exchange_rows", "fetched_at")).replace(
+    "trade_prints", _landed_in_time("trade_prints", "received_at")
+)
+
+REPORT_CORRECTIONS = f"""
+SELECT run_date, report, symbol,
+       CASE WHEN evening.body IS NULL THEN 'added' WHEN final.body IS NULL THEN 'withdrawn' ELSE 'revised' END
+           AS correction,
+       evening.list_pos AS evening_pos, final.list_pos AS final_pos,
+       evening.body AS evening_body, final.body AS final_body
+FROM ({_EVENING_EDITION}) evening FULL JOIN ({_EDITION}) final USING (run_date, report, symbol)
+WHERE evening.body IS DISTINCT FROM final.body"""

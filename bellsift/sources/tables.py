@@ -61,6 +61,8 @@ SCHEMAS = {
     "screener_pages": f"page_id bigint, fetched_at timestamp, {VIEW_SCHEMA}, ticked string, html string",
     "detail_pages": "page_id bigint, symbol string, fetched_at timestamp, html string",
     "shot_files": "file_path string, size_bytes bigint, modified_at timestamp",
+    "page_shots": "file_path string, size_bytes bigint, modified_at timestamp",
+    "delivery_receipts": "receipt_id bigint, run_date date, message_no bigint, sent_at timestamp, outcome string",
     "sheet_rows": "tab_id bigint, tab_name string, row_no int, cells array<string>",
 }
 

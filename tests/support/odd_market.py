@@ -263,6 +263,18 @@ class _Market(random.Random):
             "modified_at": at(self.randrange(3)),
         }
 
+    def page_shot(self):
+        shot = self.shot_file()
+        return shot | {"file_path": shot["file_path"].replace(str(day(3)), self.choice(["01-9-2025", "", str(day(3))]))}
+
+    def receipt(self):
+        return {
+            "run_date": day(self.session()),
+            "message_no": self.choice([None, -1, 1, 1, 9999, *range(1, 12)]),
+            "sent_at": at(self.randrange(4)),
+            "outcome": self.choice(["delivered", "DELIVERED", "delivered ", "", None, *["timeout", "rejected"] * 4]),
+        }
+
     def tab(self, tab_id):
         headers = self.choice(
             [
@@ -297,7 +309,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     prints = [market.trade_print() for _ in range(2500)]
     twins = [{"run_date": day(40), "code": code, "price_change": None} for code in ("TWIN", "TWIN-2", "TWIN-3")]
     grid_rows = [market.view() | market.grid_cells() | {"run_date": day(market.session())} for _ in range(1200)]
-    return {
+    landed = {
         "trade_prints": market.landed(prints + prints[:50] + twins, "row_id"),
         "feed_pages": market.landed([page for drain_id in range(24) for page in market.drain(drain_id)], "page_id"),
         "exchange_rows": market.landed(
@@ -309,4 +321,10 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "detail_pages": market.landed([market.detail_page() for _ in range(120)], "page_id"),
         "shot_files": [market.shot_file() for _ in range(1500)],
         "sheet_rows": [row for tab_id in range(14) for row in market.tab(tab_id)],
+        "page_shots": [market.page_shot() for _ in range(3000)],
+        "delivery_receipts": market.landed([market.receipt() for _ in range(1500)], "receipt_id"),
     }
+    # Some captures land in the last instant of their day, and some in the first of the next.
+    for number, row in enumerate(landed["exchange_rows"][::5]):
+        row["fetched_at"] = at((row["run_date"] - day(0)).days * 86_400 + 54_000 - number % 2 / 1e6)
+    return landed
