@@ -33,13 +33,20 @@ def cluster_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")
