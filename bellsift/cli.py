@@ -10,12 +10,14 @@ from functools import partial
 from bellsift.functions.dates import MARKET_UTC_OFFSET, DateRange
 from bellsift.functions.links import DEFAULT_LINK_BASE
 from bellsift.jobs.backfill import Outbox, ShortlistHistory
+from bellsift.jobs.delivery import Corrections, RetryQueue
 from bellsift.jobs.end_of_day import FAILED, run_screeners
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
 from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run
 from bellsift.plans.catalog import named_queries
 from bellsift.runtime.session import build_session
 from bellsift.screens.history import History
+from bellsift.sources.prints import LOT_5000, size_filter
 from bellsift.sources.tables import read_table, read_table_at
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
@@ -35,13 +37,28 @@ STREAMS = {
 }
 
 
+def _history(options: argparse.Namespace) -> History:
+    history, dates = History(build_session(), options.input), DateRange(options.first, options.last)
+    return history.on([day for day in history.sessions if day in dates])
+
+
+def _run(options: argparse.Namespace) -> Run:
+    return Run(
+        build_session(),
+        options.input,
+        options.output,
+        DateRange(options.first, options.last),
+        options.link_base,
+        file_listing=options.file_listing,
+        size=size_filter(options.min_lot, options.min_price),
+    )
+
+
 def end_of_day(options: argparse.Namespace) -> int:
     """Run the screeners on the landed pages. Run it again to finish those that failed."""
-    dates = DateRange(options.first, options.last)
     today = datetime.now(timezone(MARKET_UTC_OFFSET)).date()
-    run_id = options.run_id or f"{today} for {dates.first or ''}..{dates.last or ''}"
-    run = Run(build_session(), options.input, options.output, dates, options.link_base)
-    outcomes = run_screeners(run, run_id, options.screener or DAILY_SCREENERS)
+    run_id = options.run_id or f"{today} for {options.first or ''}..{options.last or ''}"
+    outcomes = run_screeners(_run(options), run_id, options.screener or DAILY_SCREENERS)
     for screener, outcome in outcomes.items():
         print(f"{screener}: {outcome}")
     return 1 if FAILED in outcomes.values() else 0
@@ -49,8 +66,7 @@ def end_of_day(options: argparse.Namespace) -> int:
 
 def screen(options: argparse.Namespace) -> None:
     """Run one screener on the landed pages, whether or not it has run before."""
-    dates = DateRange(options.first, options.last)
-    SCREENERS[options.screener](Run(build_session(), options.input, options.output, dates, options.link_base)).execute()
+    SCREENERS[options.screener](_run(options)).execute()
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -63,10 +79,21 @@ def backfill(options: argparse.Namespace) -> None:
 
 def queue(options: argparse.Namespace) -> None:
     """Render the messages of past sessions from the stored rows, numbered in order of delivery."""
+    history = _history(options)
+    Outbox(history.spark, options.output).queue(history, options.link_base)
+
+
+def retry(options: argparse.Namespace) -> None:
+    """List the messages of a stored queue that the sender's receipts don't show as delivered."""
     spark = build_session()
-    history, dates = History(spark, options.input), DateRange(options.first, options.last)
-    sessions = [day for day in history.sessions if day in dates]
-    Outbox(spark, options.output).queue(history.on(sessions), options.link_base)
+    receipts = read_table_at(spark, options.receipts, "delivery_receipts")
+    RetryQueue(spark, options.output).refresh(Outbox(spark, options.queued).table.read(), receipts)
+
+
+def correct(options: argparse.Namespace) -> None:
+    """List the picks that late prints or revised quotes have changed since their evening's reports."""
+    history = _history(options)
+    Corrections(history.spark, options.output).refresh(history, options.link_base)
 
 
 def load(options: argparse.Namespace) -> None:
@@ -84,8 +111,7 @@ def load(options: argparse.Namespace) -> None:
         case "served-trades":
             ServedTrades(spark, options.output).load_new(read_table(spark, options.input, "feed_pages"))
         case "current-trades":
-            prints = read_table(spark, options.input, "trade_prints")
-            CurrentTrades(spark, options.output).upsert(prints, options.load_id or options.input)
+            CurrentTrades(spark, options.output).load_new(read_table(spark, options.input, "trade_prints"))
 
 
 def stream(options: argparse.Namespace) -> None:
@@ -118,12 +144,15 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, dates, links = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, dates, links, pages = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", required=True, help="folder of the landed tables")
     target.add_argument("--output", required=True, help="folder of the tables that the job keeps")
     dates.add_argument("--from", dest="first", type=date.fromisoformat, help="first session, as yyyy-mm-dd")
     dates.add_argument("--to", dest="last", type=date.fromisoformat, help="last session, as yyyy-mm-dd")
     links.add_argument("--link-base", default=DEFAULT_LINK_BASE, help="site that symbols link to")
+    pages.add_argument("--file-listing", help="table of the screenshots that exist; messages get only those")
+    pages.add_argument("--min-lot", type=int, default=LOT_5000.min_lot, help="least lot that the feed was asked for")
+    pages.add_argument("--min-price", type=int, default=LOT_5000.min_price, help="least price that it was asked for")
 
     parser = argparse.ArgumentParser(prog="bellsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -134,17 +163,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    options = command(end_of_day, source, target, dates, links)
+    options = command(end_of_day, source, target, dates, links, pages)
     options.add_argument("--screener", action="append", choices=SCREENERS, help="default: the three daily screeners")
     options.add_argument("--run-id", help="attempts with one id resume each other; default: today and the dates")
 
-    command(screen, source, target, dates, links).add_argument("screener", choices=SCREENERS)
+    command(screen, source, target, dates, links, pages).add_argument("screener", choices=SCREENERS)
     command(backfill, source, target, dates)
     command(queue, source, target, dates, links)
+    command(correct, source, target, dates, links)
+
+    options = command(retry, target)
+    options.add_argument("--queued", required=True, help="output folder of the queue command")
+    options.add_argument("--receipts", required=True, help="the sender's delivery_receipts table")
 
-    options = command(load, source, target)
-    options.add_argument("what", choices=LOADS)
-    options.add_argument("--load-id", help="current-trades applies each id once; default: the input folder")
+    command(load, source, target).add_argument("what", choices=LOADS)
 
     options = command(stream, target)
     options.add_argument("job", choices=STREAMS)

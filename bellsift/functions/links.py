@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bellsift.functions import ColumnOrName
 from bellsift.functions.text import render, text_array, translate_by
 
 DEFAULT_LINK_BASE = "https://screen.example"
@@ -12,7 +13,7 @@ DEFAULT_LINK_BASE = "https://screen.example"
 CHART_KINDS = ("tc_overview", "tc_detail", "bp", "pc")
 GRID_KINDS = ("nr", "m")
 GRID_WORDS = {"daily": "daily", "cumulative": "cummulative"}
-CHART_NAME = "{run_date}_{symbol}_{kind}.png"
+CHART_NAME = "{day}_{symbol}_{kind}.png"
 GRID_NAME = "{run_date}_{kind}_{word}.png"
 SHOT_FOLDER = "screenshot/"
 
@@ -22,9 +23,9 @@ def detail_link(link_base: str = DEFAULT_LINK_BASE) -> Column:
     return F.concat(F.lit(f"{link_base.rstrip('/')}/stock_detail/"), "symbol")
 
 
-def chart_paths(folder: str = SHOT_FOLDER) -> Column:
-    """The chart screenshots of a row's `symbol` on its `run_date`."""
-    return F.transform(text_array(CHART_KINDS), lambda kind: render(folder + CHART_NAME, kind=kind))
+def chart_paths(folder: str = SHOT_FOLDER, day: ColumnOrName = "run_date") -> Column:
+    """The chart screenshots of a row's `symbol` on its day."""
+    return F.transform(text_array(CHART_KINDS), lambda kind: render(folder + CHART_NAME, kind=kind, day=day))
 
 
 def grid_paths(folder: str = SHOT_FOLDER) -> Column:

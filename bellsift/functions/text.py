@@ -60,7 +60,7 @@ def file_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def render(template: str, **values: Column) -> Column:
+def render(template: str, **values: ColumnOrName) -> Column:
     """Fill a template such as `{symbol}: {total_lot:,} Lot`.
 
     A field is the keyword argument of that name, or else the column. A null prints as empty text.

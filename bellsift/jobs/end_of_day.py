@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run
+from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run, Screener
 from bellsift.operators.frames import stack
 from bellsift.runtime.session import side_by_side
 from bellsift.screens.lists import LIST_KEY
@@ -22,6 +22,10 @@ SKIPPED = "skipped"
 _log = logging.getLogger(__name__)
 
 
+def _chosen(run: Run, screeners: Sequence[str]) -> list[Screener]:
+    return [SCREENERS[name](run) for name in screeners]
+
+
 def attempts(run: Run) -> Ledger:
     """The record of every attempt at a screener and how it ended. One that only `started` was killed."""
     schema = "run_id string, screener string, attempt int, outcome string, error string"
@@ -36,7 +40,8 @@ def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREEN
     """
     ledger = attempts(run)
     earlier = Counter(ledger.read().where(F.col("run_id") == run_id).select("screener", "outcome").collect())
-    pending = {name: SCREENERS[name](run) for name in screeners if not earlier[name, FINISHED]}
+    chosen = {screener.name: screener for screener in _chosen(run, screeners)}
+    pending = {name: screener for name, screener in chosen.items() if not earlier[name, FINISHED]}
 
     def entry(name: str, outcome: str, error: str | None = None) -> tuple:
         return run_id, name, earlier[name, STARTED] + 1, outcome, error
@@ -53,12 +58,12 @@ def run_screeners(run: Run, run_id: str, screeners: Sequence[str] = DAILY_SCREEN
 
     ledger.record(*(entry(name, STARTED) for name in pending))
     outcomes = side_by_side(run.spark, *(partial(attempt, name) for name in pending))
-    return dict.fromkeys(screeners, SKIPPED) | dict(zip(pending, outcomes))
+    return dict.fromkeys(chosen, SKIPPED) | dict(zip(pending, outcomes))
 
 
 def stored_editions(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> DataFrame:
     """What the output folder holds: for each day and report its symbols, its messages and both ends of its list."""
-    chosen = [SCREENERS[name](run) for name in screeners]
+    chosen = _chosen(run, screeners)
     rows = stack(screener.stored_reports().select(*LIST_KEY, "symbol", "list_pos") for screener in chosen)
     messages = stack(screener.outbox().read().select(*LIST_KEY, F.lit(True).alias("is_message")) for screener in chosen)
     return (
@@ -71,3 +76,14 @@ def stored_editions(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> Dat
             F.max_by("symbol", "list_pos").alias("last_symbol"),
         )
     )
+
+
+def stored_messages(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> DataFrame:
+    """The outbox of the output folder."""
+    return stack(screener.outbox().read() for screener in _chosen(run, screeners))
+
+
+def stored_rejects(run: Run, screeners: Sequence[str] = DAILY_SCREENERS) -> DataFrame:
+    """The quarantine of the output folder by `screener`. A page that names no session has no `run_date` here."""
+    shares = (each.quarantine().read().withColumn("screener", F.lit(each.name)) for each in _chosen(run, screeners))
+    return stack(shares).withColumn("run_date", F.when(F.col("is_dated"), F.col("run_date")))

@@ -4,38 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.operators.calendar import distinct_dates
+from bellsift.operators.frames import stack
 from bellsift.operators.joins import lookup
-from bellsift.operators.ranking import keep_first
+from bellsift.operators.ranking import keep_first, keep_last
 from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
 from bellsift.sources import exchange, feed, grid, quotes
 from bellsift.sources.prints import valid_prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
+from bellsift.storage.landed_files import file_id, new_files
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable, GrowingTable
 
 _QUARANTINE_KEY = (*PAGE_ORDER, "reason")
 
 
+def _as_kept(rows: DataFrame) -> DataFrame:
+    """Rows that come from no page, and so are older than any."""
+    no_page = {"page_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}
+    return rows.withColumns({**no_page, "outcome": F.lit("kept")})
+
+
 class QuoteHistory:
     """The current quote of every symbol and day. `outcome` tells what page loads have done to it."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         measures = ", ".join(f"{name} bigint" for name in quotes.MEASURES.values())
-        schema = f"run_date date, symbol string, {measures}, {text_columns(*quotes.TEXT_CELLS)}, outcome string"
+        cells = text_columns(*quotes.TEXT_CELLS)
+        schema = f"run_date date, symbol string, {measures}, {cells}, page_id bigint, row_no int, outcome string"
         self.table = DatedTable(spark, f"{output_dir}/quote_history", schema)
         self.quarantine = GrowingTable(spark, f"{output_dir}/quote_history_quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, exchange_rows: DataFrame) -> None:
         """Store the quotes of captured rows, as `kept`."""
-        self.table.replace(quotes.current_quotes(exchange_rows).withColumn("outcome", F.lit("kept")))
+        self.table.replace(_as_kept(quotes.current_quotes(exchange_rows)))
 
     def upsert(self, pages: DataFrame) -> None:
         """Merge saved pages: a quote that was there is `updated`, another `inserted`.
 
-        An unreadable row goes to the quarantine and never removes a stored quote. Merging the same
-        pages again changes nothing.
+        An unreadable row goes to the quarantine and never removes a stored quote. The quote from the
+        latest page wins in whichever load it came, so merging the same pages again changes nothing.
         """
         parsed = materialize(exchange.parse_pages(pages))
         rows = exchange.page_rows(parsed)
@@ -45,9 +54,12 @@ class QuoteHistory:
         def revise(stored: DataFrame) -> DataFrame:
             outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
             fresh = updates.join(stored.select(*key, "outcome"), key, "left").withColumn("outcome", outcome)
-            return stored.join(updates, key, "left_anti").unionByName(fresh.select(*stored.columns))
+            is_newer = F.struct(*PAGE_ORDER) > F.col("update")
+            newer = stored.join(updates.select(*key, F.struct(*PAGE_ORDER).alias("update")), key, "left")
+            standing = newer.where(F.coalesce(is_newer, F.lit(True)))
+            return keep_last(stack([standing, fresh]), key, PAGE_ORDER)
 
-        rejects = exchange.rejected_pages(parsed).unionByName(quotes.quarantined_cells(rows))
+        rejects = exchange.rejected_pages(parsed).unionByName(quotes.quarantined_rows(rows))
         side_by_side(
             self.table.spark,
             lambda: self.table.merge(distinct_dates(updates), revise),
@@ -68,23 +80,26 @@ class GridHistory:
 
     def start_from(self, grid_rows: DataFrame) -> None:
         """Store captured rows as they are, as `kept`. They keep their order in `row_id`."""
-        no_page = {"page_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}
-        self.table.replace(grid_rows.withColumns({**no_page, "outcome": F.lit("kept")}))
+        self.table.replace(_as_kept(grid_rows))
 
     def replace_views(self, pages: DataFrame) -> None:
         """Load saved pages: a view that was there is `replaced`, another `added`.
 
-        Loading the same pages again changes nothing.
+        Loading the same pages again changes nothing, nor do pages that are older than a stored view's last.
         """
         parsed = materialize(grid.parse_pages(pages))
         rows = materialize(grid.page_rows(parsed))
 
         def revise(stored: DataFrame) -> DataFrame:
-            before = stored.groupBy(*self.view).agg(F.max("outcome").alias("outcome"))
+            last_page = F.max("page_id")
+            before = stored.groupBy(*self.view).agg(F.max("outcome").alias("outcome"), last_page.alias("stored_page"))
             outcome = F.when(F.col("outcome").isin("kept", "replaced"), "replaced").otherwise("added")
-            fresh = lookup(rows, before, self.view, "left").withColumn("outcome", outcome)
-            untouched = lookup(stored, rows.select(*self.view).distinct(), self.view, "left_anti")
-            return untouched.unionByName(fresh, allowMissingColumns=True)
+            recaptured = (
+                lookup(rows.groupBy(*self.view).agg(last_page.alias("new_page")), before, self.view, "left")
+                .where("stored_page IS NULL OR stored_page <= new_page")
+                .select(*self.view, outcome.alias("outcome"))
+            )
+            return stack([lookup(stored, recaptured, self.view, "left_anti"), lookup(rows, recaptured, self.view)])
 
         side_by_side(
             self.table.spark,
@@ -99,27 +114,40 @@ class GridHistory:
 
 
 class CurrentTrades:
-    """One row for each trade: its latest print, and how many `copies` of it have arrived."""
+    """One row for each trade: its latest print, and how many `copies` of it have arrived.
+
+    The prints are remembered by `row_id`, so each counts once however many loads bring it.
+    """
 
     key = ("trade_number", "run_date")
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         schema = (
-            "run_date date, trade_number bigint, row_id bigint, symbol string, price bigint, lot bigint, "
-            "is_buy boolean, copies bigint"
+            "run_date date, trade_number bigint, row_id bigint, symbol string, price bigint, lot bigint, is_buy boolean"
         )
-        self.table = DatedTable(spark, f"{output_dir}/current_trades", schema)
+        self.table = DatedTable(spark, f"{output_dir}/current_trades", f"{schema}, copies bigint")
+        self.used_prints = GrowingTable(spark, f"{output_dir}/used_prints", schema)
+        self.loaded_files = Ledger(spark, f"{output_dir}/loaded_print_files", "file_id string")
+
+    def load_new(self, landed: DataFrame) -> None:
+        """Merge those files of a landed table that no earlier call has. Without such files nothing changes."""
+        if files := new_files(landed, self.loaded_files.read()):
+            self.upsert(landed.where(file_id().isin(files)))
+            self.loaded_files.record(*zip(files))
 
-    def upsert(self, raw_prints: DataFrame, load_id: str) -> None:
-        """Merge a load. Loads may come in any order, and one that was applied already is passed over."""
-        arrivals = valid_prints(raw_prints).where(F.col("trade_number").isNotNull()).withColumn("copies", F.lit(1))
+    def upsert(self, raw_prints: DataFrame, load_id: str | None = None) -> None:
+        """Merge a load. Loads may overlap and come in any order; one whose id was applied is passed over."""
+        numbered = valid_prints(raw_prints).where(F.col("trade_number").isNotNull())
+        arrivals = materialize(numbered.select(*self.used_prints.schema.names))
 
         def revise(stored: DataFrame) -> DataFrame:
             latest = F.max_by(F.struct("row_id", "symbol", "price", "lot", "is_buy"), "row_id")
-            trades = stored.unionByName(arrivals.select(*stored.columns)).groupBy(*self.key)
-            return trades.agg(latest.alias("latest"), F.sum("copies").alias("copies")).select("*", "latest.*")
+            prints = self.used_prints.read_matching(arrivals, ["trade_number"]).groupBy(*self.key)
+            changed = prints.agg(latest.alias("latest"), F.count("*").alias("copies")).select("*", "latest.*")
+            return stack([lookup(stored, changed, self.key, "left_anti"), changed])
 
-        self.table.merge(distinct_dates(raw_prints), revise, load_id)
+        self.used_prints.insert_missing(arrivals, ["row_id"])
+        self.table.merge(distinct_dates(arrivals), revise, load_id)
 
 
 class ServedTrades:

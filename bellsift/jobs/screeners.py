@@ -4,14 +4,17 @@ Under its output folder a run keeps:
 
 * `reports/<report>`: the shortlists, one table for each report;
 * `outbox`: their messages, to be delivered by `run_date`, `report_no` and `list_pos`;
+* `missing_files`: the screenshots that messages go without, if the run has a listing of files;
 * `quarantine`: every page, row and pick that was set aside, with the reason;
 * `stage_counts`: how many rows reached each stage.
 
-The last three are shared and have a folder for each `screener`. All are partitioned by `run_date`:
+The last four are shared and have a folder for each `screener`. All are partitioned by `run_date`:
 a run adds the dates that it has pages for, or replaces them if they are stored already.
+
+A run for some dates parses only their pages and the latest detail page of each picked symbol. Grid
+pages are found through `page_dates`, an index that each run extends by the newly landed files.
 """
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -22,16 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellsift.functions.dates import DateRange
-from bellsift.functions.links import DEFAULT_LINK_BASE, chart_paths, detail_link
+from bellsift.functions.links import DEFAULT_LINK_BASE, detail_link
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.counts import stage_counts, tally
 from bellsift.operators.frames import stack
+from bellsift.operators.joins import work_on_ids
+from bellsift.reports.attachments import MISSING_FILES_SCHEMA, match_attachments, with_found_files
 from bellsift.reports.messages import MESSAGE_SCHEMA, AccumulationFormat, MessageFormat, NonregFormat, TradeFormat
 from bellsift.runtime.session import side_by_side
-from bellsift.runtime.workspace import materialize
+from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.screens import accumulation, enrichment, nonreg, trades
 from bellsift.screens.lists import numbered, tally_reports
-from bellsift.sources import detail, exchange, feed, grid, prints, quotes
+from bellsift.sources import exchange, feed, grid, prints, quotes
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import (
     CUMULATIVE_CELLS,
@@ -42,16 +47,20 @@ from bellsift.sources.tables import (
     table_path,
     text_columns,
 )
+from bellsift.storage.page_dates import PageDates
 from bellsift.storage.tables import DatedTable
 
 COUNTS_SCHEMA = "run_date date, stage string, row_count bigint"
+OUTBOX_SCHEMA = f"{MESSAGE_SCHEMA}, expected_paths array<string>, has_caption boolean"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes, and for which dates. Screeners of one run share their detail lookups.
+    """Where a run reads and writes, and for which dates.
 
-    `table_paths` names the landed tables, if any, that lie somewhere else than in `input_dir`.
+    `table_paths` names the landed tables, if any, that lie somewhere else than in `input_dir`. With the
+    path of a `file_listing`, messages get only the screenshots that exist. `size` is the filter that the
+    large-trade screener's feed pages were asked for.
     """
 
     spark: SparkSession
@@ -60,26 +69,19 @@ class Run:
     dates: DateRange = DateRange()
     link_base: str = DEFAULT_LINK_BASE
     table_paths: Mapping[str, str] = field(default_factory=dict)
-    _statuses: DataFrame | None = field(default=None, init=False, repr=False)
-    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    file_listing: str | None = None
+    size: prints.SizeFilter = prints.LOT_5000
 
     def landed(self, name: str) -> DataFrame:
         """A landed table, read with its declared schema."""
         return read_table_at(self.spark, self.table_paths.get(name, table_path(self.input_dir, name)), name)
 
-    def detail_statuses(self) -> DataFrame:
-        """Whether each symbol's latest detail page is usable."""
-        with self._lock:
-            if self._statuses is None:
-                latest = detail.latest_status(self.landed("detail_pages"))
-                self._statuses = materialize(latest.select("symbol", "usable"))
-            return self._statuses
-
 
 @dataclass(frozen=True)
 class Screening:
-    """What a screener made of its pages, before the detail lookup."""
+    """What a screener made of its pages, before the detail lookup. Of the pages, only `run_date` is used."""
 
+    pages: DataFrame
     accepted_pages: DataFrame
     picks: DataFrame
     rejects: list[DataFrame]
@@ -96,6 +98,7 @@ class Screener(ABC):
 
     def __init__(self, run: Run) -> None:
         self.run = run
+        self.wording = self.message_format(run.link_base)
 
     @abstractmethod
     def screen(self) -> Screening:
@@ -114,7 +117,11 @@ class Screener(ABC):
 
     def outbox(self) -> DatedTable:
         """This screener's part of the outbox."""
-        return self._share_of("outbox", MESSAGE_SCHEMA)
+        return self._share_of("outbox", OUTBOX_SCHEMA)
+
+    def missing_files(self) -> DatedTable:
+        """This screener's part of the missing files."""
+        return self._share_of("missing_files", MISSING_FILES_SCHEMA)
 
     def quarantine(self) -> DatedTable:
         """This screener's part of the quarantine."""
@@ -129,29 +136,41 @@ class Screener(ABC):
         return stack(self.report_table(report).read() for report in self.reports)
 
     def execute(self) -> None:
-        """Screen the run's dates and store reports, messages, rejects and counts."""
-        spark = self.run.spark
-        screening, statuses = side_by_side(spark, self.screen, self.run.detail_statuses)
-        dates, checked = side_by_side(
+        """Screen the run's dates and store reports, messages, rejects and counts.
+
+        A date whose pages are all rejected keeps the reports and messages that it had.
+        """
+        with scratch_scope(self.run.spark):
+            self._store(self.screen())
+
+    def _store(self, screening: Screening) -> None:
+        spark, listing = self.run.spark, self.run.file_listing
+        page_dates, dates, picks = side_by_side(
             spark,
+            lambda: [day for day in distinct_dates(screening.pages) if day in self.run.dates],
             lambda: distinct_dates(screening.accepted_pages),
-            lambda: materialize(enrichment.with_latest_detail(screening.picks, statuses)),
+            lambda: materialize(screening.picks),
         )
+        checked = enrichment.with_latest_detail(picks, self.run.landed("detail_pages"))
         lists = materialize(numbered(enrichment.confirmed(checked), *StructType.fromDDL(self.figures_schema).names))
 
         def store_report(report: str) -> None:
-            rows = lists.withColumns({"link": detail_link(self.run.link_base), "attachments": chart_paths()})
+            rows = lists.withColumns({"link": detail_link(self.run.link_base), "attachments": self.wording.charts()})
             self.report_table(report).replace(rows.where(F.col("report") == report), dates)
 
         def store_messages() -> None:
-            self.outbox().replace(self.message_format(self.run.link_base).messages(lists), dates)
+            messages, matched = self.wording.messages(lists), None
+            if listing:
+                matched = materialize(match_attachments(messages, read_table_at(spark, listing, "page_shots")))
+                self.missing_files().replace(matched.where(F.col("file_path").isNull()), dates)
+            self.outbox().replace(with_found_files(messages, matched), dates)
 
         def store_rejects() -> None:
-            self.quarantine().replace(stack([*screening.rejects, enrichment.failed_lookups(checked)]), dates)
+            self.quarantine().replace(stack([*screening.rejects, enrichment.failed_lookups(checked)]), page_dates)
 
         def store_counts() -> None:
-            tallies = [*screening.tallies, tally(checked, picked=True), tally_reports(lists, self.reports)]
-            self.stage_counts().replace(stage_counts(*tallies), dates)
+            tallies = [*screening.tallies, tally(picks, picked=True), tally_reports(lists, self.reports)]
+            self.stage_counts().replace(stage_counts(*tallies), page_dates)
 
         store_reports = (partial(store_report, report) for report in self.reports)
         side_by_side(spark, *store_reports, store_messages, store_rejects, store_counts)
@@ -165,12 +184,20 @@ class AccumulationScreener(Screener):
     figures_schema = f"flow_method string, price bigint, {text_columns(*FLAG_CELLS, *DAILY_CELLS, *CUMULATIVE_CELLS)}"
     message_format = AccumulationFormat
 
+    def _parsed_pages(self) -> DataFrame:
+        landed, dates = self.run.landed("screener_pages"), self.run.dates
+        if dates == DateRange():
+            return materialize(grid.parse_pages(landed))
+        page_ids = PageDates(self.run.spark, f"{self.run.output_dir}/page_dates").page_ids(landed, dates)
+        return work_on_ids(landed, page_ids, partial(grid.parse_pages, dates=dates))
+
     def screen(self) -> Screening:
-        pages = materialize(grid.parse_pages(self.run.landed("screener_pages"), self.run.dates))
+        pages = self._parsed_pages()
         is_accepted = F.col("verdict") == "ok"
         rows = grid.page_rows(pages)
         listings = materialize(accumulation.first_listings(rows, order=PAGE_ORDER))
         return Screening(
+            pages=grid.filing_dates(pages),
             accepted_pages=pages.where(is_accepted),
             picks=accumulation.picks(listings),
             rejects=[grid.rejected_pages(pages), accumulation.unreadable_prices(listings)],
@@ -201,9 +228,10 @@ class NonregScreener(Screener):
         is_accepted = F.col("verdict") == "ok"
         rows = exchange.page_rows(pages)
         return Screening(
+            pages=pages,
             accepted_pages=pages.where(is_accepted),
             picks=quotes.with_last_trade_date(nonreg.picks(quotes.current_quotes(rows, PAGE_ORDER))),
-            rejects=[exchange.rejected_pages(pages), quotes.quarantined_cells(rows)],
+            rejects=[exchange.rejected_pages(pages), quotes.quarantined_rows(rows)],
             tallies=[
                 tally(pages, pages=True, accepted_pages=is_accepted),
                 tally(rows, page_rows=True, readable_rows=quotes.is_readable()),
@@ -212,39 +240,41 @@ class NonregScreener(Screener):
 
 
 class LargeTradeScreener(Screener):
-    """From saved feed pages to the report of symbols with big prints."""
+    """From saved feed pages to the report of symbols with big prints.
 
-    name = "large_trade"
-    size = prints.LOT_5000
-    reports = (size.report,)
+    Each size filter has a report and a share of the other tables of its own, so several can use one folder.
+    """
+
+    name = "trades"
     figures_schema = f"screen string, {trades.FIGURES_SCHEMA}"
     message_format = TradeFormat
 
+    def __init__(self, run: Run) -> None:
+        super().__init__(run)
+        self.reports = (run.size.report,)
+        self.wording = TradeFormat(run.link_base, run.size)
+        if run.size != prints.LOT_5000:
+            self.name = f"trades_{run.size.report}"
+
     def screen(self) -> Screening:
-        was_asked = (F.col("min_lot") == self.size.min_lot) & (F.col("price_from") == self.size.min_price)
-        landed = self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())
-        pages = materialize(feed.without_refetches(feed.parse_pages(landed)))
+        size = self.run.size
+        was_asked = (F.col("min_lot") == size.min_lot) & (F.col("price_from") == size.min_price)
+        parsed = materialize(feed.parse_pages(self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())))
+        pages = parsed.join(materialize(feed.refetches(parsed)), "page_id", "left_anti")
         is_accepted = F.col("verdict").isin(*feed.READABLE_VERDICTS)
         rows = feed.page_prints(pages)
         return Screening(
-            accepted_pages=pages.where(is_accepted),
-            picks=trades.picks(trades.report_totals(rows, [self.size], F.struct(*PAGE_ORDER))),
-            rejects=[feed.rejected_pages(pages), prints.quarantined_prints(rows)],
+            pages=parsed,
+            accepted_pages=parsed.where(is_accepted),
+            picks=trades.picks(trades.report_totals(rows, [size], F.struct(*PAGE_ORDER))),
+            rejects=[feed.rejected_pages(parsed), prints.quarantined_prints(rows)],
             tallies=[
-                tally(landed, pages=True),
+                tally(parsed, pages=True),
                 tally(pages, accepted_pages=is_accepted),
                 tally(rows, page_rows=True, readable_rows=prints.is_valid()),
             ],
         )
 
 
-class Lot1000Screener(LargeTradeScreener):
-    """The large-trade screener for dearer stocks, in which 1000 lots are already a big print."""
-
-    name = "large_trade_1000"
-    size = prints.LOT_1000
-    reports = (size.report,)
-
-
-SCREENERS = {kind.name: kind for kind in (AccumulationScreener, NonregScreener, LargeTradeScreener, Lot1000Screener)}
-DAILY_SCREENERS = (AccumulationScreener.name, NonregScreener.name, LargeTradeScreener.name)
+SCREENERS = {kind.name: kind for kind in (AccumulationScreener, NonregScreener, LargeTradeScreener)}
+DAILY_SCREENERS = tuple(SCREENERS)

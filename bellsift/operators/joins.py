@@ -1,11 +1,16 @@
 """Lookups by key and by date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellsift.operators.frames import stack
+from bellsift.runtime.workspace import materialize
+
+# So many ids make a broadcast of some tens of megabytes.
+IDS_AT_ONCE = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +25,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(packed, key == F.col("_key"), how).drop("_key")
 
 
+def work_on_ids(
+    rows: DataFrame, ids: DataFrame, work: Callable[[DataFrame], DataFrame], at_once: int = IDS_AT_ONCE
+) -> DataFrame:
+    """The stored result of row-by-row `work` on those heavy rows that `ids`, one integer column, names.
+
+    The rows are never shuffled for the join. The ids are broadcast instead, in ascending blocks of
+    about `at_once`, and a block's range lets the scan skip the files that it doesn't reach into.
+    """
+    (key,) = ids.columns
+    ids = materialize(ids)
+    count, lowest, highest = ids.agg(F.count(key), F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+    shares = [done / count for done in range(at_once, count, at_once)]
+    cuts = ids.agg(F.percentile_approx(key, shares, 100 * len(shares))).first()[0] if shares else []
+    results = []
+    for after, last in pairwise([lowest - 1, *cuts, highest]):
+        in_block = F.col(key).between(after + 1, last)
+        results.append(materialize(work(rows.where(in_block).join(F.broadcast(ids.where(in_block)), key, "left_semi"))))
+    return stack(results)
+
+
 def as_of(rows: DataFrame, history: DataFrame, by: Sequence[str], day: str, name: str) -> DataFrame:
     """Add the struct `name`: the latest history row of the same key dated on or before the row.
 

@@ -4,31 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bellsift.functions.dates import DateRange
 from bellsift.jobs.backfill import ShortlistHistory
+from bellsift.jobs.end_of_day import stored_messages, stored_rejects
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
-from bellsift.jobs.screeners import (
-    AccumulationScreener,
-    LargeTradeScreener,
-    Lot1000Screener,
-    NonregScreener,
-    Run,
-    Screener,
-)
+from bellsift.jobs.screeners import SCREENERS, AccumulationScreener, LargeTradeScreener, NonregScreener, Run, Screener
 from bellsift.operators.batches import split_in_order
+from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import output_folder
 from bellsift.screens.history import History
 from bellsift.screens.trades import FIGURES
-from bellsift.sources.tables import read_table
+from bellsift.sources.prints import LOT_1000
+from bellsift.sources.tables import read_table, table_path
 from bellsift.storage import feed_export
 
 PRINT_LOADS = 3
 
 
-def _screened(kind: type[Screener], spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    screener = kind(Run(spark, data_dir, output_folder(spark, output_dir, kind.name)))
+def _screened(kind: type[Screener], spark: SparkSession, data_dir: str, output_dir: str | None, **options) -> DataFrame:
+    screener = kind(Run(spark, data_dir, output_folder(spark, output_dir, kind.name), **options))
     screener.execute()
     return screener.stored_reports()
 
 
+def _all_screened(spark: SparkSession, data_dir: str, output_dir: str | None, **options) -> Run:
+    run = Run(spark, data_dir, output_folder(spark, output_dir, "end-of-day"), **options)
+    side_by_side(spark, *(kind(run).execute for kind in SCREENERS.values()))
+    return run
+
+
 def accumulation_screener_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the accumulation screener on the saved grid pages; the daily and cumulative reports as stored."""
     reports = _screened(AccumulationScreener, spark, data_dir, output_dir)
@@ -51,10 +53,24 @@ def large_trade_screener_job(spark: SparkSession, data_dir: str, output_dir: str
 
 def lot_1000_screener_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the large-trade screener on the feed pages for 1000 lots from price 1000; its report as stored."""
-    report = _screened(Lot1000Screener, spark, data_dir, output_dir)
+    report = _screened(LargeTradeScreener, spark, data_dir, output_dir, size=LOT_1000)
     return report.select("run_date", "symbol", "list_pos", "screen", *FIGURES, "link")
 
 
+def end_of_day_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the three screeners with the screenshot listing; every queued message with the files that exist for it."""
+    run = _all_screened(spark, data_dir, output_dir, file_listing=table_path(data_dir, "page_shots"))
+    return stored_messages(run).select(
+        "run_date", "report", "list_pos", "symbol", "body", "expected_paths", "attachments", "has_caption"
+    )
+
+
+def end_of_day_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the three screeners; every page, row and pick that they set aside, with its reason."""
+    rejects = stored_rejects(_all_screened(spark, data_dir, output_dir))
+    return rejects.select("screener", "item", "run_date", "page_id", "row_no", "report", "symbol", "reason")
+
+
 def shortlist_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all five shortlists of the whole history in two runs, the second resuming where the first ended."""
     history = History(spark, data_dir)

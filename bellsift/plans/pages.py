@@ -1,11 +1,10 @@
 """Queries over saved pages: grids, exchange summaries, feed responses and detail pages."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.analytics.feed import field_census, filter_compliance, walk_drains
+from bellsift.operators.calendar import distinct_dates
 from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.sources import detail, exchange, feed, grid
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
@@ -13,19 +12,18 @@ from bellsift.sources.tables import read_table
 from bellsift.storage.tables import DatedTable
 
 
-def _set_aside(
-    parsed: DataFrame, rejected: Callable[[DataFrame], DataFrame], output_dir: str | None, name: str
-) -> DataFrame:
-    """Parse the pages once, store the rejected ones in the table `name`, and return all of them."""
-    spark, pages = parsed.sparkSession, materialize(parsed)
-    DatedTable(spark, f"{output_folder(spark, output_dir, name)}/{name}", QUARANTINE_SCHEMA).replace(rejected(pages))
-    return pages
+def _set_aside(rejects: DataFrame, pages: DataFrame, output_dir: str | None, name: str) -> None:
+    """Make the rejects all that the table `name` holds for the dates of the pages."""
+    spark = rejects.sparkSession
+    table = DatedTable(spark, f"{output_folder(spark, output_dir, name)}/{name}", QUARANTINE_SCHEMA)
+    table.replace(rejects, distinct_dates(pages))
 
 
 def screener_grid_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of the saved grid pages as named cells, with date and view. Rejected pages are quarantined."""
-    parsed = grid.parse_pages(read_table(spark, data_dir, "screener_pages"))
-    return grid.page_rows(_set_aside(parsed, grid.rejected_pages, output_dir, "screener_pages_quarantine"))
+    pages = materialize(grid.parse_pages(read_table(spark, data_dir, "screener_pages")))
+    _set_aside(grid.rejected_pages(pages), grid.filing_dates(pages), output_dir, "screener_pages_quarantine")
+    return grid.page_rows(pages)
 
 
 def screener_page_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +40,9 @@ def screener_ticked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_table_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of the saved exchange pages, whatever their column order. Rejected pages are quarantined."""
-    parsed = exchange.parse_pages(read_table(spark, data_dir, "exchange_pages"))
-    return exchange.page_rows(_set_aside(parsed, exchange.rejected_pages, output_dir, "exchange_pages_quarantine"))
+    pages = materialize(exchange.parse_pages(read_table(spark, data_dir, "exchange_pages")))
+    _set_aside(exchange.rejected_pages(pages), pages, output_dir, "exchange_pages_quarantine")
+    return exchange.page_rows(pages)
 
 
 def exchange_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +57,9 @@ def exchange_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_page_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The prints of the saved feed responses, in fetch order. Unreadable pages are quarantined."""
-    parsed = feed.parse_pages(read_table(spark, data_dir, "feed_pages"))
-    return feed.page_prints(_set_aside(parsed, feed.rejected_pages, output_dir, "feed_pages_quarantine"))
+    pages = materialize(feed.parse_pages(read_table(spark, data_dir, "feed_pages")))
+    _set_aside(feed.rejected_pages(pages), pages, output_dir, "feed_pages_quarantine")
+    return feed.page_prints(pages)
 
 
 def feed_page_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

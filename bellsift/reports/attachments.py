@@ -8,6 +8,9 @@ from bellsift.functions.text import file_name, forward_slashes
 from bellsift.operators.ranking import keep_first
 from bellsift.screens.lists import LIST_KEY
 
+MISSING_FILES_SCHEMA = "run_date date, report string, list_pos bigint, slot int, symbol string, file_name string"
+_MESSAGE_KEY = [*LIST_KEY, "list_pos"]
+
 
 def expected_files(lists: DataFrame) -> DataFrame:
     """One row for each `slot` of each message of the shortlists, with the `file_name` meant for it.
@@ -20,11 +23,13 @@ def expected_files(lists: DataFrame) -> DataFrame:
     return messages.select(*LIST_KEY, "list_pos", "symbol", F.posexplode("names").alias("slot", "file_name"))
 
 
-def newest_files(listing: DataFrame) -> DataFrame:
-    """For each `file_name` in a listing of folders, the `file_path` of its newest copy."""
+def _with_newest_copy(expected: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add the `file_path` of the newest copy of each `file_name` in a listing of folders; null if there is none."""
     path = forward_slashes("file_path")
     named = listing.select(file_name(path).alias("file_name"), path.alias("file_path"), "modified_at")
-    return keep_first(named, ["file_name"], [F.desc("modified_at"), "file_path"]).drop("modified_at")
+    copies = named.join(expected.select("file_name"), "file_name", "left_semi")
+    newest = keep_first(copies, ["file_name"], [F.desc("modified_at"), "file_path"]).drop("modified_at")
+    return expected.join(newest, "file_name", "left")
 
 
 def match_files(lists: DataFrame, listing: DataFrame) -> DataFrame:
@@ -32,5 +37,27 @@ def match_files(lists: DataFrame, listing: DataFrame) -> DataFrame:
 
     The text of a message rides on the file in its first slot, so it is lost with that file.
     """
-    matched = expected_files(lists).join(newest_files(listing), "file_name", "left")
-    return matched.withColumn("has_caption", F.col("slot") == 0)
+    return _with_newest_copy(expected_files(lists), listing).withColumn("has_caption", F.col("slot") == 0)
+
+
+def match_attachments(messages: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each `slot` of the messages' `attachments`, with its `file_name` and its `file_path`, null if it is missing."""
+    slots = F.posexplode(F.transform("attachments", lambda path: file_name(path))).alias("slot", "file_name")
+    return _with_newest_copy(messages.select(*_MESSAGE_KEY, "symbol", slots), listing)
+
+
+def with_found_files(messages: DataFrame, matched: DataFrame | None) -> DataFrame:
+    """The messages with their `expected_paths`, only the files that were found as `attachments`, and `has_caption`.
+
+    Without `matched` attachments, every expected file is taken to be there.
+    """
+    expecting = messages.withColumn("expected_paths", F.col("attachments"))
+    if matched is None:
+        return expecting.withColumn("has_caption", F.array_size("attachments") > 0)
+    files = F.sort_array(F.collect_list(F.struct("slot", "file_path"))).alias("files")
+    found = matched.where(F.col("file_path").isNotNull()).groupBy(*_MESSAGE_KEY).agg(files)
+    checked = {
+        "attachments": F.coalesce("files.file_path", F.array()),
+        "has_caption": F.get("files.slot", 0).eqNullSafe(0),
+    }
+    return expecting.join(found, _MESSAGE_KEY, "left").withColumns(checked).drop("files")

@@ -16,6 +16,7 @@ from bellsift.operators.lists import join_in_order
 from bellsift.reports import templates
 from bellsift.screens import accumulation, trades
 from bellsift.screens.lists import LIST_KEY, report_no
+from bellsift.sources.prints import LOT_5000, SizeFilter
 from bellsift.sources.tables import CUMULATIVE_CELLS, DAILY_CELLS, FLAG_CELLS
 
 MESSAGE_SCHEMA = (
@@ -37,6 +38,7 @@ class MessageFormat(ABC):
 
     columns: tuple[str, ...]
     summary_template = templates.SUMMARY
+    titles = templates.TITLES
 
     def __init__(self, link_base: str = DEFAULT_LINK_BASE) -> None:
         self.link = detail_link(link_base)
@@ -49,16 +51,20 @@ class MessageFormat(ABC):
     def symbol_body(self) -> Column:
         """The message for one pick."""
 
+    def charts(self) -> Column:
+        """The screenshots that belong to one pick."""
+        return chart_paths()
+
     def summaries(self, lists: DataFrame) -> DataFrame:
         """One message for each day and report, naming its symbols in list order."""
         joined = join_in_order(lists, LIST_KEY, "list_pos", ", ", **self._summary_fields())
         placed = joined.withColumns({"list_pos": F.lit(0).cast("bigint"), "symbol": F.lit(None).cast("string")})
-        body = render(self.summary_template, title=translate_by(templates.TITLES, "report"))
+        body = render(self.summary_template, title=translate_by(self.titles, "report"))
         return _messages(placed, body, grid_paths())
 
     def symbol_messages(self, lists: DataFrame) -> DataFrame:
         """One message for each listed symbol, with its chart screenshots."""
-        return _messages(lists, self.symbol_body(), chart_paths())
+        return _messages(lists, self.symbol_body(), self.charts())
 
     def messages(self, lists: DataFrame) -> DataFrame:
         """Summaries and symbol messages together. This reads the lists twice."""
@@ -106,12 +112,20 @@ class NonregFormat(MessageFormat):
     def symbol_body(self) -> Column:
         return render(templates.NONREG_SYMBOL, link=self.link)
 
+    def charts(self) -> Column:
+        """These screenshots are named by the symbol's last trade date, as the reports print it."""
+        return chart_paths(day=numeric_date_text("tanggal_perdagangan_terakhir"))
+
 
 class TradeFormat(MessageFormat):
     """The large-trade reports."""
 
     columns = trades.FIGURES
 
+    def __init__(self, link_base: str = DEFAULT_LINK_BASE, size: SizeFilter = LOT_5000) -> None:
+        super().__init__(link_base)
+        self.titles = {size.report: templates.OTHER_SIZE_TITLE.format(size=size)} | templates.TITLES
+
     def _summary_fields(self) -> dict[str, Column]:
         return {"day": F.when(F.col("list_pos") == 1, F.col("run_date").cast("string")), "symbols": F.col("symbol")}
 

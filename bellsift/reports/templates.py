@@ -12,6 +12,7 @@ TITLES = {
     "lot_5000": "TOP MIN 5000 LOT FILTERED",
     "lot_1000": "TOP MIN 1000 LOT PRICE > 1000 FILTERED",
 }
+OTHER_SIZE_TITLE = "TOP MIN {size.min_lot} LOT PRICE > {size.min_price} FILTERED"
 
 SUMMARY = """\
 <b>{day} - {title}</b>

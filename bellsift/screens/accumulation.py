@@ -64,7 +64,8 @@ def daily_picks(rows: DataFrame) -> DataFrame:
 
 def unreadable_prices(listings: DataFrame) -> DataFrame:
     """The first listings that drop out because their price is no number, as quarantine rows."""
-    return quarantined(listings.where(~are_whole_numbers(["price"])), "row", F.lit("bad_price"), F.col("price"))
+    unreadable = listings.where(~are_whole_numbers(["price"])).drop("report")
+    return quarantined(unreadable, "row", F.lit("bad_price"), F.col("price"))
 
 
 def distinct_view_rows(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bellsift.functions.dates import market_date
 from bellsift.operators.joins import as_of
 from bellsift.operators.ranking import keep_last
-from bellsift.sources.detail import judged_pages
+from bellsift.runtime.workspace import materialize
+from bellsift.sources.detail import judge_only, latest_captures
 from bellsift.sources.quarantine import quarantined
 
 
@@ -14,8 +15,9 @@ def _failure(usable: Column) -> Column:
     return F.when(usable.isNull(), "no_detail_page").when(~usable, "unusable_detail_page")
 
 
-def with_latest_detail(picks: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Add `detail_failure`, null if the symbol's latest detail page is usable."""
+def with_latest_detail(picks: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add `detail_failure`, null if the symbol's latest detail page is usable. Only those pages are parsed."""
+    statuses = judge_only(pages, latest_captures(pages).join(picks, "symbol", "left_semi"))
     checked = picks.join(statuses.select("symbol", "usable"), "symbol", "left")
     return checked.withColumn("detail_failure", _failure(F.col("usable"))).drop("usable")
 
@@ -26,12 +28,12 @@ def with_detail_of_the_day(picks: DataFrame, pages: DataFrame) -> DataFrame:
     That is the latest one saved on or before that day, in market time. Later pages are not looked
     at, so past picks are judged as they would have been then.
     """
-    saved = judged_pages(pages).withColumn("run_date", market_date("fetched_at"))
-    last_of_day = keep_last(saved, ["symbol", "run_date"], ["fetched_at", "page_id"])
-    history = last_of_day.select("symbol", "run_date", "page_id", "usable", "has_balance_chart")
-    return as_of(picks, history, ["symbol"], "run_date", "page").select(
-        *picks.columns, "page.page_id", "page.has_balance_chart", _failure(F.col("page.usable")).alias("detail_failure")
-    )
+    saved = pages.select("symbol", market_date("fetched_at").alias("run_date"), "fetched_at", "page_id")
+    last_of_day = keep_last(saved, ["symbol", "run_date"], ["fetched_at", "page_id"]).drop("fetched_at")
+    known = materialize(as_of(picks, last_of_day, ["symbol"], "run_date", "page").select(*picks.columns, "page.*"))
+    judged = known.join(judge_only(pages, known.select("page_id").distinct()), ["symbol", "page_id"], "left")
+    failure = _failure(F.col("usable")).alias("detail_failure")
+    return judged.select(*picks.columns, "page_id", "has_balance_chart", failure)
 
 
 def confirmed(checked: DataFrame) -> DataFrame:
@@ -41,4 +43,5 @@ def confirmed(checked: DataFrame) -> DataFrame:
 
 def failed_lookups(checked: DataFrame) -> DataFrame:
     """The other checked picks, as quarantine rows that name the report they were meant for."""
-    return quarantined(checked.where(F.col("detail_failure").isNotNull()), "detail", "detail_failure", F.col("report"))
+    failed = checked.where(F.col("detail_failure").isNotNull())
+    return quarantined(failed.select("run_date", "report", "symbol", "detail_failure"), "pick", "detail_failure")

@@ -20,8 +20,8 @@ LIST_KEY = ("run_date", "report")
 
 
 def report_no() -> Column:
-    """The place of a row's `report` in the order of delivery, from 1."""
-    return F.array_position(text_array(REPORTS), F.col("report")).cast("int")
+    """The place of a row's `report` in the order of delivery, from 1. Those of other size filters come last."""
+    return F.array_position(F.array_append(text_array(REPORTS), F.col("report")), F.col("report")).cast("int")
 
 
 def numbered(picks: DataFrame, *columns: str) -> DataFrame:

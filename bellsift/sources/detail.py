@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bellsift.functions.html import Element, attribute_of, tidy
 from bellsift.functions.text import last_word
 from bellsift.operators.frames import compute_once
+from bellsift.operators.joins import work_on_ids
 from bellsift.runtime.sizing import spread_for_parsing
 
 # What a page has to show for its screenshots to be taken, and the one chart that is optional.
@@ -37,11 +38,22 @@ def judged_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def judge_only(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The judgements of the chosen `page_id`s. No other page is parsed."""
+    return work_on_ids(pages.select("page_id", "symbol", "html"), chosen.select("page_id"), judged_pages)
+
+
+def latest_captures(pages: DataFrame) -> DataFrame:
+    """For each symbol its number of `captures` and the `page_id` of the latest. No HTML is read."""
+    latest = F.max(F.struct("fetched_at", "page_id"))["page_id"]
+    return pages.groupBy("symbol").agg(F.count("*").alias("captures"), latest.alias("page_id"))
+
+
 def latest_status(pages: DataFrame) -> DataFrame:
     """For each symbol its number of `captures` and the judgement of the latest one."""
-    page = F.struct("fetched_at", "page_id", "sidebar_state", "usable", "has_balance_chart")
-    latest = judged_pages(pages).groupBy("symbol").agg(F.count("*").alias("captures"), F.max(page).alias("page"))
-    return latest.select("symbol", "captures", "page.*").drop("fetched_at")
+    latest = latest_captures(pages)
+    judged = latest.join(judge_only(pages, latest).drop("page_id"), "symbol")
+    return judged.select("symbol", "captures", "page_id", "sidebar_state", "usable", "has_balance_chart")
 
 
 def inline_images(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bellsift.functions.text import render
 from bellsift.operators.frames import compute_once
-from bellsift.operators.ranking import keep_first
+from bellsift.operators.joins import lookup
 from bellsift.runtime.sizing import spread_for_parsing
 from bellsift.sources.quarantine import quarantined
 
@@ -60,10 +60,12 @@ def page_cursors(parsed: DataFrame) -> DataFrame:
     )
 
 
-def without_refetches(parsed: DataFrame) -> DataFrame:
-    """Of the pages that answered one request of a drain with prints, only the first. Pages without prints stay."""
-    stands_alone = F.when(F.col("verdict") != "prints", F.col("page_id"))
-    return keep_first(parsed, ["drain_id", "cursor_sent", stands_alone], ["page_id"])
+def refetches(parsed: DataFrame) -> DataFrame:
+    """The `page_id` of each page with prints whose request of a drain an earlier page had answered with prints."""
+    request = ["drain_id", "cursor_sent"]
+    answers = parsed.where(F.col("verdict") == "prints").select(*request, "page_id")
+    firsts = answers.groupBy(*request).agg(F.min("page_id").alias("first_page_id"))
+    return lookup(answers, firsts, request).where("page_id > first_page_id").select("page_id")
 
 
 def page_prints(parsed: DataFrame, *page_columns: str) -> DataFrame:

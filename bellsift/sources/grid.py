@@ -64,7 +64,13 @@ def parse_pages(pages: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
         .when(has_wrong_width("headers", "rows"), "bad_width")
         .otherwise("ok")
     )
-    return read.select("page_id", "run_date", *VIEW_COLUMNS, "label_text", "headers", "rows", verdict.alias("verdict"))
+    dating = ("run_date", "is_dated", "fetch_date", "label_text")
+    return read.select("page_id", *dating, *VIEW_COLUMNS, "headers", "rows", verdict.alias("verdict"))
+
+
+def filing_dates(parsed: DataFrame) -> DataFrame:
+    """Each `run_date` that the pages are filed under, or were while they lacked their title."""
+    return parsed.select(F.explode(F.array("run_date", "fetch_date")).alias("run_date"))
 
 
 def page_rows(parsed: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ LOT_5000 = SizeFilter("lot_5000", min_lot=5000, min_price=60)
 LOT_1000 = SizeFilter("lot_1000", min_lot=1000, min_price=1000)
 
 
+def size_filter(min_lot: int, min_price: int) -> SizeFilter:
+    """The filter with these limits: one of the two usual ones, or another whose report is named after them."""
+    usual = {(size.min_lot, size.min_price): size for size in (LOT_5000, LOT_1000)}
+    return usual.get((min_lot, min_price), SizeFilter(f"lot_{min_lot}_from_{min_price}", min_lot, min_price))
+
+
 class UnreadablePrintError(ValueError):
     """A print's price or lot is no number, and the caller asked for that to stop the run."""
 
@@ -89,7 +95,7 @@ def rejected_prints(raw: DataFrame) -> DataFrame:
 
 def quarantined_prints(raw: DataFrame) -> DataFrame:
     """`rejected_prints` as quarantine rows."""
-    return quarantined(rejected_prints(raw).withColumnRenamed("code", "symbol"), "print", "reason", F.col("raw_value"))
+    return quarantined(rejected_prints(raw).withColumnRenamed("code", "symbol"), "row", "reason", F.col("raw_value"))
 
 
 def require_readable(raw: DataFrame) -> None:

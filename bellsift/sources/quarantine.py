@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from bellsift.functions import ColumnOrName, as_column
 
 QUARANTINE_SCHEMA = (
-    "run_date date, stage string, reason string, page_id bigint, row_no int, symbol string, raw_value string"
+    "run_date date, is_dated boolean, item string, reason string, "
+    "page_id bigint, row_no int, report string, symbol string, raw_value string"
 )
-_POINTERS = {"page_id": "bigint", "row_no": "int", "symbol": "string"}
+_POINTERS = {"page_id": "bigint", "row_no": "int", "report": "string", "symbol": "string"}
 
 
-def quarantined(rejects: DataFrame, stage: str, reason: ColumnOrName, raw_value: Column | None = None) -> DataFrame:
-    """Rejected records as quarantine rows, pointing back to them by whichever ids they have."""
+def quarantined(rejects: DataFrame, item: str, reason: ColumnOrName, raw_value: Column | None = None) -> DataFrame:
+    """Each rejected `page`, `row` or `pick` as a quarantine row, pointing back to it by whichever ids it has.
+
+    Where `is_dated` is false, the session is unknown and `run_date` is the day on which the page was saved.
+    """
     present = rejects.columns
     return rejects.select(
         "run_date",
-        F.lit(stage).alias("stage"),
+        "is_dated" if "is_dated" in present else F.lit(True).alias("is_dated"),
+        F.lit(item).alias("item"),
         as_column(reason).alias("reason"),
         *(name if name in present else F.lit(None).cast(kind).alias(name) for name, kind in _POINTERS.items()),
         F.lit(raw_value).cast("string").alias("raw_value"),

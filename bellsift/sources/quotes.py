@@ -16,7 +16,7 @@ from bellsift.functions.text import is_filled
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.ranking import keep_last
 from bellsift.sources.quarantine import quarantined
-from bellsift.sources.tables import EXCHANGE_CELLS, PAGE_ORDER
+from bellsift.sources.tables import EXCHANGE_CELLS
 
 SHARES_PER_LOT = 100
 QUOTE_KEY = ("run_date", "symbol")
@@ -68,13 +68,13 @@ def newest_quoted_dates(raw: DataFrame, count: int) -> list[date]:
     return list(islice(quoted, count))
 
 
-def failing_cells(raw: DataFrame, ids: Sequence[str] = ("row_id",)) -> DataFrame:
+def failing_cells(raw: DataFrame) -> DataFrame:
     """One row for each cell that makes its row unreadable, as `missing` or `unreadable`."""
     checked = ("kode_saham", *MEASURES)
     cells = (
         raw.where(~is_readable())
         .withColumn("symbol", F.col("kode_saham"))
-        .unpivot([*ids, "run_date", "symbol"], list(checked), "column_name", "raw_value")
+        .unpivot(["row_id", "run_date", "symbol"], list(checked), "column_name", "raw_value")
     )
     is_measure = F.col("column_name") != "kode_saham"
     is_number = are_whole_numbers(["raw_value"], _MAX_DIGITS, _SEPARATOR)
@@ -82,10 +82,13 @@ def failing_cells(raw: DataFrame, ids: Sequence[str] = ("row_id",)) -> DataFrame
     return cells.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def quarantined_cells(page_rows: DataFrame) -> DataFrame:
-    """The `failing_cells` of rows read from pages, as quarantine rows."""
-    reason = F.concat_ws("_", "reason", "column_name")
-    return quarantined(failing_cells(page_rows, PAGE_ORDER), "row", reason, F.col("raw_value"))
+def quarantined_rows(page_rows: DataFrame) -> DataFrame:
+    """The unreadable rows of pages as quarantine rows, with the measures to blame in JSON."""
+    cells = F.create_map(*(part for cell in MEASURES for part in (F.lit(cell), F.col(cell))))
+    failing = F.map_filter(cells, lambda _, value: ~are_whole_numbers([value], _MAX_DIGITS, _SEPARATOR))
+    rejects = page_rows.where(~is_readable()).withColumnRenamed("kode_saham", "symbol")
+    reason = F.when(is_filled("symbol"), "bad_measure").otherwise("no_code")
+    return quarantined(rejects, "row", reason, F.to_json(failing))
 
 
 def with_last_trade_date(rows: DataFrame) -> DataFrame:

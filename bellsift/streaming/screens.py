@@ -56,7 +56,7 @@ class TradeShortlist(SymbolTotals):
         self, spark: SparkSession, output_dir: str, size: SizeFilter = LOT_5000, link_base: str = DEFAULT_LINK_BASE
     ) -> None:
         super().__init__(spark, output_dir, size)
-        self.wording = TradeFormat(link_base)
+        self.wording = TradeFormat(link_base, size)
         self.shortlist = self.table(
             "shortlist", f"run_date date, symbol string, list_pos bigint, screen string, {trades.FIGURES_SCHEMA}"
         )

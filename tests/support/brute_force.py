@@ -13,7 +13,8 @@ from datetime import UTC, date, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from bellsift.plans import exchange_sql, grids_sql, pages_sql, trades_sql
+from bellsift.plans import exchange_sql, grids_sql, messages_sql, pages_sql, trades_sql
+from bellsift.sources.quotes import MEASURES
 from bellsift.sources.tables import EXCHANGE_CELLS, GRID_CELLS, VIEW_COLUMNS, table_path
 from tests.support import dom
 from tests.support.compare import sql_connection, sql_rows
@@ -64,24 +65,27 @@ def _grid_value(cell):
     return (value.first("p") or value).trimmed_text().replace("⭐", "") if value else ""
 
 
+def _grid_layout(page):
+    tree = dom.parse(page["html"])
+    lines, (_, day) = tree.every("tr"), _label_and_date(tree)
+    raw_headers = [header.attributes.get("data-dash-column", "") for line in lines[:1] for header in line.every("th")]
+    headers = [header.replace("%", "pct_").replace("-", "_") for header in raw_headers]
+    data = [[_grid_value(cell) for cell in line.every("td")] for line in lines[2:]]
+    widest = max(map(len, data or [headers]))
+    faults = {"no_headers": not headers, "no_date": not day, "bad_width": widest != len(headers)}
+    return next((fault for fault, applies in faults.items() if applies), "ok"), day, headers, data
+
+
 def screener_grid_scan(data_dir):
-    rows = []
-    for page in _table(data_dir, "screener_pages"):
-        tree = dom.parse(page["html"])
-        lines, (_, day) = tree.every("tr"), _label_and_date(tree)
-        raw_headers = [
-            header.attributes.get("data-dash-column", "") for line in lines[:1] for header in line.every("th")
-        ]
-        headers = [header.replace("%", "pct_").replace("-", "_") for header in raw_headers]
-        data = [[_grid_value(cell) for cell in line.every("td")] for line in lines[2:]]
-        if headers and day and max(map(len, data), default=0) == len(headers):
-            rows += [
-                {**_pick(page, "page_id", *VIEW_COLUMNS), "row_no": place + 1, "run_date": day}
-                | {name: _cell(headers, cells, name) for name in GRID_CELLS}
-                for place, cells in enumerate(data)
-                if cells and cells not in data[:place]
-            ]
-    return rows
+    return [
+        {**_pick(page, "page_id", *VIEW_COLUMNS), "row_no": place + 1, "run_date": day}
+        | {name: _cell(headers, cells, name) for name in GRID_CELLS}
+        for page in _table(data_dir, "screener_pages")
+        for verdict, day, headers, data in [_grid_layout(page)]
+        if verdict == "ok"
+        for place, cells in enumerate(data)
+        if cells and cells not in data[:place]
+    ]
 
 
 def _exchange_layout(page):
@@ -239,11 +243,15 @@ def nonreg_screener_job(data_dir):
     return _with_usable_details(data_dir, sql_rows(connection, f"SELECT {columns} FROM ({exchange_sql.NONREG_LISTS})"))
 
 
-def large_trade_screener_job(data_dir, min_lot=5000, min_price=60):
+def _counted_prints(data_dir, min_lot=5000, min_price=60):
     counted = f"""
     SELECT * FROM ({pages_sql.FEED_PRINTS}) WHERE min_lot = {min_lot} AND price_from = {min_price}
     QUALIFY page_id = min(page_id) OVER (PARTITION BY drain_id, cursor_sent)"""
-    connection = _with_history(data_dir, "trade_prints", sql_rows(sql_connection(data_dir), counted))
+    return sql_rows(sql_connection(data_dir), counted)
+
+
+def large_trade_screener_job(data_dir, min_lot=5000, min_price=60):
+    connection = _with_history(data_dir, "trade_prints", _counted_prints(data_dir, min_lot, min_price))
     return _with_usable_details(data_dir, sql_rows(connection, trades_sql.shortlist(min_lot, min_price)))
 
 
@@ -263,6 +271,92 @@ def stored_editions(data_dir):
     ]
 
 
+def _expected_names(message, date_texts):
+    day, report, symbol = message["run_date"], message["report"], message["symbol"]
+    if message["list_pos"]:
+        stem = f"{date_texts.get((day, report, symbol), day) or ''}_{symbol}"
+        return [f"{stem}_{kind}.png" for kind in ("tc_overview", "tc_detail", "bp", "pc")]
+    word = {"daily": "daily", "cumulative": "cummulative"}.get(report)
+    return [f"{day}_{kind}_{word}.png" for kind in ("nr", "m") if word]
+
+
+def end_of_day_outbox(data_dir):
+    connection = sql_connection(data_dir)
+    for table, rows, statement in [
+        ("screener_rows", screener_grid_scan(data_dir), grids_sql.ACCUMULATION_LISTS),
+        ("exchange_rows", exchange_table_scan(data_dir), exchange_sql.NONREG_LISTS),
+        ("trade_prints", _counted_prints(data_dir), trades_sql.TRADE_SHORTLIST),
+    ]:
+        history = _with_history(data_dir, table, rows)
+        lists = pa.table(history.sql(statement))
+        final = pa.Table.from_pylist(_with_usable_details(data_dir, lists.to_pylist()), lists.schema)
+        connection.register(f"final_{table}", final)
+    statement = messages_sql.messages("FROM final_screener_rows", "FROM final_exchange_rows", "FROM final_trade_prints")
+    date_text = exchange_sql.date_text("tanggal_perdagangan_terakhir")
+    dated = connection.sql(f"SELECT run_date, report, symbol, {date_text} FROM final_exchange_rows").fetchall()
+    listing = _table(data_dir, "page_shots")
+    files = sorted((-file["modified_at"].timestamp(), file["file_path"].replace("\\", "/")) for file in listing)
+    newest = {path.rpartition("/")[2]: path for _, path in reversed(files)}
+    return [
+        dict(message, expected_paths=[f"screenshot/{name}" for name in names])
+        | dict(attachments=[newest[name] for name in names if name in newest])
+        | dict(has_caption=any(name in newest for name in names[:1]))
+        for message in sql_rows(connection, statement)
+        for names in [_expected_names(message, {row[:3]: row[3] for row in dated})]
+    ]
+
+
+def _fails(cell, separator, digits):
+    return not re.fullmatch(f"[0-9]{{1,{digits}}}", (cell or "").replace(separator, ""))
+
+
+def end_of_day_quarantine(data_dir):
+    items, usable = [], {status["symbol"]: status["usable"] for status in detail_page_status(data_dir)}
+
+    def set_aside(screener, item, reason, record, *columns):
+        pointers = dict.fromkeys(["page_id", "row_no", "report", "symbol"]) | _pick(record, "run_date", *columns)
+        if reason not in (None, "ok", "prints", "empty"):
+            items.append(dict(pointers, screener=screener, item=item, reason=reason))
+
+    def check_row(screener, row, symbol, **faults):
+        reason = next((fault for fault, applies in faults.items() if applies), None)
+        set_aside(screener, "row", reason, dict(row, symbol=symbol), "page_id", "row_no", "symbol")
+
+    for page in _table(data_dir, "screener_pages"):
+        verdict, day, *_ = _grid_layout(page)
+        set_aside("accumulation", "page", verdict, dict(page, run_date=day), "page_id")
+    for page in _table(data_dir, "exchange_pages"):
+        set_aside("nonreg", "page", _exchange_layout(page)[0], page, "page_id")
+    asked = f"FROM ({pages_sql.FEED_PAGES}) SELECT page_id, run_date, verdict WHERE min_lot = 5000 AND price_from = 60"
+    for page in sql_rows(sql_connection(data_dir), asked):
+        set_aside("trades", "page", page["verdict"], page, "page_id")
+
+    grid_rows, quotes, prints = screener_grid_scan(data_dir), exchange_table_scan(data_dir), _counted_prints(data_dir)
+    modes, methods, firsts = ["daily", "cumulative"], ["non-retail", "market maker"], {}
+    known = [row for row in grid_rows if row["flow_method"] in methods and row["summary_mode"] in modes]
+    known.sort(key=lambda row: (methods.index(row["flow_method"]), row["liquid_only"], row["page_id"], row["row_no"]))
+    for row in known:
+        if row["symbol"] and firsts.setdefault((row["run_date"], row["summary_mode"], row["symbol"]), row) is row:
+            check_row("accumulation", row, row["symbol"], bad_price=_fails(row["price"], "", 9))
+    for row in quotes:
+        bad_measure = any(_fails(row[cell], ".", 18) for cell in MEASURES)
+        check_row("nonreg", row, row["kode_saham"], no_code=not row["kode_saham"], bad_measure=bad_measure)
+    for row in prints:
+        numbers = {f"bad_{cell}": _fails(row[cell], ",", 9) for cell in ("price", "lot")}
+        check_row("trades", row, row["code"], no_code=row["code"] is None, **numbers)
+
+    for screener, table, rows, statement in [
+        ("accumulation", "screener_rows", grid_rows, grids_sql.ACCUMULATION_LISTS),
+        ("nonreg", "exchange_rows", quotes, exchange_sql.NONREG_LISTS),
+        ("trades", "trade_prints", prints, f"SELECT *, 'lot_5000' AS report FROM ({trades_sql.TRADE_SHORTLIST})"),
+    ]:
+        history = _with_history(data_dir, table, rows)
+        for pick in sql_rows(history, f"SELECT run_date, report, symbol FROM ({statement})"):
+            reason = {None: "no_detail_page", False: "unusable_detail_page"}.get(usable.get(pick["symbol"]))
+            set_aside(screener, "pick", reason, pick, "report", "symbol")
+    return items
+
+
 def exchange_history_upsert(data_dir):
     sql = f"SELECT run_date, symbol, close_price, traded_value, nonreg_value FROM ({exchange_sql.EXCHANGE_CLEAN})"
     connections = (sql_connection(data_dir), _with_history(data_dir, "exchange_rows", exchange_table_scan(data_dir)))
@@ -303,6 +397,8 @@ PAGE_QUERIES = {
         nonreg_screener_job,
         large_trade_screener_job,
         lot_1000_screener_job,
+        end_of_day_outbox,
+        end_of_day_quarantine,
         exchange_history_upsert,
         screener_history_replace,
     )

@@ -4,6 +4,7 @@ import pytest
 
 from bellsift.cli import main
 from bellsift.plans.catalog import named_queries
+from tests.support import made_up
 from tests.support.compare import tuples
 from tests.support.made_up import day, exchange_cells, exchange_html, feed_body, grid_html, usable_details
 
@@ -12,7 +13,7 @@ from tests.support.made_up import day, exchange_cells, exchange_html, feed_body,
 def landed(spark, land):
     days = [{"run_date": day(offset), "trade_number": 1} for offset in range(2)]
     return land(
-        trade_prints=days,
+        trade_prints=[today | {"received_at": made_up.at(86_400)} for today in days],
         exchange_rows=days,
         screener_rows=days[1:],
         feed_pages=[today | {"drain_id": n, "body": feed_body({"trade_number": 1})} for n, today in enumerate(days)],
@@ -34,10 +35,10 @@ def test_a_query_result_can_be_saved(spark, landed, output_dir):
 
 
 def test_end_of_day_selects_screeners_and_dates(spark, landed, output_dir, capsys):
-    arguments = ["end-of-day", "--input", landed, "--output", output_dir, "--screener", "large_trade", "--run-id", "r"]
+    arguments = ["end-of-day", "--input", landed, "--output", output_dir, "--screener", "trades", "--run-id", "r"]
     for _ in range(2):
         assert main([*arguments, "--from", str(day(1)), "--link-base", "https://charts.example"]) == 0
-    assert capsys.readouterr().out == "large_trade: finished\nlarge_trade: skipped\n"
+    assert capsys.readouterr().out == "trades: finished\ntrades: skipped\n"
     report = spark.read.parquet(f"{output_dir}/reports/lot_5000")
     assert tuples(report, "run_date", "link") == [(day(1), "https://charts.example/stock_detail/AAAAA")]
 
@@ -52,6 +53,7 @@ def test_end_of_day_reports_a_failure_in_its_exit_status(spark, tmp_path, output
         (["screen", "accumulation"], "reports/daily", 1),
         (["backfill", "--to", str(day(0))], "shortlist_history", 1),
         (["queue", "--to", str(day(0))], "message_queue", 2),
+        (["correct"], "corrections", 1),
         (["load", "quote-rows"], "quote_history", 2),
         (["load", "quote-pages"], "quote_history", 1),
         (["load", "grid-rows"], "grid_history", 1),
@@ -85,3 +87,36 @@ def test_only_a_query_that_stores_tables_takes_an_output_folder(spark, landed, o
         main(["query", "trade_shortlist", "--input", landed, "--output", output_dir])
     main(["query", "trade_quarantine", "--input", landed, "--output", output_dir])
     assert spark.read.parquet(f"{output_dir}/prints").count() == 2
+
+
+def test_a_screener_takes_any_size_filter_and_attaches_only_files_that_exist(spark, land, output_dir):
+    pages = [{"min_lot": 200, "price_from": 90, "body": feed_body({"lot": "200"}, {"lot": "199"})}]
+    shots = [{"file_path": f"D:\\shots\\{day(0)}_AAAAA_bp.png"}]
+    landed = land(feed_pages=pages, detail_pages=usable_details("AAAAA"), page_shots=shots)
+    options = ["--min-lot", "200", "--min-price", "90", "--file-listing", f"{landed}/page_shots.parquet"]
+    assert main(["screen", "trades", "--input", landed, "--output", output_dir, *options]) == 0
+    assert tuples(spark.read.parquet(f"{output_dir}/reports/lot_200_from_90"), "total_lot") == [(200,)]
+    summary, message = tuples(spark.read.parquet(f"{output_dir}/outbox"), "attachments", "has_caption", "body")
+    assert summary == ([], False, "<b>2025-09-01 - TOP MIN 200 LOT PRICE > 90 FILTERED</b>\n\nAAAAA")
+    assert message[:2] == (["D:/shots/2025-09-01_AAAAA_bp.png"], False)
+    assert tuples(spark.read.parquet(f"{output_dir}/missing_files"), "slot") == [(0,), (1,), (3,)]
+
+
+def test_every_print_of_a_growing_folder_is_loaded_once(spark, tmp_path, output_dir):
+    def land_and_load(name, *prints):
+        rows = [{"row_id": row_id, "trade_number": number} for row_id, number in prints]
+        made_up.write_table(tmp_path / "trade_prints.parquet" / name, "trade_prints", rows)
+        assert main(["load", "current-trades", "--input", str(tmp_path), "--output", output_dir]) == 0
+        return tuples(spark.read.parquet(f"{output_dir}/current_trades"), "trade_number", "copies")
+
+    (tmp_path / "trade_prints.parquet").mkdir()
+    assert land_and_load("a.parquet", (1, 10)) == [(10, 1)]
+    assert land_and_load("b.parquet", (2, 20), (3, 10)) == [(10, 2), (20, 1)]
+    assert land_and_load("b.parquet", (2, 20), (3, 10), (4, 30)) == [(10, 2), (20, 1), (30, 1)]
+
+
+def test_retries_are_listed_from_a_stored_queue(spark, landed, tmp_path, output_dir):
+    main(["queue", "--input", landed, "--output", f"{tmp_path}/queued"])
+    receipts = f"{landed}/delivery_receipts.parquet"
+    main(["retry", "--queued", f"{tmp_path}/queued", "--receipts", receipts, "--output", output_dir])
+    assert tuples(spark.read.parquet(f"{output_dir}/retry_queue"), "retry_pos") == list(zip(range(1, 7)))

@@ -4,15 +4,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from bellsift.functions.dates import DateRange
+from bellsift.functions.html import tidy
 from bellsift.jobs import end_of_day, intake
 from bellsift.jobs.backfill import Outbox, ShortlistHistory
+from bellsift.jobs.delivery import Corrections, RetryQueue
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
 from bellsift.jobs.screeners import DAILY_SCREENERS, AccumulationScreener, LargeTradeScreener, NonregScreener, Run
+from bellsift.runtime.workspace import materialize
 from bellsift.screens.history import History
+from bellsift.sources import detail, feed, grid
 from bellsift.sources.prints import UnreadablePrintError
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, data_files, tuples
-from tests.support.made_up import NEGOTIATED, day, exchange_cells, exchange_html, feed_body, grid_html, usable_details
+from tests.support.made_up import (
+    NEGOTIATED,
+    at,
+    day,
+    exchange_cells,
+    exchange_html,
+    feed_body,
+    grid_html,
+    usable_details,
+)
 
 
 def test_accumulation_screener_stores_everything_once(spark, land, output_dir):
@@ -65,7 +78,8 @@ def test_nonreg_screener_adds_and_revises_only_its_own_dates(spark, land, output
     editions = [(day(0), "higher_price"), (day(0), "non_regular"), (day(1), "non_regular")]
     assert tuples(screener.stored_reports(), "run_date", "report") == editions
     assert tuples(screener.outbox().read(), "run_date", "report") == sorted(editions * 2)
-    assert tuples(screener.quarantine().read(), "symbol", "reason", "raw_value") == [("BAD", "unreadable_nilai", "-")]
+    rejects = tuples(screener.quarantine().read(), "symbol", "reason", "raw_value")
+    assert rejects == [("BAD", "bad_measure", '{"nilai":"-"}')]
 
 
 def test_large_trade_screener_counts_a_refetched_page_once(spark, land, output_dir):
@@ -90,7 +104,7 @@ def test_large_trade_screener_counts_a_refetched_page_once(spark, land, output_d
     assert rejects == [("bad_lot", 2, "N/A"), ("http_error", 1, "429")]
 
 
-@pytest.mark.parametrize("table, failing", [("feed_pages", "large_trade"), ("screener_pages", "accumulation")])
+@pytest.mark.parametrize("table, failing", [("feed_pages", "trades"), ("screener_pages", "accumulation")])
 def test_end_of_day_survives_a_failing_screener_and_resumes(spark, odd_dir, output_dir, table, failing):
     others = [name for name in DAILY_SCREENERS if name != failing]
     disturbed = Run(spark, odd_dir, output_dir, table_paths={table: f"{odd_dir}/not landed"})
@@ -154,7 +168,7 @@ def test_merging_exchange_pages_again_changes_nothing(spark, frame, output_dir):
             ("OLD", 100, "kept"),
             ("SAFE", 100, "kept"),
         ]
-        assert tuples(history.quarantine.read(), "reason") == [("missing_volume",)]
+        assert tuples(history.quarantine.read(), "reason", "raw_value") == [("bad_measure", '{"volume":""}')]
     assert data_files(f"{history.table.path}/run_date={day(-1)}") == untouched
 
 
@@ -215,3 +229,109 @@ def test_rejected_sheet_rows_are_kept_with_their_reason(spark, frame, output_dir
     )
     rejected = spark.read.parquet(f"{output_dir}/imported_reports_quarantine")
     assert tuples(rejected, "row_no", "reason") == [(2, "bad_date"), (3, "no_symbol"), (4, "bad_price")]
+
+
+def test_an_import_that_stopped_between_its_tables_can_be_finished(spark, frame, output_dir, monkeypatch):
+    cells = [["date", "symbol", "price"], ["#REF!", "A", "1"], ["2024-09-05", "A", "1"]]
+    exported = frame("sheet_rows", [{"row_no": n, "cells": row} for n, row in enumerate(cells, 1)])
+    add_edition = intake.add_edition
+
+    def stop_at_quarantine(rows, path, edition):
+        if path.endswith("quarantine"):
+            raise InterruptedError
+        add_edition(rows, path, edition)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(intake, "add_edition", stop_at_quarantine)
+        intake.import_sheets(exported, output_dir)
+    for _ in range(2):
+        assert tuples(intake.import_sheets(exported, output_dir), "row_no") == [(3,)]
+        assert tuples(spark.read.parquet(f"{output_dir}/imported_reports_quarantine"), "row_no") == [(2,)]
+
+
+def test_a_later_run_parses_no_old_capture(spark, frame, tmp_path, output_dir, monkeypatch):
+    def land_and_screen(offset):
+        title, ids = f"[{day(offset)}]", {"page_id": offset, "fetched_at": at(offset)}
+        pages = {
+            "screener_pages": [ids | {"html": grid_html([["AAAAA", "100"]], title=title)}],
+            "detail_pages": [ids | usable_details("AAAAA")[0], {"page_id": -offset, "symbol": "OTHER", "html": ""}],
+        }
+        for name, rows in pages.items():
+            frame(name, rows).write.mode("append").parquet(f"{tmp_path}/landed/{name}.parquet")
+        screener = AccumulationScreener(Run(spark, f"{tmp_path}/landed", output_dir, DateRange(day(offset))))
+        screener.execute()
+        return tuples(screener.stored_reports(), "run_date")
+
+    def tidy_only_page_2(page):
+        return F.when(F.col("page_id") == 2, tidy(page)).otherwise(F.raise_error("a needless page was parsed"))
+
+    assert land_and_screen(1) == [(day(1),)]
+    for source in (grid, detail):
+        monkeypatch.setattr(source, "tidy", tidy_only_page_2)
+    assert land_and_screen(2) == [(day(1),), (day(2),)]
+
+
+def test_refetches_are_found_without_reading_the_prints(frame):
+    refetches = feed.refetches(materialize(feed.parse_pages(frame("feed_pages", [{"body": feed_body({})}] * 3))))
+    assert tuples(refetches) == [(2,), (3,)]
+    assert "records" not in refetches._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repaired_pages_and_new_screenshots_clear_a_screeners_side_tables(spark, land, output_dir):
+    def screen(title, kinds):
+        saved_next_day = {"html": grid_html([], title=title), "fetched_at": at(90_000)}
+        pages = [{"html": grid_html([["AAAAA", "100"]])}, saved_next_day]
+        shots = [{"file_path": f"{day(0)}_{kind}.png"} for kind in kinds]
+        data_dir = land(screener_pages=pages, detail_pages=usable_details("AAAAA"), page_shots=shots)
+        run = Run(spark, data_dir, output_dir, file_listing=f"{data_dir}/page_shots.parquet")
+        screener = AccumulationScreener(run)
+        screener.execute()
+        rejects = tuples(end_of_day.stored_rejects(run), "run_date", "reason")
+        return rejects, tuples(screener.missing_files().read(), "slot"), tuples(screener.outbox().read(), "has_caption")
+
+    kinds = ["nr_daily", "m_daily", "AAAAA_tc_overview", "AAAAA_tc_detail", "AAAAA_bp", "AAAAA_pc"]
+    assert screen("", kinds[1:]) == ([(None, "no_date")], [(0,)], [(False,), (True,)])
+    assert screen(f"[{day(0)}]", kinds * 2) == ([], [], [(True,), (True,)])
+
+
+@pytest.mark.parametrize("order", [(1, 9), (9, 1)])
+def test_page_loads_give_the_same_history_in_any_order(spark, frame, output_dir, order):
+    quotes, grids = QuoteHistory(spark, output_dir), GridHistory(spark, output_dir)
+    for page_id in order:
+        summary = exchange_html([exchange_cells(penutupan=f"{page_id}00")])
+        quotes.upsert(frame("exchange_pages", [{"page_id": page_id, "html": summary}]))
+        grids.replace_views(frame("screener_pages", [{"page_id": page_id, "html": grid_html([["A", f"{page_id}"]])}]))
+    assert tuples(quotes.table.read(), "close_price", "outcome") == [(900, "inserted")]
+    assert tuples(grids.table.read(), "price", "outcome") == [("9", "added")]
+
+
+def test_delivered_messages_leave_the_retry_queue(spark, land, frame, output_dir):
+    outbox, retries = Outbox(spark, output_dir), RetryQueue(spark, output_dir)
+    outbox.queue(History(spark, land(trade_prints=[{}])))
+    tries = [(1, 0, "timeout"), (1, 5, "DELIVERED"), (1, 5, None), (7, 0, "delivered"), (None, 0, "delivered")]
+    tries += [(1, 9, "delivered"), (2, 9, "delivered"), (2, 10, "rejected")]
+    receipts = [
+        dict(receipt_id=receipt_id, message_no=number, sent_at=at(second), outcome=outcome)
+        for receipt_id, (number, second, outcome) in enumerate(tries)
+    ]
+    retries.refresh(outbox.table.read(), frame("delivery_receipts", receipts[:5]))
+    queued = tuples(retries.table.read(), "retry_pos", "attempts", "last_sent_at", "last_outcome")
+    assert queued == [(1, 2, at(5), None), (2, 0, None, None)]
+    retries.refresh(outbox.table.read(), frame("delivery_receipts", receipts))
+    assert retries.table.read().isEmpty() and tuples(retries.quarantine.read(), "receipt_id") == [(3,), (4,)]
+
+
+def test_late_rows_give_corrections_until_they_are_undone(spark, land, output_dir):
+    midnight = {"fetched_at": at(54_000), "received_at": at(54_000)}
+    quotes = [NEGOTIATED, midnight]
+    prints = [{}, {"code": "A MOVED"}, midnight, midnight | {"code": "NEW"}]
+    corrections = Corrections(spark, output_dir)
+    corrections.refresh(History(spark, land(exchange_rows=quotes, trade_prints=prints)))
+    assert tuples(corrections.table.read(), "report", "symbol", "correction", "evening_pos", "final_pos") == [
+        ("higher_price", "AAAAA", "withdrawn", 1, None),
+        ("lot_5000", "AAAAA", "revised", 2, 1),
+        ("lot_5000", "NEW", "added", None, 3),
+        ("non_regular", "AAAAA", "withdrawn", 1, None),
+    ]
+    corrections.refresh(History(spark, land(exchange_rows=[*quotes, NEGOTIATED | midnight])))
+    assert corrections.table.read().isEmpty()

@@ -10,7 +10,7 @@ from bellsift.operators.batches import split_in_order
 from bellsift.operators.calendar import sessions
 from bellsift.operators.chains import follow_chains
 from bellsift.operators.components import connected_components
-from bellsift.operators.joins import as_of, lookup
+from bellsift.operators.joins import as_of, lookup, work_on_ids
 from bellsift.operators.lists import STRETCH, join_in_order
 from bellsift.operators.ranking import with_position, with_previous
 from bellsift.runtime.sizing import is_small
@@ -54,6 +54,13 @@ def test_previous_rows_are_found_across_blocks(spark):
     assert tuples(paired.select("key", "id", F.col("previous.id").alias("before"))) == expected
 
 
+@pytest.mark.parametrize("at_once", [7, 100])
+def test_only_the_named_rows_are_worked_on_in_however_many_blocks(spark, at_once):
+    ids = table_of(spark, "id bigint", [(None,), (3,), *zip(range(-6, 60, 3))])
+    doubled = work_on_ids(spark.range(50), ids, lambda rows: rows.select(F.col("id") * 2), at_once)
+    assert tuples(doubled) == list(zip(range(0, 100, 6)))
+
+
 def test_as_of_takes_the_same_day_but_never_a_later_one(spark):
     asks = table_of(spark, "key string, day date", [("a", day(0)), ("a", day(2)), ("a", day(4)), ("b", day(9))])
     history = table_of(spark, "key string, day date, fact int", [("a", day(1), 1), ("a", day(2), 2), ("a", day(5), 5)])

@@ -1,6 +1,8 @@
 """The tables that queries keep beside their result. The damaged pages are made up for the tests."""
 
-from bellsift.plans import grids, messages, pages
+import pytest
+
+from bellsift.plans import grids, messages, pages, studies
 from bellsift.sources.exchange import HEADERS
 from tests.support.compare import tuples
 from tests.support.made_up import JSON_TAILS, at, day, detail_html, exchange_cells, exchange_html, feed_body, grid_html
@@ -58,3 +60,48 @@ def test_a_feed_page_with_anything_after_its_object_is_rejected(spark, land, out
     assert pages.feed_page_scan(spark, data_dir, output_dir).isEmpty()
     rejects = tuples(spark.read.parquet(f"{output_dir}/feed_pages_quarantine"), "reason")
     assert rejects == [("bad_json",)] * len(JSON_TAILS)
+
+
+SHOTS = ["nr_daily", "m_daily", "AAAAA_tc_overview", "AAAAA_tc_detail", "AAAAA_bp", "AAAAA_pc"]
+REPAIRED = {
+    "screener_pages": [{"html": grid_html([["A", "100"]]), "fetched_at": at(86_400)}],
+    "exchange_pages": [{"html": exchange_html([])}],
+    "feed_pages": [{"body": feed_body()}],
+    "detail_pages": [{"symbol": "AAAAA", "html": detail_html()}],
+    "shot_files": [{"file_path": f"{day(0)}_{name}.png"} for name in SHOTS],
+    "screener_rows": [{}],
+}
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (pages.screener_grid_scan, "screener_pages_quarantine"),
+        (pages.exchange_table_scan, "exchange_pages_quarantine"),
+        (pages.feed_page_scan, "feed_pages_quarantine"),
+        (grids.shortlist_detail_enrichment, "picks_quarantine"),
+        (messages.message_attachments, "missing_files"),
+    ],
+)
+def test_repaired_input_empties_the_side_table(spark, land, output_dir, query, table):
+    damage = {"html": None, "body": None, "file_path": "stray"}
+    query(spark, land(**{name: [row | damage for row in rows] for name, rows in REPAIRED.items()}), output_dir)
+    assert not spark.read.parquet(f"{output_dir}/{table}").isEmpty()
+    query(spark, land(**REPAIRED), output_dir)
+    assert spark.read.parquet(f"{output_dir}/{table}").isEmpty()
+
+
+def test_the_backtest_keeps_a_ledger_and_stays_ruined(spark, land, output_dir):
+    quotes = [{"open_price": "1.000", "penutupan": "1.500"}, {"kode_saham": "HALTED", "open_price": "0"}]
+    data_dir = land(
+        screener_rows=[{}, {"symbol": "HALTED"}, {"symbol": "GONE"}, {"run_date": day(3)}, {"run_date": day(5)}],
+        exchange_rows=[
+            *(quote | {"run_date": day(3)} for quote in quotes),
+            *({"run_date": day(offset), "penutupan": "0"} for offset in (4, 5)),
+        ],
+    )
+    curve = tuples(studies.shortlist_backtest(spark, data_dir, output_dir), "session_date", "picks_due", "equity")
+    assert curve == [(day(3), 3, 1.5), (day(4), 1, 0.0), (day(5), 0, 0.0)]
+    ledger = spark.read.parquet(f"{output_dir}/trade_ledger").where(f"run_date = '{day(0)}'")
+    trades = tuples(ledger, "symbol", "buy_price", "skipped")
+    assert trades == [("AAAAA", 1000, None), ("GONE", None, "no_quote"), ("HALTED", None, "no_open_price")]
