@@ -158,7 +158,9 @@ class Element:
 
     def _pieces(self, fragment: ColumnOrName) -> Column:
         """The fragment cut at the `<` of every tag of this name. Piece 0 is what comes before the first."""
-        return F.split(fragment, rf"<(?i)(?=/?{self.name}[\s/>])")
+        # Unlike `split`, this doesn't compile its pattern anew for every fragment.
+        up_to_next = rf"(?i)<([^<]*(?:<(?!/?{self.name}[\s/>])[^<]*)*+)"
+        return F.regexp_extract_all(F.concat(F.lit("<"), fragment), F.lit(up_to_next), 1)
 
     def _up_to_end(self, rest: Column) -> Column:
         """Of the text after an opening tag, what comes before the closing tag that has no opening one in it."""
@@ -195,11 +197,11 @@ class Element:
 
     def first(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element; null if there is none."""
-        return self._up_to_end(F.get(F.split(fragment, f"(?i){self._opening}", 2), 1))
+        return self._up_to_end(_first_match(fragment, f".*?{self._opening}(.*)"))
 
     def first_or_whole(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element, or the whole fragment if there is none."""
-        return self._up_to_end(F.element_at(F.split(fragment, f"(?i){self._opening}", 2), -1))
+        return self._up_to_end(_first_match(fragment, f"(?:.*?{self._opening})?(.*)"))
 
 
 def _tag_numbers(pieces: Column, closing: bool) -> Column:
