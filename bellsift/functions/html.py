@@ -129,7 +129,8 @@ class Element:
     """Finds elements in tidy HTML: `Element("div").where("id", "prices").first(page)`.
 
     `name` is a pattern, so `t[hd]` finds both kinds of cell; left out, any element is found. As in
-    HTML itself, names match in any case and attribute values only in their own.
+    HTML itself, names match in any case and attribute values only in their own. A fragment may be
+    read twice, so pass a costly one through `let`.
     """
 
     name: str = r"[a-z][^\s/>]*+"
@@ -156,20 +157,37 @@ class Element:
     def _opening(self) -> str:
         return rf"<{self.name}(?=[\s/>]){self.condition}[^>]*+>"
 
+    @property
+    def _flat(self) -> str:
+        """Everything up to the next opening or closing tag of this name."""
+        return rf"(?>[^<]*)(?:<(?!/?{self.name}[\s/>])[^<]*)*+"
+
+    @property
+    def _start_of_content(self) -> str:
+        """A group with an element's whole content or, if one of its name is inside, up to the `<` of that."""
+        return f"({self._flat}(?:<(?!/))?)"
+
     def _pieces(self, fragment: ColumnOrName) -> Column:
         """The fragment cut at the `<` of every tag of this name. Piece 0 is what comes before the first."""
         # Unlike `split`, this doesn't compile its pattern anew for every fragment.
-        up_to_next = rf"(?i)<([^<]*(?:<(?!/?{self.name}[\s/>])[^<]*)*+)"
-        return F.regexp_extract_all(F.concat(F.lit("<"), fragment), F.lit(up_to_next), 1)
+        return F.regexp_extract_all(F.concat(F.lit("<"), fragment), F.lit(f"(?i)<({self._flat})"), 1)
 
-    def _up_to_end(self, rest: Column) -> Column:
-        """Of the text after an opening tag, what comes before the closing tag that has no opening one in it."""
+    def _content_after(self, lead: str, fragment: ColumnOrName) -> Column:
+        """What follows a pattern, up to the first closing tag of this name that has no opening one in between.
 
-        def content(pieces: Column) -> Column:
+        That is the closing tag with as many opening as closing ones before it. Mostly it is the very
+        next tag of this name, and the rest of the fragment need not be read.
+        """
+
+        def counted(pieces: Column) -> Column:
             unmatched = F.filter(_tag_numbers(pieces, closing=True), lambda tag, before: tag == 2 * before + 1)
             return F.array_join(F.slice(pieces, 1, F.coalesce(F.get(unmatched, 0), F.array_size(pieces))), "<")
 
-        return let(self._pieces(rest), content)
+        def content(start: Column) -> Column:
+            rest = _first_match(fragment, f"{lead}(.*)")
+            return F.when(start.endswith("<"), let(self._pieces(rest), counted)).otherwise(start)
+
+        return let(_first_match(fragment, lead + self._start_of_content), content)
 
     def occurs_in(self, fragment: ColumnOrName) -> Column:
         """Whether the fragment has such an element."""
@@ -193,15 +211,19 @@ class Element:
                 elements = F.filter(elements, lambda element: pieces[element["tag"]].rlike(wanted))
             return F.transform(elements, content)
 
-        return let(self._pieces(fragment), contents)
+        def completed(starts: Column) -> Column:
+            is_nested = F.exists(starts, lambda start: start.endswith("<"))
+            return F.when(is_nested, let(self._pieces(fragment), contents)).otherwise(starts)
+
+        return let(F.regexp_extract_all(fragment, F.lit(f"(?i){self._opening}{self._start_of_content}"), 1), completed)
 
     def first(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element; null if there is none."""
-        return self._up_to_end(_first_match(fragment, f".*?{self._opening}(.*)"))
+        return self._content_after(f".*?{self._opening}", fragment)
 
     def first_or_whole(self, fragment: ColumnOrName) -> Column:
         """The content of the first such element, or the whole fragment if there is none."""
-        return self._up_to_end(_first_match(fragment, f"(?:.*?{self._opening})?(.*)"))
+        return self._content_after(f"(?:.*?{self._opening})?", fragment)
 
 
 def _tag_numbers(pieces: Column, closing: bool) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellsift.functions import let
 from bellsift.functions.cells import has_wrong_width, header_places, named_cells
 from bellsift.functions.dates import file_stamp, market_date, month_label
 from bellsift.functions.html import Element, text_of, tidy, trimmed_text_of
@@ -33,12 +34,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     The verdict is `no_table`, `missing_header`, `bad_width` or `ok`.
     """
-    tables = compute_once(spread_for_parsing(pages), table=_SUMMARY_TABLE.first(tidy("html")))
-    header_row = Element("tr").first(Element("thead").first("table"))
+    tables = compute_once(spread_for_parsing(pages), table=let(tidy("html"), _SUMMARY_TABLE.first))
+    header_row = let(Element("thead").first("table"), Element("tr").first)
     read = compute_once(
         tables,
-        headers=F.transform(Element("th").every(header_row), _header_text),
-        rows=F.transform(Element("tr").every(Element("tbody").first("table")), _row_cells),
+        headers=F.transform(let(header_row, Element("th").every), _header_text),
+        rows=F.transform(let(Element("tbody").first("table"), Element("tr").every), _row_cells),
     )
     missing = F.array_except(text_array(HEADERS), "headers")
     verdict = (
@@ -84,7 +85,7 @@ def calendar_check(pages: DataFrame) -> DataFrame:
 
     A picker left on another month means that the page holds the right day of the wrong month.
     """
-    shown = squeeze_white_space(text_of(_CALENDAR.first(tidy("html"))))
+    shown = squeeze_white_space(text_of(let(tidy("html"), _CALENDAR.first)))
     labelled = spread_for_parsing(pages).select(
         "page_id",
         market_date("fetched_at").alias("local_date"),
