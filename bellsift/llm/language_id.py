@@ -152,7 +152,7 @@ class LanguageModel:
 
         @F.arrow_udf(_VERDICT)
         def label_spans(texts: pa.Array) -> pa.Array:
-            verdicts = [self.judge(texts[block], switch_penalty) for block in text_blocks(texts, limit)]
+            verdicts = [self._verdicts(texts[block], switch_penalty) for block in text_blocks(texts, limit)]
             return pa.concat_arrays(verdicts)
 
         return label_spans(text.cast("string"))
@@ -165,7 +165,7 @@ class LanguageModel:
         best = np.where(is_candidate, scores, -np.inf).max(axis=0)
         return np.where(is_candidate, np.maximum(scores - best, -MAX_WORD_EVIDENCE), -np.inf)
 
-    def judge(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
+    def _verdicts(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         """The verdicts on one block of texts."""
         rows, names = len(texts), pa.array([*self.languages, UNDETERMINED])
         words = _words(texts if self.languages else pa.nulls(rows))
