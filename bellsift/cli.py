@@ -18,7 +18,7 @@ from bellsift.plans.catalog import named_queries
 from bellsift.runtime.session import build_session
 from bellsift.screens.history import History
 from bellsift.sources.prints import LOT_5000, size_filter
-from bellsift.sources.tables import read_table, read_table_at
+from bellsift.sources.tables import read_table, read_table_at, table_path
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
@@ -111,7 +111,7 @@ def load(options: argparse.Namespace) -> None:
         case "served-trades":
             ServedTrades(spark, options.output).load_new(read_table(spark, options.input, "feed_pages"))
         case "current-trades":
-            CurrentTrades(spark, options.output).load_new(read_table(spark, options.input, "trade_prints"))
+            CurrentTrades(spark, options.output).load_new(table_path(options.input, "trade_prints"))
 
 
 def stream(options: argparse.Namespace) -> None:

@@ -13,7 +13,7 @@ from bellsift.sources import exchange, feed, grid, quotes
 from bellsift.sources.prints import valid_prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
-from bellsift.storage.landed_files import file_id, new_files
+from bellsift.storage.landed_files import FileLog
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable, GrowingTable
 
@@ -127,13 +127,11 @@ class CurrentTrades:
         )
         self.table = DatedTable(spark, f"{output_dir}/current_trades", f"{schema}, copies bigint")
         self.used_prints = GrowingTable(spark, f"{output_dir}/used_prints", schema)
-        self.loaded_files = Ledger(spark, f"{output_dir}/loaded_print_files", "file_id string")
+        self.loaded_files = FileLog(spark, f"{output_dir}/loaded_print_files")
 
-    def load_new(self, landed: DataFrame) -> None:
-        """Merge those files of a landed table that no earlier call has. Without such files nothing changes."""
-        if files := new_files(landed, self.loaded_files.read()):
-            self.upsert(landed.where(file_id().isin(files)))
-            self.loaded_files.record(*zip(files))
+    def load_new(self, landed_path: str) -> None:
+        """Merge those files of the landed prints that no earlier call has. Without such files nothing changes."""
+        self.loaded_files.take_new(landed_path, "trade_prints", self.upsert)
 
     def upsert(self, raw_prints: DataFrame, load_id: str | None = None) -> None:
         """Merge a load. Loads may overlap and come in any order; one whose id was applied is passed over."""
@@ -142,9 +140,10 @@ class CurrentTrades:
 
         def revise(stored: DataFrame) -> DataFrame:
             latest = F.max_by(F.struct("row_id", "symbol", "price", "lot", "is_buy"), "row_id")
-            prints = self.used_prints.read_matching(arrivals, ["trade_number"]).groupBy(*self.key)
+            touched = arrivals.select(*self.key).distinct()
+            prints = self.used_prints.read_matching(touched, ["trade_number"]).groupBy(*self.key)
             changed = prints.agg(latest.alias("latest"), F.count("*").alias("copies")).select("*", "latest.*")
-            return stack([lookup(stored, changed, self.key, "left_anti"), changed])
+            return stack([stored.join(touched, list(self.key), "left_anti"), changed])
 
         self.used_prints.insert_missing(arrivals, ["row_id"])
         self.table.merge(distinct_dates(arrivals), revise, load_id)

@@ -37,7 +37,6 @@ from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.screens import accumulation, enrichment, nonreg, trades
 from bellsift.screens.lists import numbered, tally_reports
 from bellsift.sources import exchange, feed, grid, prints, quotes
-from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import (
     CUMULATIVE_CELLS,
     DAILY_CELLS,
@@ -48,6 +47,7 @@ from bellsift.sources.tables import (
     text_columns,
 )
 from bellsift.storage.page_dates import PageDates
+from bellsift.storage.quarantine import Quarantine
 from bellsift.storage.tables import DatedTable
 
 COUNTS_SCHEMA = "run_date date, stage string, row_count bigint"
@@ -72,14 +72,18 @@ class Run:
     file_listing: str | None = None
     size: prints.SizeFilter = prints.LOT_5000
 
+    def path_of(self, name: str) -> str:
+        """Where a landed table lies."""
+        return self.table_paths.get(name, table_path(self.input_dir, name))
+
     def landed(self, name: str) -> DataFrame:
         """A landed table, read with its declared schema."""
-        return read_table_at(self.spark, self.table_paths.get(name, table_path(self.input_dir, name)), name)
+        return read_table_at(self.spark, self.path_of(name), name)
 
 
 @dataclass(frozen=True)
 class Screening:
-    """What a screener made of its pages, before the detail lookup. Of the pages, only `run_date` is used."""
+    """What a screener made of its pages, before the detail lookup."""
 
     pages: DataFrame
     accepted_pages: DataFrame
@@ -112,24 +116,24 @@ class Screener(ABC):
         )
         return DatedTable(self.run.spark, f"{self.run.output_dir}/reports/{report}", schema)
 
-    def _share_of(self, table: str, schema: str) -> DatedTable:
-        return DatedTable(self.run.spark, f"{self.run.output_dir}/{table}/screener={self.name}", schema)
+    def _share_of(self, table: str) -> str:
+        return f"{self.run.output_dir}/{table}/screener={self.name}"
 
     def outbox(self) -> DatedTable:
         """This screener's part of the outbox."""
-        return self._share_of("outbox", OUTBOX_SCHEMA)
+        return DatedTable(self.run.spark, self._share_of("outbox"), OUTBOX_SCHEMA)
 
     def missing_files(self) -> DatedTable:
         """This screener's part of the missing files."""
-        return self._share_of("missing_files", MISSING_FILES_SCHEMA)
+        return DatedTable(self.run.spark, self._share_of("missing_files"), MISSING_FILES_SCHEMA)
 
-    def quarantine(self) -> DatedTable:
+    def quarantine(self) -> Quarantine:
         """This screener's part of the quarantine."""
-        return self._share_of("quarantine", QUARANTINE_SCHEMA)
+        return Quarantine(self.run.spark, self._share_of("quarantine"))
 
     def stage_counts(self) -> DatedTable:
         """This screener's part of the stage counts."""
-        return self._share_of("stage_counts", COUNTS_SCHEMA)
+        return DatedTable(self.run.spark, self._share_of("stage_counts"), COUNTS_SCHEMA)
 
     def stored_reports(self) -> DataFrame:
         """The rows of all this screener's report tables."""
@@ -145,11 +149,8 @@ class Screener(ABC):
 
     def _store(self, screening: Screening) -> None:
         spark, listing = self.run.spark, self.run.file_listing
-        page_dates, dates, picks = side_by_side(
-            spark,
-            lambda: [day for day in distinct_dates(screening.pages) if day in self.run.dates],
-            lambda: distinct_dates(screening.accepted_pages),
-            lambda: materialize(screening.picks),
+        dates, picks = side_by_side(
+            spark, lambda: distinct_dates(screening.accepted_pages), lambda: materialize(screening.picks)
         )
         checked = enrichment.with_latest_detail(picks, self.run.landed("detail_pages"))
         lists = materialize(numbered(enrichment.confirmed(checked), *StructType.fromDDL(self.figures_schema).names))
@@ -166,11 +167,11 @@ class Screener(ABC):
             self.outbox().replace(with_found_files(messages, matched), dates)
 
         def store_rejects() -> None:
-            self.quarantine().replace(stack([*screening.rejects, enrichment.failed_lookups(checked)]), page_dates)
+            self.quarantine().refresh(stack([*screening.rejects, enrichment.failed_lookups(checked)]), screening.pages)
 
         def store_counts() -> None:
             tallies = [*screening.tallies, tally(picks, picked=True), tally_reports(lists, self.reports)]
-            self.stage_counts().replace(stage_counts(*tallies), page_dates)
+            self.stage_counts().replace(stage_counts(*tallies))
 
         store_reports = (partial(store_report, report) for report in self.reports)
         side_by_side(spark, *store_reports, store_messages, store_rejects, store_counts)
@@ -188,7 +189,8 @@ class AccumulationScreener(Screener):
         landed, dates = self.run.landed("screener_pages"), self.run.dates
         if dates == DateRange():
             return materialize(grid.parse_pages(landed))
-        page_ids = PageDates(self.run.spark, f"{self.run.output_dir}/page_dates").page_ids(landed, dates)
+        index = PageDates(self.run.spark, f"{self.run.output_dir}/page_dates")
+        page_ids = index.page_ids(self.run.path_of("screener_pages"), dates)
         return work_on_ids(landed, page_ids, partial(grid.parse_pages, dates=dates))
 
     def screen(self) -> Screening:
@@ -197,7 +199,7 @@ class AccumulationScreener(Screener):
         rows = grid.page_rows(pages)
         listings = materialize(accumulation.first_listings(rows, order=PAGE_ORDER))
         return Screening(
-            pages=grid.filing_dates(pages),
+            pages=pages,
             accepted_pages=pages.where(is_accepted),
             picks=accumulation.picks(listings),
             rejects=[grid.rejected_pages(pages), accumulation.unreadable_prices(listings)],

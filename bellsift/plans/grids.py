@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from bellsift.analytics.audits import view_coverage
 from bellsift.analytics.picks import announcements
 from bellsift.functions.links import chart_paths, detail_link
-from bellsift.operators.calendar import distinct_dates
 from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens import accumulation, enrichment
 from bellsift.screens.lists import numbered
-from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import CUMULATIVE_CELLS, DAILY_CELLS, FLAG_CELLS, read_table
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.quarantine import Quarantine
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +59,8 @@ def shortlist_detail_enrichment(spark: SparkSession, data_dir: str, output_dir:
     """Past daily picks with the detail page known on their day and their chart files. The rest are quarantined."""
     lists = numbered(accumulation.daily_picks(_rows(spark, data_dir)))
     checked = materialize(enrichment.with_detail_of_the_day(lists, read_table(spark, data_dir, "detail_pages")))
-    quarantine = DatedTable(spark, f"{output_folder(spark, output_dir, 'picks')}/picks_quarantine", QUARANTINE_SCHEMA)
-    quarantine.replace(enrichment.failed_lookups(checked), distinct_dates(_rows(spark, data_dir)))
+    quarantine = Quarantine(spark, f"{output_folder(spark, output_dir, 'picks')}/picks_quarantine")
+    quarantine.refresh(enrichment.failed_lookups(checked), _rows(spark, data_dir))
     return enrichment.confirmed(checked).select(
         "run_date", "symbol", "list_pos", "page_id", "has_balance_chart", chart_paths().alias("attachments")
     )

@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.analytics.feed import field_census, filter_compliance, walk_drains
-from bellsift.operators.calendar import distinct_dates
 from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.sources import detail, exchange, feed, grid
-from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import read_table
-from bellsift.storage.tables import DatedTable
+from bellsift.storage.quarantine import Quarantine
 
 
 def _set_aside(rejects: DataFrame, pages: DataFrame, output_dir: str | None, name: str) -> None:
-    """Make the rejects all that the table `name` holds for the dates of the pages."""
     spark = rejects.sparkSession
-    table = DatedTable(spark, f"{output_folder(spark, output_dir, name)}/{name}", QUARANTINE_SCHEMA)
-    table.replace(rejects, distinct_dates(pages))
+    Quarantine(spark, f"{output_folder(spark, output_dir, name)}/{name}").refresh(rejects, pages)
 
 
 def screener_grid_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of the saved grid pages as named cells, with date and view. Rejected pages are quarantined."""
     pages = materialize(grid.parse_pages(read_table(spark, data_dir, "screener_pages")))
-    _set_aside(grid.rejected_pages(pages), grid.filing_dates(pages), output_dir, "screener_pages_quarantine")
+    _set_aside(grid.rejected_pages(pages), pages, output_dir, "screener_pages_quarantine")
     return grid.page_rows(pages)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellsift.functions import let
 from bellsift.functions.cells import has_wrong_width, header_places, named_cells
 from bellsift.functions.dates import DateRange, bracketed_date, market_date
 from bellsift.functions.html import Element, attribute_of, text_of, tidy, trimmed_text_of
@@ -24,7 +25,7 @@ def dated_pages(pages: DataFrame) -> DataFrame:
     The session shows only in the title, and a page may be saved long after it.
     """
     tidied = compute_once(spread_for_parsing(pages), markup=tidy("html")).drop("html")
-    titled = compute_once(tidied, label_text=text_of(Element("label").first(_SUMMARY.first("markup"))))
+    titled = compute_once(tidied, label_text=text_of(let(_SUMMARY.first("markup"), Element("label").first)))
     return titled.withColumns({"run_date": bracketed_date("label_text"), "fetch_date": market_date("fetched_at")})
 
 
@@ -35,7 +36,7 @@ def _column_name(header_tag: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    value = Element("p").first_or_whole(F.coalesce(_CELL_VALUE.first(cell), F.lit("")))
+    value = let(F.coalesce(_CELL_VALUE.first(cell), F.lit("")), Element("p").first_or_whole)
     return F.replace(trimmed_text_of(value), F.lit(_WATCHLIST_STAR))
 
 
@@ -68,11 +69,6 @@ def parse_pages(pages: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
     return read.select("page_id", *dating, *VIEW_COLUMNS, "headers", "rows", verdict.alias("verdict"))
 
 
-def filing_dates(parsed: DataFrame) -> DataFrame:
-    """Each `run_date` that the pages are filed under, or were while they lacked their title."""
-    return parsed.select(F.explode(F.array("run_date", "fetch_date")).alias("run_date"))
-
-
 def page_rows(parsed: DataFrame) -> DataFrame:
     """The data rows of the accepted pages with their cells by name, without blank rows and repeats.
 

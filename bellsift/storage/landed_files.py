@@ -1,20 +1,35 @@
 """Telling the files of a landed table apart, so that a run reads only those that are new to it."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellsift.runtime.workspace import materialize
+from bellsift.sources.tables import read_table_at
+from bellsift.storage.tables import add_edition, next_edition, read_or_empty
 
-def file_id() -> Column:
-    """Names the file that a row was read from. A file that is written anew gets another name."""
-    changed = F.unix_micros("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file_id")
 
+class FileLog:
+    """The record of the files that a job has taken in. A file that is written anew counts as another."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
 
-def file_ids(landed: DataFrame) -> DataFrame:
-    """The `file_id` of each file that has rows. No column is read."""
-    return landed.select(file_id()).distinct()
+    def take_new(self, landed_path: str, table: str, load: Callable[[DataFrame], None]) -> None:
+        """Hand the rows of the new files to `load`, if there are any. Old files are listed, but never opened.
 
+        Files are recorded after they are loaded, so after a stop `load` may get some of them again.
+        """
+        listed = self.spark.read.format("binaryFile").load(landed_path).select(_file_id())
+        fresh = materialize(listed.join(read_or_empty(self.spark, self.path, listed.schema), "file_id", "left_anti"))
+        # These are no more names than Spark itself holds to plan a scan of the table.
+        if names := [name for (name,) in fresh.collect()]:
+            load(read_table_at(self.spark, landed_path, table).where(_file_id().isin(names)))
+            add_edition(fresh, self.path, next_edition(self.spark, self.path))
 
-def new_files(landed: DataFrame, known: DataFrame) -> list[str]:
-    """The ids of the files that aren't `known`. They are no more than Spark has listed to read the table."""
-    return sorted(name for (name,) in file_ids(landed).join(known, "file_id", "left_anti").collect())
+
+def _file_id() -> Column:
+    changed = F.unix_micros("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file_id")

@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from bellsift.functions.dates import DateRange
 from bellsift.sources import grid
-from bellsift.storage.landed_files import file_id, new_files
-from bellsift.storage.ledger import Ledger
+from bellsift.storage.landed_files import FileLog
 from bellsift.storage.tables import GrowingTable
 
 
 class PageDates:
-    """Each landed file is read for its dates once. After that, a run for one day opens only that day's pages."""
+    """Each landed file is read for its dates once. After that, a run for one day parses only that day's pages."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.pages = GrowingTable(spark, f"{path}/pages", "run_date date, page_id bigint")
-        self.files = Ledger(spark, f"{path}/files", "file_id string")
+        self.files = FileLog(spark, f"{path}/files")
 
-    def page_ids(self, landed: DataFrame, dates: DateRange) -> DataFrame:
+    def page_ids(self, landed_path: str, dates: DateRange) -> DataFrame:
         """Index the new files, and return every `page_id` that has been seen with one of these dates."""
-        if fresh := new_files(landed, self.files.read()):
-            dated = grid.dated_pages(landed.where(file_id().isin(fresh)))
-            filed = dated.withColumn("run_date", F.coalesce("run_date", "fetch_date"))
-            self.pages.append_batch(filed, str(uuid.uuid4()))
-            self.files.record(*zip(fresh))
+        self.files.take_new(landed_path, "screener_pages", self._index)
         return self.pages.read().where(dates.holds()).select("page_id")
+
+    def _index(self, pages: DataFrame) -> None:
+        filed = grid.dated_pages(pages).withColumn("run_date", F.coalesce("run_date", "fetch_date"))
+        self.pages.append_batch(filed, str(uuid.uuid4()))

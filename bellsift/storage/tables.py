@@ -116,13 +116,13 @@ class _Table(ABC):
         self._publish_staged()
 
     def _publish_staged(self) -> None:
-        """Put whatever is fully staged in place, unless that has been done."""
-        for mark in () if self._folder.has(f"{_STAGED}/{_PUBLISHED_MARK}") else self._marks(_LOAD_MARK):
+        """Put the staged rows in place if they bear a load's mark, which says that they are whole and still due."""
+        for load in self._marks(_LOAD_MARK):
             staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_STAGED}")
             self._put_in_place(staged, list(map(date.fromisoformat, self._marks(_DATE_MARK))))
-            if mark:
-                self._folder.mark(f"{_APPLIED}/{_LOAD_MARK}{mark}")
-            self._folder.mark(f"{_STAGED}/{_PUBLISHED_MARK}")
+            if load:
+                self._folder.mark(f"{_APPLIED}/{_LOAD_MARK}{load}")
+            self._folder.move(f"{_STAGED}/{_LOAD_MARK}{load}", f"{_STAGED}/{_PUBLISHED_MARK}")
 
     def _marks(self, kind: str) -> list[str]:
         return [name.removeprefix(kind) for name in self._folder.names(_STAGED, f"{kind}*")]
