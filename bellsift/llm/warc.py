@@ -64,11 +64,12 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, archive_byte
     spark = pages.sparkSession
     archives = (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // archive_bytes + 1
     members = pages.select(
-        F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"),
+        F.pmod(F.xxhash64("page_id"), F.lit(archives)).cast("int").alias("archive"),
         "page_id",
         _member_without_last_byte(_resource_record(captured_at)).cast("string").alias("value"),
     )
-    ordered = members.repartition("archive").sortWithinPartitions("archive", "page_id", "value").drop("page_id")
+    one_per_task = members.repartitionById(archives, "archive")
+    ordered = one_per_task.sortWithinPartitions("archive", "page_id", "value").drop("page_id")
     target, staging = Folder(spark, folder), TemporaryFolder(spark, folder)
     try:
         # Spark's text writer passes bytes through, and its line separator puts back each member's last one.
