@@ -38,7 +38,6 @@ from bellsift.operators.frames import stack
 
 SEED_BYTES = 32
 _SHARD_BYTES = 1 << 18
-_FETCH_BYTES = 1 << 19
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 _FRAGMENTS = "anchor bigint, doc_id bigint, first int, bytes binary"
@@ -97,14 +96,15 @@ def _repeats_by_shard(texts: DataFrame, stretches: DataFrame, min_length: int) -
 
 def _fetch(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each stretch."""
-    for chunk in chunks(batches, _FETCH_BYTES):
+    for chunk in chunks(batches):
         data, bounds = text_bytes(chunk["text"])
         text, anchor, first, count = flat_fields(chunk["stretches"], "anchor", "first", "count")
         sizes = count + min_length - 1
         sizes[first + sizes > np.diff(bounds)[text]] = 0
-        fragments = binary_array(data[spread(bounds[text] + first, sizes)[1]], bounds_of(sizes))
-        doc_id = chunk["doc_id"].take(text)
-        yield pa.record_batch({"anchor": anchor, "doc_id": doc_id, "first": first, "bytes": fragments})
+        places = pa.record_batch({"anchor": anchor, "doc_id": chunk["doc_id"].take(text), "first": first})
+        for lot in blocks(sizes, _SHARD_BYTES):
+            _, offsets = spread(bounds[text[lot]] + first[lot], sizes[lot])
+            yield places[lot].append_column("bytes", binary_array(data[offsets], bounds_of(sizes[lot])))
 
 
 def _search(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
