@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.llm.arrays import chunks, differs_from_previous, digests, flat_fields, merge_ranges, owners, spread
+from bellsift.llm.arrays import (
+    blocks,
+    chunks,
+    differs_from_previous,
+    digests,
+    flat_fields,
+    merge_ranges,
+    owners,
+    spread,
+)
 from bellsift.llm.corpus import join_by_id, temporary_table
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize
@@ -80,8 +89,8 @@ class Windows:
             whole, piece = spread(0, np.maximum(-((starts - stops) // longest), 0))
             starts = starts[whole] + piece * longest
             counts = np.minimum(stops[whole] - starts, longest)
-            batch = self._batch(chunk, tokens, bounds, anchors[owners(changes, starts)], text[whole], starts, counts)
-            yield batch.append_column("periodic", self._periodic(tokens, starts, counts))
+            rows = self._rows(chunk["doc_id"], tokens, bounds, anchors[owners(changes, starts)], starts, counts)
+            yield rows.append_column("periodic", self._periodic(tokens, starts, counts))
 
     def _periodic(self, tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Whether the part that all windows of a stretch have recurs in it, as it must if two of them are equal."""
@@ -96,15 +105,25 @@ class Windows:
         for chunk in chunks(batches):
             tokens, bounds = self.tokenize(chunk["text"])
             text, anchors, first, count = flat_fields(chunk["stretches"], "anchor", "first", "count")
-            fits = first + count + self.size - 1 <= np.diff(bounds)[text]
-            whole, starts = spread(bounds[text] + first, count * fits)
-            yield self._batch(chunk, tokens, bounds, anchors[whole], text[whole], starts, np.ones_like(starts))
-
-    def _batch(self, chunk, tokens, bounds, anchors, text, starts, counts) -> pa.RecordBatch:
+            count = count * (first + count + self.size - 1 <= np.diff(bounds)[text])
+            for lot in blocks(count, _BLOCK_WINDOWS):
+                whole, starts = spread(bounds[text[lot]] + first[lot], count[lot])
+                yield self._rows(chunk["doc_id"], tokens, bounds, anchors[lot][whole], starts, np.ones_like(starts))
+
+    def _rows(
+        self,
+        doc_ids: pa.Array,
+        tokens: np.ndarray,
+        bounds: np.ndarray,
+        anchors: np.ndarray,
+        starts: np.ndarray,
+        counts: np.ndarray,
+    ) -> pa.RecordBatch:
+        text = owners(bounds, starts)
         columns = {
             "anchor": anchors,
             "context": digests(tokens, starts, starts + counts + self.size - 1).view(np.int64),
-            "doc_id": chunk["doc_id"].take(text),
+            "doc_id": doc_ids.take(text),
             "first": (starts - bounds[text]).astype(np.int32),
             "count": counts.astype(np.int32),
         }
