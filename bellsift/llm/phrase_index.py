@@ -148,7 +148,9 @@ class _Segment:
                 fits = start >= skipped
                 yield self._intersect(phrases, rarest_first, phrase[fits], start[fits] - skipped, slop)
 
-    def _intersect(self, phrases, rarest_first, phrase, start, slop: int) -> tuple[np.ndarray, ...]:
+    def _intersect(
+        self, phrases: np.ndarray, rarest_first: np.ndarray, phrase: np.ndarray, start: np.ndarray, slop: int
+    ) -> tuple[np.ndarray, ...]:
         """Hold candidate starts against the other terms' lists, rarest first, then walk the survivors in order."""
         for offsets in rarest_first.T[1:]:
             offset = offsets[phrase]

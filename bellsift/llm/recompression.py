@@ -29,7 +29,9 @@ class Symbols(NamedTuple):
     needs_to: np.ndarray
 
 
-def _grouped(old: Symbols, starts: np.ndarray, stops: np.ndarray, looks_left, looks_right) -> Symbols:
+def _grouped(
+    old: Symbols, starts: np.ndarray, stops: np.ndarray, looks_left: np.ndarray | bool, looks_right: np.ndarray | bool
+) -> Symbols:
     """One symbol for each range of old ones. It needs what they need, and what a neighbour it looked at needs."""
     needs_from = np.append(-_FAR, old.needs_from)[starts + 1 - looks_left]
     needs_to = np.append(old.needs_to, _FAR)[stops - 1 + looks_right]
