@@ -4,15 +4,13 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellsift.functions import ColumnOrName, as_column
+from bellsift.functions import ColumnOrName, any_of, as_column
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.sizing import cluster_for_write
 
@@ -95,11 +93,11 @@ class _Table(ABC):
         """
         lead = as_column(key[0])
         ranges = rows.groupBy("run_date").agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).collect()
-        in_range = (
+        in_range = [
             (F.col("run_date") == day) & (lead.between(lowest, highest) | (lead.isNull() & has_null))
             for day, lowest, highest, has_null in ranges
-        )
-        near = self.read([day for day, *_ in ranges]).where(reduce(or_, in_range, F.lit(False)))
+        ]
+        near = self.read([day for day, *_ in ranges]).where(any_of(in_range))
         identity = F.struct("run_date", *key)
         return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
 

@@ -128,6 +128,11 @@ def test_the_range_of_a_batchs_keys_reaches_the_scan(growing, rows):
     assert "GreaterThanOrEqual(symbol,B), LessThanOrEqual(symbol,C)" in scan.metadata().apply("PushedFilters")
 
 
+def test_rows_of_years_of_dates_can_be_matched_at_once(growing, rows):
+    years = rows(*((offset, "B", 0) for offset in range(1500)))
+    assert tuples(growing.read_matching(years, ["symbol"])) == tuples(rows((1, "B", 2)))
+
+
 def test_a_ledger_keeps_every_entry(spark, output_dir):
     ledger = Ledger(spark, output_dir, "run_date date, note string")
     assert ledger.read().isEmpty()
