@@ -127,9 +127,9 @@ def locate_corruption(trees: Mapping[str, DataFrame]) -> DataFrame:
     * `disputed`: replicas differ and no version has a majority, in which case each is listed.
 
     Unreadable copies have no vote, so two replicas are enough to blame a broken one. `repair_from` names
-    a replica with the majority's record, which also gives the URI of a lost one. Bytes that were inserted
-    or cut out move all later records of that archive, and so all of those are listed. Equal replicas,
-    empty ones included, give no row.
+    a replica with the majority's record, which also gives the URI and whole length of a lost or cut-off
+    one. Bytes that were inserted or cut out move all later records of that archive, and so all of those
+    are listed. Equal replicas, empty ones included, give no row.
     """
     *_, (_, leaves) = differing_nodes(trees)
     places = leaves.select("archive", "offset").distinct().withColumn("replica", F.explode(F.lit(list(trees))))
@@ -154,7 +154,7 @@ def locate_corruption(trees: Mapping[str, DataFrame]) -> DataFrame:
         "replica",
         "archive",
         "offset",
-        F.coalesce("length", "sound.length").alias("length"),
+        F.greatest("length", "sound.length").alias("length"),
         F.coalesce("target_uri", "sound.target_uri").alias("target_uri"),
         verdict.alias("verdict"),
         F.when(F.col("sound.exists"), F.col("sound.replica")).alias("repair_from"),

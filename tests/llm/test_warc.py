@@ -72,6 +72,7 @@ def test_damage_is_located_and_blamed_by_majority(trees):
     expected += [("three", "b", 580_000, "unreadable"), ("three", "b", 590_000, "missing")]
     expected += [("three", "c", offset, "missing") for offset in range(0, 600_000, 10_000)]
     assert rows_of(found, *FINDING) == Counter(expected)
+    assert set(rows_of(found, "length")) == {(10_000,)}
     lost = found.where("archive = 'b' AND verdict = 'missing'").first()
     assert (lost.length, lost.target_uri, lost.repair_from) == (10_000, "http://site.example/0159", "one")
 
