@@ -16,16 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.llm.arrays import (
-    CHUNK_BYTES,
-    bounds_of,
-    chunks,
-    differs_from_previous,
-    owners,
-    struct_lists,
-    text_blocks,
-)
+from bellsift.llm.arrays import bounds_of, chunks, differs_from_previous, owners, struct_lists, text_blocks
 from bellsift.llm.corpus import texts_of
+from bellsift.llm.viterbi import best_paths
 
 UNDETERMINED = "und"
 
@@ -56,6 +49,8 @@ _TRIGRAM_BITS = 16
 _TRIGRAMS = 1 << _TRIGRAM_BITS
 _FEATURES = _TRIGRAMS + _OTHER_SCRIPT + 1
 _UNSEEN_SHARE = 0.01
+# A task works on so much text at once, and on less if text times languages would exceed the second bound.
+_BLOCK_BYTES = 512 << 10
 _SCORED_BYTES = 32 << 20
 
 _VERDICT = "lang_pred string, score double, spans array<struct<lang: string, start: bigint, end: bigint>>"
@@ -96,29 +91,6 @@ def _words(texts: pa.Array) -> _Words:
     return _Words(text, start - bounds[text], stop - bounds[text], script[start], trigrams[script[1:-1] > 0])
 
 
-def best_paths(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
-    """The labels with the highest total score, less the penalty for each change, by the Viterbi algorithm.
-
-    `scores` has a row for each label and a column for each word of texts of these sizes. All texts
-    advance together, the longest ones last.
-    """
-    longest_first = np.argsort(-sizes)
-    firsts = bounds_of(sizes)[longest_first]
-    going = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max(initial=0))).tolist()
-    totals = scores.copy()
-    for step in range(1, len(going)):
-        words = firsts[: going[step]] + step
-        before = totals.take(words - 1, axis=1)
-        totals[:, words] += np.maximum(before - before.max(axis=0), -penalty)
-    labels = totals.argmax(axis=0)
-    is_worth_keeping = totals - totals.max(axis=0) >= -penalty
-    for step in range(len(going) - 1, 0, -1):
-        words = firsts[: going[step]] + (step - 1)
-        following = labels[words + 1]
-        labels[words] = np.where(is_worth_keeping[following, words], following, labels[words])
-    return labels
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """For each language the log probability of every hashed trigram, 256 KB, and the scripts it `writes`."""
@@ -148,7 +120,7 @@ class LanguageModel:
 
     def verdict(self, text: Column, switch_penalty: float = SWITCH_PENALTY) -> Column:
         """The struct of `lang_pred`, `score` and `spans` that `identify_languages` describes."""
-        limit = min(2 * CHUNK_BYTES, _SCORED_BYTES // max(len(self.languages), 1))
+        limit = min(_BLOCK_BYTES, _SCORED_BYTES // max(len(self.languages), 1))
 
         @F.arrow_udf(_VERDICT)
         def label_spans(texts: pa.Array) -> pa.Array:

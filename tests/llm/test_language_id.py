@@ -1,12 +1,9 @@
-from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from bellsift.llm.language_id import LanguageModel, best_paths, drop_unidentified, identify_languages
+from bellsift.llm.language_id import LanguageModel, drop_unidentified, identify_languages
 from bellsift.llm.queries import language_labels
 
 # Sentences made up for the tests.
@@ -24,21 +21,6 @@ def model(documents):
     return LanguageModel.fit(documents(TRAINING))
 
 
-@settings(max_examples=50, deadline=None, database=None)
-@given(st.lists(st.integers(0, 5), min_size=1, max_size=4), st.integers(0, 1000), st.sampled_from([0.0, 0.7, 5.0]))
-def test_no_labelling_beats_the_best_path(sizes, seed, penalty):
-    def worth(columns, labels):
-        changes = sum(one != other for one, other in pairwise(labels))
-        return sum(column[label] for column, label in zip(columns.T, labels)) - penalty * changes
-
-    scores = np.random.default_rng(seed).normal(size=(3, sum(sizes)))
-    scores[1:][scores[1:] < -1] = -np.inf
-    cuts = np.cumsum(sizes)[:-1]
-    for columns, labels in zip(np.hsplit(scores, cuts), np.split(best_paths(scores, np.array(sizes), penalty), cuts)):
-        best = max(worth(columns, other) for other in product(range(3), repeat=len(labels)))
-        assert worth(columns, labels) == pytest.approx(best)
-
-
 def test_mixed_text_is_labelled_span_by_span(documents, model):
     text = "😀 {en} {en}. «{ru}» {de}!\n{zh}".format(**SENTENCES)
     verdict = identify_languages(documents([(1, text)]), model).first()
