@@ -13,12 +13,13 @@ it can be built where its replica lies, and an old tree can stand in for a repli
 from collections.abc import Iterator, Mapping
 from hashlib import sha256
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bellsift.llm.warc import as_batches, each_file, extents
+from bellsift.llm.warc import PIECE_COLUMNS, Extent, as_batches, each_file, extents
 from bellsift.operators.frames import stack
 from bellsift.runtime.workspace import materialize
 
@@ -29,6 +30,7 @@ _SHELF_DIGITS = 3
 
 _NODES = pa.schema(
     {
+        "level": pa.int32(),
         "node": pa.string(),
         "parent": pa.string(),
         "digest": pa.binary(),
@@ -37,30 +39,43 @@ _NODES = pa.schema(
         "length": pa.int64(),
         "is_readable": pa.bool_(),
         "target_uri": pa.string(),
-        "level": pa.int32(),
     }
 )
 _TREE = (
-    "node string, parent string, digest binary, archive string, offset bigint, length bigint, "
-    "is_readable boolean, target_uri string, level int"
+    "level int, node string, parent string, digest binary, archive string, offset bigint, length bigint, "
+    "is_readable boolean, target_uri string"
 )
 
 
-def build_tree(files: DataFrame, path: str) -> DataFrame:
-    """Hash a replica's files (`archive`, `content`) into a tree at a path that is still free, and return it.
+class _Node(NamedTuple):
+    """A row of a tree. Only records have the last three fields."""
+
+    level: int
+    node: str
+    parent: str
+    digest: bytes
+    archive: str
+    offset: int
+    length: int | None = None
+    is_readable: bool | None = None
+    target_uri: str | None = None
+
+
+def build_tree(pieces: DataFrame, path: str) -> DataFrame:
+    """Hash a replica, as `read_archives` gives it, into a tree at a path that is still free, and return it.
 
     A null or empty file is like a missing one, a repeated file counts once and other columns are ignored.
     """
-    nodes = files.select("archive", "content").mapInArrow(lambda batches: as_batches(_nodes(batches), _NODES), _TREE)
+    nodes = pieces.select(*PIECE_COLUMNS).mapInArrow(lambda batches: as_batches(_nodes(batches), _NODES), _TREE)
     nodes.write.partitionBy("level").parquet(path)
     for level, parent in ((SHELF, "root"), (ROOT, None)):
-        children = read_tree(files.sparkSession, path).where(F.col("level") == level - 1)
+        children = read_tree(pieces.sparkSession, path).where(F.col("level") == level - 1)
         entries = F.sort_array(F.collect_set(F.concat_ws(" ", F.hex("digest"), "node")))
         digest = F.unhex(F.sha2(F.concat_ws("\n", F.lit(level), entries), 256))
         nodes = children.groupBy("parent").agg(digest.alias("digest")).withColumnRenamed("parent", "node")
         placed = nodes.withColumns({"parent": F.lit(parent).cast("string"), "level": F.lit(level)})
         placed.write.mode("append").partitionBy("level").parquet(path)
-    return read_tree(files.sparkSession, path)
+    return read_tree(pieces.sparkSession, path)
 
 
 def read_tree(spark: SparkSession, path: str) -> DataFrame:
@@ -68,22 +83,32 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TREE).parquet(path)
 
 
-def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The tree of each archive. A range hashes the offsets and digests of the nodes that start in it, in order."""
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[_Node]:
+    """The tree of each archive, every node after its children."""
     for archive, content in each_file(batches):
-        hashed = []
-        for offset, length, records in extents(content):
-            digest = sha256(bytes([RECORD]) + content[offset : offset + length]).digest()
-            uri = records[0].headers.get("warc-target-uri") if records else None
-            hashed.append((offset, digest))
-            yield *_names(archive, RECORD, offset), digest, archive, offset, length, bool(records), uri, RECORD
-        for level, bits in enumerate(_RANGE_BITS, 1):
-            hashed = [
-                (start, sha256(bytes([level]) + b"".join(at.to_bytes(8) + digest for at, digest in children)).digest())
-                for start, children in groupby(hashed, lambda child, bits=bits: child[0] >> bits << bits)
-            ]
-            for offset, digest in hashed:
-                yield *_names(archive, level, offset), digest, archive, offset, None, None, None, level
+        nodes = (_leaf(archive, extent) for extent in extents(content))
+        for level in range(RECORD + 1, ARCHIVE + 1):
+            nodes = _with_ranges(archive, level, nodes)
+        yield from nodes
+
+
+def _leaf(archive: str, extent: Extent) -> _Node:
+    digest = sha256(bytes([RECORD]) + extent.sha256).digest()
+    uri = extent.records[0].headers.get("warc-target-uri") if extent.records else None
+    names = _names(archive, RECORD, extent.offset)
+    return _Node(RECORD, *names, digest, archive, extent.offset, extent.length, bool(extent.records), uri)
+
+
+def _with_ranges(archive: str, level: int, nodes: Iterator[_Node]) -> Iterator[_Node]:
+    """The nodes and one more level. A range hashes the offsets and digests of its children, in order."""
+    bits = _RANGE_BITS[level - 1]
+    for start, below in groupby(nodes, lambda node: node.offset >> bits << bits):
+        digest = sha256(bytes([level]))
+        for node in below:
+            if node.level == level - 1:
+                digest.update(node.offset.to_bytes(8) + node.digest)
+            yield node
+        yield _Node(level, *_names(archive, level, start), digest.digest(), archive, start)
 
 
 def _names(archive: str, level: int, offset: int) -> tuple[str, str]:

@@ -1,32 +1,40 @@
 """Writing web pages as WARC archives (ISO 28500) and reading them back, damaged ones included.
 
-Archives are handled as a DataFrame of files: the name `archive` and the bytes `content`. A task holds
-whole files, so its memory follows the largest one. Files are read and written by Spark, and may lie
-on any file system that it reaches.
+Archives are handled as a DataFrame of *pieces*: a file's name `archive`, its `size` and some of its bytes
+as `content`. A file's pieces follow each other in one partition, and bytes beyond its size don't count.
+Tasks stream through them, so their memory follows the largest record, not the largest file. Files are
+read and written by Spark, and may lie on any file system that it reaches.
 """
 
 import gzip
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellsift.operators.frames import stack
 from bellsift.runtime.folders import Folder, TemporaryFolder
 
 ARCHIVE_BYTES = 16 << 20
+PIECE_COLUMNS = ("archive", "size", "content")
 
 _GZIP_START = b"\x1f\x8b\x08"
-_ANY_START = re.compile(_GZIP_START + rb"|WARC/1\.")
+_PLAIN_START = b"WARC/1."
+_ANY_START = re.compile(_GZIP_START + b"|" + re.escape(_PLAIN_START))
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]++\r\n)*+)\r\n")
+_UNFINISHED_HEAD = re.compile(rb"(?:[^\r\n]++\r\n)*+[^\r\n]*+\r?")
 _FEED_BYTES = 1 << 13
 _ROWS_AT_ONCE = 1024
+# Under this codec, Spark's text reader neither unpacks a file nor splits it among tasks.
+_RAW_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 _RECORDS = pa.schema(
     {
@@ -51,6 +59,7 @@ class Extent(NamedTuple):
 
     offset: int
     length: int
+    sha256: bytes
     records: list[Record]
 
 
@@ -111,32 +120,49 @@ def _member_without_last_byte(record: Column) -> Column:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.warc` and `.warc.gz` files of a folder, as `archive` and `content`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
+    """The pieces of the `.warc` and `.warc.gz` files of a folder, about one for each record. Don't shuffle them.
+
+    Spark drops a byte order mark that begins a file, which shows as three unreadable bytes at its end.
+    """
+    # The name of this setting differs between Hadoop's plain and shaded builds.
+    extension_setting = getattr(spark._jvm, _RAW_CODEC).OPT_EXTENSION
+
+    def pieces(pattern: str, extension: str, separator: bytes) -> DataFrame:
+        options = {"io.compression.codecs": _RAW_CODEC, extension_setting: extension, "encoding": "ISO-8859-1"}
+        lines = spark.read.options(**options).text(folder, lineSep=separator.decode("latin-1"), pathGlobFilter=pattern)
+        content = F.concat(F.col("value").cast("binary"), F.lit(separator))
+        return lines.select("_metadata.file_name", "_metadata.file_size", content).toDF(*PIECE_COLUMNS)
+
+    return stack([pieces("*.warc", ".warc", _PLAIN_START), pieces("*.warc.gz", ".gz", _GZIP_START)])
 
 
-def read_records(files: DataFrame) -> DataFrame:
+def read_records(pieces: DataFrame) -> DataFrame:
     """Every record with its `archive`, the `offset` and `length` of its extent, its `headers` and `block`.
 
-    Each run of unreadable bytes gives one row with null headers and block. Null content is an empty file.
+    Each run of unreadable bytes gives one row with null headers and block. Other columns are ignored.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for archive, content in each_file(batches):
-            for offset, length, records in extents(content):
+            for offset, length, _, records in extents(content):
                 for headers, block in records or [(None, None)]:
                     yield archive, offset, length, headers, block
 
     schema = "archive string, offset bigint, length bigint, headers map<string, string>, block binary"
-    return files.select("archive", "content").mapInArrow(lambda batches: as_batches(rows(batches), _RECORDS), schema)
+    return pieces.select(*PIECE_COLUMNS).mapInArrow(lambda batches: as_batches(rows(batches), _RECORDS), schema)
 
 
-def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """A task's files one at a time, as name and content. Null counts as empty in both."""
-    for batch in batches:
-        for archive, content in zip(batch["archive"], batch["content"]):
-            yield archive.as_py() or "", content.as_py() or b""
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """A task's files one at a time, as a name and a stream of bytes. A null name, size or content is empty."""
+    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in PIECE_COLUMNS)))
+    for (archive, size), pieces in groupby(rows, lambda row: row[:2]):
+        yield archive or "", _first_bytes((content or b"" for *_, content in pieces), size or 0)
+
+
+def _first_bytes(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    for piece in pieces:
+        yield piece[: max(size, 0)]
+        size -= len(piece)
 
 
 def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -145,54 +171,88 @@ def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(column) for column in zip(*lot)], schema)
 
 
-def extents(content: bytes) -> Iterator[Extent]:
+class _Stream:
+    """Bytes that are read only as far as they are needed. `ahead` holds those from `offset` on."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.offset, self.ahead = 0, bytearray()
+        self._pieces = iter(pieces)
+
+    def reaches(self, size: int) -> bool:
+        """Read on until so many bytes are ahead, and tell whether there are."""
+        while len(self.ahead) < size and (piece := next(self._pieces, None)) is not None:
+            self.ahead += piece
+        return len(self.ahead) >= size
+
+    def take(self, size: int) -> bytearray:
+        """Move past so many of the bytes ahead, and return them."""
+        taken = self.ahead[:size]
+        del self.ahead[:size]
+        self.offset += len(taken)
+        return taken
+
+
+def extents(pieces: Iterable[bytes]) -> Iterator[Extent]:
     """A file cut into extents that cover every byte once. After damage, reading resumes at the next sound record."""
-    offset = unreadable_from = 0
-    while found := _ANY_START.search(content, offset):
-        read = _gzip_member if found[0] == _GZIP_START else _plain_record
-        if (extent := read(content, found.start())) is None:
-            offset = found.start() + 1
-            continue
-        if unreadable_from < extent.offset:
-            yield Extent(unreadable_from, extent.offset - unreadable_from, [])
-        yield extent
-        offset = unreadable_from = extent.offset + extent.length
-    if unreadable_from < len(content):
-        yield Extent(unreadable_from, len(content) - unreadable_from, [])
-
-
-def _plain_record(content: bytes, offset: int) -> Extent | None:
-    if not (head := _HEAD.match(content, offset)):
+    stream = _Stream(pieces)
+    while stream.reaches(1):
+        start, unreadable = stream.offset, sha256()
+        while not (found := _gzip_member(stream) or _plain_record(stream)) and stream.ahead:
+            unreadable.update(stream.take(_distance_to_next_start(stream)))
+        if start < stream.offset:
+            yield Extent(start, stream.offset - start, unreadable.digest(), [])
+        if found:
+            length, records = found
+            yield Extent(stream.offset, length, sha256(stream.take(length)).digest(), records)
+
+
+def _distance_to_next_start(stream: _Stream) -> int:
+    """How many bytes can be skipped, one at least, without passing a place where a record may begin."""
+    stream.reaches(_FEED_BYTES)
+    found = _ANY_START.search(stream.ahead, 1)
+    return found.start() if found else max(len(stream.ahead) - len(_PLAIN_START), 1)
+
+
+def _plain_record(stream: _Stream) -> tuple[int, list[Record]] | None:
+    """The length of the uncompressed record that lies next in the stream, and that record; None if none does."""
+    if not (stream.reaches(len(_PLAIN_START)) and stream.ahead.startswith(_PLAIN_START)):
+        return None
+    while _UNFINISHED_HEAD.fullmatch(stream.ahead) and stream.reaches(2 * len(stream.ahead)):
+        continue
+    if not (head := _HEAD.match(stream.ahead)):
         return None
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         return None
     end = head.end() + int(headers["content-length"])
-    if not content.startswith(_BLANK_LINE, end):
+    if not (stream.reaches(end + len(_BLANK_LINE)) and stream.ahead.startswith(_BLANK_LINE, end)):
         return None
-    return Extent(offset, end + len(_BLANK_LINE) - offset, [Record(headers, content[head.end() : end])])
+    return end + len(_BLANK_LINE), [Record(headers, bytes(stream.ahead[head.end() : end]))]
 
 
-def _inflate(content: bytes, offset: int) -> tuple[bytes, int] | None:
-    """The data of the gzip member at this offset and the offset after it; None unless its checksum holds."""
-    inflater, parts = zlib.decompressobj(16 + zlib.MAX_WBITS), []
+def _inflate(stream: _Stream) -> tuple[int, list[bytes]] | None:
+    """The length and the data of the gzip member that lies next in the stream; None unless its checksum holds."""
+    inflater, parts, fed = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
     try:
-        while not inflater.eof and (piece := content[offset : offset + _FEED_BYTES]):
+        while not inflater.eof and stream.reaches(fed + 1):
+            piece = stream.ahead[fed : fed + _FEED_BYTES]
             parts.append(inflater.decompress(piece))
-            offset += len(piece)
+            fed += len(piece)
     except zlib.error:
         return None
-    return (b"".join(parts), offset - len(inflater.unused_data)) if inflater.eof else None
-
-
-def _gzip_member(content: bytes, offset: int) -> Extent | None:
-    """A member that holds nothing but whole records, together with any empty members after it."""
-    data, end = _inflate(content, offset) or (b"", offset)
-    records, place = [], 0
-    while extent := _plain_record(data, place):
-        records += extent.records
-        place += extent.length
-    while content.startswith(_EMPTY_MEMBER, end):
-        end += len(_EMPTY_MEMBER)
-    return Extent(offset, end - offset, records) if records and place == len(data) else None
+    return (fed - len(inflater.unused_data), parts) if inflater.eof else None
+
+
+def _gzip_member(stream: _Stream) -> tuple[int, list[Record]] | None:
+    """The same as `_plain_record` for a member of nothing but whole records, with any empty members after it."""
+    if not (stream.reaches(len(_GZIP_START)) and stream.ahead.startswith(_GZIP_START)):
+        return None
+    length, parts = _inflate(stream) or (0, [])
+    data, records = _Stream(parts), []
+    while found := _plain_record(data):
+        data.take(found[0])
+        records += found[1]
+    while stream.reaches(length + len(_EMPTY_MEMBER)) and stream.ahead.startswith(_EMPTY_MEMBER, length):
+        length += len(_EMPTY_MEMBER)
+    return (length, records) if records and not data.reaches(1) else None

@@ -1,4 +1,5 @@
 import gzip
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bellsift.llm.fixity import ARCHIVE, RECORD, ROOT, build_tree, differing_nodes, locate_corruption
-from bellsift.llm.warc import extents, read_archives, read_records, write_archives
+from bellsift.llm.warc import each_file, extents, read_archives, read_records, write_archives
 from tests.llm import made_up
 from tests.llm.brute_force import rows_of
 
@@ -34,7 +35,8 @@ SOUND = {name: b"".join(map(record, range(start, start + 60))) for name, start i
 def trees(spark, tmp_path):
     def build(name, files):
         table = pa.Table.from_pylist([dict(zip(FILES.names, file)) for file in files], FILES)
-        return build_tree(spark.createDataFrame(table).withColumn("node", F.lit("clash")), f"{tmp_path}/{name}")
+        pieces = spark.createDataFrame(table).withColumns({"size": F.length("content"), "node": F.lit("clash")})
+        return build_tree(pieces, f"{tmp_path}/{name}")
 
     return lambda **replicas: {name: build(name, files) for name, files in replicas.items()}
 
@@ -59,11 +61,45 @@ def test_pages_survive_a_round_trip_through_real_files(spark, tmp_path):
 def test_one_flipped_bit_costs_at_most_its_own_record(is_compressed, place):
     stored = [gzip.compress(record(number), mtime=0) if is_compressed else record(number) for number in range(3)]
     content = b"".join(stored)
-    found = list(extents(flipped(content, place % 120 * 251 % len(content))))
+    found = list(extents([flipped(content, place % 120 * 251 % len(content))]))
     assert [extent.length for extent in found] == list(map(len, stored))
     assert sum(not extent.records for extent in found) <= 1
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 5, 4096])
+def test_extents_are_the_same_however_a_file_is_cut(piece_bytes):
+    parts = [b"WARC/1.0 junk", record(0), gzip.compress(record(1)), b"\0" * 20_000, record(2), record(3)[:50]]
+    content = b"".join(parts)
+    found = list(extents(content[start : start + piece_bytes] for start in range(0, len(content), piece_bytes)))
+    assert found == list(extents([content]))
+    assert [(extent.length, len(extent.records)) for extent in found] == list(zip(map(len, parts), [0, 1, 1, 0, 1, 0]))
+
+
+def test_a_large_file_is_read_in_the_memory_of_a_few_records():
+    pieces = [record(0)] * 3000 + [b"\0" * 10_000] * 3000
+    tracemalloc.start()
+    covered = sum(extent.length for extent in extents(pieces))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert covered == 60_000_000 and peak < 500_000
+
+
+def test_files_arrive_byte_for_byte_in_small_pieces_even_if_larger_than_a_partition(spark, tmp_path):
+    packed = b"".join(gzip.compress(record(number)) for number in range(60))
+    files = {"plain.warc": SOUND["a"], "cut.warc": SOUND["b"] + b"WARC/1.", "packed.warc.gz": packed, "empty.warc": b""}
+    files["damaged.warc.gz"] = b"\xff junk" + flipped(packed, 30_000)[:-9]
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    pieces = read_archives(session, str(tmp_path))
+    assert pieces.agg(F.max(F.length("content"))).first()[0] <= 10_000
+    received = {name: b"".join(content) for name, content in each_file(pieces.toArrow().to_batches())}
+    assert received == {name: content for name, content in files.items() if content}
+    expected = Counter((name, *extent[:2]) for name, content in files.items() for extent in extents([content]))
+    assert rows_of(read_records(pieces), "archive", "offset", "length") == expected
+
+
 def test_damage_is_located_and_blamed_by_majority(trees):
     rotten = {**SOUND, "a": flipped(flipped(SOUND["a"], 35_000), 400_000), "d": record(0)}
     short = {"a": SOUND["a"], "b": SOUND["b"][:-15_000]}
