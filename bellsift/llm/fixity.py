@@ -27,6 +27,7 @@ RECORD, ARCHIVE, SHELF, ROOT = 0, 3, 4, 5
 # The widths of the offset ranges, as powers of two: 256 KB, 16 MB and any whole file.
 _RANGE_BITS = (18, 24, 62)
 _SHELF_DIGITS = 3
+_PLACE = ("replica", "archive", "offset")
 
 _NODES = pa.schema(
     {
@@ -149,38 +150,72 @@ def locate_corruption(trees: Mapping[str, DataFrame]) -> DataFrame:
 
     * `unreadable`: they are no record;
     * `altered`, `missing` or `extra`: most of the other replicas have another record there, one, or none;
-    * `disputed`: replicas differ and no version has a majority, in which case each is listed.
+    * `disputed`: replicas differ and no version has a majority, in which case each is listed;
+    * `moved`: they are sound records that lie `shift` bytes from where most replicas have them. One row
+      stands for all records of the archive with that shift, such as those behind a lost or inserted byte.
 
     Unreadable copies have no vote, so two replicas are enough to blame a broken one. `repair_from` names
     a replica with the majority's record, which also gives the URI and whole length of a lost or cut-off
-    one. Bytes that were inserted or cut out move all later records of that archive, and so all of those
-    are listed. Equal replicas, empty ones included, give no row.
+    one. Equal replicas, empty ones included, give no row.
     """
     *_, (_, leaves) = differing_nodes(trees)
-    places = leaves.select("archive", "offset").distinct().withColumn("replica", F.explode(F.lit(list(trees))))
+    departures = materialize(_outvoted(leaves, list(trees)))
+    is_disputed = F.col("has_vote") & F.col("due").isNull()
+    disputes = departures.where(is_disputed).select(*_PLACE, "held.length", "held.target_uri")
+    records = _with_shifts(departures.where(~is_disputed))
+    return stack([_damage(records), _moves(records), disputes.withColumn("verdict", F.lit("disputed"))])
+
+
+def _outvoted(leaves: DataFrame, replicas: list[str]) -> DataFrame:
+    """The places where a replica isn't with a majority: the record it has `held`, and the majority's as `due`."""
+    places = leaves.select("archive", "offset").distinct().withColumn("replica", F.explode(F.lit(replicas)))
     place = Window.partitionBy("archive", "offset")
-    has_vote = F.coalesce("is_readable", F.lit(True))
     votes = F.count("*").over(place.orderBy("digest").rangeBetween(Window.currentRow, Window.currentRow))
-    is_majority = has_vote & (2 * votes > F.count_if(has_vote).over(place))
-    sound = F.struct("replica", F.col("digest").isNotNull().alias("exists"), "length", "target_uri")
-    voted = (
-        places.join(leaves, ["archive", "offset", "replica"], "left")
-        .withColumn("is_majority", is_majority)
-        .withColumn("sound", F.min(F.when(F.col("is_majority"), sound)).over(place))
+    return (
+        places.join(leaves, list(_PLACE), "left")
+        .withColumn("held", F.struct("replica", "digest", "length", "target_uri", "is_readable"))
+        .withColumn("has_vote", F.coalesce("is_readable", F.lit(True)))
+        .withColumn("is_majority", F.col("has_vote") & (2 * votes > F.count_if("has_vote").over(place)))
+        .withColumn("due", F.min(F.when(F.col("is_majority"), F.col("held"))).over(place))
+        .where(~F.col("is_majority"))
+        .select(*_PLACE, "has_vote", "held", "due")
     )
+
+
+def _with_shifts(departures: DataFrame) -> DataFrame:
+    """Each `record` of either `side`, held or due. It has a `shift` if the other side has it elsewhere in the archive.
+
+    Equal records are paired in their order, so the loss of one of them still shows.
+    """
+    records = departures.unpivot(list(_PLACE), ["held", "due"], "side", "record").where("record.digest IS NOT NULL")
+    content = ("replica", "archive", "record.digest")
+    numbered = records.withColumn("copy", F.row_number().over(Window.partitionBy(*content, "side").orderBy("offset")))
+    pair = Window.partitionBy(*content, "copy")
+    held_at, due_at = (F.max(F.when(F.col("side") == side, F.col("offset"))).over(pair) for side in ("held", "due"))
+    return numbered.withColumn("shift", held_at - due_at)
+
+
+def _damage(records: DataFrame) -> DataFrame:
+    """A finding for each place with a record, held or due, that no move accounts for."""
+    sides = (F.max(F.when(F.col("side") == side, F.col("record"))).alias(side) for side in ("held", "due"))
     verdict = (
-        F.when(~has_vote, "unreadable")
-        .when(F.col("sound").isNull(), "disputed")
-        .when(F.col("digest").isNull(), "missing")
-        .when(F.col("sound.exists"), "altered")
-        .otherwise("extra")
+        F.when(F.col("held").isNull(), "missing")
+        .when(~F.col("held.is_readable"), "unreadable")
+        .when(F.col("due").isNull(), "extra")
+        .otherwise("altered")
     )
-    return voted.where(~F.col("is_majority")).select(
-        "replica",
-        "archive",
-        "offset",
-        F.greatest("length", "sound.length").alias("length"),
-        F.coalesce("target_uri", "sound.target_uri").alias("target_uri"),
+    places = records.where("shift IS NULL").groupBy(*_PLACE).agg(*sides)
+    return places.select(
+        *_PLACE,
+        F.greatest("held.length", "due.length").alias("length"),
+        F.coalesce("held.target_uri", "due.target_uri").alias("target_uri"),
         verdict.alias("verdict"),
-        F.when(F.col("sound.exists"), F.col("sound.replica")).alias("repair_from"),
+        F.col("due.replica").alias("repair_from"),
     )
+
+
+def _moves(records: DataFrame) -> DataFrame:
+    """A finding for the records of an archive that moved by the same distance."""
+    moved = records.where("shift IS NOT NULL AND side = 'held'").groupBy("replica", "archive", "shift")
+    extent = (F.min("offset").alias("offset"), F.sum("record.length").alias("length"))
+    return moved.agg(*extent).withColumn("verdict", F.lit("moved"))

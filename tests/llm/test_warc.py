@@ -113,6 +113,25 @@ def test_damage_is_located_and_blamed_by_majority(trees):
     assert (lost.length, lost.target_uri, lost.repair_from) == (10_000, "http://site.example/0159", "one")
 
 
+def test_records_behind_lost_or_inserted_bytes_are_one_move_and_no_damage(trees):
+    sound = {**SOUND, "twins": record(0) + record(1) + record(2) + record(1), "swapped": record(0) + record(1)}
+    shifted = {
+        "a": SOUND["a"][:25_000] + b"seven b" + SOUND["a"][25_000:],
+        "b": SOUND["b"][:50_000] + SOUND["b"][60_000:],
+        "c": record(999) + SOUND["c"],
+        "twins": record(1) + record(2),
+        "swapped": record(1) + record(0),
+    }
+    found = locate_corruption(trees(one=sound.items(), two=shifted.items(), three=sound.items()))
+    expected = [("a", 20_000, "unreadable", 10_007, None), ("a", 30_007, "moved", 570_000, 7)]
+    expected += [("b", 50_000, "missing", 10_000, None), ("b", 50_000, "moved", 540_000, -10_000)]
+    expected += [("c", 0, "extra", 10_000, None), ("c", 10_000, "moved", 600_000, 10_000)]
+    expected += [("twins", offset, "missing", 10_000, None) for offset in (0, 30_000)]
+    expected += [("twins", 0, "moved", 20_000, -10_000)]
+    expected += [("swapped", 0, "moved", 10_000, -10_000), ("swapped", 10_000, "moved", 10_000, 10_000)]
+    assert rows_of(found, *FINDING, "length", "shift") == Counter(("two", *row) for row in expected)
+
+
 def test_the_descent_follows_one_branch_to_a_dispute(trees):
     replicas = trees(one=SOUND.items(), two={**SOUND, "b": flipped(SOUND["b"], 555_555)}.items())
     visited = {level: {row.node for row in nodes.collect()} for level, nodes in differing_nodes(replicas)}
