@@ -13,8 +13,6 @@ from bellsift.functions import ColumnOrName
 from bellsift.operators.frames import unused_name
 from bellsift.runtime.workspace import materialize
 
-ID_BLOCK_BITS = 22
-
 
 def top_per_group(
     rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int, name: str
@@ -63,19 +61,17 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
     return ranged.join(F.broadcast(shifts), [*by, "_range"]).select(*rows.columns, position.alias(name))
 
 
-def with_previous(
-    rows: DataFrame, by: Sequence[str], unique_id: str, columns: Sequence[str], block_bits: int = ID_BLOCK_BITS
-) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], unique_id: str, columns: Sequence[str]) -> DataFrame:
     """Add the struct `previous`: these columns of the group's row with the next lower id, if any.
 
-    A group is cut into blocks of at most 2**block_bits ids. Most rows find their predecessor in
-    their own block; only the first and the last row of each block meet those of the other blocks.
+    The rows are cut into ranges of about equal size, however their ids are spaced. Most rows find their
+    predecessor in their own range; only a group's first and last row in each meet those of the other ranges.
     """
     values = F.struct(*columns)
-    block = F.shiftright(unique_id, block_bits)
-    in_block = Window.partitionBy(*by, block).orderBy(unique_id)
-    near = rows.withColumns({"_before": F.lag(values).over(in_block), "_after": F.lead(unique_id).over(in_block)})
+    ranged = rows.repartitionByRange(*by, unique_id).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy(*by, "_range").orderBy(unique_id)
+    near = ranged.withColumns({"_before": F.lag(values).over(in_range), "_after": F.lead(unique_id).over(in_range)})
     is_inner = F.col("_before").isNotNull() & F.col("_after").isNotNull()
-    across_blocks = Window.partitionBy(*by, F.when(is_inner, block)).orderBy(unique_id)
-    previous = F.coalesce("_before", F.lag(values).over(across_blocks))
-    return near.withColumn("previous", previous).drop("_before", "_after")
+    across_ranges = Window.partitionBy(*by, F.when(is_inner, F.col("_range"))).orderBy(unique_id)
+    previous = F.coalesce("_before", F.lag(values).over(across_ranges))
+    return near.withColumn("previous", previous).drop("_range", "_before", "_after")

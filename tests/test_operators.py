@@ -46,14 +46,32 @@ def test_positions_over_the_whole_input(session):
     assert tuples(with_position(session.range(100), [], [F.desc("id")], "place")) == [(n, 100 - n) for n in range(100)]
 
 
-def test_previous_rows_are_found_across_blocks(spark):
+@pytest.fixture(scope="module")
+def many_tasks(spark):
+    """A session that spreads even a few rows over many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "75")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_previous_rows_are_found_across_ranges(many_tasks):
     draw = random.Random(2)
     rows = sorted((draw.choice("hhhhab"), number) for number in draw.sample(range(-200, 400), 250))
     expected = [(*row, before[1] if before[0] == row[0] else None) for before, row in zip([(None, None), *rows], rows)]
-    paired = with_previous(table_of(spark, "key string, id bigint", rows), ["key"], "id", ["id"], block_bits=3)
+    paired = with_previous(table_of(many_tasks, "key string, id bigint", rows), ["key"], "id", ["id"])
     assert tuples(paired.select("key", "id", F.col("previous.id").alias("before"))) == expected
 
 
+@pytest.mark.parametrize("gap", [1, 10**9])
+def test_predecessors_in_a_hot_key_are_found_by_many_tasks_however_far_apart_its_ids_are(many_tasks, gap):
+    rows = many_tasks.range(0, 5000 * gap, gap).withColumn("key", F.col("id") < 0)
+    paired = with_previous(rows, ["key"], "id", ["id"])
+    found = tuples(paired.select("id", F.col("previous.id").alias("before"), F.spark_partition_id()))
+    assert [before for _, before, _ in found] == [None, *range(0, 4999 * gap, gap)]
+    assert max(Counter(task for *_, task in found).values()) < 5000 / 4
+
+
 @pytest.mark.parametrize("at_once", [7, 100])
 def test_only_the_named_rows_are_worked_on_in_however_many_blocks(spark, at_once):
     ids = table_of(spark, "id bigint", [(None,), (3,), *zip(range(-6, 60, 3))])
