@@ -30,6 +30,7 @@ from bellsift.runtime.workspace import materialize
 
 BITS = 64
 SEED = 42
+BAND_TILES = 16
 _VOTES_AT_ONCE = 1 << 15
 
 
@@ -90,14 +91,19 @@ def spanning_links(fingerprints: DataFrame, radius: int, tile_size: int) -> Data
 
     A pair of tiles gives a spanning forest of its links, so a dense group never yields all its pairs.
     """
+    pairs = tile_pairs(fingerprints, radius, tile_size)
+    return pairs.mapInArrow(partial(_compare_tiles, radius), "one bigint, other bigint")
+
+
+def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """The fingerprints, as `visitors` and `members`, of each pair of tiles whose counts lie within the radius.
+
+    Near copies crowd into many tiles of the same counts. Those are dealt into bands, and a visiting tile
+    is sent to each band. A task's comparisons are thus in proportion to the bytes that it receives.
+    """
     segments = _segments(fingerprints.count(), tile_size)
-    counted = fingerprints.select("fingerprint", F.array(*map(_population_count, segments)).alias("counts"))
-    tiles_needed = counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiles = materialize(
-        lookup(counted, tiles_needed, ["counts"])
-        .groupBy("counts", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    tiles = _tiles(fingerprints, segments, tile_size).withColumn("band", F.floor(F.col("tile") / BAND_TILES))
+    crowded = materialize(tiles.where("band > 0").groupBy("counts").agg(F.max("band").alias("last_band")))
     # Of two opposite steps only one is taken, so that each pair of tiles meets once.
     steps = [list(step) for step in _steps(len(segments), radius) if step >= (0,) * len(segments)]
     reaching = tiles.withColumn("step", F.explode(F.lit(steps))).select(
@@ -105,8 +111,21 @@ def spanning_links(fingerprints: DataFrame, radius: int, tile_size: int) -> Data
         F.struct("counts", "tile").alias("origin"),
         F.col("members").alias("visitors"),
     )
-    pairs = reaching.join(tiles, "counts").where(F.col("origin") <= F.struct("counts", "tile"))
-    return pairs.select("visitors", "members").mapInArrow(partial(_compare_tiles, radius), "one bigint, other bigint")
+    bands = F.sequence(F.lit(0), F.zeroifnull("last_band"))
+    sent = lookup(reaching, crowded, ["counts"], "left").withColumn("band", F.explode(bands))
+    pairs = sent.join(tiles, ["counts", "band"]).where(F.col("origin") <= F.struct("counts", "tile"))
+    return pairs.select("visitors", "members")
+
+
+def _tiles(fingerprints: DataFrame, segments: list[range], tile_size: int) -> DataFrame:
+    """The fingerprints with the same population `counts`, as the `members` of as many tiles as they fill."""
+    counted = fingerprints.select("fingerprint", F.array(*map(_population_count, segments)).alias("counts"))
+    tiles_needed = counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    return materialize(
+        lookup(counted, tiles_needed, ["counts"])
+        .groupBy("counts", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
 
 
 def _segments(fingerprints: int, tile_size: int) -> list[range]:

@@ -1,12 +1,14 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from bellsift.llm.queries import simhash_groups
-from bellsift.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from bellsift.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links, tile_pairs
 from tests.llm import made_up
 from tests.llm.brute_force import components, rows_of, simhash
 
@@ -62,3 +64,17 @@ def test_one_document_of_each_group_stays_with_all_its_columns(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert near_duplicate_groups(documents([])).collect() == []
+
+
+def test_a_crowd_with_the_same_counts_is_compared_whole_and_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    crowd = [bits for bits in range(1 << 12) if bits.bit_count() == 6]
+    pairs = tile_pairs(session.createDataFrame(pa.table({"fingerprint": crowd})), radius=2, tile_size=6)
+    met = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    compared = {frozenset(ends) for pair in met for ends in product(pair["visitors"], pair["members"])}
+    assert len(compared) == len(crowd) * (len(crowd) + 1) // 2
+    assert len({frozenset(pair["visitors"] + pair["members"]) for pair in met}) == len(met)
+    assert max(Counter(pair["task"] for pair in met).values()) < len(met) / 2
