@@ -13,6 +13,7 @@ from bellsift.sources.tables import table_path
 
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+TEXT_KEY = ("doc_id", "version")
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -26,13 +27,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to facts about them. A null id matches a null id.
+def with_version(texts: DataFrame) -> DataFrame:
+    """Add `version`, a 32-bit hash of the `text` that tells apart different texts with the same `doc_id`."""
+    return texts.withColumn("version", F.hash("text"))
+
+
+def join_by_text(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to facts about their texts, which name a `doc_id` and `version`. A null id matches a null id.
 
     No kind of join filters the documents before their shuffle, so joins within one query share it.
     """
-    key = unused_name(docs, "doc_id")
-    return docs.join(facts.withColumnRenamed("doc_id", key), F.col("doc_id").eqNullSafe(F.col(key)), how).drop(key)
+    doc_id, version = (unused_name(docs, name) for name in TEXT_KEY)
+    is_same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.hash(F.col("text").cast("string")) == F.col(version))
+    renamed = facts.withColumnsRenamed({"doc_id": doc_id, "version": version})
+    return docs.join(renamed, is_same, how).drop(doc_id, version)
 
 
 @contextmanager

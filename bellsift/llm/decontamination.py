@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.llm.corpus import join_by_id
+from bellsift.llm.corpus import TEXT_KEY, join_by_text
 from bellsift.llm.phrase_index import PhraseIndex
+from bellsift.operators.joins import lookup
 from bellsift.runtime.folders import TemporaryFolder
 from bellsift.runtime.workspace import materialize, shared_folder
 
@@ -12,20 +13,20 @@ from bellsift.runtime.workspace import materialize, shared_folder
 def contamination_report(index: PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """For each indexed document, how much of it occurs in the benchmark's items (`item_id`, `text`).
 
-    Returns `doc_id`, `n_words`, the number `n_hit` of words inside a match of `PhraseIndex.search`, the
-    matched `items` sorted as text, and the `matches` (start, end, item_id).
+    Returns `doc_id`, the `version` of its text, `n_words`, the number `n_hit` of words inside a match of
+    `PhraseIndex.search`, the matched `items` sorted as text, and the `matches` (start, end, item_id).
 
-    Every indexed row gives one row. Rows with the same id, null included, share their matches. A repeated
-    item counts once, and one without an id hits words but isn't listed. Other columns are ignored.
+    Every indexed row gives one row, with the matches of its own text even if its id is null or repeated. A
+    repeated item counts once, and one without an id hits words but isn't listed. Other columns are ignored.
     """
     found = (
         index.search(benchmark, window, slop)
-        .groupBy("doc_id")
+        .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "item_id"))).alias("matches"))
     )
     matches = F.coalesce("matches", F.array())
-    return join_by_id(index.documents(), found).select(
-        "doc_id",
+    return lookup(index.documents(), found, TEXT_KEY, "left").select(
+        *TEXT_KEY,
         "n_words",
         _covered_words(matches).alias("n_hit"),
         F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))).alias("items"),
@@ -54,6 +55,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """The documents, with all their columns, in which no word is hit. Rows with one id stay or go together."""
-    hit = find_contamination(docs, benchmark, window, slop).where("n_hit > 0").select("doc_id")
-    return join_by_id(docs, materialize(hit), "left_anti")
+    """The documents, with all their columns, in which no word is hit. Only its text decides on a row."""
+    hit = find_contamination(docs, benchmark, window, slop).where("n_hit > 0").select(*TEXT_KEY)
+    return join_by_text(docs, materialize(hit), "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.functions import let
-from bellsift.llm.corpus import BLANKS, join_by_id, temporary_table, texts_of
+from bellsift.llm.corpus import BLANKS, TEXT_KEY, join_by_text, temporary_table, texts_of, with_version
 from bellsift.operators.frames import unused_name
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize
@@ -26,22 +26,21 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     a run, and go only from inside one. Runs are judged on the input.
 
     Every input row gives one row. A null text stays null and has no lines. A row without an id is not
-    compared and loses nothing. Rows with one id don't count against each other, and lose the same line
-    numbers. Other columns are ignored.
+    compared and loses nothing. Among rows with one id, a run is earlier only if it starts further up, so
+    a repeated row is no repeat of itself. Other columns are ignored.
     """
-    marked = join_by_id(texts_of(docs), repeated_lines(docs, min_lines)).withColumns(
+    marked = join_by_text(texts_of(docs), repeated_lines(docs, min_lines)).withColumns(
         {
             "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("bigint"),
             "repeated": F.coalesce("repeated", F.array()),
         }
     )
-    removed = F.filter("repeated", lambda number: number < F.col("n_lines"))
     return marked.select(
         "doc_id",
         _without_lines(F.col("text"), F.col("repeated")).alias("text"),
         "n_lines",
-        F.array_size(removed).cast("bigint").alias("n_removed"),
-        removed.alias("removed_lines"),
+        F.array_size("repeated").cast("bigint").alias("n_removed"),
+        F.col("repeated").alias("removed_lines"),
     )
 
 
@@ -53,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     name = unused_name(docs, "repeated")
     is_cut = F.col(name).isNotNull()
-    marked = join_by_id(docs, repeated_lines(docs, min_lines).withColumnRenamed("repeated", name))
+    marked = join_by_text(docs, repeated_lines(docs, min_lines).withColumnRenamed("repeated", name))
     cut = marked.withColumn("text", _without_lines(F.col("text"), F.col(name)))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
@@ -61,12 +60,12 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
-    """For each `doc_id` that has any, the ascending numbers of its `repeated` lines."""
+    """For each `doc_id` and `version` that has any, the ascending numbers of its `repeated` lines."""
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
     winnowed = let(_hashed_lines(F.col("text")), lambda lines: _fingerprints(lines, min_lines))
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    with temporary_table(texts.select("doc_id", F.inline(winnowed))) as places:
+    texts = with_version(texts_of(docs)).where(F.col("doc_id").isNotNull())
+    with temporary_table(texts.select(*TEXT_KEY, F.inline(winnowed))) as places:
         shared = places.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
         runs = materialize(_extended(lookup(places, shared, ["fingerprint"]), min_lines))
     place = F.struct("doc_id", "first_line")
@@ -74,8 +73,8 @@ def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
     return (
         lookup(runs, earliest, ["hashes"])
         .where(place > F.col("earliest"))
-        .select("doc_id", F.explode(F.sequence("first_line", "last_line")).alias("number"))
-        .groupBy("doc_id")
+        .select(*TEXT_KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))
+        .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("repeated"))
     )
 
@@ -113,7 +112,7 @@ def _extended(places: DataFrame, size: int) -> DataFrame:
     """Every way to extend each fingerprint up and down to a run of `size` lines."""
     run = F.slice("around", F.col("start"), size)
     return places.withColumn("start", F.explode(_window_starts(F.col("around"), size))).select(
-        "doc_id",
+        *TEXT_KEY,
         run["hash"].alias("hashes"),
         run[0]["number"].alias("first_line"),
         run[size - 1]["number"].alias("last_line"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.llm.arrays import blocks, bounds_of, chunks, merge_ranges, owners, split_words, spread, text_bytes
-from bellsift.llm.corpus import texts_of
+from bellsift.llm.corpus import TEXT_KEY, texts_of, with_version
 from bellsift.operators.frames import stack
 from bellsift.runtime.workspace import materialize
 
@@ -28,8 +28,11 @@ QUERY_BLOCK_BYTES = 2 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION = (1 << 32) - 1
 
-_SEGMENTS = "doc_ids array<bigint>, doc_sizes array<bigint>, terms array<binary>, counts array<int>, positions binary"
-_MATCHES = "doc_id bigint, item_id string, start bigint, end bigint"
+_SEGMENTS = (
+    "doc_ids array<bigint>, versions array<int>, doc_sizes array<bigint>, "
+    "terms array<binary>, counts array<int>, positions binary"
+)
+_MATCHES = "doc_id bigint, version int, item_id string, start bigint, end bigint"
 # A row is megabytes long, so the writer has to look at its buffers after each one.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
@@ -45,20 +48,21 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
         """Index every word of every document, at a path that is still free. A null text has no words."""
-        segments = texts_of(docs).mapInArrow(partial(_invert, segment_bytes), _SEGMENTS)
+        segments = with_version(texts_of(docs)).mapInArrow(partial(_invert, segment_bytes), _SEGMENTS)
         segments.write.options(**_LARGE_ROWS).parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
-        """The `doc_id` and `n_words` of every indexed row."""
-        return self.segments.select(F.inline(F.arrays_zip("doc_ids", "doc_sizes"))).toDF("doc_id", "n_words")
+        """The `doc_id`, `version` and `n_words` of every indexed row."""
+        rows = F.arrays_zip("doc_ids", "versions", "doc_sizes")
+        return self.segments.select(F.inline(rows)).toDF(*TEXT_KEY, "n_words")
 
     def search(self, items: DataFrame, window: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
         """Where any `window` consecutive words of an item's `text` occur; a shorter item is one phrase.
 
-        Returns `doc_id`, `item_id` as text, and the `start` and exclusive `end` of each maximal matched
-        run of word numbers. With `slop`, up to so many other words in all may stand between a phrase's
-        words, which keep their order. Items without words match nothing.
+        Returns `doc_id`, `version`, `item_id` as text, and the `start` and exclusive `end` of each maximal
+        matched run of word numbers. With `slop`, up to so many other words in all may stand between a
+        phrase's words, which keep their order. Items without words match nothing.
 
         The items are sent to the segments in blocks of about `block_bytes`, one pass for each block.
         """
@@ -90,6 +94,7 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         postings = np.sort((codes.astype(np.int64) << 32) | np.arange(len(codes)))
         lists = {
             "doc_ids": chunk["doc_id"],
+            "versions": chunk["version"],
             "doc_sizes": np.diff(bounds),
             "terms": terms,
             "counts": np.bincount(codes).astype(np.int32),
@@ -123,7 +128,8 @@ class _Segment:
     """One segment, opened for searching. Positions run on from one of its documents to the next."""
 
     def __init__(self, batch: pa.RecordBatch, row: int) -> None:
-        self.doc_ids, self.terms = batch["doc_ids"][row].values, batch["terms"][row].values
+        self.doc_ids, self.versions = batch["doc_ids"][row].values, batch["versions"][row].values
+        self.terms = batch["terms"][row].values
         self.bounds = bounds_of(batch["doc_sizes"][row].values.to_numpy())
         self._counts = batch["counts"][row].values.to_numpy()
         self._firsts = bounds_of(self._counts)
@@ -180,6 +186,7 @@ class _Segment:
         document, item = np.divmod(runs[0], max(len(queries.item_ids), 1))
         columns = {
             "doc_id": self.doc_ids.take(document),
+            "version": self.versions.take(document),
             "item_id": queries.item_ids.take(item),
             "start": runs[1] - self.bounds[document],
             "end": runs[2] - self.bounds[document],

@@ -27,11 +27,11 @@ from bellsift.llm.arrays import (
     owners,
     spread,
 )
-from bellsift.llm.corpus import join_by_id, temporary_table
+from bellsift.llm.corpus import TEXT_KEY, join_by_text, temporary_table, with_version
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize
 
-_SCHEMA = "anchor bigint, context bigint, doc_id bigint, first int, count int"
+_SCHEMA = "anchor bigint, context bigint, doc_id bigint, version int, first int, count int"
 _CONTENT = ["anchor", "context"]
 _BLOCK_WINDOWS = 1 << 15
 
@@ -58,6 +58,7 @@ class Windows:
         """The maximal runs of tokens under each text's stretches, as (text, start, stop), and a mask of the rest."""
         text, first, count = flat_fields(stretches, "first", "count")
         stop = first + count + self.size - 1
+        # Should two texts of one id ever share a version, neither is read beyond its end.
         fits = stop <= np.diff(bounds)[text]
         text, start, stop = merge_ranges(text[fits], first[fits], stop[fits])
         edges = np.concatenate([[0], (np.column_stack([start, stop]) + bounds[text, None]).ravel(), bounds[-1:]])
@@ -89,7 +90,7 @@ class Windows:
             whole, piece = spread(0, np.maximum(-((starts - stops) // longest), 0))
             starts = starts[whole] + piece * longest
             counts = np.minimum(stops[whole] - starts, longest)
-            rows = self._rows(chunk["doc_id"], tokens, bounds, anchors[owners(changes, starts)], starts, counts)
+            rows = self._rows(chunk, tokens, bounds, anchors[owners(changes, starts)], starts, counts)
             yield rows.append_column("periodic", self._periodic(tokens, starts, counts))
 
     def _periodic(self, tokens: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -108,11 +109,11 @@ class Windows:
             count = count * (first + count + self.size - 1 <= np.diff(bounds)[text])
             for lot in blocks(count, _BLOCK_WINDOWS):
                 whole, starts = spread(bounds[text[lot]] + first[lot], count[lot])
-                yield self._rows(chunk["doc_id"], tokens, bounds, anchors[lot][whole], starts, np.ones_like(starts))
+                yield self._rows(chunk, tokens, bounds, anchors[lot][whole], starts, np.ones_like(starts))
 
     def _rows(
         self,
-        doc_ids: pa.Array,
+        chunk: pa.RecordBatch,
         tokens: np.ndarray,
         bounds: np.ndarray,
         anchors: np.ndarray,
@@ -123,7 +124,7 @@ class Windows:
         columns = {
             "anchor": anchors,
             "context": digests(tokens, starts, starts + counts + self.size - 1).view(np.int64),
-            "doc_id": doc_ids.take(text),
+            **{name: chunk[name].take(text) for name in TEXT_KEY},
             "first": (starts - bounds[text]).astype(np.int32),
             "count": counts.astype(np.int32),
         }
@@ -133,17 +134,17 @@ class Windows:
 def shared_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
     """The stretches that can hold a repeat: those whose anchor occurs more than once, and `periodic` ones.
 
-    Each has the number of `copies` of its content, the `original` place (`doc_id`, `first`) of the
-    earliest copy, and the number of different contents, `variants`, that its anchor has.
+    Each has the number of `copies` of its content, the `original` place (`doc_id`, `version`, `first`) of
+    the earliest copy, and the number of different contents, `variants`, that its anchor has.
     """
-    cut = texts.where(F.col("doc_id").isNotNull()).mapInArrow(windows.cut, f"{_SCHEMA}, periodic boolean")
+    cut = with_version(texts.where("doc_id IS NOT NULL")).mapInArrow(windows.cut, f"{_SCHEMA}, periodic boolean")
     with temporary_table(cut) as stretches:
         may_repeat = ((F.count("*") > 1) | F.bool_or("periodic")).alias("may_repeat")
         shared = stretches.groupBy("anchor").agg(may_repeat).where("may_repeat").select("anchor")
         # Read from a table, the anchors get a shuffle of their own, and a hot one can be split.
         with temporary_table(shared) as anchors:
             candidates = materialize(stretches.join(anchors, "anchor", "left_semi"))
-    original = F.min(F.struct("doc_id", "first")).alias("original")
+    original = F.min(F.struct(*TEXT_KEY, "first")).alias("original")
     with temporary_table(candidates.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), original)) as contents:
         variants = contents.groupBy("anchor").agg(F.count("*").alias("variants"))
         return materialize(lookup(candidates, lookup(contents, variants, ["anchor"]), _CONTENT))
@@ -157,6 +158,6 @@ def repeated_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -
 
 
 def with_stretches(texts: DataFrame, stretches: DataFrame, how: str, *fields: str) -> DataFrame:
-    """The texts with the list of their `stretches`, which is never longer than a few times the text."""
-    listed = stretches.groupBy("doc_id").agg(F.collect_set(F.struct("first", "count", *fields)).alias("stretches"))
-    return join_by_id(texts, listed, how)
+    """The texts with their `version` and their `stretches`, a list never longer than a few times the text."""
+    listed = stretches.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "count", *fields)).alias("stretches"))
+    return with_version(join_by_text(texts, listed, how))

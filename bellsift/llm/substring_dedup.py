@@ -36,8 +36,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     space and compared exactly. Windows are judged on the input, and repeats inside one document stay.
 
     Every input row gives one row. A null text is empty, and a text shorter than the window or without
-    an id loses nothing. Rows with one id are one document: they don't count against each other, and
-    each loses the spans of all of them that fit into it. Other columns are ignored.
+    an id loses nothing. Rows with one id don't count against each other, and each loses only its own
+    repeats. Other columns are ignored.
     """
     texts = texts_of(docs)
     windows = Windows(window, _word_names, interior_symbols)

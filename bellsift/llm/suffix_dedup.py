@@ -32,7 +32,7 @@ from bellsift.llm.arrays import (
     text_bytes,
 )
 from bellsift.llm.burrows_wheeler import repeated_starts
-from bellsift.llm.corpus import SPANS, texts_of
+from bellsift.llm.corpus import SPANS, TEXT_KEY, texts_of
 from bellsift.llm.stretches import Windows, repeated_windows, shared_stretches, with_stretches
 from bellsift.operators.frames import stack
 
@@ -40,8 +40,8 @@ SEED_BYTES = 32
 _SHARD_BYTES = 1 << 18
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
-_FRAGMENTS = "anchor bigint, doc_id bigint, first int, bytes binary"
-_REPEATS = "doc_id bigint, first int, count int"
+_FRAGMENTS = "anchor bigint, doc_id bigint, version int, first int, bytes binary"
+_REPEATS = "doc_id bigint, version int, first int, count int"
 _RESULT = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans {SPANS}"
 
 
@@ -54,13 +54,13 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, shard_fragment
     a task and doesn't change the result.
 
     Every input row gives one row. A null text is empty, and a row without an id is not compared and
-    loses nothing. A repeated row is a copy like any other. Rows with one id each lose the spans of all
-    of them that fit into it. Other columns are ignored.
+    loses nothing. A repeated row is a copy like any other, and different texts with one id are compared
+    like any others. Other columns are ignored.
     """
     texts = texts_of(docs)
     windows = Windows(min_length, text_bytes, minimizers, self_repeats=True)
     shared = shared_stretches(texts, windows)
-    distinct = shared.where(F.struct("doc_id", "first") == F.col("original")).where("variants > 1 OR periodic")
+    distinct = shared.where(F.struct(*TEXT_KEY, "first") == F.col("original")).where("variants > 1 OR periodic")
     repeats = [
         shared.where("copies > 1"),
         _repeats_by_shard(texts, distinct.where(F.col("variants") <= shard_fragments), min_length),
@@ -89,7 +89,7 @@ def minimizers(data: np.ndarray, window: int) -> np.ndarray:
 def _repeats_by_shard(texts: DataFrame, stretches: DataFrame, min_length: int) -> DataFrame:
     fragments = with_stretches(texts, stretches, "inner", "anchor").mapInArrow(partial(_fetch, min_length), _FRAGMENTS)
     groups = fragments.groupBy("anchor").agg(
-        F.collect_list(F.struct("doc_id", "first", "bytes")).alias("fragments"), F.sum(F.length("bytes")).alias("size")
+        F.collect_list(F.struct(*TEXT_KEY, "first", "bytes")).alias("fragments"), F.sum(F.length("bytes")).alias("size")
     )
     return groups.drop("anchor").mapInArrow(partial(_search, min_length), _REPEATS)
 
@@ -101,7 +101,8 @@ def _fetch(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         text, anchor, first, count = flat_fields(chunk["stretches"], "anchor", "first", "count")
         sizes = count + min_length - 1
         sizes[first + sizes > np.diff(bounds)[text]] = 0
-        places = pa.record_batch({"anchor": anchor, "doc_id": chunk["doc_id"].take(text), "first": first})
+        holders = {name: chunk[name].take(text) for name in TEXT_KEY}
+        places = pa.record_batch({"anchor": anchor, **holders, "first": first})
         for lot in blocks(sizes, _SHARD_BYTES):
             _, offsets = spread(bounds[text[lot]] + first[lot], sizes[lot])
             yield places[lot].append_column("bytes", binary_array(data[offsets], bounds_of(sizes[lot])))
@@ -116,7 +117,7 @@ def _search(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             places = np.flatnonzero(repeated_starts(data, bounds, min_length))
             fragment, start, stop = merge_ranges(owners(bounds, places), places, places + 1)
             columns = {
-                "doc_id": fragments.field("doc_id").take(fragment),
+                **{name: fragments.field(name).take(fragment) for name in TEXT_KEY},
                 "first": (fragments.field("first").to_numpy()[fragment] + start - bounds[fragment]).astype(np.int32),
                 "count": (stop - start).astype(np.int32),
             }

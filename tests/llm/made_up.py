@@ -9,7 +9,7 @@ DOCUMENTS = pa.schema(
 )
 CLASHING_NAMES = (
     "_key _place anchor blob_id component_id count doc_id_ document fingerprint first kept lang_pred n_hit n_words "
-    "repeated score size spans stratum stretches target verdict weight"
+    "repeated score size spans stratum stretches target verdict version weight"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One  two", "a\x00b \x1c \xa0 c", "żółć 😀 漢字 ΑΒΓ É é", "\n\nx\n"]

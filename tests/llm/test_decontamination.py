@@ -35,14 +35,15 @@ def test_phrase_and_proximity_matches_in_small_segments_and_blocks(spark, docume
             expected.update((doc_id, str(item_id), *run) for run in runs(hit))
     PhraseIndex.build(documents(rows), output_dir, segment_bytes=600)
     matches = PhraseIndex(spark, output_dir).search(spark.createDataFrame(items, ITEMS), 4, slop, block_bytes=20)
-    assert rows_of(matches) == expected
+    assert rows_of(matches, "doc_id", "item_id", "start", "end") == expected
 
 
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark, documents):
-    docs = documents([(1, "What is two plus two?"), (1, "same id"), (2, "two and two"), (3, None), (None, "no id")])
+    clean = [(1, "same id"), (2, "two and two"), (3, None), (None, "no id")]
+    docs = documents([(1, "What is two plus two?"), (None, "two plus two"), *clean])
     kept = drop_contaminated(docs, spark.createDataFrame([(1, "two plus two")], ITEMS))
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "n_hit") == Counter((doc_id, "n_hit") for doc_id in (2, 3, None))
+    assert rows_of(kept, "doc_id", "text", "n_hit", "version") == Counter((*row, "n_hit", "version") for row in clean)
 
 
 def test_empty_tables_and_wordless_segments(spark, documents):

@@ -20,7 +20,7 @@ def test_every_later_run_is_found(documents, cluster_spark, min_lines):
 
 def test_repeated_rows_and_rows_without_an_id(documents):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "p\nq")]
-    expected = [(1, "a\nb\nc", 0), (1, "a\nb\nc", 0), (None, "a\nb\nc", 0), (2, "x", 3), (2, "p", 1)]
+    expected = [(1, "a\nb\nc", 0), (1, "a\nb\nc", 0), (None, "a\nb\nc", 0), (2, "x", 3), (2, "p\nq", 0)]
     assert rows_of(remove_repeated_lines(documents(rows)), "doc_id", "text", "n_removed") == Counter(expected)
 
 

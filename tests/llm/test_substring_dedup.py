@@ -41,10 +41,10 @@ def test_a_tiny_vocabulary_gives_many_chance_repeats(documents, cluster_spark, w
     assert rows_of(cut) == Counter(without_passages(rows, window))
 
 
-def test_rows_with_one_id_lose_the_spans_that_fit(documents):
-    rows = [(1, "a b c d"), (2, "x a b c y"), (2, "p q r s t"), (2, "p q")]
+def test_rows_with_one_id_lose_only_their_own_repeats(documents):
+    rows = [(1, "a b c d"), (2, "x a b c y"), (2, "p q r s t"), (2, "p q r b c d")]
     cut = remove_repeated_passages(documents(rows), 3)
-    assert rows_of(cut, "doc_id", "text") == Counter([(1, "a b c d"), (2, "x y"), (2, "p t"), (2, "p q")])
+    assert rows_of(cut, "doc_id", "text") == Counter([(1, "a b c d"), (2, "x y"), (2, "p q r s t"), (2, "p q r")])
 
 
 def test_no_documents_give_no_rows(documents):
