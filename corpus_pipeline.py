@@ -49,7 +49,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay. Rows with one id, null included, stay or go together.
+    Null and empty texts stay. Only its text decides on a row, also if its id is null or repeated.
     """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), window=10)
 
