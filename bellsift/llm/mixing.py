@@ -52,8 +52,10 @@ class Mix:
         These two replace columns of the same name. Sort by `position` to read the stream in order.
         """
         key = unused_name(docs, "document")
-        keyed = docs.drop("position", "epoch").withColumn(key, F.struct(*_identity()))
         uses = self.stream.select(F.struct(*_DOCUMENT).alias(key), "position", "epoch")
+        # Only with the very type of the other side's key can the join reuse the shuffle that drops repeated rows.
+        identity = F.struct(*_identity()).cast(uses.schema[key].dataType)
+        keyed = docs.drop("position", "epoch").withColumn(key, identity)
         return keep_first(keyed, [key], [key]).join(uses, key).drop(key)
 
 

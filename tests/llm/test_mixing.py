@@ -88,3 +88,12 @@ def test_the_query_comes_near_every_target(spark, sample_dir, sample):
         taken[source] += row.taken
     longest = max(row.size for row in found.values())
     assert all(abs(taken[source] - target) <= longest for source, target in targets.items())
+
+
+def test_the_texts_are_shuffled_once(documents, cluster_spark, output_dir):
+    documents(ROWS).write.parquet(output_dir)
+    docs = cluster_spark.read.parquet(output_dir)
+    sizes = document_sizes(docs)
+    mixed = plan_mix(sizes, cycled_weights(sizes)).documents(docs)
+    above_the_texts, _, scan = mixed._jdf.queryExecution().executedPlan().toString().partition("FileScan")
+    assert "text#" in scan.splitlines()[0] and above_the_texts.count("Exchange") == 1
