@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from bellsift.operators.frames import stack
 from bellsift.runtime.workspace import materialize
 
 SEGMENT_BYTES = 4 << 20
-QUERY_BLOCK_BYTES = 2 << 20
+PASS_BYTES = 32 << 20
+_SLOTS = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION = (1 << 32) - 1
 
@@ -57,26 +59,37 @@ class PhraseIndex:
         rows = F.arrays_zip("doc_ids", "versions", "doc_sizes")
         return self.segments.select(F.inline(rows)).toDF(*TEXT_KEY, "n_words")
 
-    def search(self, items: DataFrame, window: int, slop: int = 0, block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
+    def search(self, items: DataFrame, window: int, slop: int = 0, pass_bytes: int = PASS_BYTES) -> DataFrame:
         """Where any `window` consecutive words of an item's `text` occur; a shorter item is one phrase.
 
         Returns `doc_id`, `version`, `item_id` as text, and the `start` and exclusive `end` of each maximal
         matched run of word numbers. With `slop`, up to so many other words in all may stand between a
         phrase's words, which keep their order. Items without words match nothing.
 
-        The items are sent to the segments in blocks of about `block_bytes`, one pass for each block.
+        The items are sent to the segments in loads of up to `pass_bytes`, and the index is read once for each.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive, and slop not negative")
-        items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
-        passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-        block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
         found = []
-        for number in range(passes):
-            block = items.where((F.col("text") != "") & (block_no == number))
-            phrases = _phrases(block.toArrow(), window)
-            found.append(materialize(self.segments.mapInArrow(partial(_search, phrases, slop), _MATCHES)))
-        return stack(found)
+        for load in item_loads(items, pass_bytes):
+            queries = [_phrases(block, window) for block in chunks(load.combine_chunks().to_batches())]
+            found.append(materialize(self.segments.mapInArrow(partial(_search, queries, slop), _MATCHES)))
+        return stack(found) if found else items.sparkSession.createDataFrame([], _MATCHES)
+
+
+def item_loads(items: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """The distinct items that have a text, in loads whose ids and texts were measured before they are fetched.
+
+    Items are dealt into 65,536 slots, and a load takes as many slots as fit into `limit` bytes. Only a
+    slot that is larger by itself, as with one very long item, makes a larger load.
+    """
+    named = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''").distinct()
+    dealt = named.withColumn("slot", F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLOTS)))
+    size = F.sum(F.octet_length(F.concat_ws("", "item_id", "text"))).alias("size")
+    measured = dealt.groupBy("slot").agg(size).toArrow().sort_by("slot")
+    for load in blocks(measured["size"].to_numpy(), limit):
+        slots = measured["slot"][load]
+        yield dealt.where(F.col("slot").between(slots[0].as_py(), slots[-1].as_py())).drop("slot").toArrow()
 
 
 def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -104,24 +117,26 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 class _Phrases(NamedTuple):
-    """A block of queries. For each length of phrase: the item of each phrase, and a matrix of term numbers."""
+    """A block of items as `_coded_words`, and for each length where the distinct phrases of each item start."""
 
     item_ids: pa.Array
     terms: pa.Array
-    by_length: list[tuple[np.ndarray, np.ndarray]]
+    codes: np.ndarray
+    bounds: np.ndarray
+    starts_by_length: dict[int, np.ndarray]
 
 
-def _phrases(items: pa.Table, window: int) -> _Phrases:
-    terms, codes, bounds = _coded_words(items["text"].combine_chunks())
+def _phrases(items: pa.RecordBatch, window: int) -> _Phrases:
+    terms, codes, bounds = _coded_words(items["text"])
     sizes = np.diff(bounds)
     lengths = np.minimum(sizes, window)
-    by_length = []
-    for length in np.unique(lengths[lengths > 0]):
+    starts_by_length = {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
         item, starts = spread(bounds[:-1], (sizes - length + 1) * (lengths == length))
-        phrases = codes[starts[:, None] + np.arange(length)]
-        distinct = np.unique(np.column_stack([item.astype(np.int32), phrases]), axis=0)
-        by_length.append((distinct[:, 0], distinct[:, 1:]))
-    return _Phrases(items["item_id"].combine_chunks(), terms, by_length)
+        phrases = np.column_stack([item.astype(np.int32), sliding_window_view(codes, length)[starts]])
+        starts_by_length[length] = starts[np.unique(phrases, axis=0, return_index=True)[1]].astype(np.int32)
+    # A copy, because a slice would take the ids of the whole load along to the tasks.
+    return _Phrases(pa.concat_arrays([items["item_id"]]), terms, codes, bounds, starts_by_length)
 
 
 class _Segment:
@@ -172,13 +187,13 @@ class _Segment:
 
     def matches(self, queries: _Phrases, slop: int) -> pa.RecordBatch:
         """The matched runs of each document and item."""
-        own_terms = pc.index_in(queries.terms, self.terms).fill_null(-1).to_numpy()
+        words = pc.index_in(queries.terms, self.terms).fill_null(-1).to_numpy()[queries.codes]
+        unknown_before = bounds_of(words < 0)
         runs = np.zeros((3, 0), np.int64)
-        for items, phrases in queries.by_length:
-            phrases = own_terms[phrases]
-            possible = np.flatnonzero((phrases >= 0).all(axis=1))
-            for phrase, document, start, stop in self.occurrences(phrases[possible], slop):
-                pair = document * len(queries.item_ids) + items[possible[phrase]]
+        for length, starts in queries.starts_by_length.items():
+            possible = starts[unknown_before[starts] == unknown_before[starts + length]]
+            for phrase, document, start, stop in self.occurrences(sliding_window_view(words, length)[possible], slop):
+                pair = document * len(queries.item_ids) + owners(queries.bounds, possible[phrase])
                 pair, start, stop = np.hstack([runs, [pair, start, stop]])
                 pairs, number = np.unique(pair, return_inverse=True)
                 number, start, stop = merge_ranges(number, start, stop)
@@ -194,7 +209,9 @@ class _Segment:
         return pa.record_batch(columns)
 
 
-def _search(queries: _Phrases, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(queries: list[_Phrases], slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            yield _Segment(batch, row).matches(queries, slop)
+            segment = _Segment(batch, row)
+            for block in queries:
+                yield segment.matches(block, slop)

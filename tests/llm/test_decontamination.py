@@ -3,8 +3,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from bellsift.llm.arrays import CHUNK_BYTES
 from bellsift.llm.decontamination import drop_contaminated, find_contamination
-from bellsift.llm.phrase_index import PhraseIndex
+from bellsift.llm.phrase_index import PhraseIndex, item_loads
 from bellsift.llm.queries import benchmark_overlap
 from tests.llm import made_up
 from tests.llm.brute_force import contamination, digest, near_matches, rows_of, runs, terms_of, windows
@@ -34,10 +35,26 @@ def test_phrase_and_proximity_matches_in_small_segments_and_blocks(spark, docume
             hit = set().union(*(near_matches(terms_of(text), phrase, slop) for phrase in phrases))
             expected.update((doc_id, str(item_id), *run) for run in runs(hit))
     PhraseIndex.build(documents(rows), output_dir, segment_bytes=600)
-    matches = PhraseIndex(spark, output_dir).search(spark.createDataFrame(items, ITEMS), 4, slop, block_bytes=20)
+    matches = PhraseIndex(spark, output_dir).search(spark.createDataFrame(items, ITEMS), 4, slop, pass_bytes=20)
     assert rows_of(matches, "doc_id", "item_id", "start", "end") == expected
 
 
+def test_only_a_long_item_makes_a_load_exceed_its_limit(spark):
+    items = [(number, "é" * (1 + number % 40)) for number in range(60)] + [(None, "long " * 500)]
+    loads = list(item_loads(spark.createDataFrame([*items, *items, (1, None), (2, "")], ITEMS), 1000))
+    rows = [[(item["item_id"], item["text"]) for item in load.to_pylist()] for load in loads]
+    assert Counter(sum(rows, [])) == Counter((None if number is None else str(number), text) for number, text in items)
+    for load in rows:
+        assert len(load) == 1 or sum(len(f"{number or ''}{text}".encode()) for number, text in load) <= 1000
+
+
+def test_a_load_of_several_blocks_finds_the_items_of_each(spark, documents):
+    items = [(number, f"item {number} {'x' * 5000}") for number in range(2 * CHUNK_BYTES // 5000)]
+    rows = [(number, f"quoting {text}") for number, text in items[::20]]
+    report = find_contamination(documents(rows), spark.createDataFrame(items, ITEMS))
+    assert rows_of(report, *REPORT) == Counter((number, 4, 3, (str(number),)) for number, _ in rows)
+
+
 def test_contaminated_documents_go_and_the_others_keep_their_columns(spark, documents):
     clean = [(1, "same id"), (2, "two and two"), (3, None), (None, "no id")]
     docs = documents([(1, "What is two plus two?"), (None, "two plus two"), *clean])
