@@ -11,6 +11,8 @@ from bellsift.llm.arrays import differs_from_previous, spread
 # A shard's symbols: 0 lies beyond its end, the separator follows each fragment, and the bytes come after.
 SEPARATOR = 1
 _FIRST_BYTE = 2
+# A label before each fragment ends the ties between equal ones, which would run on into their successors.
+_FIRST_LABEL = _FIRST_BYTE + 256
 _SYMBOL_BITS = 9
 _FIRST_DEPTH = 4
 
@@ -83,9 +85,11 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
 
 def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
     """For each byte of these fragments, whether the `length` bytes from it on also start elsewhere in them."""
-    symbols = np.insert(data.astype(np.int16) + _FIRST_BYTE, bounds[1:], SEPARATOR)
+    labels = _FIRST_LABEL + np.arange(len(bounds) - 1) % ((1 << _SYMBOL_BITS) - _FIRST_LABEL)
+    marks = np.column_stack([labels, np.full_like(labels, SEPARATOR)]).ravel()
+    symbols = np.insert(data.astype(np.int16) + _FIRST_BYTE, np.repeat(bounds, 2)[1:-1], marks)
     suffixes = suffix_array(symbols)
     like_previous = common_prefixes(symbols[suffixes - 1], length) == length
     is_repeated = np.empty(len(symbols), bool)
     is_repeated[suffixes] = like_previous | np.roll(like_previous, -1)
-    return is_repeated[symbols != SEPARATOR]
+    return is_repeated[(symbols >= _FIRST_BYTE) & (symbols < _FIRST_LABEL)]

@@ -158,6 +158,11 @@ def repeated_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -
 
 
 def with_stretches(texts: DataFrame, stretches: DataFrame, how: str, *fields: str) -> DataFrame:
-    """The texts with their `version` and their `stretches`, a list never longer than a few times the text."""
-    listed = stretches.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "count", *fields)).alias("stretches"))
+    """The texts with their `version` and their `stretches`, a list never longer than a few times the text.
+
+    `is_repeated` tells that a stretch was given more than once, as it is for a repeated row.
+    """
+    own = F.collect_set(F.struct("first", "count", *fields))
+    is_repeated = F.count("*") > F.array_size(own)
+    listed = stretches.groupBy(*TEXT_KEY).agg(own.alias("stretches"), is_repeated.alias("is_repeated"))
     return with_version(join_by_text(texts, listed, how))

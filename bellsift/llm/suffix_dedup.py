@@ -6,9 +6,10 @@ minimizer and so meet in one shard, where bounded interval expansion on the Burr
 finds them.
 
 Shards stay small without losing a repeat. A fragment alone under its minimizer needs no shard unless
-it is periodic. Equal fragments repeat each other whole, and enter their shard once. A minimizer with
-more different fragments than a shard may hold, such as a common footer's, is spread over the cluster
-window by window.
+it is periodic. Of fragments that hash alike, only the earliest goes by its minimizer. The others meet
+it in shards of their own, some dozens of copies in each, where the transform compares their bytes. A
+minimizer with more different fragments than a shard may hold, such as a common footer's, is spread
+over the cluster window by window.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellsift.llm.arrays import (
@@ -37,10 +38,12 @@ from bellsift.llm.stretches import Windows, repeated_windows, shared_stretches,
 from bellsift.operators.frames import stack
 
 SEED_BYTES = 32
+LOT_COPIES = 64
+_BLOCK_BYTES = 1 << 11
 _SHARD_BYTES = 1 << 18
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
-_FRAGMENTS = "anchor bigint, doc_id bigint, version int, first int, bytes binary"
+_FRAGMENTS = "key bigint, lot bigint, doc_id bigint, version int, is_repeated boolean, first int, bytes binary"
 _REPEATS = "doc_id bigint, version int, first int, count int"
 _RESULT = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, spans {SPANS}"
 
@@ -59,12 +62,12 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, shard_fragment
     """
     texts = texts_of(docs)
     windows = Windows(min_length, text_bytes, minimizers, self_repeats=True)
-    shared = shared_stretches(texts, windows)
-    distinct = shared.where(F.struct(*TEXT_KEY, "first") == F.col("original")).where("variants > 1 OR periodic")
-    repeats = [
-        shared.where("copies > 1"),
-        _repeats_by_shard(texts, distinct.where(F.col("variants") <= shard_fragments), min_length),
-    ]
+    is_original = F.struct(*TEXT_KEY, "first") == F.col("original")
+    shared = shared_stretches(texts, windows).withColumn("is_original", is_original)
+    distinct = shared.where("is_original AND (variants > 1 OR periodic)")
+    sharded = distinct.where(F.col("variants") <= shard_fragments)
+    groups = fragment_groups(texts, sharded, shared.where("copies > 1"), min_length)
+    repeats = [groups.mapInArrow(partial(_search, min_length), _REPEATS)]
     crowded = distinct.where(F.col("variants") > shard_fragments)
     if not crowded.isEmpty():
         repeats.append(repeated_windows(texts, crowded, windows))
@@ -86,26 +89,53 @@ def minimizers(data: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def _repeats_by_shard(texts: DataFrame, stretches: DataFrame, min_length: int) -> DataFrame:
-    fragments = with_stretches(texts, stretches, "inner", "anchor").mapInArrow(partial(_fetch, min_length), _FRAGMENTS)
-    groups = fragments.groupBy("anchor").agg(
-        F.collect_list(F.struct(*TEXT_KEY, "first", "bytes")).alias("fragments"), F.sum(F.length("bytes")).alias("size")
-    )
-    return groups.drop("anchor").mapInArrow(partial(_search, min_length), _REPEATS)
+def fragment_groups(texts: DataFrame, distinct: DataFrame, copied: DataFrame, min_length: int) -> DataFrame:
+    """The `fragments` that have to meet in one shard, and their `size` in bytes.
+
+    The `distinct` stretches are grouped by minimizer. The `copied` ones are grouped by the block of text
+    that their original lies in, and salted into lots of about `LOT_COPIES`. Every lot gets the original.
+    """
+    # As a power of two, the number of lots is mostly the same for neighbours, which can then be merged.
+    lots = F.pow(2, F.greatest(F.ceil(F.log2(F.col("copies") / LOT_COPIES)), F.lit(0))).cast("bigint")
+    salted = copied.withColumns({"key": _block("original."), "lot": F.pmod(_block(), lots)})
+    by_minimizer = distinct.withColumns({"key": F.col("anchor"), "lot": F.lit(0)})
+    originals = _fragments(texts, salted.where("is_original").withColumn("lot", F.lit(0)), min_length).drop("lot")
+    fragments = [
+        _fragments(texts, stack([by_minimizer, salted.where("NOT is_original")]), min_length),
+        salted.select("key", "lot").distinct().join(originals.distinct(), "key"),
+    ]
+    members = F.collect_set(F.struct(*TEXT_KEY, "first", "copy", "bytes")).alias("fragments")
+    size = F.aggregate("fragments", F.lit(0), lambda total, fragment: total + F.octet_length(fragment["bytes"]))
+    return stack(fragments).groupBy("key", "lot").agg(members).select("fragments", size.alias("size"))
+
+
+def _block(prefix: str = "") -> Column:
+    """A name for the block of text in which a stretch starts."""
+    doc_id, version, first = (F.col(prefix + name) for name in (*TEXT_KEY, "first"))
+    return F.xxhash64(doc_id, version, F.floor(first / _BLOCK_BYTES))
+
+
+def _fragments(texts: DataFrame, stretches: DataFrame, min_length: int) -> DataFrame:
+    """The bytes of the stretches. A repeated row gives them as `copy` 0 and 1, however often it is repeated."""
+    fetched = with_stretches(texts, stretches, "inner", "key", "lot").mapInArrow(partial(_fetch, min_length), _FRAGMENTS)
+    return fetched.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("is_repeated").cast("int"))))
 
 
 def _fetch(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each stretch."""
+    """Neighbouring stretches of one block that go to the same group are fetched as one fragment."""
     for chunk in chunks(batches):
         data, bounds = text_bytes(chunk["text"])
-        text, anchor, first, count = flat_fields(chunk["stretches"], "anchor", "first", "count")
-        sizes = count + min_length - 1
+        text, key, lot, first, count = flat_fields(chunk["stretches"], "key", "lot", "first", "count")
+        routes, route = np.unique(np.column_stack([text, key, lot, first // _BLOCK_BYTES]), axis=0, return_inverse=True)
+        route, first, stop = merge_ranges(route.ravel(), first, first + count)
+        text, key, lot, _ = routes[route].T
+        sizes = stop - first + min_length - 1
         sizes[first + sizes > np.diff(bounds)[text]] = 0
-        holders = {name: chunk[name].take(text) for name in TEXT_KEY}
-        places = pa.record_batch({"anchor": anchor, **holders, "first": first})
-        for lot in blocks(sizes, _SHARD_BYTES):
-            _, offsets = spread(bounds[text[lot]] + first[lot], sizes[lot])
-            yield places[lot].append_column("bytes", binary_array(data[offsets], bounds_of(sizes[lot])))
+        holders = {name: chunk[name].take(text) for name in (*TEXT_KEY, "is_repeated")}
+        places = pa.record_batch({"key": key, "lot": lot, **holders, "first": first.astype(np.int32)})
+        for some in blocks(sizes, _SHARD_BYTES):
+            _, offsets = spread(bounds[text[some]] + first[some], sizes[some])
+            yield places[some].append_column("bytes", binary_array(data[offsets], bounds_of(sizes[some])))
 
 
 def _search(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
