@@ -6,7 +6,7 @@ prefix array based on the Burrows-Wheeler transform" (2013), but only up to the
 
 import numpy as np
 
-from bellsift.llm.arrays import differs_from_previous, spread
+from bellsift.llm.arrays import bounds_of, differs_from_previous, spread
 
 # A shard's symbols: 0 lies beyond its end, the separator follows each fragment, and the bytes come after.
 SEPARATOR = 1
@@ -14,7 +14,7 @@ _FIRST_BYTE = 2
 # A label before each fragment ends the ties between equal ones, which would run on into their successors.
 _FIRST_LABEL = _FIRST_BYTE + 256
 _SYMBOL_BITS = 9
-_FIRST_DEPTH = 4
+_FIRST_DEPTH = 5
 
 
 def _sorted_by(keys: np.ndarray, key_bits: int, values: np.ndarray, value_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -27,23 +27,33 @@ def _sorted_by(keys: np.ndarray, key_bits: int, values: np.ndarray, value_bits:
     return packed >> value_bits, packed & ((1 << value_bits) - 1)
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in their order, by doubling the compared length of those that still tie."""
+def suffix_array(symbols: np.ndarray, limit: int | None = None) -> np.ndarray:
+    """The starts of all suffixes in their order, by doubling the compared length of those that still tie.
+
+    Suffixes that agree in `limit` symbols may stay in any order. No interval of a string up to that
+    length parts them, so the transform still maps those intervals to their extensions.
+    """
     size = len(symbols)
     bits = size.bit_length()
-    padded = np.append(symbols, np.zeros(_FIRST_DEPTH, np.int64))
-    keys = sum(padded[step : step + size] << (_SYMBOL_BITS * (_FIRST_DEPTH - 1 - step)) for step in range(_FIRST_DEPTH))
-    key_bits, depth = _SYMBOL_BITS * _FIRST_DEPTH, _FIRST_DEPTH
-    order, rank = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
+    depth = min(_FIRST_DEPTH, (63 - bits) // _SYMBOL_BITS)
+    keys, key_bits = np.zeros(size, np.int64), _SYMBOL_BITS * depth
+    for step in range(depth):
+        keys <<= _SYMBOL_BITS
+        keys[: max(size - step, 0)] |= symbols[step:]
+    order, tie, rank = np.empty(size, np.int64), np.empty(size, np.int64), np.zeros(size + 1, np.int32)
     rows = suffixes = np.arange(size)
     while len(rows):
         keys, suffixes = _sorted_by(keys, key_bits, suffixes, bits)
-        opens = differs_from_previous(keys)
         order[rows] = suffixes
-        rank[suffixes] = np.maximum.accumulate(rows * opens) + 1
-        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        rows, suffixes = rows[tied], suffixes[tied]
-        keys = (rank[suffixes].astype(np.int64) << bits) | rank.take(suffixes + depth, mode="clip")
+        if limit and depth >= limit:
+            break
+        tie[rows] = rank[suffixes] = np.maximum.accumulate(rows * differs_from_previous(keys)) + 1
+        # Only a tie whose suffixes go on differently is sorted again. Those of copies rarely do.
+        following = rank.take(order + depth, mode="clip")
+        splits = np.zeros(size + 1, bool)
+        splits[tie.compress(differs_from_previous(following) & ~differs_from_previous(tie))] = True
+        rows = np.flatnonzero(splits.take(tie))
+        keys, suffixes = (tie.take(rows) << bits) | following.take(rows), order.take(rows)
         key_bits, depth = 2 * bits, 2 * depth
     return order
 
@@ -55,31 +65,42 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     maps it to another interval, and where that is the first to end at a row, the row's common prefix
     is the string's length. Going breadth-first finds these lengths in increasing order, so the search
     can stop at the limit. No prefix reaches over a separator.
+
+    The rows of a run of one byte all move by the same `shift`, so intervals are read run by run.
     """
     size = len(transform)
-    by_symbol = np.argsort(transform, kind="stable")
-    opens = differs_from_previous(transform[by_symbol]) | (transform[by_symbol] == SEPARATOR)
-    extended, same_before, same_after = np.empty((3, size), np.int32)
-    extended[by_symbol] = np.arange(size)
+    is_head = differs_from_previous(transform) | (transform == SEPARATOR)
+    heads, run_of = np.append(np.flatnonzero(is_head), size), np.cumsum(is_head, dtype=np.int32) - 1
+    symbols = transform.compress(is_head)
+    by_symbol = np.argsort(symbols, kind="stable")
+    opens = differs_from_previous(symbols[by_symbol]) | (symbols[by_symbol] == SEPARATOR)
+    extended = bounds_of(np.diff(heads)[by_symbol])[:-1]
+    shift, same_before, same_after = np.empty((3, len(symbols)), np.int32)
+    shift[by_symbol] = extended - heads[by_symbol]
     same_before[by_symbol] = np.where(opens, -1, np.roll(by_symbol, 1))
     same_after[by_symbol] = np.where(np.roll(opens, -1), size, np.roll(by_symbol, -1))
-    same_before[transform == SEPARATOR], same_after[transform == SEPARATOR] = size, -1
+    same_before[symbols == SEPARATOR], same_after[symbols == SEPARATOR] = size, -1
+
+    def moved(ends: np.ndarray, chosen: np.ndarray, edges: np.ndarray, clip: np.ufunc) -> np.ndarray:
+        run = runs.take(chosen)
+        return np.sort(clip(edges.take(run), ends.take(interval.take(chosen)), dtype=np.int32) + shift.take(run))
 
     shared = np.full(size + 1, limit, np.min_scalar_type(limit))
     shared[[0, size]] = 0
-    starts = np.flatnonzero(opens)
+    starts = extended[opens]
     stops = np.append(starts[1:], size)
     for length in range(limit):
-        first_to_end = np.flatnonzero(shared[stops] == limit)
+        first_to_end = np.flatnonzero(shared.take(stops) == limit)
         if not len(first_to_end):
             break
-        starts, stops = starts[first_to_end], stops[first_to_end]
+        starts, stops = starts.take(first_to_end), stops.take(first_to_end)
         shared[stops] = length
-        # A byte's first and last row in an interval give the ends of its extension. Extensions never
+        # A byte's first and last run in an interval give the ends of its extension. Extensions never
         # overlap, so sorting pairs the ends up again.
-        interval, rows = spread(starts, stops - starts)
-        starts = np.sort(extended[rows.compress(same_before[rows] < starts[interval])])
-        stops = np.sort(extended[rows.compress(same_after[rows] >= stops[interval])]) + 1
+        low, high = run_of.take(starts), run_of.take(stops - 1)
+        interval, runs = spread(low, high - low + 1)
+        starts = moved(starts, np.flatnonzero(same_before.take(runs) < low.take(interval)), heads, np.maximum)
+        stops = moved(stops, np.flatnonzero(same_after.take(runs) > high.take(interval)), heads[1:], np.minimum)
     return shared[:size]
 
 
@@ -88,7 +109,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nda
     labels = _FIRST_LABEL + np.arange(len(bounds) - 1) % ((1 << _SYMBOL_BITS) - _FIRST_LABEL)
     marks = np.column_stack([labels, np.full_like(labels, SEPARATOR)]).ravel()
     symbols = np.insert(data.astype(np.int16) + _FIRST_BYTE, np.repeat(bounds, 2)[1:-1], marks)
-    suffixes = suffix_array(symbols)
+    suffixes = suffix_array(symbols, length)
     like_previous = common_prefixes(symbols[suffixes - 1], length) == length
     is_repeated = np.empty(len(symbols), bool)
     is_repeated[suffixes] = like_previous | np.roll(like_previous, -1)

@@ -40,7 +40,7 @@ from bellsift.operators.frames import stack
 SEED_BYTES = 32
 LOT_COPIES = 64
 _BLOCK_BYTES = 1 << 11
-_SHARD_BYTES = 1 << 18
+_SHARD_BYTES = 250_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 _FRAGMENTS = "key bigint, lot bigint, doc_id bigint, version int, is_repeated boolean, first int, bytes binary"
@@ -117,7 +117,8 @@ def _block(prefix: str = "") -> Column:
 
 def _fragments(texts: DataFrame, stretches: DataFrame, min_length: int) -> DataFrame:
     """The bytes of the stretches. A repeated row gives them as `copy` 0 and 1, however often it is repeated."""
-    fetched = with_stretches(texts, stretches, "inner", "key", "lot").mapInArrow(partial(_fetch, min_length), _FRAGMENTS)
+    wanted = with_stretches(texts, stretches, "inner", "key", "lot")
+    fetched = wanted.mapInArrow(partial(_fetch, min_length), _FRAGMENTS)
     return fetched.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("is_repeated").cast("int"))))
 
 
