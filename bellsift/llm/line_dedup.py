@@ -1,4 +1,7 @@
-"""Removing later copies of runs of lines, by winnowing. Everything runs as DataFrame functions.
+"""Removing later copies of lines and of runs of lines. Everything runs as DataFrame functions.
+
+Every line is held against the earliest place of its hash, so a repeat goes however short it is. Longer
+runs are found by winnowing, so that they go as a whole, with the blank lines inside them.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every window of lines as a
 fingerprint, so two equal runs of that length are sure to share one. The places of a fingerprint that
@@ -12,18 +15,18 @@ from pyspark.sql import functions as F
 
 from bellsift.functions import let
 from bellsift.llm.corpus import BLANKS, TEXT_KEY, join_by_text, temporary_table, texts_of, with_version
-from bellsift.operators.frames import unused_name
+from bellsift.operators.frames import stack, unused_name
 from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Each document without the runs of `min_lines` or more lines that also start at an earlier place.
+    """Each document without the lines that also stand at an earlier place, alone or in a run.
 
     Returns `doc_id`, the remaining `text`, `n_lines`, `n_removed` and the numbers of the `removed_lines`,
     from 0. Earlier means in a document with a smaller id or further up in the same one. Lines are
     compared by a 64-bit hash, without the white space around them. Blank lines neither count nor break
-    a run, and go only from inside one. Runs are judged on the input.
+    a run, and go only from inside a repeated one of `min_lines` or more. Repeats are judged on the input.
 
     Every input row gives one row. A null text stays null and has no lines. A row without an id is not
     compared and loses nothing. Among rows with one id, a run is earlier only if it starts further up, so
@@ -63,17 +66,20 @@ def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
     """For each `doc_id` and `version` that has any, the ascending numbers of its `repeated` lines."""
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
-    winnowed = let(_hashed_lines(F.col("text")), lambda lines: _fingerprints(lines, min_lines))
     texts = with_version(texts_of(docs)).where(F.col("doc_id").isNotNull())
-    with temporary_table(texts.select(*TEXT_KEY, F.inline(winnowed))) as places:
+    with (
+        temporary_table(texts.select(*TEXT_KEY, _hashed_lines(F.col("text")).alias("lines"))) as hashed,
+        temporary_table(hashed.select(*TEXT_KEY, F.inline(_fingerprints(F.col("lines"), min_lines)))) as places,
+    ):
         shared = places.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
-        runs = materialize(_extended(lookup(places, shared, ["fingerprint"]), min_lines))
+        long_runs = _extended(lookup(places, shared, ["fingerprint"]), min_lines)
+        runs = materialize(stack([_single_lines(hashed), long_runs]))
     place = F.struct("doc_id", "first_line")
     earliest = runs.groupBy("hashes").agg(F.min(place).alias("earliest"), F.count("*").alias("uses")).where("uses > 1")
     return (
         lookup(runs, earliest, ["hashes"])
         .where(place > F.col("earliest"))
-        .select(*TEXT_KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))
+        .select(*TEXT_KEY, F.explode("numbers").alias("number"))
         .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("repeated"))
     )
@@ -89,6 +95,16 @@ def _hashed_lines(text: Column) -> Column:
     return F.array_compact(F.transform(trimmed, hashed))
 
 
+def _single_lines(hashed: DataFrame) -> DataFrame:
+    """Every line as a run of its own. A repeated run of any length consists of repeats of these."""
+    return hashed.select(*TEXT_KEY, F.inline("lines")).select(
+        *TEXT_KEY,
+        F.array("hash").alias("hashes"),
+        F.col("number").alias("first_line"),
+        F.array("number").alias("numbers"),
+    )
+
+
 def _window_starts(lines: Column, size: int) -> Column:
     return F.when(F.array_size(lines) >= size, F.sequence(F.lit(1), F.array_size(lines) - size + 1))
 
@@ -109,13 +125,16 @@ def _fingerprints(lines: Column, size: int) -> Column:
 
 
 def _extended(places: DataFrame, size: int) -> DataFrame:
-    """Every way to extend each fingerprint up and down to a run of `size` lines."""
+    """Every way to extend each fingerprint up and down to a run of `size` lines, with the `numbers` of its blank ones.
+
+    Its other lines are judged singly, so that each keeps its earliest place even among rows with one id.
+    """
     run = F.slice("around", F.col("start"), size)
     return places.withColumn("start", F.explode(_window_starts(F.col("around"), size))).select(
         *TEXT_KEY,
         run["hash"].alias("hashes"),
         run[0]["number"].alias("first_line"),
-        run[size - 1]["number"].alias("last_line"),
+        F.array_except(F.sequence(run[0]["number"], run[size - 1]["number"]), run["number"]).alias("numbers"),
     )
 
 

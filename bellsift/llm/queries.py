@@ -100,6 +100,6 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
+    """Each document's text without the lines that occurred before, and the blank ones inside such runs of three."""
     cut = remove_repeated_lines(read_corpus(spark, data_dir), min_lines=3)
     return cut.select("doc_id", "n_lines", "n_removed", "text")

@@ -97,7 +97,7 @@ def without_repeated_lines(rows, min_lines):
         lines = [] if text is None else text.split("\n")
         filled = [(number, line.strip(" \t\v\f\r")) for number, line in enumerate(lines) if words_of(line)]
         gone = set()
-        for run in windows(filled, min_lines):
+        for run in windows(filled, 1) + (windows(filled, min_lines) if min_lines > 1 else []):
             if (content := tuple(line for _, line in run)) in seen:
                 gone.update(range(run[0][0], run[-1][0] + 1))
             seen.add(content)

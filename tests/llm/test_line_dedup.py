@@ -14,10 +14,32 @@ def test_every_later_run_is_found(documents, cluster_spark, min_lines):
     texts += ["\n".join(made_up.words(seed, 3 * seed, vocabulary=4)) for seed in range(25)]
     texts.append("\n".join(made_up.words(0, 30_000, vocabulary=40)))
     rows = [(doc_id * 7 % 41, text) for doc_id, text in enumerate(texts)]
+    rows += [(100 + seed, "\n\n".join(made_up.words(50 + seed, 3 * seed, vocabulary=5))) for seed in range(25)]
     cut = remove_repeated_lines(documents(rows, cluster_spark), min_lines)
     assert rows_of(cut) == Counter(without_repeated_lines(rows, min_lines))
 
 
+@pytest.mark.parametrize("line", ["Home", "All rights reserved."])
+def test_a_hot_lone_line_stays_only_at_its_earliest_place(documents, cluster_spark, line):
+    # The pages and their common line are made up for the test.
+    rows = [(doc_id, f"above {doc_id}\n{line}\nbelow {doc_id}") for doc_id in range(300)]
+    expected = [(*rows[0], 0), *((doc_id, f"above {doc_id}\nbelow {doc_id}", 1) for doc_id in range(1, 300))]
+    cut = remove_repeated_lines(documents(rows, cluster_spark))
+    assert rows_of(cut, "doc_id", "text", "n_removed") == Counter(expected)
+
+
+def test_repeats_of_one_or_two_lines_go(documents):
+    passage = made_up.prose(1, 60)
+    rows = [(1, passage), (2, f"x\n{passage}\ny"), (3, passage), (4, "p\nq"), (5, "p\nq"), (6, "z\n\nz")]
+    expected = [(1, passage, 0), (2, "x\ny", 1), (3, "", 1), (4, "p\nq", 0), (5, "", 2), (6, "z\n", 1)]
+    assert rows_of(remove_repeated_lines(documents(rows)), "doc_id", "text", "n_removed") == Counter(expected)
+
+
+def test_rows_with_one_id_keep_each_line_once(documents):
+    cut = remove_repeated_lines(documents([(1, "a\n\n\nb\nc"), (1, "x\na\nb\nc")]))
+    assert rows_of(cut, "text") == Counter([("a\n\n",), ("x\nb\nc",)])
+
+
 def test_repeated_rows_and_rows_without_an_id(documents):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc"), (2, "x\na\nb\nc"), (2, "p\nq")]
     expected = [(1, "a\nb\nc", 0), (1, "a\nb\nc", 0), (None, "a\nb\nc", 0), (2, "x", 3), (2, "p\nq", 0)]
