@@ -44,12 +44,12 @@ def join_by_text(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFr
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as a table in the shared folder that is removed when the block ends."""
+def temporary_table(rows: DataFrame, **options: bool | int | str) -> Iterator[DataFrame]:
+    """The rows as a table in the shared folder, written with these options and removed when the block ends."""
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.options(**options).parquet(f"{folder.path}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     finally:
         folder.remove()

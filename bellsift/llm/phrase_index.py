@@ -8,7 +8,7 @@ number of searches.
 Terms are runs of digits, letters a to z and characters beyond ASCII, with A to Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,14 +19,23 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bellsift.llm.arrays import blocks, bounds_of, chunks, merge_ranges, owners, split_words, spread, text_bytes
-from bellsift.llm.corpus import TEXT_KEY, texts_of, with_version
+from bellsift.llm.arrays import (
+    CHUNK_BYTES,
+    blocks,
+    bounds_of,
+    chunks,
+    merge_ranges,
+    owners,
+    split_words,
+    spread,
+    text_bytes,
+)
+from bellsift.llm.corpus import TEXT_KEY, temporary_table, texts_of, with_version
 from bellsift.operators.frames import stack
 from bellsift.runtime.workspace import materialize
 
 SEGMENT_BYTES = 4 << 20
 PASS_BYTES = 32 << 20
-_SLOTS = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION = (1 << 32) - 1
 
@@ -34,6 +43,10 @@ _SEGMENTS = (
     "doc_ids array<bigint>, versions array<int>, doc_sizes array<bigint>, "
     "terms array<binary>, counts array<int>, positions binary"
 )
+_BLOCKS = (
+    "item_ids array<string>, terms array<binary>, codes binary, bounds array<bigint>, "
+    "lengths array<int>, starts array<binary>, size bigint"
+)
 _MATCHES = "doc_id bigint, version int, item_id string, start bigint, end bigint"
 # A row is megabytes long, so the writer has to look at its buffers after each one.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
@@ -66,30 +79,40 @@ class PhraseIndex:
         matched run of word numbers. With `slop`, up to so many other words in all may stand between a
         phrase's words, which keep their order. Items without words match nothing.
 
-        The items are sent to the segments in loads of up to `pass_bytes`, and the index is read once for each.
+        Tasks prepare the items' phrases. These are sent to the segments in loads of up to `pass_bytes`, and
+        the index is read once for each.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive, and slop not negative")
-        found = []
-        for load in item_loads(items, pass_bytes):
-            queries = [_phrases(block, window) for block in chunks(load.combine_chunks().to_batches())]
-            found.append(materialize(self.segments.mapInArrow(partial(_search, queries, slop), _MATCHES)))
+        with temporary_table(phrase_blocks(items, window, pass_bytes), **_LARGE_ROWS) as prepared:
+            found = [
+                materialize(self.segments.mapInArrow(partial(_search, load, slop), _MATCHES))
+                for load in block_loads(prepared, pass_bytes)
+            ]
         return stack(found) if found else items.sparkSession.createDataFrame([], _MATCHES)
 
 
-def item_loads(items: DataFrame, limit: int) -> Iterator[pa.Table]:
-    """The distinct items that have a text, in loads whose ids and texts were measured before they are fetched.
+def phrase_blocks(items: DataFrame, window: int, limit: int) -> DataFrame:
+    """The phrases of the distinct items that have a text, as a row with a `number` and a `size` for each block.
 
-    Items are dealt into 65,536 slots, and a load takes as many slots as fit into `limit` bytes. Only a
-    slot that is larger by itself, as with one very long item, makes a larger load.
+    Only an item that is larger by itself makes a block of more than `limit` bytes. The numbers hold once
+    the rows are stored.
     """
-    named = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''").distinct()
-    dealt = named.withColumn("slot", F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLOTS)))
-    size = F.sum(F.octet_length(F.concat_ws("", "item_id", "text"))).alias("size")
-    measured = dealt.groupBy("slot").agg(size).toArrow().sort_by("slot")
+    named = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text != ''")
+    total = named.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    # Every block costs every segment a lookup of its terms, so few full ones are cheaper than many small ones.
+    dealt = named.distinct().coalesce(total // CHUNK_BYTES + 1)
+    prepared = dealt.mapInArrow(partial(_prepare, window, limit), _BLOCKS)
+    return prepared.withColumn("number", F.monotonically_increasing_id())
+
+
+def block_loads(prepared: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """Stored `phrase_blocks` in loads of up to `limit` bytes, by their sizes. A larger block is a load alone."""
+    measured = prepared.select("number", "size").toArrow().sort_by("number")
     for load in blocks(measured["size"].to_numpy(), limit):
-        slots = measured["slot"][load]
-        yield dealt.where(F.col("slot").between(slots[0].as_py(), slots[-1].as_py())).drop("slot").toArrow()
+        numbers = measured["number"][load]
+        in_load = F.col("number").between(numbers[0].as_py(), numbers[-1].as_py())
+        yield prepared.where(in_load).drop("number", "size").toArrow()
 
 
 def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -126,7 +149,17 @@ class _Phrases(NamedTuple):
     starts_by_length: dict[int, np.ndarray]
 
 
-def _phrases(items: pa.RecordBatch, window: int) -> _Phrases:
+def _phrases(load: pa.Table, row: int) -> _Phrases:
+    """One block of a load, opened for searching."""
+    item_ids, terms, bounds, lengths, starts = (
+        load[name][row].values for name in ("item_ids", "terms", "bounds", "lengths", "starts")
+    )
+    codes, *starts = (np.frombuffer(packed.as_buffer(), "<i4") for packed in (load["codes"][row], *starts))
+    return _Phrases(item_ids, terms, codes, bounds.to_numpy(), dict(zip(lengths.to_pylist(), starts)))
+
+
+def _block(items: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The `_Phrases` of the items, as one row."""
     terms, codes, bounds = _coded_words(items["text"])
     sizes = np.diff(bounds)
     lengths = np.minimum(sizes, window)
@@ -134,9 +167,29 @@ def _phrases(items: pa.RecordBatch, window: int) -> _Phrases:
     for length in np.unique(lengths[lengths > 0]).tolist():
         item, starts = spread(bounds[:-1], (sizes - length + 1) * (lengths == length))
         phrases = np.column_stack([item.astype(np.int32), sliding_window_view(codes, length)[starts]])
-        starts_by_length[length] = starts[np.unique(phrases, axis=0, return_index=True)[1]].astype(np.int32)
-    # A copy, because a slice would take the ids of the whole load along to the tasks.
-    return _Phrases(pa.concat_arrays([items["item_id"]]), terms, codes, bounds, starts_by_length)
+        starts_by_length[length] = starts[np.unique(phrases, axis=0, return_index=True)[1]].astype("<i4").tobytes()
+
+    def listed(values: pa.Array | np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays([0, len(values)], values)
+
+    row = {
+        "item_ids": listed(items["item_id"]),
+        "terms": listed(terms),
+        "codes": [codes.astype("<i4").tobytes()],
+        "bounds": listed(bounds),
+        "lengths": listed(pa.array(list(starts_by_length), pa.int32())),
+        "starts": listed(pa.array(list(starts_by_length.values()), pa.binary())),
+    }
+    return pa.record_batch(row)
+
+
+def _prepare(window: int, limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items in chunks(batches, min(limit, CHUNK_BYTES)):
+        block = _block(items, window)
+        if block.nbytes > limit and (half := len(items) // 2):
+            yield from _prepare(window, limit, [items[:half], items[half:]])
+        else:
+            yield block.append_column("size", pa.array([block.nbytes]))
 
 
 class _Segment:
@@ -209,7 +262,8 @@ class _Segment:
         return pa.record_batch(columns)
 
 
-def _search(queries: list[_Phrases], slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(load: pa.Table, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    queries = [_phrases(load, row) for row in range(len(load))]
     for batch in batches:
         for row in range(len(batch)):
             segment = _Segment(batch, row)

@@ -1,11 +1,15 @@
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
+from bellsift.llm import phrase_index
 from bellsift.llm.arrays import CHUNK_BYTES
+from bellsift.llm.corpus import temporary_table
 from bellsift.llm.decontamination import drop_contaminated, find_contamination
-from bellsift.llm.phrase_index import PhraseIndex, item_loads
+from bellsift.llm.phrase_index import PhraseIndex
 from bellsift.llm.queries import benchmark_overlap
 from tests.llm import made_up
 from tests.llm.brute_force import contamination, digest, near_matches, rows_of, runs, terms_of, windows
@@ -41,11 +45,32 @@ def test_phrase_and_proximity_matches_in_small_segments_and_blocks(spark, docume
 
 def test_only_a_long_item_makes_a_load_exceed_its_limit(spark):
     items = [(number, "é" * (1 + number % 40)) for number in range(60)] + [(None, "long " * 500)]
-    loads = list(item_loads(spark.createDataFrame([*items, *items, (1, None), (2, "")], ITEMS), 1000))
-    rows = [[(item["item_id"], item["text"]) for item in load.to_pylist()] for load in loads]
-    assert Counter(sum(rows, [])) == Counter((None if number is None else str(number), text) for number, text in items)
-    for load in rows:
-        assert len(load) == 1 or sum(len(f"{number or ''}{text}".encode()) for number, text in load) <= 1000
+    table = spark.createDataFrame([*items, *items, (1, None), (2, "")], ITEMS)
+    with temporary_table(phrase_index.phrase_blocks(table, 10, 1000)) as prepared:
+        loads = list(phrase_index.block_loads(prepared, 1000))
+    loaded = Counter()
+    for load in loads:
+        blocks = [phrase_index._phrases(load, row) for row in range(len(load))]
+        assert sum(len(block.item_ids) for block in blocks) == 1 or load.nbytes <= 1000
+        for block in blocks:
+            words = block.terms.take(block.codes).to_pylist()
+            texts = [b" ".join(words[start:stop]).decode() for start, stop in pairwise(block.bounds)]
+            loaded.update(zip(block.item_ids.to_pylist(), texts))
+    assert loaded == Counter((None if number is None else str(number), text.strip()) for number, text in items)
+
+
+def test_items_are_split_into_words_only_inside_tasks(spark, documents, monkeypatch):
+    coded_words = phrase_index._coded_words
+
+    def only_in_tasks(texts):
+        if TaskContext.get() is None:
+            raise RuntimeError("texts were split outside a task")
+        return coded_words(texts)
+
+    monkeypatch.setattr(phrase_index, "_coded_words", only_in_tasks)
+    items = spark.createDataFrame([(7, "two plus two")], ITEMS)
+    report = find_contamination(documents([(1, "What is two plus two?")]), items)
+    assert rows_of(report, *REPORT) == {(1, 5, 3, ("7",)): 1}
 
 
 def test_a_load_of_several_blocks_finds_the_items_of_each(spark, documents):
@@ -68,6 +93,8 @@ def test_empty_tables_and_wordless_segments(spark, documents):
     assert find_contamination(documents([]), items).collect() == []
     assert rows_of(find_contamination(documents([(1, None)]), items), *REPORT) == {(1, 0, 0, ()): 1}
     assert rows_of(find_contamination(documents([(1, "word")]), items.limit(0)), *REPORT) == {(1, 1, 0, ()): 1}
+    wordless = spark.createDataFrame([(1, "?!")], ITEMS)
+    assert rows_of(find_contamination(documents([(1, "word")]), wordless), *REPORT) == {(1, 1, 0, ()): 1}
 
 
 def test_the_query_agrees_with_brute_force(spark, sample_dir, sample):
