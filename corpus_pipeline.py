@@ -31,7 +31,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of three or more lines that occurred before, and drop the documents that this empties.
+    """Cut every line that occurred before, alone or in a run, and drop the documents that this empties.
 
     Null and empty texts, rows without an id and repeats of a row pass unchanged.
     """

@@ -22,8 +22,16 @@ def corpus_dir(documents, tmp_path):
     return write
 
 
-def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir, sample, output_dir):
-    mixed = corpus_pipeline.run(spark, sample_dir, output_dir).collect()
+def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir, sample, tmp_path, output_dir):
+    # A copy that is made up for the test. Rewrapped, it shares no line with its original, so only SimHash finds it.
+    _, original, lang, source = min(sample)
+    copy = (max(sample)[0] + 1, " ".join(original.split()), lang, source)
+    sample = [*sample, copy]
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    added = spark.createDataFrame([(*copy, len(copy[1]))], docs.schema)
+    docs.union(added).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sample_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path), output_dir).collect()
     identified, cut, distinct, clean = (stage_rows(output_dir, name) for name, _ in corpus_pipeline.STAGES[:4])
     assert identified.items() <= {row[:2] for row in sample} and len(identified) > 0.99 * len(sample)
     assert cut == {row[0]: row[1] for row in without_repeated_lines(identified.items(), 3) if row[1].strip()}
@@ -36,6 +44,15 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     assert sorted(row.position for row in mixed) == list(range(1, len(mixed) + 1))
 
 
+def test_a_lone_shared_line_is_cut_and_its_documents_stay(spark, documents):
+    # The footer is made up for the test.
+    footer, passage = "All rights reserved.", made_up.prose(1, 60)
+    rows = [(doc_id, f"{passage}\nown {doc_id}\n{footer}") for doc_id in range(30)]
+    expected = [rows[0], *((doc_id, f"own {doc_id}") for doc_id in range(1, 30))]
+    cut = dict(corpus_pipeline.STAGES)["line_dedup"](spark, documents(rows), "")
+    assert rows_of(cut, "doc_id", "text", "n_chars") == {(doc_id, text, len(text)): 1 for doc_id, text in expected}
+
+
 def test_odd_rows_keep_their_columns_and_a_stopped_run_resumes(spark, documents, corpus_dir, output_dir, monkeypatch):
     rows = [*enumerate(made_up.ODD_TEXTS), (20, made_up.prose(0, 50_000)), (21, "one A made-up question")]
     rows += [(22, "one two w1", None, None), (22, "one two w1", None, None), (None, "w2 w3")]
