@@ -1,3 +1,5 @@
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -24,3 +26,10 @@ def sample(sample_dir):
     """The sample corpus as (doc_id, text, lang, source)."""
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text", "lang", "source"])
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR must name the folder that holds the tokenizer files")
+    return os.environ["TOKENIZER_DIR"]

@@ -50,3 +50,12 @@ def repetitive_corpus() -> list[tuple[int, str | None]]:
     ]
     ids = random.Random(6).sample(range(-50, 10**12), len(texts) - 1)
     return list(zip([*ids, -7], texts))
+
+
+def tricky_texts(count: int) -> list[str]:
+    """Jumbles of what tokenizers treat specially: kinds of white space, marks, contractions and special tokens."""
+    parts = [*" " * 8, *"\n\n\r\t\x0b\x1c\x85\xa0    　\x00\x7f..,,;'", "́", "﻿"]
+    parts += "a Z the The ing 's 'll 7 42 é ΟΣ İ ﬁ 漢 😀 ); <|endoftext|> <s> <0x41>".split()
+    chance = random.Random(count)
+    jumbles = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(count)]
+    return [*jumbles, "a▁ b", "▁", " ", "a ", "a  "]
