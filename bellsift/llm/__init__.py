@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training: filtering, deduplication, decontamination, mixing and audits.
+"""Preparing a text corpus for training: filtering, deduplication, decontamination, mixing, packing and audits.
 
 The operators take documents with an integer `doc_id` and a `text`, and read no column that they
 don't name. Nothing else in bellsift imports this package.
@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need numpy, pyarrow and xxhash but not bellsift itself.
+# Task code travels with the job, so executors need the packages of the extra `llm` but not bellsift itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

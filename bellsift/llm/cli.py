@@ -1,4 +1,4 @@
-"""Report on a text corpus, scan a history of texts for secrets, or audit replicas of WARC archives."""
+"""Report on a text corpus or pack it, scan a history of texts for secrets, or audit replicas of WARC archives."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from bellsift.llm import queries
 from bellsift.llm.fixity import build_tree, locate_corruption
+from bellsift.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from bellsift.llm.secret_scan import SecretLedger
+from bellsift.llm.tokenization import JsonTokenizer, PieceTokenizer
 from bellsift.llm.warc import read_archives
 from bellsift.runtime.session import build_session
 from bellsift.runtime.workspace import output_folder, scratch_scope
@@ -25,15 +27,26 @@ REPORTS = {
     "repeated-bytes": queries.byte_dedup,
     "benchmark-overlap": queries.benchmark_overlap,
     "source-mix": queries.source_mix,
+    "token-alignment": queries.token_alignment,
+    "whitened-embeddings": queries.whitened_embeddings,
 }
 
 
 def report(options: argparse.Namespace) -> int:
-    """Apply one operator, with its usual parameters, and store a row for each document."""
+    """Apply one operator, with its usual parameters, and store its result."""
     REPORTS[options.name](build_session(), options.input).write.parquet(options.output)
     return 0
 
 
+def pack(options: argparse.Namespace) -> int:
+    """Tokenize documents and store them as packed training sequences."""
+    kind = JsonTokenizer if options.tokenizer.endswith(".json") else PieceTokenizer
+    docs = build_session().read.parquet(options.documents)
+    pieces = cut_pieces(docs, kind.read(options.tokenizer, "."), options.capacity, options.end_id)
+    assemble_sequences(pack_pieces(pieces, options.capacity)).write.parquet(options.output)
+    return 0
+
+
 def scan_secrets(options: argparse.Namespace) -> int:
     """Store where the versions of texts hold secrets, scanning only what the ledger has not seen."""
     spark = build_session()
@@ -68,7 +81,13 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(report)
     options.add_argument("name", choices=REPORTS)
-    options.add_argument("--input", required=True, help="folder with documents.parquet, and labels or benchmark")
+    options.add_argument("--input", required=True, help="folder with documents.parquet and the other corpus tables")
+
+    options = command(pack)
+    options.add_argument("--documents", required=True, help="Parquet table with doc_id and text")
+    options.add_argument("--tokenizer", required=True, help="a tokenizers .json or a SentencePiece .model file")
+    options.add_argument("--end-id", type=int, required=True, help="the id that closes each document")
+    options.add_argument("--capacity", type=int, default=queries.SEQUENCE_TOKENS, help="most tokens in a sequence")
 
     options = command(scan_secrets)
     options.add_argument("--versions", required=True, help="Parquet table with a row and a text for each version")

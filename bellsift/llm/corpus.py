@@ -18,7 +18,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the corpus tables: `documents`, `labels`, `benchmark` or `pages`."""
+    """One of the corpus tables: `documents`, `labels`, `benchmark`, `embeddings` or `pages`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -1,7 +1,7 @@
 """The corpus operators with their production parameters, as functions of `(spark, data_dir)`.
 
-Each runs over a whole table and gives one row for each document. Where an operator returns texts or
-spans, most queries report a SHA-256 of them, so that two runs can be compared without their texts.
+Each runs over a whole table, and most give one row for each document. Where an operator returns texts,
+ids or spans, most queries report a digest of them, so that two runs can be compared without those.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +12,20 @@ from bellsift.llm.decontamination import find_contamination
 from bellsift.llm.language_id import LanguageModel, identify_languages
 from bellsift.llm.line_dedup import remove_repeated_lines
 from bellsift.llm.mixing import cycled_weights, document_sizes, plan_mix
+from bellsift.llm.packing import cut_pieces, pack_pieces
 from bellsift.llm.quality import judge_quality
 from bellsift.llm.secret_scan import BASE_RULES, SecretLedger
 from bellsift.llm.simhash import near_duplicate_groups
 from bellsift.llm.substring_dedup import remove_repeated_passages
 from bellsift.llm.suffix_dedup import remove_repeated_bytes
-from bellsift.runtime.workspace import output_folder
+from bellsift.llm.token_alignment import LinkCounts, TokenizerPair, align_documents
+from bellsift.llm.tokenization import JsonTokenizer, PieceTokenizer
+from bellsift.llm.whitening import Whitening, exact_deviation, is_finite, quantized
+from bellsift.runtime.workspace import materialize, output_folder
 
 LANGUAGE_FOLDS = 5
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +109,39 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that occurred before, and the blank ones inside such runs of three."""
     cut = remove_repeated_lines(read_corpus(spark, data_dir), min_lines=3)
     return cut.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 4096 tokens."""
+    tokenizer = JsonTokenizer.read("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual their links are."""
+    docs = read_corpus(spark, data_dir)
+    tokenizers = TokenizerPair(
+        JsonTokenizer.read("byte_bpe_50k.json", tokenizer_dir, leading_space=True, plain_specials=True),
+        PieceTokenizer.read("piece_bpe_32k.model", tokenizer_dir),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return align_documents(docs, LinkCounts.of(docs, tokenizers)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each finite embedding, fitted to the distinct ones in steps of 1/256."""
+    finite = read_corpus(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    vectors = finite.select("vec_id", quantized("embedding", 256).alias("x"))
+    distinct = materialize(vectors.select("x").distinct())
+    model = Whitening.fit(distinct, "x", components=4)
+    measured = vectors.withColumn("deviation", exact_deviation(distinct, "x"))
+    return measured.select("*", F.posexplode(model.apply("x")).alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(distinct, "x")).alias("identity_error"),
+    )

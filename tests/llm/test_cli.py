@@ -40,3 +40,11 @@ def test_an_audit_of_folders_names_the_damaged_record_and_a_sound_copy(spark, tm
     assert main(["audit-archives", one, two, three, "--output", f"{tmp_path}/found"]) == FOUND
     found = rows_of(spark.read.parquet(f"{tmp_path}/found"), "replica", "offset", "verdict", "repair_from")
     assert found == {(three, len(members[0]), "unreadable", one): 1}
+
+
+def test_documents_are_packed_into_sequences(spark, documents, tokenizer_dir, tmp_path, output_dir):
+    documents([(1, "one two"), (2, None)]).write.parquet(f"{tmp_path}/docs")
+    options = ["--tokenizer", f"{tokenizer_dir}/piece_bpe_32k.model", "--end-id", "2", "--capacity", "4"]
+    assert main(["pack", "--documents", f"{tmp_path}/docs", *options, "--output", output_dir]) == 0
+    (sequence,) = spark.read.parquet(output_dir).collect()
+    assert [piece.doc_id for piece in sequence.pieces] == [1, 2] and sequence.ids[8:] == b"\2\0\0\0" * 2
