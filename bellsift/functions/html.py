@@ -1,9 +1,9 @@
 """Picking elements, attributes and text out of saved HTML pages.
 
 Pass a page through `tidy` once. After that every `<name ...>` in it is a real tag, so the other
-functions can find things by pattern, without building a tree and without leaving the JVM. Pages
-are expected as a browser saves them, with their elements closed. An element's end is found by
-counting the opening and closing tags of its name, so elements may nest to any depth.
+functions can find things by pattern, without building a tree and without leaving the JVM. An
+element's end is found by counting the opening and closing tags of its kind, so elements may nest to
+any depth. Before looking into tables or paragraphs, let `close_elements` put in their omitted end tags.
 
 Repeated groups in the patterns are possessive, so that matching neither backtracks nor uses up the
 stack, however long a page is.
@@ -40,6 +40,19 @@ _PLAIN_TAG = r"""<(?![!]|(?i:s(?:cript|tyle))[\s/>])[^<>"']*+(?:"[^<>"]*+"[^<>"'
 _PLAIN_STRETCH = rf"(?:[^<]++|{_PLAIN_TAG})++"
 _TIDY_TAG = "<[a-zA-Z/!][^>]*+>"
 
+# Rows that stand directly in a table get an element of this name, so that every row lies in some group.
+_ROW_GROUP = "rowgroup"
+_CELLS = "t[hd]"
+_GROUPS = f"(?:t(?:head|body|foot)|{_ROW_GROUP})"
+_TABLE_PARTS = f"{_CELLS}|tr|table|{_GROUPS}"
+# Elements of one kind close each other, so their tags are counted together.
+_KINDS = {"td": _CELLS, "th": _CELLS, "thead": _GROUPS, "tbody": _GROUPS, "tfoot": _GROUPS}
+# The elements whose tags end an open paragraph, by the HTML standard.
+_BLOCKS = (
+    "address|article|aside|blockquote|body|caption|center|dd|details|dialog|dir|div|dl|dt|fieldset|figcaption|"
+    "figure|footer|form|h[1-6]|header|hgroup|hr|li|main|menu|nav|ol|p|pre|search|section|summary|ul"
+)
+
 
 def _without_false_tags(page: Column) -> Column:
     """Cut the page into long stretches of plain markup and the few pieces between them that need care."""
@@ -88,6 +101,31 @@ def tidy(page: ColumnOrName) -> Column:
     return _decode_entities(_without_false_tags(as_column(page)))
 
 
+def _up_to_tag(names: str) -> str:
+    """A pattern for everything before the next opening or closing tag of these names."""
+    return rf"(?>[^<]*)(?:<(?!/?(?:{names})[\s/>])[^<]*)*+"
+
+
+def close_elements(page: ColumnOrName) -> Column:
+    """A tidy page with the end tags that HTML implies for paragraphs, cells, rows and groups of rows.
+
+    A tag of a table's parts tells which of them are open after it, and the next such tag which of those it
+    ends. So no stack is needed, and tables may nest to any depth. A page with all its end tags keeps its tree.
+    """
+    # For each tag to put in: the tags that count, the one that has to come before it, and the one that follows.
+    rules = {
+        "</p>": (f"{_BLOCKS}|{_TABLE_PARTS}", "p", r"(?!/p[\s/>])[^\s>]+"),
+        "</td>": (_TABLE_PARTS, f"{_CELLS}|/table", f"{_CELLS}|/?tr|/?{_GROUPS}|/table"),
+        "</tr>": (_TABLE_PARTS, f"tr|/{_CELLS}", f"tr|/?{_GROUPS}|/table"),
+        f"<{_ROW_GROUP}>": (_TABLE_PARTS, f"table|/{_GROUPS}", "tr"),
+        f"</{_ROW_GROUP}>": (_TABLE_PARTS, f"{_GROUPS}|/tr", f"{_GROUPS}|/table"),
+    }
+    for tag, (counted, before, after) in rules.items():
+        pattern = rf"(?i)<(?:{before})(?=[\s/>]){_up_to_tag(counted)}(?=<(?:{after})[\s/>])"
+        page = F.regexp_replace(page, pattern, f"$0{tag}")
+    return page
+
+
 def _unescape(text: Column) -> Column:
     for character, escaped in _ESCAPES.items():
         text = F.replace(text, F.lit(escaped), F.lit(character))
@@ -159,8 +197,8 @@ class Element:
 
     @property
     def _flat(self) -> str:
-        """Everything up to the next opening or closing tag of this name."""
-        return rf"(?>[^<]*)(?:<(?!/?{self.name}[\s/>])[^<]*)*+"
+        """Everything up to the next opening or closing tag of this kind."""
+        return _up_to_tag(_KINDS.get(self.name, self.name))
 
     @property
     def _start_of_content(self) -> str:
@@ -206,7 +244,7 @@ class Element:
                 return F.substr(markup, F.instr(pieces[element["tag"]], ">") + 1)
 
             elements = _paired_tags(pieces)
-            if self.condition:
+            if self.condition or self.name in _KINDS:
                 wanted = rf"(?i)\A{self._opening.removeprefix('<')}"
                 elements = F.filter(elements, lambda element: pieces[element["tag"]].rlike(wanted))
             return F.transform(elements, content)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellsift.functions import let
 from bellsift.functions.cells import has_wrong_width, header_places, named_cells
 from bellsift.functions.dates import file_stamp, market_date, month_label
-from bellsift.functions.html import Element, text_of, tidy, trimmed_text_of
+from bellsift.functions.html import Element, close_elements, text_of, tidy, trimmed_text_of
 from bellsift.functions.text import squeeze_white_space, text_array
 from bellsift.operators.frames import compute_once
 from bellsift.runtime.sizing import spread_for_parsing
@@ -34,7 +34,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     The verdict is `no_table`, `missing_header`, `bad_width` or `ok`.
     """
-    tables = compute_once(spread_for_parsing(pages), table=let(tidy("html"), _SUMMARY_TABLE.first))
+    tables = compute_once(spread_for_parsing(pages), table=let(close_elements(tidy("html")), _SUMMARY_TABLE.first))
     header_row = let(Element("thead").first("table"), Element("tr").first)
     read = compute_once(
         tables,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bellsift.functions import let
 from bellsift.functions.cells import has_wrong_width, header_places, named_cells
 from bellsift.functions.dates import DateRange, bracketed_date, market_date
-from bellsift.functions.html import Element, attribute_of, text_of, tidy, trimmed_text_of
+from bellsift.functions.html import Element, attribute_of, close_elements, text_of, tidy, trimmed_text_of
 from bellsift.functions.numbers import delimited_indexes
 from bellsift.operators.frames import compute_once
 from bellsift.runtime.sizing import spread_for_parsing
@@ -53,7 +53,7 @@ def parse_pages(pages: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
     filed = dated_pages(pages).withColumns(
         {"is_dated": F.col("run_date").isNotNull(), "run_date": F.coalesce("run_date", "fetch_date")}
     )
-    split = compute_once(filed.where(dates.holds()), lines=Element("tr").every("markup"))
+    split = compute_once(filed.where(dates.holds()), lines=let(close_elements("markup"), Element("tr").every))
     read = compute_once(
         split,
         headers=F.transform(Element("th").opening_tags(F.get("lines", 0)), _column_name),

@@ -112,6 +112,16 @@ def exchange_table_scan(data_dir):
     ]
 
 
+def table_cells(html):
+    return [
+        {"table_no": table_no, "row_no": row_no, "col_no": col_no, "is_header": cell.name == "th"}
+        | {"cell_text": cell.trimmed_text(), "first_paragraph": cell.first("p") and cell.first("p").trimmed_text()}
+        for table_no, table in enumerate(dom.parse(html).every("table"), start=1)
+        for row_no, row in enumerate(table.every("tr"), start=1)
+        for col_no, cell in enumerate(row.every("td", "th"), start=1)
+    ]
+
+
 def exchange_page_check(data_dir):
     rows, wanted = [], set(EXCHANGE_HEADERS.values())
     for page in _table(data_dir, "exchange_pages"):

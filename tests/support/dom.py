@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = {"br", "hr", "img", "input", "link", "meta"}
+BLOCKS = {"div", "p", "pre", "table"}
 
 
 @dataclass
@@ -33,11 +34,14 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, as_written: bool) -> None:
         super().__init__()
+        self.as_written = as_written
         self.open = [Node("")]
 
     def handle_starttag(self, tag, attrs):
+        if tag in BLOCKS and self.open[-1].name == "p" and not self.as_written:
+            self.open.pop()
         node = Node(tag, {name: value or "" for name, value in reversed(attrs)})
         self.open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
@@ -53,8 +57,9 @@ class _TreeBuilder(HTMLParser):
             self.open[-1].children.append(data)
 
 
-def parse(html: str | None) -> Node:
-    builder = _TreeBuilder()
+def parse(html: str | None, as_written: bool = False) -> Node:
+    """The tree of a page. As in a browser, a block ends an open paragraph, unless tags are taken `as_written`."""
+    builder = _TreeBuilder(as_written)
     builder.feed(html or "")
     builder.close()
     return builder.open[0]

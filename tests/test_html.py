@@ -2,18 +2,22 @@
 
 import html
 import random
+import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from bellsift.functions.html import Element, attribute_of, text_of, tidy, trimmed_text_of
+from bellsift.functions.html import Element, attribute_of, close_elements, text_of, tidy, trimmed_text_of
 from bellsift.plans import pages as page_queries
-from tests.support import dom
-from tests.support.compare import evaluate, tuples
+from bellsift.sources.html_tables import table_cells
+from tests.support import brute_force, dom
+from tests.support.compare import assert_same_rows, evaluate, table_of, tuples
 from tests.support.made_up import DAY, exchange_cells, exchange_html, grid_html
 
 TEXTS = [
     "a", " b ", "\n", "c d", "&nbsp;", "&amp;lt;", "&lt;div&gt;", "&#x3c;p&#62;", "&eacute;", "\u2003", '"', "'", "⭐"
 ]
+OPTIONAL_END_TAG = re.compile("(?i)</(?:td|th|tr|thead|tbody|tfoot|p)>")
 INERT = ["<!-- <div> -->", "<!---->", "<script>'<div class=\"x\">'</script>", "<style>p > a {}</style>", "<br>"]
 ATTRIBUTES = [
     *("", "", ' class="x"', " class='y x'", " CLASS=x", ' class="xx"', ' data-class="x"', ' hidden class = "x y"'),
@@ -34,7 +38,7 @@ def random_markup(draw: random.Random, depth: int = 0) -> str:
 
 def test_elements_and_text_match_a_real_parser(spark):
     def by_parser(page):
-        tree = dom.parse(page)
+        tree = dom.parse(page, as_written=True)
         marked = tree.first("div", lambda attributes: "x" in attributes.get("class", "").split())
         exact = tree.first("div", lambda attributes: attributes.get("class") == "x")
         return {
@@ -110,3 +114,54 @@ def test_a_huge_page_is_read_to_its_end(spark):
     table = Element("table").first(tidy("value"))
     sizes = F.array(F.array_size(Element("tr").every(table)), F.length(trimmed_text_of(table)))
     assert evaluate(spark, sizes, [page])[page] == [rows, rows + 1]
+
+
+def random_table(draw: random.Random, depth: int = 0) -> str:
+    """A table with all its end tags. Its cells hold text, paragraphs, blocks and further tables."""
+
+    def some(*choices):
+        return "".join(draw.choice(choices)() for _ in range(draw.randrange(4)))
+
+    def element(names, content):
+        name = draw.choice(names.split())
+        return f"<{name}{draw.choice(ATTRIBUTES)}>{content}</{name}>"
+
+    def text():
+        return some(lambda: draw.choice(TEXTS + INERT), lambda: element("a b time", "inline"))
+
+    def paragraph():
+        return element("p P", text())
+
+    def blocks():
+        inner = [lambda: random_table(draw, depth + 1)] if depth < 2 else []
+        return some(paragraph, paragraph, lambda: element("div", text() + some(paragraph)), *inner)
+
+    def row():
+        return element("tr TR", some(lambda: element("td td th TD", text() + blocks())))
+
+    return element("table", some(row) + some(lambda: element("thead tbody tfoot", some(row))))
+
+
+def test_tables_read_the_same_with_any_of_their_optional_end_tags_left_out(spark):
+    draw, names = random.Random(11), ("thead", "tbody", "tr", "td", "th", "p")
+    whole = [random_table(draw) + "between" + random_table(draw) for _ in range(90)]
+    shares = [number % 3 / 2 for number in range(len(whole))]
+    cut = [OPTIONAL_END_TAG.sub(lambda tag: tag[0] * (draw.random() >= s), page) for page, s in zip(whole, shares)]
+
+    pages = table_of(spark, "page_id int, html string", [*enumerate(cut), (-1, None), (-2, "<p>no table")])
+    expected = [{"page_id": n, **cell} for n, page in enumerate(whole) for cell in brute_force.table_cells(page)]
+    assert_same_rows(table_cells(pages, "page_id"), expected)
+    closed = close_elements(tidy("value"))
+    texts = F.array(*(F.transform(Element(name).every(closed), trimmed_text_of) for name in names))
+    by_parser = ([[node.trimmed_text() for node in dom.parse(page).every(name)] for name in names] for page in whole)
+    assert evaluate(spark, texts, cut) == dict(zip(cut, by_parser))
+
+
+def test_the_sample_pages_give_the_same_rows_without_their_end_tags(spark, sample_dir, land):
+    def without_end_tags(name):
+        pages = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        return [page | {"html": page["html"] and OPTIONAL_END_TAG.sub("", page["html"])} for page in pages]
+
+    data_dir = land(**{name: without_end_tags(name) for name in ("screener_pages", "exchange_pages")})
+    assert_same_rows(page_queries.screener_grid_scan(spark, data_dir), brute_force.screener_grid_scan(sample_dir))
+    assert_same_rows(page_queries.exchange_table_scan(spark, data_dir), brute_force.exchange_table_scan(sample_dir))
