@@ -9,7 +9,15 @@ from bellsift.jobs.intake import sort_prints
 from bellsift.runtime.workspace import output_folder
 from bellsift.screens import trades
 from bellsift.screens.lists import numbered
-from bellsift.sources.prints import LOT_1000, LOT_5000, SizeFilter, typed_prints, valid_prints, with_side_columns
+from bellsift.sources.prints import (
+    LOT_1000,
+    LOT_5000,
+    SizeFilter,
+    typed_prints,
+    valid_prints,
+    with_side_columns,
+    with_size_flags,
+)
 from bellsift.sources.tables import read_table
 
 
@@ -21,7 +29,7 @@ def trade_prints_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid prints, typed, with their value, their side and the size filters that they pass."""
     prints = valid_prints(_prints(spark, data_dir))
     sided = with_side_columns(prints.select("row_id", "run_date", "symbol", "price", "lot", "trade_value", "is_buy"))
-    return sided.withColumns({"passes_5000": LOT_5000.passes(), "passes_1000": LOT_1000.passes()})
+    return with_size_flags(sided)
 
 
 def trade_quarantine(

@@ -18,6 +18,11 @@ class Folder:
     def _child(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._child()).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether this entry exists or, without a name, the folder itself."""
         return self._file_system.exists(self._child(name))

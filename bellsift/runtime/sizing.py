@@ -13,8 +13,13 @@ def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     at the result, and a source of unknown size counts as large.
     """
     limit = tasks * int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_DEFAULT)))
+    return source_bytes(rows) < limit
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all files behind these rows."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) < limit
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """All five reports at once, worked out from the stored rows of past sessions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -13,49 +14,66 @@ from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import LIST_KEY, numbered
+from bellsift.sources.prints import LOT_5000
 from bellsift.sources.quotes import current_quotes
 from bellsift.sources.tables import read_table
+from bellsift.storage.prints import PrintTable
 
+TABLES = ("screener_rows", "exchange_rows", "trade_prints")
 
+
+@dataclass
 class History:
     """The three tables of untyped rows that the screeners have collected, for all sessions or some `dates`.
 
-    No day's reports depend on another day, so leaving sessions out doesn't change those of the rest.
+    No day's reports depend on another day, so leaving sessions out doesn't change those of the rest. With
+    `last_row_ids`, the tables named there are as they were when that row had landed. With a `print_table`,
+    large prints come from that, where the size filter reaches the scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.dates = dates
+    spark: SparkSession
+    data_dir: str
+    dates: Sequence[date] | None = None
+    last_row_ids: Mapping[str, int] = field(default_factory=dict)
+    print_table: PrintTable | None = None
 
     def on(self, dates: Sequence[date]) -> "History":
         """The same tables, for these sessions only."""
-        return History(self.spark, self.data_dir, dates)
+        return replace(self, dates=dates)
+
+    def as_it_grew(self, steps: int) -> list["History"]:
+        """The history at so many even steps of each table's ids, the last of them whole."""
+        spans = {name: self.table(name).agg(F.min("row_id"), F.max("row_id")).fillna(0).first() for name in TABLES}
+        cuts = [{name: low + (high - low) * n // steps for name, (low, high) in spans.items()} for n in range(1, steps)]
+        return [*(replace(self, last_row_ids=last_row_ids) for last_row_ids in cuts), self]
 
     def with_stored_quotes(self) -> "History":
         """The same history with its quotes cleaned once, for work that reads them several times."""
-        stored = History(self.spark, self.data_dir, self.dates)
+        stored = replace(self)
         stored.quotes = materialize(self.quotes)
         return stored
 
-    def _table(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """The rows that this history has of one of the `TABLES`."""
         rows = read_table(self.spark, self.data_dir, name)
+        if name in self.last_row_ids:
+            rows = rows.where(F.col("row_id") <= self.last_row_ids[name])
         return rows if self.dates is None else rows.where(F.col("run_date").isin(list(self.dates)))
 
     @cached_property
     def grid_rows(self) -> DataFrame:
         """The rows of the accumulation grids."""
-        return self._table("screener_rows")
+        return self.table("screener_rows")
 
     @cached_property
     def exchange_rows(self) -> DataFrame:
         """The captures of the exchange's summary."""
-        return self._table("exchange_rows")
+        return self.table("exchange_rows")
 
     @cached_property
     def prints(self) -> DataFrame:
         """The prints of the trade feed."""
-        return self._table("trade_prints")
+        return self.table("trade_prints")
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -68,6 +86,14 @@ class History:
         tables = (self.grid_rows, self.exchange_rows, self.prints)
         return distinct_dates(stack(rows.select("run_date") for rows in tables))
 
+    @cached_property
+    def large_totals(self) -> DataFrame:
+        """Each symbol's daily totals of the prints that the large-trade report looks at."""
+        if self.print_table is None:
+            return trades.report_totals(self.prints)
+        large = self.print_table.large(LOT_5000, self.dates)
+        return trades.symbol_totals(large).withColumn("report", F.lit(LOT_5000.report))
+
     def accumulation_picks(self) -> DataFrame:
         """The picks of the daily and cumulative reports."""
         return accumulation.picks(accumulation.first_listings(self.grid_rows))
@@ -78,7 +104,7 @@ class History:
 
     def trade_picks(self) -> DataFrame:
         """The picks of the large-trade report."""
-        return trades.picks(trades.report_totals(self.prints))
+        return trades.picks(self.large_totals)
 
     def picks(self) -> DataFrame:
         """`run_date`, `report` and `symbol` of every pick."""

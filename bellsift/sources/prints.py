@@ -81,6 +81,11 @@ def with_side_columns(prints: DataFrame) -> DataFrame:
     )
 
 
+def with_size_flags(prints: DataFrame) -> DataFrame:
+    """Add whether a typed print passes each of the two usual size filters."""
+    return prints.withColumns({"passes_5000": LOT_5000.passes(), "passes_1000": LOT_1000.passes()})
+
+
 def rejected_prints(raw: DataFrame) -> DataFrame:
     """The raw prints that aren't valid, with the first `reason` and the offending `raw_value`."""
     no_code = F.col("code").isNull()

@@ -1,10 +1,13 @@
 """Telling the files of a landed table apart, so that a run reads only those that are new to it."""
 
+import uuid
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellsift.runtime.sizing import source_bytes
 from bellsift.runtime.workspace import materialize
 from bellsift.sources.tables import read_table_at
 from bellsift.storage.tables import add_edition, next_edition, read_or_empty
@@ -30,6 +33,12 @@ class FileLog:
             add_edition(fresh, self.path, next_edition(self.spark, self.path))
 
 
+def files_fingerprint(rows: DataFrame) -> str:
+    """A digest of the names and total size of the files behind these rows. Without files it is new each time."""
+    files = sorted(rows.inputFiles())
+    return sha256(f"{files} {source_bytes(rows)}".encode()).hexdigest() if files else uuid.uuid4().hex
+
+
 def _file_id() -> Column:
     changed = F.unix_micros("_metadata.file_modification_time")
     return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed).alias("file_id")

@@ -2,11 +2,11 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,21 +67,27 @@ class _Table(ABC):
     the new data and not the length of the history.
     """
 
+    file_options: Mapping[str, bool | float] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
 
+    def dates(self) -> list[date]:
+        """The dates that have ever been written, oldest first."""
+        return stored_dates(self._folder)
+
     def held(self, dates: Collection[date]) -> list[date]:
         """Those of the dates that have ever been written."""
-        return [day for day in sorted(dates) if self._folder.has(_partition(day))] if self._folder.has() else []
+        return [day for day in sorted(dates) if self._folder.has(date_folder(day))] if self._folder.has() else []
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of these dates, or of all. A table never written to has no rows, but all its columns."""
         if dates is None:
             return read_or_empty(self.spark, self.path, self.schema)
-        folders = [f"{self.path}/{_partition(day)}" for day in self.held(dates)]
+        folders = [f"{self.path}/{date_folder(day)}" for day in self.held(dates)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names) if folders else no_rows(self.spark, self.schema)
 
@@ -101,10 +107,14 @@ class _Table(ABC):
         identity = F.struct("run_date", *key)
         return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
 
-    def _write(self, rows: DataFrame, **subfolders: int | str) -> None:
-        constants = [F.lit(value).alias(name) for name, value in subfolders.items()]
-        clustered = cluster_for_write(rows.select(*self.schema.names), "run_date").select("*", *constants)
-        partition_writer(clustered, "run_date", *subfolders).parquet(self.path)
+    def _write(self, rows: DataFrame, **subfolders: Column | int | str) -> None:
+        folders = ["run_date", *subfolders]
+        filed = rows.select(*self.schema.names, *(F.lit(value).alias(name) for name, value in subfolders.items()))
+        partition_writer(self._arranged(filed, folders), *folders).options(**self.file_options).parquet(self.path)
+
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The rows as the tasks should get them that write them into folders by these columns."""
+        return cluster_for_write(rows, folders[0])
 
     def _rewrite(self, dates: Collection[date], revise: Callable[[DataFrame], DataFrame], load: str = "") -> None:
         """Replace the rows of these dates by `revise(stored rows)`, which are first staged in full."""
@@ -135,13 +145,13 @@ class DatedTable(_Table):
 
     def replace(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Store the rows in place of whatever their dates held. Any other of `dates` is emptied."""
-        old_files = {day: self._any_file(day) for day in self.held(dates)}
+        old_files = {leaf: self._any_file(leaf) for day in self.held(dates) for leaf in self._leaf_folders(day)}
         self._write(rows)
-        # Spark leaves a date alone if it has no rows for it, which shows in a file that is still there.
-        for day, old_file in old_files.items():
+        # Spark leaves a folder alone if it has no rows for it, which shows in a file that is still there.
+        for leaf, old_file in old_files.items():
             if old_file and self._folder.has(old_file):
                 emptied = no_rows(self.spark, self.schema).drop("run_date")
-                emptied.write.mode("overwrite").parquet(f"{self.path}/{_partition(day)}")
+                emptied.write.mode("overwrite").parquet(f"{self.path}/{leaf}")
 
     def merge(
         self, dates: Collection[date], revise: Callable[[DataFrame], DataFrame], load_id: str | int | None = None
@@ -160,8 +170,11 @@ class DatedTable(_Table):
     def _put_in_place(self, rows: DataFrame, dates: Collection[date]) -> None:
         self.replace(rows, dates)
 
-    def _any_file(self, day: date) -> str | None:
-        return next((f"{_partition(day)}/{name}" for name in self._folder.names(_partition(day), "[^_.]*")), None)
+    def _leaf_folders(self, day: date) -> list[str]:
+        return [date_folder(day)]
+
+    def _any_file(self, folder: str) -> str | None:
+        return next((f"{folder}/{name}" for name in self._folder.names(folder, "[^_.]*")), None)
 
 
 class GrowingTable(_Table):
@@ -194,14 +207,15 @@ class GrowingTable(_Table):
         """Fold the batches of those dates that have many into one. Call this before each batch is applied.
 
         A date that holds the next batch already is left alone, because that batch is about to be repeated.
+        Dates are rewritten in place, so this is only for tables that nobody else reads; see `PublishedTable`.
         """
 
         def is_due(day: date) -> bool:
-            batches = list(self._folder.names(_partition(day), "batch_id=*"))
+            batches = list(self._folder.names(date_folder(day), "batch_id=*"))
             if len(batches) < COMPACT_BETWEEN[0] or f"batch_id={next_batch_id}" in batches:
                 return False
-            compacted = self._folder.size(f"{_partition(day)}/batch_id={_COMPACTED}")
-            return len(batches) >= COMPACT_BETWEEN[1] or 4 * self._folder.size(_partition(day)) >= 5 * compacted
+            compacted = self._folder.size(f"{date_folder(day)}/batch_id={_COMPACTED}")
+            return len(batches) >= COMPACT_BETWEEN[1] or 4 * self._folder.size(date_folder(day)) >= 5 * compacted
 
         self._publish_staged()
         if due := list(filter(is_due, dates)):
@@ -210,9 +224,16 @@ class GrowingTable(_Table):
     def _put_in_place(self, rows: DataFrame, dates: Collection[date]) -> None:
         for day in dates:
             own = rows.where(F.col("run_date") == day).drop("run_date").withColumn("batch_id", F.lit(_COMPACTED))
-            writer = own.hint("rebalance").write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(f"{self.path}/{_partition(day)}")
+            writer = self._arranged(own, ["batch_id"]).write.partitionBy("batch_id").mode("overwrite")
+            options = {**self.file_options, "partitionOverwriteMode": "static"}
+            writer.options(**options).parquet(f"{self.path}/{date_folder(day)}")
+
+
+def stored_dates(table: Folder) -> list[date]:
+    """The dates that a table has a folder for, oldest first."""
+    return sorted(date.fromisoformat(name.removeprefix("run_date=")) for name in table.names(pattern="run_date=*"))
 
 
-def _partition(day: date) -> str:
+def date_folder(day: date) -> str:
+    """The name of a date's folder."""
     return f"run_date={day.isoformat()}"
