@@ -33,26 +33,20 @@ FIGURES = (*LAST_SEEN, *SUMS)
 FIGURES_SCHEMA = f"price bigint, price_change string, {', '.join(f'{name} bigint' for name in SUMS)}"
 
 
-def _last_seen(name: str, seen_at: Column) -> list[Column]:
-    return [F.max_by(name, seen_at).alias(name), F.max(seen_at).alias(f"{name}_at")]
-
-
 def symbol_totals(prints: DataFrame, also_by: Sequence[str] = (), order: ColumnOrName = "row_id") -> DataFrame:
     """Each symbol's daily counts, lots and values, in total and by side, with its last price and change.
 
-    Price and change are each the last one that isn't null. `price_at` and `price_change_at` say where
-    in the order they were seen, which lets `combine_totals` go on from here.
+    Price and change are each the last one that isn't null.
     """
 
     def total(column: str) -> Column:
         return F.coalesce(F.sum(column), F.lit(0))
 
-    last_seen = [_last_seen(name, F.when(F.col(name).isNotNull(), as_column(order))) for name in LAST_SEEN]
     return (
         with_side_columns(prints)
         .groupBy("symbol", "run_date", *also_by)
         .agg(
-            *(column for pair in last_seen for column in pair),
+            *(F.max_by(name, F.when(F.col(name).isNotNull(), as_column(order))).alias(name) for name in LAST_SEEN),
             F.count("*").alias("total_count"),
             total("lot").alias("total_lot"),
             total("trade_value").alias("total_value"),
@@ -63,12 +57,6 @@ def symbol_totals(prints: DataFrame, also_by: Sequence[str] = (), order: ColumnO
     )
 
 
-def combine_totals(parts: DataFrame) -> DataFrame:
-    """The `symbol_totals` of all prints, from those of any split of them."""
-    last_seen = [column for name in LAST_SEEN for column in _last_seen(name, F.col(f"{name}_at"))]
-    return parts.groupBy(*DAY_KEY).agg(*last_seen, *(F.sum(name).alias(name) for name in SUMS))
-
-
 def report_totals(
     raw: DataFrame, sizes: Sequence[SizeFilter] = (LOT_5000,), order: ColumnOrName = "row_id"
 ) -> DataFrame:

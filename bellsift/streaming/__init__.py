@@ -1,7 +1,7 @@
 """The screens as Structured Streaming jobs. Their results don't depend on batch boundaries or restarts.
 
-Where lateness is bounded, state lives in Spark's state store behind a watermark. Where a row may
-come any number of days late, no watermark could ever release that state. Those jobs keep it in a
-table partitioned by date instead, to which a batch appends the rows of its own keys. Results are
-worked out anew only for those keys, and a date's batches are compacted as they pile up.
+What a batch reads follows the batch, not the day so far. Running totals and latest rows live in Spark's
+RocksDB state store, which hands on only the keys that a batch has changed. Seen trades and earlier buys
+lie in key-clustered tables, which a batch probes for its own keys. No row is dropped for lateness unless
+a job's rule says so, and no table that others read is compacted by a running job.
 """

@@ -1,7 +1,7 @@
 """What every streaming job shares: its source, its checkpoint and the way it is started or replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,19 +11,33 @@ from pyspark.sql.streaming import StreamingQuery
 from bellsift.operators.batches import split_in_order
 from bellsift.operators.calendar import distinct_dates
 from bellsift.runtime.folders import Folder
-from bellsift.runtime.session import side_by_side
+from bellsift.runtime.session import side_by_side, with_settings
 from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.sources.tables import SCHEMAS
-from bellsift.storage.tables import DatedTable, GrowingTable
+from bellsift.storage.keyed import KeyedTable
+from bellsift.storage.published import PublishedTable
+from bellsift.storage.tables import DatedTable
 
 REPLAY_BATCHES = 3
 
+# State lies on the executors' disks rather than in their heap, and a batch checkpoints only what it has changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Follows a folder in which files of the table `source` land, and keeps tables in `output_dir` current.
 
     After a stop Spark hands over the unfinished batch again, so `apply_batch` must be harmless to repeat.
     The tables and the checkpoint belong together: give each job an `output_dir` of its own.
+
+    A job with the output mode `update` aggregates in the state store. Its first start fixes the number
+    of stores: the session's shuffle partitions if those were set, and else one for each core.
     """
 
     source: str
@@ -34,16 +48,24 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoints/{type(self).__name__}"
-        self._growing_tables: list[GrowingTable] = []
+        self.published_tables: list[PublishedTable] = []
+        self._state_tables: list[KeyedTable] = []
 
     def table(self, name: str, schema: str) -> DatedTable:
         """A table of this job that batches revise."""
         return DatedTable(self.spark, f"{self.output_dir}/{name}", schema)
 
-    def growing_table(self, name: str, schema: str, fold: Callable = lambda rows: rows) -> GrowingTable:
-        """A table of this job that batches add to, and that is compacted between them."""
-        self._growing_tables.append(GrowingTable(self.spark, f"{self.output_dir}/{name}", schema, fold))
-        return self._growing_tables[-1]
+    def published_table(
+        self, name: str, schema: str, order: Sequence[str], fold: Callable | None = None
+    ) -> PublishedTable:
+        """A table that batches add to and others read. Compacting it is a step of its own, beside the job."""
+        self.published_tables.append(PublishedTable(self.spark, f"{self.output_dir}/{name}", schema, order, fold))
+        return self.published_tables[-1]
+
+    def state_table(self, name: str, schema: str, key: str, fold: Callable = lambda rows: rows) -> KeyedTable:
+        """A table that only this job reads, and that it compacts between batches."""
+        self._state_tables.append(KeyedTable(self.spark, f"{self.output_dir}/state/{name}", schema, key, fold))
+        return self._state_tables[-1]
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -66,7 +88,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             rows = materialize(self.condense(batch), self.spark)
             if dates := distinct_dates(rows):
-                for table in self._growing_tables:
+                for table in self._state_tables:
                     table.compact(dates, batch_id)
                 self.apply_batch(rows, batch_id, dates)
 
@@ -76,12 +98,16 @@ class StreamJob(ABC):
         With an `interval` such as `1 minute` the job runs until it is stopped; without one it takes
         in what has landed and ends. `max_files` limits a batch, taking the oldest files first.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
+        reader = self._stream_session().readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        return self.follow(reader.parquet(landing_dir), interval)
+
+    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Like `start`, on any stream of the source table's rows. A checkpoint stays with its first source."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(landing_dir))
+            self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self.process)
@@ -89,6 +115,12 @@ class StreamJob(ABC):
             .start()
         )
 
+    def _stream_session(self) -> SparkSession:
+        if self.output_mode != "update":
+            return self.spark
+        stores = self.spark.conf.get(_PARTITIONS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        return with_settings(self.spark, {**STATE_STORE_SETTINGS, _PARTITIONS_SETTING: str(stores)})
+
     def replay(self, history: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Play stored rows through the job, unchanged and in their order of arrival, and return its result.
 

@@ -9,23 +9,29 @@ from bellsift.operators.ranking import keep_first
 from bellsift.runtime.session import side_by_side
 from bellsift.sources import feed, prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
+from bellsift.sources.tables import PAGE_ORDER, SCHEMAS
+from bellsift.storage.prints import PrintTable
 from bellsift.streaming.base import StreamJob
 
 
 class FeedIngest(StreamJob):
-    """Appends the valid prints of landing feed pages to `prints`, and what can't be read to a quarantine."""
+    """Appends the valid prints of landing feed pages to `prints`, and what can't be read to a quarantine.
+
+    To take the pages from a folder of saved responses, `follow` its `feed_stream`.
+    """
 
     source = "feed_pages"
     arrival_order = "page_id"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.prints = self.growing_table(
+        self.prints = self.published_table(
             "feed_prints",
             "page_id bigint, row_no int, run_date date, trade_number bigint, symbol string, "
             "price bigint, lot bigint, is_buy boolean",
+            order=("lot", "price", *PAGE_ORDER),
         )
-        self.quarantine = self.growing_table("feed_prints_quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.published_table("feed_prints_quarantine", QUARANTINE_SCHEMA, PAGE_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed.parse_pages(stream).select("page_id", "run_date", "http_status", "verdict", "records")
@@ -43,32 +49,61 @@ class FeedIngest(StreamJob):
         return self.prints.read()
 
 
+class PrintIngest(StreamJob):
+    """Appends landing prints to the typed print table, and those that can't be read to a quarantine."""
+
+    source = "trade_prints"
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        super().__init__(spark, output_dir)
+        self.prints = PrintTable(spark, f"{output_dir}/typed_prints")
+        self.published_tables.append(self.prints)
+        rejected = f"{SCHEMAS[self.source]}, reason string"
+        self.quarantine = self.published_table("typed_prints_quarantine", rejected, ["row_id"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self.prints.load(batch, batch_id),
+            lambda: self.quarantine.append_batch(prints.rejected_prints(batch), batch_id),
+        )
+
+    def result(self) -> DataFrame:
+        return self.prints.read()
+
+
 class PrintDedup(StreamJob):
     """Passes on the first print of each trade, however long afterwards the feed delivers it again.
 
-    The table of passed prints is also the memory of the trades seen. A print without a trade number
-    can't be matched with any other, so it always passes.
+    Every trade ever seen has to be remembered, which is too much for the executors' state stores. The
+    numbers lie in an index by date instead, where a day that no batch mentions any more costs nothing.
+    A print without a trade number can't be matched with any other, so it always passes.
     """
 
     source = "trade_prints"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.passed = self.growing_table(
+        self.seen = self.state_table("seen_trades", "run_date date, trade_number bigint", "trade_number")
+        self.passed = self.published_table(
             "passed_prints",
             "row_id bigint, run_date date, trade_number bigint, "
             "code string, trade_action string, price string, lot string",
+            order=("trade_number", "row_id"),
         )
-        self.trade_key = ["trade_number", F.when(F.isnull("trade_number"), F.col("row_id"))]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.passed.schema.names)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return keep_first(batch, [*self.trade_key, "run_date"], ["row_id"])
+        trade = ["trade_number", F.when(F.isnull("trade_number"), F.col("row_id")), "run_date"]
+        return keep_first(batch, trade, ["row_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.passed.insert_missing(batch, self.trade_key)
+        self.passed.append_batch(self.seen.admit(batch, dates, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from bellsift.functions.dates import in_micros, market_date, micros_between
 from bellsift.operators.calendar import distinct_dates
+from bellsift.operators.frames import stack
 from bellsift.operators.ranking import keep_last, top_per_group
+from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize
 from bellsift.screens import accumulation
 from bellsift.sources.prints import LOT_5000, large_prints, valid_prints
+from bellsift.storage.landed_files import files_fingerprint
 from bellsift.streaming.base import StreamJob
 
 BAR_LENGTH = "5 minutes"
@@ -45,10 +48,11 @@ class IntradayBars(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, bar_length: str = BAR_LENGTH) -> None:
         super().__init__(spark, output_dir)
         self.bar_length = bar_length
-        self.versions = self.growing_table(
+        self.versions = self.published_table(
             "bar_versions",
             "run_date date, symbol string, bar_start timestamp, open_price bigint, high_price bigint, "
             "low_price bigint, close_price bigint, prints bigint, total_lot bigint, buy_lot bigint",
+            order=["symbol", "bar_start"],
             fold=lambda versions: keep_last(versions, ["symbol", "bar_start"], ["prints"]),
         )
 
@@ -82,7 +86,8 @@ class BuyBursts(StreamJob):
 
     A session window would only report a burst once the watermark has passed it, two hours later.
     Here a burst shows with the batch that brings its third print, and grows or merges afterwards.
-    A batch stores the bursts that it has a part in, and these supersede the ones that they span.
+    A batch stores the bursts that it has a part in, and these supersede the ones that they span. It reads
+    only the earlier runs of buys that reach into its own time, which are filed by their end.
     """
 
     source = "trade_prints"
@@ -94,8 +99,8 @@ class BuyBursts(StreamJob):
             "run_date date, symbol string, first_at timestamp, last_at timestamp, "
             "prints bigint, total_lot bigint, total_value bigint"
         )
-        self.minutes = self.growing_table("buying_minutes", schema)
-        self.bursts = self.growing_table("bursts", schema, _outermost)
+        self.runs = self.state_table("buying_runs", f"{schema}, last_micros bigint", "last_micros", _outermost)
+        self.bursts = self.published_table("bursts", schema, ["symbol", "first_at"], _outermost)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         buys = large_prints(stream).where(F.col("is_buy") & _is_punctual(BURST_TOLERANCE))
@@ -107,6 +112,7 @@ class BuyBursts(StreamJob):
             F.lit(1).alias("prints"),
             F.col("lot").alias("total_lot"),
             F.col("trade_value").alias("total_value"),
+            F.lit(True).alias("is_new"),
         )
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -116,23 +122,19 @@ class BuyBursts(StreamJob):
         return _joined_up(batch.withColumn("minute", minute), "run_date", "minute")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.minutes.append_batch(batch, batch_id)
-        touched = batch.groupBy("symbol").agg(F.min("first_at").alias("since"))
-        minutes = self.minutes.read(self._linked_dates(dates)).join(batch, "symbol", "left_semi")
-        bursts = _chained(minutes).where(F.col("prints") >= BURST_MIN_PRINTS)
-        changed = bursts.join(touched, "symbol").where(F.col("last_at") >= F.col("since"))
-        self.bursts.append_batch(changed.withColumn("run_date", market_date("first_at")), batch_id)
-
-    def _linked_dates(self, dates: list[date]) -> set[date]:
-        """These dates, and the neighbouring ones that a burst might reach into across midnight."""
-        linked, day = set(dates), timedelta(days=1)
-        reaches = F.array(market_date(F.col("first_at") - BURST_GAP), market_date(F.col("last_at") + BURST_GAP))
-        while neighbours := self.minutes.held({known + step for known in linked for step in (-day, day)} - linked):
-            touching = self.minutes.read(neighbours).where(F.arrays_overlap(reaches, F.lit(sorted(linked))))
-            if not (found := distinct_dates(touching)):
-                break
-            linked.update(found)
-        return linked
+        first, last = batch.agg(F.min(F.unix_micros("first_at")), F.max(F.unix_micros("last_at"))).first()
+        gap, eve = in_micros(BURST_GAP), dates[0] - timedelta(days=1)
+        earlier = self.runs.read_earlier([day for day in self.runs.dates() if day >= eve], batch_id)
+        near = earlier.where((F.col("last_micros") >= first - gap) & (F.unix_micros("first_at") <= last + gap))
+        runs = stack([_outermost(near.join(batch, "symbol", "left_semi")), batch])
+        changed = materialize(_chained(runs).where("is_new"))
+        by_end = changed.withColumns({"run_date": market_date("last_at"), "last_micros": F.unix_micros("last_at")})
+        bursts = changed.where(F.col("prints") >= BURST_MIN_PRINTS).withColumn("run_date", market_date("first_at"))
+        side_by_side(
+            self.spark,
+            lambda: self.runs.append_batch(by_end, batch_id),
+            lambda: self.bursts.append_batch(bursts, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return _outermost(self.bursts.read()).drop("run_date")
@@ -141,7 +143,7 @@ class BuyBursts(StreamJob):
 def _joined_up(runs: DataFrame, *by: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("prints", "total_lot", "total_value"))
     span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    return runs.groupBy("symbol", *by).agg(*span, *sums)
+    return runs.groupBy("symbol", *by).agg(*span, *sums, F.bool_or("is_new").alias("is_new"))
 
 
 def _chained(runs: DataFrame) -> DataFrame:
@@ -163,7 +165,8 @@ class WatchlistAlerts(StreamJob):
     """Alerts once a day when large buys of a symbol from the previous daily shortlist add up to `alert_lot`.
 
     Files must land in the order of `row_id`. Each batch calls `read_grid_rows` for the grids as they
-    are by then, so a running job follows the lists from day to day.
+    are by then, so a running job follows the lists from day to day. A day's watchlist is stored, and
+    worked out again only when the grids' files have changed.
     """
 
     source = "trade_prints"
@@ -175,8 +178,9 @@ class WatchlistAlerts(StreamJob):
         self.alert_lot = alert_lot
         self.read_grid_rows = read_grid_rows
         buy = "run_date date, symbol string, list_date date, row_id bigint, price bigint"
-        self.buys = self.growing_table("watched_buys", f"{buy}, lot bigint", self.condense)
-        self.outbox = self.growing_table("outbox", f"{buy}, prints_so_far bigint, lot_so_far bigint")
+        self.watchlists = self.table("state/watchlists", "run_date date, symbol string, list_date date, grids string")
+        self.buys = self.state_table("watched_buys", f"{buy}, lot bigint", "symbol")
+        self.outbox = self.published_table("outbox", f"{buy}, prints_so_far bigint, lot_so_far bigint", ["row_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return large_prints(stream).where("is_buy").select("row_id", "run_date", "symbol", "price", "lot")
@@ -188,24 +192,37 @@ class WatchlistAlerts(StreamJob):
         return top_per_group(batch, ["symbol", "run_date"], ["row_id"], enough, "prints_so_far")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.buys.append_batch(self._watched(batch, dates), batch_id)
-        so_far = F.sum("lot").over(Window.partitionBy("symbol", "run_date").orderBy("row_id"))
-        counted = self.condense(self.buys.read_matching(batch, ["symbol"])).withColumn("lot_so_far", so_far)
-        reached = F.col("lot_so_far") >= self.alert_lot
-        reached_before = F.col("lot_so_far") - F.col("lot") >= self.alert_lot
-        self.outbox.insert_missing(materialize(counted.where(reached & ~reached_before)), ["symbol"])
-
-    def _watched(self, buys: DataFrame, dates: list[date]) -> DataFrame:
-        """The buys of symbols on the latest list before their day, with the date of that list."""
-        lists, list_dates = self._lists_in_force(dates)
-        in_force = {day: max((listed for listed in list_dates if listed < day), default=None) for day in dates}
-        list_date_of = F.create_map(*(F.lit(day).cast("date") for pair in in_force.items() for day in pair))
-        dated = buys.withColumn("list_date", F.try_element_at(list_date_of, "run_date"))
-        return dated.join(lists, ["list_date", "symbol"], "left_semi")
-
-    def _lists_in_force(self, dates: list[date]) -> tuple[DataFrame, list[date]]:
+        watched = materialize(batch.join(self._watchlists(dates), ["run_date", "symbol"]))
+        buys = stack([self.buys.probe(watched, dates, batch_id), watched.withColumn("is_new", F.lit(True))])
+        so_far = Window.partitionBy("symbol", "run_date").orderBy(F.asc_nulls_first("is_new"), "row_id")
+        sums = {"prints_so_far": F.count("*").over(so_far), "lot_so_far": F.sum("lot").over(so_far)}
+        # Buys after the alert are never stored, so a symbol has only a few however long the day gets.
+        is_before_alert = F.col("lot_so_far") - F.col("lot") < self.alert_lot
+        counted = materialize(buys.withColumns(sums).where(F.col("is_new") & is_before_alert))
+        side_by_side(
+            self.spark,
+            lambda: self.buys.append_batch(counted, batch_id),
+            lambda: self.outbox.append_batch(counted.where(F.col("lot_so_far") >= self.alert_lot), batch_id),
+        )
+
+    def _watchlists(self, dates: list[date]) -> DataFrame:
+        """The symbols watched on these dates. A date's row without a symbol tells which `grids` they came from."""
+        grid_rows = self.read_grid_rows()
+        grids = files_fingerprint(grid_rows)
+        current = distinct_dates(self.watchlists.read(dates).where(F.col("grids") == grids))
+        if stale := [day for day in dates if day not in current]:
+            lists, list_dates = self._lists_in_force(grid_rows, stale)
+            before = F.filter(F.lit(list_dates).cast("array<date>"), lambda listed: listed < F.col("run_date"))
+            days = self.spark.range(1).select(F.explode(F.lit(stale)).alias("run_date"))
+            in_force = days.withColumn("list_date", F.array_max(before))
+            watched = lists.join(F.broadcast(in_force), "list_date")
+            self.watchlists.replace(stack([watched, in_force.withColumn("grids", F.lit(grids))]))
+        return self.watchlists.read(dates).drop("grids")
+
+    @staticmethod
+    def _lists_in_force(grid_rows: DataFrame, dates: list[date]) -> tuple[DataFrame, list[date]]:
         """The lists that these dates may need, and their dates. Old grids are read only if no recent one has picks."""
-        earlier = self.read_grid_rows().where(F.col("run_date") < dates[-1])
+        earlier = grid_rows.where(F.col("run_date") < dates[-1])
         for rows in (earlier.where(F.col("run_date") >= dates[0] - USUAL_LIST_AGE), earlier):
             lists = materialize(accumulation.daily_picks(rows).select(F.col("run_date").alias("list_date"), "symbol"))
             list_dates = distinct_dates(lists, "list_date")

@@ -1,4 +1,8 @@
-"""The screens kept current during the day, by the rules of `bellsift.screens`. Files may land in any order."""
+"""The screens kept current during the day, by the rules of `bellsift.screens`. Files may land in any order.
+
+Each job keeps one entry for a symbol's day in the state store. A batch gets only the entries that it has
+changed, and revises the stored lists by those. A row may be any number of days late, so no entry expires.
+"""
 
 from datetime import date
 
@@ -6,43 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.functions.links import DEFAULT_LINK_BASE
+from bellsift.functions.text import is_filled
 from bellsift.operators.frames import stack
 from bellsift.operators.ranking import keep_last
 from bellsift.reports.messages import MESSAGE_SCHEMA, TradeFormat
+from bellsift.runtime.session import side_by_side
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.screens.lists import numbered
 from bellsift.sources.prints import LOT_5000, SizeFilter, large_prints
-from bellsift.sources.quotes import QUOTE_KEY, readable_captures
-from bellsift.sources.tables import VIEW_SCHEMA
+from bellsift.sources.quotes import readable_captures
 from bellsift.streaming.base import StreamJob
 
+_KEY = list(trades.DAY_KEY)
+
 
 class SymbolTotals(StreamJob):
     """Keeps each symbol's large-print totals for each day. A late print counts for its own day.
 
-    A batch stores only its own totals. A symbol's rows in `totals` add up to its day, as in `result`.
+    A batch appends the running totals of its own symbols to `totals`. Of a symbol's rows for a day, the one
+    with the highest `total_count` is the current one, as in `result`.
     """
 
     source = "trade_prints"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str, size: SizeFilter = LOT_5000) -> None:
         super().__init__(spark, output_dir)
         self.size = size
-        schema = f"run_date date, symbol string, {trades.FIGURES_SCHEMA}, price_at bigint, price_change_at bigint"
-        self.totals = self.growing_table("totals", schema, trades.combine_totals)
+        self.totals = self.published_table(
+            "totals",
+            f"run_date date, symbol string, {trades.FIGURES_SCHEMA}",
+            order=["symbol"],
+            fold=lambda versions: keep_last(versions, _KEY, ["total_count"]),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        large = large_prints(stream, self.size)
-        return large.select("row_id", *trades.DAY_KEY, "price", "price_change", "lot", "trade_value", "is_buy")
-
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return trades.symbol_totals(batch)
+        return trades.symbol_totals(large_prints(stream, self.size)).select(*self.totals.schema.names)
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
         self.totals.append_batch(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return trades.combine_totals(self.totals.read()).select(*trades.DAY_KEY, *trades.FIGURES)
+        return self.totals.fold(self.totals.read())
 
 
 class TradeShortlist(SymbolTotals):
@@ -60,19 +69,19 @@ class TradeShortlist(SymbolTotals):
         self.shortlist = self.table(
             "shortlist", f"run_date date, symbol string, list_pos bigint, screen string, {trades.FIGURES_SCHEMA}"
         )
-        self.outbox = self.growing_table("outbox", MESSAGE_SCHEMA)
+        self.announced = self.state_table("announced", "run_date date, symbol string", "symbol")
+        self.outbox = self.published_table("outbox", MESSAGE_SCHEMA, ["symbol"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        super().apply_batch(batch, batch_id, dates)
-        changed = trades.combine_totals(self.totals.read_matching(batch, ["symbol"]))
-
         def revise(listed: DataFrame) -> DataFrame:
-            contenders = stack([listed.join(batch, list(trades.DAY_KEY), "left_anti"), changed])
+            contenders = stack([listed.join(batch, _KEY, "left_anti"), batch])
             return numbered(trades.picks(self._in_report(contenders)), "screen", *trades.FIGURES)
 
-        self.shortlist.merge(dates, revise)
-        messages = self.wording.symbol_messages(self._in_report(self.shortlist.read(dates)))
-        self.outbox.insert_missing(messages, ["symbol"])
+        side_by_side(
+            self.spark, lambda: self.totals.append_batch(batch, batch_id), lambda: self.shortlist.merge(dates, revise)
+        )
+        entrants = self.announced.admit(self.shortlist.read(dates).join(batch, _KEY, "left_semi"), dates, batch_id)
+        self.outbox.append_batch(self.wording.symbol_messages(self._in_report(entrants)), batch_id)
 
     def _in_report(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("report", F.lit(self.size.report))
@@ -84,30 +93,28 @@ class TradeShortlist(SymbolTotals):
 class NonregScreen(StreamJob):
     """Keeps the picks of both non-regular screens. A revised capture can add a pick or withdraw one.
 
-    Each capture is judged once, as it arrives, and only that verdict is remembered.
+    Each capture is judged once, as it arrives, and only the latest one's verdict is remembered.
     """
 
     source = "exchange_rows"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        capture = "symbol string, row_id bigint, value_ratio double"
-        self.captures = self.growing_table(
-            "judged_captures",
-            f"run_date date, {capture}, reports array<string>",
-            fold=lambda captures: keep_last(captures, QUOTE_KEY, ["row_id"]),
-        )
-        self.picks = self.table("picks", f"run_date date, report string, {capture}")
+        schema = "run_date date, report string, symbol string, row_id bigint, value_ratio double"
+        self.picks = self.table("picks", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        captures = nonreg.with_metrics(readable_captures(stream))
-        return captures.withColumn("reports", nonreg.passed_reports()).select(*self.captures.schema.names)
+        captures = nonreg.with_metrics(readable_captures(stream)).withColumn("reports", nonreg.passed_reports())
+        quotes = captures.groupBy(*_KEY).agg(
+            F.max_by(F.struct("row_id", "value_ratio", "reports"), "row_id").alias("latest"),
+            F.bool_or(F.array_size("reports") > 0).alias("ever_passed"),
+        )
+        return quotes.where("ever_passed").select(*_KEY, "latest.*")
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.captures.append_batch(batch, batch_id)
-        quotes = self.captures.fold(self.captures.read_matching(batch, ["symbol"]))
-        picked = quotes.withColumn("report", F.explode("reports"))
-        self.picks.merge(dates, lambda stored: stack([stored.join(batch, list(QUOTE_KEY), "left_anti"), picked]))
+        picked = batch.withColumn("report", F.explode("reports"))
+        self.picks.merge(dates, lambda stored: stack([stored.join(batch, _KEY, "left_anti"), picked]))
 
     def result(self) -> DataFrame:
         return self.picks.read()
@@ -120,27 +127,32 @@ class AccumulationLists(StreamJob):
     """
 
     source = "screener_rows"
+    output_mode = "update"
+    _rank = ("branch", "row_id")
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.listings = self.growing_table(
-            "listings", f"row_id bigint, run_date date, {VIEW_SCHEMA}, symbol string, price string", self.condense
-        )
         self.lists = self.table(
             "shortlists",
-            "run_date date, symbol string, report string, list_pos bigint, flow_method string, price bigint",
+            "run_date date, symbol string, report string, list_pos bigint, flow_method string, price bigint, "
+            "branch int, row_id bigint",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.listings.schema.names)
+        listed = accumulation.known_views(stream).where(is_filled("symbol")).withColumnRenamed("summary_mode", "report")
+        listing = F.struct(*self._rank, "report", "flow_method", "price")
+        firsts = (F.min(F.when(F.col("report") == report, listing)) for report in accumulation.REPORTS)
+        return listed.groupBy(*_KEY).agg(F.array(*firsts).alias("listings"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return accumulation.first_listings(batch).select(*batch.columns)
+        return batch.select(*_KEY, F.inline(F.array_compact("listings")))
 
     def apply_batch(self, batch: DataFrame, batch_id: int, dates: list[date]) -> None:
-        self.listings.append_batch(batch, batch_id)
-        picks = accumulation.picks(accumulation.first_listings(self.listings.read(dates)))
-        self.lists.replace(numbered(picks, "flow_method", "price"), dates)
+        def revise(listed: DataFrame) -> DataFrame:
+            picks = stack([listed.join(batch, _KEY, "left_anti"), accumulation.picks(batch)])
+            return numbered(picks.withColumn("rank_key", F.struct(*self._rank)), "flow_method", "price", *self._rank)
+
+        self.lists.merge(dates, revise)
 
     def result(self) -> DataFrame:
-        return self.lists.read()
+        return self.lists.read().drop(*self._rank)

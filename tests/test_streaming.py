@@ -8,25 +8,34 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bellsift.plans import streams_sql
+from bellsift.runtime.workspace import materialize
 from bellsift.sources.tables import read_table, read_table_at
 from bellsift.storage import tables
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 from tests.support.compare import assert_same_rows, data_files, sql_connection, sql_rows, tuples
-from tests.support.made_up import JSON_TAILS, NEGOTIATED, at, day, feed_body
+from tests.support.made_up import JSON_TAILS, NEGOTIATED, at, day, feed_body, write_table
 
 MIDNIGHT = 15 * 3600
 
 
 @pytest.fixture
-def deliver(frame):
-    """Hands a batch to a job twice, as Spark does when the job stopped just before its checkpoint."""
+def deliver(tmp_path):
+    """Lands a batch and restarts the job, which gets it twice, as when it stopped just before its checkpoint."""
+    landing = tmp_path / "delivered"
+    landing.mkdir()
+
+    def deliver_twice(job, number, *rows):
+        def process_twice(batch, batch_id):
+            stored = materialize(batch, job.spark)
+            for _ in range(2):
+                type(job).process(job, stored, batch_id)
 
-    def deliver_twice(job, batch_id, *rows):
-        numbered = [{"row_id": 100 * batch_id + n, "page_id": 100 * batch_id + n} | row for n, row in enumerate(rows)]
-        for _ in range(2):
-            job.process(job.prepare(frame(job.source, numbered)), batch_id)
+        numbered = [{"row_id": 100 * number + n, "page_id": 100 * number + n} | row for n, row in enumerate(rows)]
+        write_table(landing / f"{number}.parquet", job.source, numbered)
+        job.process = process_twice
+        job.start(str(landing)).awaitTermination()
 
     return deliver_twice
 
@@ -157,16 +166,20 @@ def test_no_result_depends_on_the_batches(spark, odd_dir, output_dir, monkeypatc
         list(pool.map(check, statements, statements.values()))
 
 
-def test_a_batch_writes_only_its_own_totals_and_files_stay_few(spark, output_dir, deliver, monkeypatch):
+def test_a_batch_writes_only_its_own_totals_and_takes_no_file_from_a_reader(spark, output_dir, deliver, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_BETWEEN", (3, 4))
     job = SymbolTotals(spark, output_dir)
     deliver(job, 0, *({"code": f"S{number}", "run_date": day(number % 2)} for number in range(80)))
     before = data_files(job.totals.path)
     deliver(job, 1, {"code": "S0"})
     assert [pq.read_metadata(file).num_rows for file in data_files(job.totals.path) ^ before] == [1]
+    opened_early = job.result()
     for batch_id in range(2, 9):
         deliver(job, batch_id, {"code": "S0"})
-        assert len(data_files(f"{job.totals.path}/run_date={day(0)}")) <= 4
+        if batch_id == 5:
+            job.totals.compact([day(0)])
+    assert len(job.totals.read([day(0)]).inputFiles()) <= 4
+    assert tuples(opened_early.groupBy("total_count").count()) == [(1, 79), (2, 1)]
     assert tuples(job.result().groupBy("total_count").count()) == [(1, 79), (9, 1)]
 
 
