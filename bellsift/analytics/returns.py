@@ -25,6 +25,27 @@ def change_pct(before: Column, after: Column) -> Column:
     return (F.try_divide(after, before) - 1) * 100
 
 
+def track_picks(picks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add to each pick how its symbol has closed on all later days with trading, and the last close over its `price`.
+
+    A symbol's closes are one list, bounded by the calendar. So this only groups and joins by the symbol,
+    and on tables that are bucketed by it nothing is shuffled.
+    """
+    timeline = F.sort_array(F.collect_list(F.struct("run_date", "close_price")), asc=False)
+    closes = quotes.where("lots > 0").groupBy("symbol").agg(timeline.alias("closes"))
+    later_closes = F.filter("closes", lambda quote: quote["run_date"] > F.col("run_date"))
+    newest = F.get("closes", 0)
+    return picks.join(closes, "symbol", "left").withColumn("closes", later_closes).select(
+        *picks.columns,
+        F.zeroifnull(F.array_size("closes")).cast("bigint").alias("sessions_since"),
+        newest["run_date"].alias("last_date"),
+        newest["close_price"].alias("last_close"),
+        F.array_max("closes.close_price").alias("best_close"),
+        F.array_min("closes.close_price").alias("worst_close"),
+        F.try_divide(newest["close_price"], "price").alias("price_factor"),
+    )
+
+
 def forward_returns(picks: DataFrame, quotes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """For each report and horizon, how its picks did and how the whole market did from the same days.
 

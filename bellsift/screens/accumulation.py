@@ -14,7 +14,7 @@ from bellsift.functions.numbers import are_whole_numbers, decimal_number, whole_
 from bellsift.functions.text import is_filled
 from bellsift.operators.ranking import keep_first, top_per_group, with_position
 from bellsift.sources.quarantine import quarantined
-from bellsift.sources.tables import GRID_CELLS
+from bellsift.sources.tables import CUMULATIVE_CELLS, DAILY_CELLS, FLAG_CELLS, GRID_CELLS, text_columns
 
 DAILY = "daily"
 CUMULATIVE = "cumulative"
@@ -27,6 +27,8 @@ BRANCHES = tuple(product((NON_RETAIL, MARKET_MAKER), (False, True)))
 FLOOR_PRICE = 50
 LIQUID_TOP = 5
 
+FIGURES_SCHEMA = f"flow_method string, price bigint, {text_columns(*FLAG_CELLS, *DAILY_CELLS, *CUMULATIVE_CELLS)}"
+
 
 def branch() -> Column:
     """The place of a row's view in `BRANCHES`, from 0; null for an unknown flow method."""

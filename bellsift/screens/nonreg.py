@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bellsift.sources.tables import text_columns
+
 HIGHER_PRICE = "higher_price"
 HIGH_RATIO = "non_regular"
 REPORTS = (HIGHER_PRICE, HIGH_RATIO)
@@ -15,6 +17,14 @@ HIGH_RATIO_MAX_TRADES = 5
 HIGHER_PRICE_MIN_RATIO = 1
 HIGHER_PRICE_MIN_PREMIUM_PCT = 1
 
+FIGURES_SCHEMA = (
+    "tanggal_perdagangan_terakhir string, date_text string, last_trade_date date, "
+    "close_price bigint, low_price bigint, high_price bigint, traded_value bigint, lots double, "
+    "nonreg_value bigint, nonreg_trades bigint, nonreg_lots double, offer_lots double, bid_lots double, "
+    "value_ratio double, avg_price double, avg_nonreg_price double, premium_pct double, "
+    + text_columns("open_price", "selisih", "frekuensi", "listed_shares", "tradeble_shares", "offer", "bid")
+)
+
 
 def with_metrics(quotes: DataFrame) -> DataFrame:
     """Add `value_ratio`, both markets' average prices and `premium_pct` over the day's high.
