@@ -16,6 +16,7 @@ from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_S
 from bellsift.storage.landed_files import FileLog
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable, GrowingTable
+from bellsift.storage.views import ViewTable
 
 _QUARANTINE_KEY = (*PAGE_ORDER, "reason")
 
@@ -75,12 +76,12 @@ class GridHistory:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         order = "row_id bigint, page_id bigint, row_no int"
         schema = f"run_date date, {VIEW_SCHEMA}, {order}, {text_columns(*GRID_CELLS)}, outcome string"
-        self.table = DatedTable(spark, f"{output_dir}/grid_history", schema)
+        self.table = ViewTable(spark, f"{output_dir}/grid_history", schema)
         self.quarantine = GrowingTable(spark, f"{output_dir}/grid_history_quarantine", QUARANTINE_SCHEMA)
 
     def start_from(self, grid_rows: DataFrame) -> None:
         """Store captured rows as they are, as `kept`. They keep their order in `row_id`."""
-        self.table.replace(_as_kept(grid_rows))
+        self.table.replace(_as_kept(grid_rows), distinct_dates(grid_rows))
 
     def replace_views(self, pages: DataFrame) -> None:
         """Load saved pages: a view that was there is `replaced`, another `added`.
@@ -107,6 +108,10 @@ class GridHistory:
             lambda: self.quarantine.insert_missing(grid.rejected_pages(parsed), _QUARANTINE_KEY),
         )
 
+    def behind(self, picks: DataFrame) -> DataFrame:
+        """The rows of the views that these picks of the daily or cumulative report came from. No other is opened."""
+        return self.table.read_views(picks.withColumn("summary_mode", F.col("report")))
+
     def views(self) -> DataFrame:
         """Each stored view with its outcome, its rows and its distinct symbols."""
         stored = self.table.read().groupBy(*self.view, "outcome")
