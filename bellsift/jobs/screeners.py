@@ -6,7 +6,7 @@ Under its output folder a run keeps:
 * `outbox`: their messages, to be delivered by `run_date`, `report_no` and `list_pos`;
 * `missing_files`: the screenshots that messages go without, if the run has a listing of files;
 * `quarantine`: every page, row and pick that was set aside, with the reason;
-* `stage_counts`: how many rows reached each stage.
+* `stage_counts`: how many rows reached each stage, counted as they pass.
 
 The last four are shared and have a folder for each `screener`. All are partitioned by `run_date`:
 a run adds the dates that it has pages for, or replaces them if they are stored already.
@@ -27,25 +27,18 @@ from pyspark.sql.types import StructType
 from bellsift.functions.dates import DateRange
 from bellsift.functions.links import DEFAULT_LINK_BASE, detail_link
 from bellsift.operators.calendar import distinct_dates
-from bellsift.operators.counts import stage_counts, tally
+from bellsift.operators.counts import PassingCounts
 from bellsift.operators.frames import stack
 from bellsift.operators.joins import work_on_ids
 from bellsift.reports.attachments import MISSING_FILES_SCHEMA, match_attachments, with_found_files
+from bellsift.reports.catalog import ReportCatalog
 from bellsift.reports.messages import MESSAGE_SCHEMA, AccumulationFormat, MessageFormat, NonregFormat, TradeFormat
 from bellsift.runtime.session import side_by_side
 from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.screens import accumulation, enrichment, nonreg, trades
-from bellsift.screens.lists import numbered, tally_reports
+from bellsift.screens.lists import numbered
 from bellsift.sources import exchange, feed, grid, prints, quotes
-from bellsift.sources.tables import (
-    CUMULATIVE_CELLS,
-    DAILY_CELLS,
-    FLAG_CELLS,
-    PAGE_ORDER,
-    read_table_at,
-    table_path,
-    text_columns,
-)
+from bellsift.sources.tables import PAGE_ORDER, read_table_at, table_path
 from bellsift.storage.page_dates import PageDates
 from bellsift.storage.quarantine import Quarantine
 from bellsift.storage.tables import DatedTable
@@ -60,7 +53,7 @@ class Run:
 
     `table_paths` names the landed tables, if any, that lie somewhere else than in `input_dir`. With the
     path of a `file_listing`, messages get only the screenshots that exist. `size` is the filter that the
-    large-trade screener's feed pages were asked for.
+    large-trade screener's feed pages were asked for. With a `catalog`, the reports are also published by name.
     """
 
     spark: SparkSession
@@ -71,6 +64,7 @@ class Run:
     table_paths: Mapping[str, str] = field(default_factory=dict)
     file_listing: str | None = None
     size: prints.SizeFilter = prints.LOT_5000
+    catalog: ReportCatalog | None = None
 
     def path_of(self, name: str) -> str:
         """Where a landed table lies."""
@@ -89,7 +83,6 @@ class Screening:
     accepted_pages: DataFrame
     picks: DataFrame
     rejects: list[DataFrame]
-    tallies: list[DataFrame]
 
 
 class Screener(ABC):
@@ -105,8 +98,8 @@ class Screener(ABC):
         self.wording = self.message_format(run.link_base)
 
     @abstractmethod
-    def screen(self) -> Screening:
-        """Parse the pages of the run's dates, once, and apply the screens."""
+    def screen(self, counts: PassingCounts) -> Screening:
+        """Parse the pages of the run's dates, once, and apply the screens. Rejects may be sifted from watched rows."""
 
     def report_table(self, report: str) -> DatedTable:
         """The table of one of this screener's reports."""
@@ -145,19 +138,27 @@ class Screener(ABC):
         A date whose pages are all rejected keeps the reports and messages that it had.
         """
         with scratch_scope(self.run.spark):
-            self._store(self.screen())
+            counts = PassingCounts()
+            self._store(self.screen(counts), counts)
 
-    def _store(self, screening: Screening) -> None:
+    def _store(self, screening: Screening, counts: PassingCounts) -> None:
         spark, listing = self.run.spark, self.run.file_listing
-        dates, picks = side_by_side(
-            spark, lambda: distinct_dates(screening.accepted_pages), lambda: materialize(screening.picks)
+        dates, picks, rejects = side_by_side(
+            spark,
+            lambda: distinct_dates(screening.accepted_pages),
+            lambda: counts.store(screening.picks, picked=True),
+            lambda: materialize(stack(screening.rejects)),
         )
         checked = enrichment.with_latest_detail(picks, self.run.landed("detail_pages"))
-        lists = materialize(numbered(enrichment.confirmed(checked), *StructType.fromDDL(self.figures_schema).names))
+        shortlists = numbered(enrichment.confirmed(checked), *StructType.fromDDL(self.figures_schema).names)
+        lists = counts.store(shortlists, **{report: F.col("report") == report for report in self.reports})
 
         def store_report(report: str) -> None:
-            rows = lists.withColumns({"link": detail_link(self.run.link_base), "attachments": self.wording.charts()})
-            self.report_table(report).replace(rows.where(F.col("report") == report), dates)
+            own = lists.where(F.col("report") == report)
+            rows = own.withColumns({"link": detail_link(self.run.link_base), "attachments": self.wording.charts()})
+            self.report_table(report).replace(rows, dates)
+            if self.run.catalog:
+                self.run.catalog.replace_sessions(report, rows, dates)
 
         def store_messages() -> None:
             messages, matched = self.wording.messages(lists), None
@@ -167,11 +168,10 @@ class Screener(ABC):
             self.outbox().replace(with_found_files(messages, matched), dates)
 
         def store_rejects() -> None:
-            self.quarantine().refresh(stack([*screening.rejects, enrichment.failed_lookups(checked)]), screening.pages)
+            self.quarantine().refresh(stack([rejects, enrichment.failed_lookups(checked)]), screening.pages)
 
         def store_counts() -> None:
-            tallies = [*screening.tallies, tally(picks, picked=True), tally_reports(lists, self.reports)]
-            self.stage_counts().replace(stage_counts(*tallies))
+            self.stage_counts().replace(counts.table(spark))
 
         store_reports = (partial(store_report, report) for report in self.reports)
         side_by_side(spark, *store_reports, store_messages, store_rejects, store_counts)
@@ -182,7 +182,7 @@ class AccumulationScreener(Screener):
 
     name = "accumulation"
     reports = accumulation.REPORTS
-    figures_schema = f"flow_method string, price bigint, {text_columns(*FLAG_CELLS, *DAILY_CELLS, *CUMULATIVE_CELLS)}"
+    figures_schema = accumulation.FIGURES_SCHEMA
     message_format = AccumulationFormat
 
     def _parsed_pages(self) -> DataFrame:
@@ -193,21 +193,16 @@ class AccumulationScreener(Screener):
         page_ids = index.page_ids(self.run.path_of("screener_pages"), dates)
         return work_on_ids(landed, page_ids, partial(grid.parse_pages, dates=dates))
 
-    def screen(self) -> Screening:
+    def screen(self, counts: PassingCounts) -> Screening:
         pages = self._parsed_pages()
         is_accepted = F.col("verdict") == "ok"
-        rows = grid.page_rows(pages)
-        listings = materialize(accumulation.first_listings(rows, order=PAGE_ORDER))
+        rows = counts.store(grid.page_rows(counts.watch(pages, pages=True, accepted_pages=is_accepted)), page_rows=True)
+        listings = counts.store(accumulation.first_listings(rows, order=PAGE_ORDER), first_listings=True)
         return Screening(
             pages=pages,
             accepted_pages=pages.where(is_accepted),
             picks=accumulation.picks(listings),
             rejects=[grid.rejected_pages(pages), accumulation.unreadable_prices(listings)],
-            tallies=[
-                tally(pages, pages=True, accepted_pages=is_accepted),
-                tally(rows, page_rows=True),
-                tally(listings, first_listings=True),
-            ],
         )
 
 
@@ -216,28 +211,20 @@ class NonregScreener(Screener):
 
     name = "nonreg"
     reports = nonreg.REPORTS
-    figures_schema = (
-        "tanggal_perdagangan_terakhir string, date_text string, last_trade_date date, "
-        "close_price bigint, low_price bigint, high_price bigint, traded_value bigint, lots double, "
-        "nonreg_value bigint, nonreg_trades bigint, nonreg_lots double, offer_lots double, bid_lots double, "
-        "value_ratio double, avg_price double, avg_nonreg_price double, premium_pct double, "
-        + text_columns("open_price", "selisih", "frekuensi", "listed_shares", "tradeble_shares", "offer", "bid")
-    )
+    figures_schema = nonreg.FIGURES_SCHEMA
     message_format = NonregFormat
 
-    def screen(self) -> Screening:
-        pages = materialize(exchange.parse_pages(self.run.landed("exchange_pages").where(self.run.dates.holds())))
+    def screen(self, counts: PassingCounts) -> Screening:
         is_accepted = F.col("verdict") == "ok"
+        parsed = exchange.parse_pages(self.run.landed("exchange_pages").where(self.run.dates.holds()))
+        pages = counts.store(parsed, pages=True, accepted_pages=is_accepted)
         rows = exchange.page_rows(pages)
+        sifted = counts.watch(rows, page_rows=True, readable_rows=quotes.is_readable())
         return Screening(
             pages=pages,
             accepted_pages=pages.where(is_accepted),
             picks=quotes.with_last_trade_date(nonreg.picks(quotes.current_quotes(rows, PAGE_ORDER))),
-            rejects=[exchange.rejected_pages(pages), quotes.quarantined_rows(rows)],
-            tallies=[
-                tally(pages, pages=True, accepted_pages=is_accepted),
-                tally(rows, page_rows=True, readable_rows=quotes.is_readable()),
-            ],
+            rejects=[exchange.rejected_pages(pages), quotes.quarantined_rows(sifted)],
         )
 
 
@@ -258,23 +245,20 @@ class LargeTradeScreener(Screener):
         if run.size != prints.LOT_5000:
             self.name = f"trades_{run.size.report}"
 
-    def screen(self) -> Screening:
+    def screen(self, counts: PassingCounts) -> Screening:
         size = self.run.size
         was_asked = (F.col("min_lot") == size.min_lot) & (F.col("price_from") == size.min_price)
-        parsed = materialize(feed.parse_pages(self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())))
+        landed = self.run.landed("feed_pages").where(was_asked & self.run.dates.holds())
+        parsed = counts.store(feed.parse_pages(landed), pages=True)
         pages = parsed.join(materialize(feed.refetches(parsed)), "page_id", "left_anti")
         is_accepted = F.col("verdict").isin(*feed.READABLE_VERDICTS)
-        rows = feed.page_prints(pages)
+        rows = feed.page_prints(counts.watch(pages, accepted_pages=is_accepted))
+        sifted = counts.watch(rows, page_rows=True, readable_rows=prints.is_valid())
         return Screening(
             pages=parsed,
             accepted_pages=parsed.where(is_accepted),
-            picks=trades.picks(trades.report_totals(rows, [size], F.struct(*PAGE_ORDER))),
-            rejects=[feed.rejected_pages(parsed), prints.quarantined_prints(rows)],
-            tallies=[
-                tally(parsed, pages=True),
-                tally(pages, accepted_pages=is_accepted),
-                tally(rows, page_rows=True, readable_rows=prints.is_valid()),
-            ],
+            picks=trades.picks(trades.report_totals(feed.page_prints(pages), [size], F.struct(*PAGE_ORDER))),
+            rejects=[feed.rejected_pages(parsed), prints.quarantined_prints(sifted)],
         )
 
 

@@ -1,9 +1,15 @@
 """Counting, day by day, the rows that reach each stage of a job."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bellsift.operators.frames import stack
+from bellsift.runtime.workspace import materialize
+
+# A frequent-items sketch counts exactly while it has room for every item. This one has it for 270 years of dates.
+_MOST_DATES = 100_000
 
 
 def tally(rows: DataFrame, **stages: Column | bool) -> DataFrame:
@@ -17,3 +23,43 @@ def stage_counts(*tallies: DataFrame) -> DataFrame:
     stages = [column for column in wide.columns if column != "run_date"]
     counts = wide.unpivot("run_date", stages, "stage", "row_count").groupBy("run_date", "stage")
     return counts.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"))
+
+
+class PassingCounts:
+    """Stage counts that are taken while a job's own writes go by, without a pass of their own.
+
+    Spark counts a retried task once only in the last stage of a job. So watch rows where no shuffle follows.
+    """
+
+    def __init__(self) -> None:
+        self._observations: list[Observation] = []
+
+    def watch(self, rows: DataFrame, **stages: Column | bool) -> DataFrame:
+        """The same rows. The first action on them counts, for each `run_date`, those that meet each condition."""
+
+        def by_date(met: Column | bool) -> Column:
+            day, room = F.when(F.lit(met), F.col("run_date")), F.lit(_MOST_DATES)
+            return F.to_json(F.call_function("approx_top_k", day, room, room))
+
+        observation = Observation()
+        self._observations.append(observation)
+        return rows.observe(observation, *(by_date(met).alias(stage) for stage, met in stages.items()))
+
+    def store(self, rows: DataFrame, **stages: Column | bool) -> DataFrame:
+        """`materialize` the rows, and count them on their way."""
+        return materialize(self.watch(rows, **stages))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The counts as `stage_counts` gives them. This waits until all watched rows have gone by."""
+        counted = {
+            stage: {entry["item"]: entry["count"] for entry in json.loads(entries) if "item" in entry}
+            for observation in self._observations
+            for stage, entries in observation.get.items()
+        }
+        rows = [
+            {"run_date": day, "stage": stage, "row_count": counts.get(day, 0)}
+            for day in set().union(*counted.values())
+            for stage, counts in counted.items()
+        ]
+        schema = "array<struct<run_date: date, stage: string, row_count: bigint>>"
+        return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema)))
