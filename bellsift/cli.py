@@ -8,24 +8,34 @@ from datetime import date, datetime, timezone
 from functools import partial
 
 from bellsift.functions.dates import MARKET_UTC_OFFSET, DateRange
-from bellsift.functions.links import DEFAULT_LINK_BASE
+from bellsift.functions.links import DEFAULT_LINK_BASE, detail_link
 from bellsift.jobs.backfill import Outbox, ShortlistHistory
+from bellsift.jobs.completeness import FeedCompleteness
 from bellsift.jobs.delivery import Corrections, RetryQueue
 from bellsift.jobs.end_of_day import FAILED, run_screeners
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
+from bellsift.jobs.mart import SymbolDayMart
+from bellsift.jobs.response_import import ResponseImport
 from bellsift.jobs.screeners import DAILY_SCREENERS, SCREENERS, Run
 from bellsift.plans.catalog import named_queries
+from bellsift.reports.catalog import BUCKETS, DATABASE, MODES, QUOTES, REPORT_NAMES, ReportCatalog
 from bellsift.runtime.session import build_session
+from bellsift.runtime.workspace import materialize
 from bellsift.screens.history import History
 from bellsift.sources.prints import LOT_5000, size_filter
+from bellsift.sources.responses import feed_stream
 from bellsift.sources.tables import read_table, read_table_at, table_path
-from bellsift.streaming.ingest import FeedIngest, PrintDedup
+from bellsift.storage.prints import PrintTable
+from bellsift.storage.published import TARGET_FILE_BYTES
+from bellsift.streaming.base import StreamJob
+from bellsift.streaming.ingest import FeedIngest, PrintDedup, PrintIngest
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 
 LOADS = ("quote-rows", "quote-pages", "grid-rows", "grid-pages", "served-trades", "current-trades")
 STREAMS = {
     "feed-ingest": FeedIngest,
+    "print-ingest": PrintIngest,
     "print-dedup": PrintDedup,
     "symbol-totals": SymbolTotals,
     "trade-shortlist": TradeShortlist,
@@ -38,10 +48,21 @@ STREAMS = {
 
 
 def _history(options: argparse.Namespace) -> History:
-    history, dates = History(build_session(), options.input), DateRange(options.first, options.last)
+    spark, dates = build_session(), DateRange(options.first, options.last)
+    history = History(spark, options.input, print_table=options.print_table and PrintTable(spark, options.print_table))
     return history.on([day for day in history.sessions if day in dates])
 
 
+def _catalog(options: argparse.Namespace) -> ReportCatalog:
+    return ReportCatalog(build_session(), options.catalog, options.database, options.buckets)
+
+
+def _stream_job(name: str, output_dir: str, grid_rows: str | None = None) -> StreamJob:
+    spark, kind = build_session(), STREAMS[name]
+    inputs = [partial(read_table_at, spark, grid_rows, "screener_rows")] if kind is WatchlistAlerts else []
+    return kind(spark, output_dir, *inputs)
+
+
 def _run(options: argparse.Namespace) -> Run:
     return Run(
         build_session(),
@@ -51,6 +72,7 @@ def _run(options: argparse.Namespace) -> Run:
         options.link_base,
         file_listing=options.file_listing,
         size=size_filter(options.min_lot, options.min_price),
+        catalog=options.catalog and _catalog(options),
     )
 
 
@@ -71,9 +93,7 @@ def screen(options: argparse.Namespace) -> None:
 
 def backfill(options: argparse.Namespace) -> None:
     """Rebuild the shortlists of past sessions from the stored rows, skipping finished dates."""
-    spark = build_session()
-    dates = DateRange(options.first, options.last)
-    built = ShortlistHistory(spark, options.output).backfill(History(spark, options.input), dates)
+    built = ShortlistHistory(build_session(), options.output).backfill(_history(options))
     print(f"built {len(built)} sessions")
 
 
@@ -114,14 +134,74 @@ def load(options: argparse.Namespace) -> None:
             CurrentTrades(spark, options.output).load_new(table_path(options.input, "trade_prints"))
 
 
+def import_responses(options: argparse.Namespace) -> None:
+    """Load the new pages of a folder of saved responses into the tables that the screeners read."""
+    job = ResponseImport(build_session(), options.output)
+    job.load_new(options.responses)
+    for reason, count in sorted(job.quarantine().groupBy("reason").count().collect()):
+        print(f"{reason}: {count}")
+
+
+def check_feed(options: argparse.Namespace) -> None:
+    """List the trades that the feed's pages lack, judged by the other size filter and the stored prints."""
+    spark = build_session()
+    pages = read_table(spark, options.input, "feed_pages").where(DateRange(options.first, options.last).holds())
+    FeedCompleteness(spark, options.output).check(pages, read_table(spark, options.input, "trade_prints"))
+
+
+def refresh_mart(options: argparse.Namespace) -> None:
+    """Bring the table of symbol days up to date, rebuilding only the sessions that have new rows."""
+    spark = build_session()
+    print(f"rebuilt {len(SymbolDayMart(spark, options.output).refresh(History(spark, options.input)))} sessions")
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Rebuild the reports and quotes of past sessions from the stored rows, into the named tables."""
+    catalog, history = _catalog(options), _history(options).with_stored_quotes()
+    link = detail_link(options.link_base)
+    shortlists = materialize(history.shortlists().withColumn("link", link))
+    for name in REPORT_NAMES:
+        catalog.replace_sessions(name, shortlists.where(shortlists["report"] == name), history.dates)
+    catalog.table(QUOTES).replace(history.quotes.withColumn("link", link), history.dates)
+
+
+def report(options: argparse.Namespace) -> None:
+    """Show a report by its name, after appending to it or overwriting it if that is the mode."""
+    rows = options.source and build_session().read.parquet(options.source)
+    _catalog(options).report(options.name, options.mode, rows).show(options.rows, truncate=False)
+
+
+def sql(options: argparse.Namespace) -> None:
+    """Run a statement on the named tables, such as SHOW TABLES or a join of daily and quotes."""
+    catalog = _catalog(options)
+    session = catalog.spark.newSession()
+    session.catalog.setCurrentDatabase(catalog.database)
+    session.sql(options.statement).show(options.rows, truncate=False)
+
+
 def stream(options: argparse.Namespace) -> None:
-    """Follow a folder of landing Parquet files and keep a streaming job's tables current."""
-    kind = STREAMS[options.job]
-    if (kind is WatchlistAlerts) != bool(options.grid_rows):
+    """Follow a folder of landing Parquet files or saved responses, and keep a streaming job's tables current."""
+    if (STREAMS[options.job] is WatchlistAlerts) != bool(options.grid_rows):
         raise SystemExit("--grid-rows goes with the watchlist-alerts job, and only with that")
-    spark = build_session()
-    inputs = [partial(read_table_at, spark, options.grid_rows, "screener_rows")] if options.grid_rows else []
-    kind(spark, options.output, *inputs).start(options.landing, options.interval, options.max_files).awaitTermination()
+    if options.responses and (STREAMS[options.job] is not FeedIngest or options.max_files):
+        raise SystemExit("--responses goes only with the feed-ingest job, and without --max-files")
+    job = _stream_job(options.job, options.output, options.grid_rows)
+    if options.responses:
+        job.follow(feed_stream(job.spark, options.responses), options.interval).awaitTermination()
+    else:
+        job.start(options.landing, options.interval, options.max_files).awaitTermination()
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Rewrite the many small files of a streaming job's tables. The job and its readers may keep running."""
+    dates = DateRange(options.first, options.last)
+    for table in _stream_job(options.job, options.output).published_tables:
+        # The newest date is still open, so it is only compacted when it is asked for.
+        closed = table.dates() if options.last else table.dates()[:-1]
+        for done in table.compact([day for day in closed if day in dates], options.file_bytes):
+            print(f"{table.path} {done.run_date}: {done.files_before} files to {done.files_after}")
+        if options.list_superseded:
+            print(*table.superseded(), sep="\n")
 
 
 def query(options: argparse.Namespace) -> None:
@@ -144,7 +224,7 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, dates, links, pages = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, target, dates, links, pages, past, named = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     source.add_argument("--input", required=True, help="folder of the landed tables")
     target.add_argument("--output", required=True, help="folder of the tables that the job keeps")
     dates.add_argument("--from", dest="first", type=date.fromisoformat, help="first session, as yyyy-mm-dd")
@@ -153,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--file-listing", help="table of the screenshots that exist; messages get only those")
     pages.add_argument("--min-lot", type=int, default=LOT_5000.min_lot, help="least lot that the feed was asked for")
     pages.add_argument("--min-price", type=int, default=LOT_5000.min_price, help="least price that it was asked for")
+    past.add_argument("--print-table", help="typed_prints of the print-ingest job, to take the large prints from")
+    for group in (pages, named):
+        group.add_argument("--catalog", required=group is named, help="folder of the tables that are known by name")
+        group.add_argument("--database", default=DATABASE, help="name of that folder in the session's catalog")
+        group.add_argument("--buckets", type=int, default=BUCKETS, help="buckets of its tables, if the folder is new")
 
     parser = argparse.ArgumentParser(prog="bellsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -168,9 +253,21 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--run-id", help="attempts with one id resume each other; default: today and the dates")
 
     command(screen, source, target, dates, links, pages).add_argument("screener", choices=SCREENERS)
-    command(backfill, source, target, dates)
-    command(queue, source, target, dates, links)
-    command(correct, source, target, dates, links)
+    command(backfill, source, target, dates, past)
+    command(queue, source, target, dates, links, past)
+    command(correct, source, target, dates, links).set_defaults(print_table=None)
+    command(check_feed, source, target, dates)
+    command(refresh_mart, source, target)
+    command(import_responses, target).add_argument("--responses", required=True, help="folder of saved responses")
+
+    command(publish, source, named, dates, links, past)
+    options, statement = command(report, named), command(sql, named)
+    options.add_argument("name", choices=[*REPORT_NAMES.values(), QUOTES])
+    options.add_argument("--mode", choices=MODES, default="read")
+    options.add_argument("--source", help="Parquet table of the rows to write")
+    statement.add_argument("statement")
+    for showing in (options, statement):
+        showing.add_argument("--rows", type=int, default=20, help="rows to show")
 
     options = command(retry, target)
     options.add_argument("--queued", required=True, help="output folder of the queue command")
@@ -180,11 +277,18 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(stream, target)
     options.add_argument("job", choices=STREAMS)
-    options.add_argument("--landing", required=True, help="folder in which the source table's files land")
+    followed = options.add_mutually_exclusive_group(required=True)
+    followed.add_argument("--landing", help="folder in which the source table's files land")
+    followed.add_argument("--responses", help="folder in which the feed's responses are saved")
     options.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     options.add_argument("--max-files", type=int, help="most files in one batch")
     options.add_argument("--grid-rows", help="the screener_rows table that watchlists are made from")
 
+    options = command(compact, target, dates)
+    options.add_argument("job", choices=STREAMS)
+    options.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size of file to aim for")
+    options.add_argument("--list-superseded", action="store_true", help="print the folders that may now expire")
+
     options = command(query, source)
     options.add_argument("name", choices=named_queries(), metavar="name", help="see the queries command")
     options.add_argument("--output", help="new folder for the tables that the query stores on its way")

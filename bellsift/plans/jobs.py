@@ -1,22 +1,32 @@
 """Queries that run a whole batch job over all dates and return what it has stored."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bellsift.functions.dates import DateRange
+from bellsift.functions.links import detail_link
 from bellsift.jobs.backfill import ShortlistHistory
+from bellsift.jobs.completeness import FeedCompleteness
 from bellsift.jobs.end_of_day import stored_messages, stored_rejects
 from bellsift.jobs.loads import CurrentTrades, GridHistory, QuoteHistory, ServedTrades
+from bellsift.jobs.mart import SymbolDayMart
 from bellsift.jobs.screeners import SCREENERS, AccumulationScreener, LargeTradeScreener, NonregScreener, Run, Screener
 from bellsift.operators.batches import split_in_order
+from bellsift.reports.catalog import QUOTES, ReportCatalog, buckets_for
 from bellsift.runtime.session import side_by_side
-from bellsift.runtime.workspace import output_folder
+from bellsift.runtime.workspace import materialize, output_folder
 from bellsift.screens.history import History
 from bellsift.screens.trades import FIGURES
-from bellsift.sources.prints import LOT_1000
+from bellsift.sources.prints import LOT_1000, LOT_5000
 from bellsift.sources.tables import read_table, table_path
 from bellsift.storage import feed_export
+from bellsift.storage.prints import PrintTable
 
 PRINT_LOADS = 3
+SMALL_LOADS = 5
+MART_REFRESHES = 3
 
 
 def _screened(kind: type[Screener], spark: SparkSession, data_dir: str, output_dir: str | None, **options) -> DataFrame:
@@ -122,3 +132,61 @@ def feed_keyset_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = f"{output_folder(spark, output_dir, 'export')}/feed_export"
     feed_export.write_pages(feed_export.keyset_pages(read_table(spark, data_dir, "trade_prints")), path)
     return feed_export.page_manifest(feed_export.read_pages(spark, path))
+
+
+def feed_completeness_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each day and size filter asked of the feed, the trades seen elsewhere that its pages lack."""
+    job = FeedCompleteness(spark, output_folder(spark, output_dir, "completeness"))
+    job.check(read_table(spark, data_dir, "feed_pages"), read_table(spark, data_dir, "trade_prints"))
+    return job.summary.read()
+
+
+def print_table_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the typed prints in small loads and compact the closed dates, with a stop; what readers see of each date."""
+    table = PrintTable(spark, f"{output_folder(spark, output_dir, 'prints')}/typed_prints")
+    # Cut by the minute of the hour, every session is spread over the loads, as when they run through the day.
+    prints = read_table(spark, data_dir, "trade_prints").withColumn("minute", F.minute("received_at"))
+    for number, load in enumerate(split_in_order(prints, "minute", SMALL_LOADS)):
+        table.load(load, number)
+
+    closed = table.dates()[:-1]
+    middle = len(closed) // 2
+    table.compact(closed[:middle])
+    table.write_copies(closed[middle : middle + 1])
+    at_stop = materialize(table.read().groupBy("run_date").agg(F.count("*").alias("prints_at_stop")))
+    table.compact(closed)
+
+    figures = [F.count("*").alias("prints"), F.sum("lot").alias("total_lot")]
+    for size in (LOT_5000, LOT_1000):
+        lot = F.when(size.passes(), F.col("lot"))
+        figures += [F.count(lot).alias(f"prints_{size.min_lot}"), F.zeroifnull(F.sum(lot)).alias(size.report)]
+    recorded = table.compactions.read().select("run_date", F.lit(True).alias("compacted")).distinct()
+    marked = recorded.join(at_stop, "run_date", "right").fillna(False, ["compacted"])
+    return marked.join(table.read().groupBy("run_date").agg(*figures), "run_date", "right")
+
+
+def named_report_tracker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the five reports and the quotes as named tables; from those, how each pick has done since."""
+    history, folder = History(spark, data_dir).with_stored_quotes(), output_folder(spark, output_dir, "catalog")
+    database = f"reports_{sha256(folder.encode()).hexdigest()[:12]}"
+    catalog, shortlists = side_by_side(
+        spark,
+        lambda: ReportCatalog(spark, folder, database, buckets_for(history.quotes)),
+        lambda: materialize(history.shortlists()),
+    )
+    dated = shortlists.join(shortlists.groupBy("report").agg(F.max("run_date").alias("newest")), "report")
+    side_by_side(
+        spark,
+        lambda: catalog.write_shortlists(materialize(dated.where("run_date < newest")), "overwrite"),
+        lambda: catalog.report(QUOTES, "overwrite", history.quotes.withColumn("link", detail_link())),
+    )
+    catalog.write_shortlists(materialize(dated.where("run_date = newest")), "append")
+    return catalog.tracked_picks()
+
+
+def symbol_day_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each symbol's daily quote, large prints, grid flow and reports, refreshed step by step as the rows landed."""
+    mart = SymbolDayMart(spark, output_folder(spark, output_dir, "mart"))
+    for history in History(spark, data_dir).as_it_grew(MART_REFRESHES):
+        mart.refresh(history)
+    return mart.table.read()
