@@ -2,17 +2,18 @@
 
 Archives are handled as a DataFrame of *pieces*: a file's name `archive`, its `size` and some of its bytes
 as `content`. A file's pieces follow each other in one partition, and bytes beyond its size don't count.
-Tasks stream through them, so their memory follows the largest record, not the largest file. Files are
-read and written by Spark, and may lie on any file system that it reaches.
+Tasks hash them as they stream by and never go back, so no damage makes an audit hold a file's bytes. Files
+are read and written by Spark, and may lie on any file system that it reaches.
 """
 
 import gzip
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby, islice
-from typing import NamedTuple
+from itertools import groupby, islice, pairwise
+from typing import Any, NamedTuple
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,8 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]++\r\n)*+)\r\n")
 _UNFINISHED_HEAD = re.compile(rb"(?:[^\r\n]++\r\n)*+[^\r\n]*+\r?")
-_FEED_BYTES = 1 << 13
+_CHUNK_BYTES = 1 << 16
+_LONGEST_HEAD = 4 << 20
 _ROWS_AT_ONCE = 1024
 # Under this codec, Spark's text reader neither unpacks a file nor splits it among tasks.
 _RAW_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
@@ -55,7 +57,7 @@ class Record(NamedTuple):
 
 
 class Extent(NamedTuple):
-    """The bytes of a file that store one record or one gzip member. Unreadable bytes have no `records`."""
+    """The bytes of a file that store one record or one gzip member, and their hash. Unreadable ones lack `records`."""
 
     offset: int
     length: int
@@ -120,31 +122,38 @@ def _member_without_last_byte(record: Column) -> Column:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of the `.warc` and `.warc.gz` files of a folder, about one for each record. Don't shuffle them.
+    """The pieces of the `.warc` and `.warc.gz` files at any depth of a folder. Don't shuffle them.
 
-    Spark drops a byte order mark that begins a file, which shows as three unreadable bytes at its end.
+    An archive is named by its path below the folder. A piece is about one record, or some ten kilobytes of a
+    long gzip member. Spark passes over names that begin with `.` or `_`. It also drops a byte order mark that
+    begins a file, which shows as three unreadable bytes at its end. A folder without archives gives no rows.
     """
     # The name of this setting differs between Hadoop's plain and shaded builds.
     extension_setting = getattr(spark._jvm, _RAW_CODEC).OPT_EXTENSION
+    levels = urlsplit(quote(Folder(spark, folder).qualified_path, safe="/:")).path.rstrip("/").count("/")
+    below_folder = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{levels}}}/", "")
+    archive = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
 
     def pieces(pattern: str, extension: str, separator: bytes) -> DataFrame:
         options = {"io.compression.codecs": _RAW_CODEC, extension_setting: extension, "encoding": "ISO-8859-1"}
-        lines = spark.read.options(**options).text(folder, lineSep=separator.decode("latin-1"), pathGlobFilter=pattern)
+        reader = spark.read.options(**options, pathGlobFilter=pattern, recursiveFileLookup=True)
+        lines = reader.text(folder, lineSep=separator.decode("latin-1"))
         content = F.concat(F.col("value").cast("binary"), F.lit(separator))
-        return lines.select("_metadata.file_name", "_metadata.file_size", content).toDF(*PIECE_COLUMNS)
+        return lines.select(archive, "_metadata.file_size", content).toDF(*PIECE_COLUMNS)
 
-    return stack([pieces("*.warc", ".warc", _PLAIN_START), pieces("*.warc.gz", ".gz", _GZIP_START)])
+    return stack([pieces("*.warc", ".warc", _PLAIN_START), pieces("*.warc.gz", ".gz", _GZIP_START[:2])])
 
 
 def read_records(pieces: DataFrame) -> DataFrame:
     """Every record with its `archive`, the `offset` and `length` of its extent, its `headers` and `block`.
 
     Each run of unreadable bytes gives one row with null headers and block. Other columns are ignored.
+    A record is handed on once it is known to be sound, so a task holds what a length claims, or a whole member.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for archive, content in each_file(batches):
-            for offset, length, _, records in extents(content):
+            for offset, length, _, records in extents(content, with_blocks=True):
                 for headers, block in records or [(None, None)]:
                     yield archive, offset, length, headers, block
 
@@ -171,88 +180,138 @@ def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(column) for column in zip(*lot)], schema)
 
 
-class _Stream:
-    """Bytes that are read only as far as they are needed. `ahead` holds those from `offset` on."""
-
-    def __init__(self, pieces: Iterable[bytes]) -> None:
-        self.offset, self.ahead = 0, bytearray()
-        self._pieces = iter(pieces)
-
-    def reaches(self, size: int) -> bool:
-        """Read on until so many bytes are ahead, and tell whether there are."""
-        while len(self.ahead) < size and (piece := next(self._pieces, None)) is not None:
-            self.ahead += piece
-        return len(self.ahead) >= size
-
-    def take(self, size: int) -> bytearray:
-        """Move past so many of the bytes ahead, and return them."""
-        taken = self.ahead[:size]
-        del self.ahead[:size]
-        self.offset += len(taken)
-        return taken
-
-
-def extents(pieces: Iterable[bytes]) -> Iterator[Extent]:
-    """A file cut into extents that cover every byte once. After damage, reading resumes at the next sound record."""
-    stream = _Stream(pieces)
-    while stream.reaches(1):
-        start, unreadable = stream.offset, sha256()
-        while not (found := _gzip_member(stream) or _plain_record(stream)) and stream.ahead:
-            unreadable.update(stream.take(_distance_to_next_start(stream)))
-        if start < stream.offset:
-            yield Extent(start, stream.offset - start, unreadable.digest(), [])
-        if found:
-            length, records = found
-            yield Extent(stream.offset, length, sha256(stream.take(length)).digest(), records)
-
-
-def _distance_to_next_start(stream: _Stream) -> int:
-    """How many bytes can be skipped, one at least, without passing a place where a record may begin."""
-    stream.reaches(_FEED_BYTES)
-    found = _ANY_START.search(stream.ahead, 1)
-    return found.start() if found else max(len(stream.ahead) - len(_PLAIN_START), 1)
-
-
-def _plain_record(stream: _Stream) -> tuple[int, list[Record]] | None:
-    """The length of the uncompressed record that lies next in the stream, and that record; None if none does."""
-    if not (stream.reaches(len(_PLAIN_START)) and stream.ahead.startswith(_PLAIN_START)):
-        return None
-    while _UNFINISHED_HEAD.fullmatch(stream.ahead) and stream.reaches(2 * len(stream.ahead)):
-        continue
-    if not (head := _HEAD.match(stream.ahead)):
-        return None
-    lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-        return None
-    end = head.end() + int(headers["content-length"])
-    if not (stream.reaches(end + len(_BLANK_LINE)) and stream.ahead.startswith(_BLANK_LINE, end)):
-        return None
-    return end + len(_BLANK_LINE), [Record(headers, bytes(stream.ahead[head.end() : end]))]
+# A reader is sent bytes until it returns its records and the bytes left over, or raises one of these errors.
+_Reader = Generator[None, bytes, tuple[list[Record], bytes]]
+_DAMAGE = (ValueError, zlib.error)
+
+
+class _Attempt(NamedTuple):
+    """A reader that began at `offset`, when so many extents were `held` and these unreadable bytes lay `before` it."""
+
+    reader: _Reader
+    offset: int
+    digest: Any
+    held: int
+    before: list[Extent]
+
 
+def extents(pieces: Iterable[bytes], with_blocks: bool = False) -> Iterator[Extent]:
+    """A file cut into extents that cover every byte once. After damage, reading resumes at the next sound record.
 
-def _inflate(stream: _Stream) -> tuple[int, list[bytes]] | None:
-    """The length and the data of the gzip member that lies next in the stream; None unless its checksum holds."""
-    inflater, parts, fed = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
+    A reader starts wherever a record may begin, and all run side by side. One that succeeds overrules those
+    that began after it, and one that fails leaves their findings standing. So while a wrong length is being
+    followed, only the headers and hashes of the records behind it are held. Without `with_blocks`, an extent
+    has just its first record, with an empty block.
+    """
+    attempts: list[_Attempt] = []
+    held: list[Extent] = []
+    offset, gap_start, gap = 0, 0, sha256()
+
+    def unreadable() -> list[Extent]:
+        return [Extent(gap_start, offset - gap_start, gap.digest(), [])] if gap_start < offset else []
+
+    for chunk in _cut_at_starts(pieces):
+        if _ANY_START.match(chunk):
+            reader = _started((_gzip_member if chunk.startswith(_GZIP_START) else _plain_record)(with_blocks))
+            attempts.append(_Attempt(reader, offset, gap if gap_start == offset else sha256(), len(held), unreadable()))
+        attempts, winner, (records, rest) = _advance(attempts, chunk)
+        offset += len(chunk)
+        for digest in {attempt.digest for attempt in attempts} | (set() if winner else {gap}):
+            digest.update(chunk)
+        if winner:
+            winner.digest.update(chunk[: len(chunk) - len(rest)])
+            gap_start, gap = offset - len(rest), sha256(rest)
+            held[winner.held :] = winner.before
+            _add(held, Extent(winner.offset, gap_start - winner.offset, winner.digest.digest(), records))
+        if not attempts:
+            yield from held[:-1]
+            del held[:-1]
+    yield from held + unreadable()
+
+
+def _add(held: list[Extent], found: Extent) -> None:
+    """An empty gzip member counts as part of the extent before it."""
+    if held and not found.records:
+        last = held.pop()
+        found = last._replace(length=last.length + found.length, sha256=sha256(last.sha256 + found.sha256).digest())
+    held.append(found)
+
+
+def _advance(attempts: list[_Attempt], chunk: bytes) -> tuple[list[_Attempt], _Attempt | None, tuple]:
+    """The attempts that are still open after this chunk, and the earliest one that it completes, with its result."""
+    still_open = []
+    for attempt in attempts:
+        try:
+            if result := _send(attempt.reader, chunk):
+                return still_open, attempt, result
+        except _DAMAGE:
+            continue
+        still_open.append(attempt)
+    return still_open, None, ([], b"")
+
+
+def _cut_at_starts(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in chunks of bounded size, of which one begins at every place where a record may."""
+    waiting = b""
+    parts = (piece[start : start + _CHUNK_BYTES] for piece in pieces for start in range(0, len(piece), _CHUNK_BYTES))
+    while (part := next(parts, b"")) or waiting:
+        waiting += part
+        if len(waiting) >= _CHUNK_BYTES or not part:
+            stop = len(waiting) - len(_PLAIN_START) if part else len(waiting)
+            starts = [found.start() for found in _ANY_START.finditer(waiting, 1)]
+            # No chunk may end inside the mark that it begins with.
+            stop = min([stop, *(start for start in starts[-5:] if part and start + len(_PLAIN_START) > stop)])
+            yield from (waiting[low:high] for low, high in pairwise([0, *(at for at in starts if at < stop), stop]))
+            waiting = waiting[stop:]
+
+
+def _started(reader: _Reader) -> _Reader:
+    next(reader)
+    return reader
+
+
+def _send(reader: _Reader, data: bytes) -> tuple[list[Record], bytes] | None:
     try:
-        while not inflater.eof and stream.reaches(fed + 1):
-            piece = stream.ahead[fed : fed + _FEED_BYTES]
-            parts.append(inflater.decompress(piece))
-            fed += len(piece)
-    except zlib.error:
-        return None
-    return (fed - len(inflater.unused_data), parts) if inflater.eof else None
-
-
-def _gzip_member(stream: _Stream) -> tuple[int, list[Record]] | None:
-    """The same as `_plain_record` for a member of nothing but whole records, with any empty members after it."""
-    if not (stream.reaches(len(_GZIP_START)) and stream.ahead.startswith(_GZIP_START)):
-        return None
-    length, parts = _inflate(stream) or (0, [])
-    data, records = _Stream(parts), []
-    while found := _plain_record(data):
-        data.take(found[0])
-        records += found[1]
-    while stream.reaches(length + len(_EMPTY_MEMBER)) and stream.ahead.startswith(_EMPTY_MEMBER, length):
-        length += len(_EMPTY_MEMBER)
-    return (length, records) if records and not data.reaches(1) else None
+        return reader.send(data)
+    except StopIteration as done:
+        return done.value
+
+
+def _plain_record(with_blocks: bool) -> _Reader:
+    """Read one uncompressed record."""
+    data = yield
+    while not (head := _HEAD.match(data)):
+        if len(data) > _LONGEST_HEAD or not _UNFINISHED_HEAD.fullmatch(data):
+            raise ValueError("no header")
+        data += yield
+    lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
+    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
+        raise ValueError("no length")
+    left, data, block = int(headers["content-length"]), data[head.end() :], []
+    while left:
+        data = data or (yield)
+        if with_blocks:
+            block.append(data[:left])
+        data, left = data[left:], max(left - len(data), 0)
+    while len(data) < len(_BLANK_LINE):
+        data += yield
+    if not data.startswith(_BLANK_LINE):
+        raise ValueError("wrong length")
+    return [Record(headers, b"".join(block))], data[len(_BLANK_LINE) :]
+
+
+def _gzip_member(with_blocks: bool) -> _Reader:
+    """Read one member whose checksum holds and that has nothing but whole records."""
+    inflater, records, inner = zlib.decompressobj(16 + zlib.MAX_WBITS), [], None
+    while not inflater.eof:
+        data = inflater.decompress(inflater.unconsumed_tail or (yield), _CHUNK_BYTES)
+        while data:
+            inner = inner or _started(_plain_record(with_blocks))
+            found, data = _send(inner, data) or ([], b"")
+            if found:
+                inner = None
+                records += found if with_blocks or not records else []
+    if inner:
+        raise ValueError("a record is cut off")
+    return records, inflater.unused_data

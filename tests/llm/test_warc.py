@@ -1,6 +1,8 @@
 import gzip
 import tracemalloc
+import zlib
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -153,3 +155,41 @@ def test_empty_collections(spark, trees, output_dir):
     replicas = trees(one=[], two=[], three=[("a", b"no record")])
     assert rows_of(locate_corruption(replicas), *FINDING) == {("three", "a", 0, "unreadable"): 1}
     assert locate_corruption({name: replicas[name] for name in ("one", "two")}).collect() == []
+
+
+def test_damage_is_found_in_nested_folders_and_under_equal_file_names(spark, tmp_path):
+    paths = ["top.warc", "seg 1+%/in.warc", "crawl=2/deep/in.warc"]
+    for replica in ("one", "t w#o", "three"):
+        for path in paths:
+            (tmp_path / replica / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / replica / path).write_bytes(SOUND["a"])
+    (tmp_path / "three" / paths[1]).write_bytes(flipped(SOUND["a"], 35_000))
+    replicas = {path.name: read_archives(spark, str(path)) for path in tmp_path.iterdir()}
+    trees = {name: build_tree(pieces, f"{tmp_path}/trees/{name}") for name, pieces in replicas.items()}
+    assert rows_of(locate_corruption(trees), *FINDING) == {("three", paths[1], 30_000, "altered"): 1}
+
+
+def one_member(parts):
+    packer = zlib.compressobj(0, wbits=31)
+    yield from map(packer.compress, parts)
+    yield packer.flush()
+
+
+@pytest.mark.parametrize("length", [b"150000000", b"9" * 18, None])
+def test_neither_a_wrong_length_nor_a_single_member_holds_the_file(length):
+    pieces = [record(0).replace(b"9919", length or b"9919", 1), *[record(1)] * 20_000]
+    tracemalloc.start()
+    readable = Counter(bool(extent.records) for extent in extents(pieces if length else one_member(pieces)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert readable == ({False: 1, True: 20_000} if length else {True: 1}) and peak < 20_000_000
+
+
+def test_an_archive_inside_a_record_is_only_its_block():
+    inner = SOUND["a"] + gzip.compress(record(1)) + b"WARC/1.0\r\nContent-Length: 99999\r\n\r\n"
+    outer = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(inner), inner)
+    for junk in (b"x" * size for size in range(65_520, 65_540)):
+        parts = [junk, outer, gzip.compress(outer, 0), record(2)]
+        found = list(extents([b"".join(parts)], with_blocks=True))
+        assert [extent[1:3] for extent in found] == [(len(part), sha256(part).digest()) for part in parts]
+        assert [[own.block for own in extent.records] for extent in found[:3]] == [[], [inner], [inner]]
