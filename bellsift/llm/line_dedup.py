@@ -1,7 +1,7 @@
 """Removing later copies of lines and of runs of lines. Everything runs as DataFrame functions.
 
-Every line is held against the earliest place of its hash, so a repeat goes however short it is. Longer
-runs are found by winnowing, so that they go as a whole, with the blank lines inside them.
+Repeated runs are found by winnowing and go as a whole, with the blank lines inside them. Only the lines
+that this leaves are then held singly against the earliest place of their hash, for repeats too short for a run.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every window of lines as a
 fingerprint, so two equal runs of that length are sure to share one. The places of a fingerprint that
@@ -20,19 +20,21 @@ from bellsift.operators.joins import lookup
 from bellsift.runtime.workspace import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, lone_lines: bool = True) -> DataFrame:
     """Each document without the lines that also stand at an earlier place, alone or in a run.
 
-    Returns `doc_id`, the remaining `text`, `n_lines`, `n_removed` and the numbers of the `removed_lines`,
-    from 0. Earlier means in a document with a smaller id or further up in the same one. Lines are
+    Returns `doc_id`, the remaining `text`, `n_lines`, `n_removed`, the numbers of the `removed_lines` from 0,
+    and `n_in_runs`, how many of them went with a run. Without `lone_lines`, only runs go.
+    Earlier means in a document with a smaller id or further up in the same one. Lines are
     compared by a 64-bit hash, without the white space around them. Blank lines neither count nor break
     a run, and go only from inside a repeated one of `min_lines` or more. Repeats are judged on the input.
 
     Every input row gives one row. A null text stays null and has no lines. A row without an id is not
     compared and loses nothing. Among rows with one id, a run is earlier only if it starts further up, so
-    a repeated row is no repeat of itself. Other columns are ignored.
+    a repeated row is no repeat of itself. A very long text is read whole, no rows give none, and other columns
+    are ignored.
     """
-    marked = join_by_text(texts_of(docs), repeated_lines(docs, min_lines)).withColumns(
+    marked = join_by_text(texts_of(docs), repeated_lines(docs, min_lines, lone_lines)).withColumns(
         {
             "n_lines": F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("bigint"),
             "repeated": F.coalesce("repeated", F.array()),
@@ -44,6 +46,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         "n_lines",
         F.array_size("repeated").cast("bigint").alias("n_removed"),
         F.col("repeated").alias("removed_lines"),
+        F.zeroifnull("n_in_runs").alias("n_in_runs"),
     )
 
 
@@ -55,54 +58,60 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     name = unused_name(docs, "repeated")
     is_cut = F.col(name).isNotNull()
-    marked = join_by_text(docs, repeated_lines(docs, min_lines).withColumnRenamed("repeated", name))
+    marked = join_by_text(docs, repeated_lines(docs, min_lines).select(*TEXT_KEY, F.col("repeated").alias(name)))
     cut = marked.withColumn("text", _without_lines(F.col("text"), F.col(name)))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")))
     return cut.where(~is_cut | (F.btrim("text", F.lit(BLANKS)) != "")).drop(name)
 
 
-def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
-    """For each `doc_id` and `version` that has any, the ascending numbers of its `repeated` lines."""
+def repeated_lines(docs: DataFrame, min_lines: int, lone_lines: bool = True) -> DataFrame:
+    """For each `doc_id` and `version` that has any, the ascending numbers of its `repeated` lines, and `n_in_runs`."""
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
     texts = with_version(texts_of(docs)).where(F.col("doc_id").isNotNull())
-    with (
-        temporary_table(texts.select(*TEXT_KEY, _hashed_lines(F.col("text")).alias("lines"))) as hashed,
-        temporary_table(hashed.select(*TEXT_KEY, F.inline(_fingerprints(F.col("lines"), min_lines)))) as places,
-    ):
-        shared = places.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
-        long_runs = _extended(lookup(places, shared, ["fingerprint"]), min_lines)
-        runs = materialize(stack([_single_lines(hashed), long_runs]))
+    fingerprints = let(F.array_compact("lines"), lambda filled: _fingerprints(filled, min_lines))
+    with temporary_table(texts.select(*TEXT_KEY, _hashed_lines(F.col("text")).alias("lines"))) as hashed:
+        with temporary_table(hashed.select(*TEXT_KEY, F.inline(fingerprints))) as places:
+            shared = places.groupBy("fingerprint").agg(F.count("*").alias("uses")).where("uses > 1").drop("uses")
+            in_runs = _later_copies(_extended(lookup(places, shared, ["fingerprint"]), min_lines))
+        found = [in_runs.withColumn("n_in_runs", F.array_size("numbers"))]
+        if lone_lines:
+            found.append(_later_copies(_lines_outside(hashed, in_runs)))
+    repeated = F.sort_array(F.flatten(F.collect_list("numbers"))).alias("repeated")
+    return stack(found).groupBy(*TEXT_KEY).agg(repeated, F.sum("n_in_runs").alias("n_in_runs"))
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """For each text, the `numbers` of the lines in those of its runs whose `hashes` also stand at an earlier place."""
     place = F.struct("doc_id", "first_line")
-    earliest = runs.groupBy("hashes").agg(F.min(place).alias("earliest"), F.count("*").alias("uses")).where("uses > 1")
-    return (
-        lookup(runs, earliest, ["hashes"])
-        .where(place > F.col("earliest"))
-        .select(*TEXT_KEY, F.explode("numbers").alias("number"))
-        .groupBy(*TEXT_KEY)
-        .agg(F.sort_array(F.collect_set("number")).alias("repeated"))
-    )
+    with temporary_table(runs) as stored:
+        earliest = stored.groupBy("hashes").agg(F.min(place).alias("earliest"), F.count("*").alias("uses"))
+        return materialize(
+            lookup(stored, earliest.where("uses > 1"), ["hashes"])
+            .where(place > F.col("earliest"))
+            .select(*TEXT_KEY, F.explode(F.sequence("first_line", "last_line")).alias("number"))
+            .groupBy(*TEXT_KEY)
+            .agg(F.collect_set("number").alias("numbers"))
+        )
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The `hash` and `number` of every line that isn't blank."""
+    """The `hash` and `number` of every line, or null for a blank one."""
 
     def hashed(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    return F.array_compact(F.transform(trimmed, hashed))
+    return F.transform(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS))), hashed)
 
 
-def _single_lines(hashed: DataFrame) -> DataFrame:
-    """Every line as a run of its own. A repeated run of any length consists of repeats of these."""
-    return hashed.select(*TEXT_KEY, F.inline("lines")).select(
-        *TEXT_KEY,
-        F.array("hash").alias("hashes"),
-        F.col("number").alias("first_line"),
-        F.array("number").alias("numbers"),
-    )
+def _lines_outside(hashed: DataFrame, in_runs: DataFrame) -> DataFrame:
+    """Every line that no repeated run has taken, as a run of its own. A line's earliest place is always among them."""
+    left = F.array_except(F.array_compact("lines.number"), F.coalesce("numbers", F.array()))
+    lines = F.inline(F.transform(left, lambda number: F.col("lines")[number]))
+    ends = (F.col("number").alias(name) for name in ("first_line", "last_line"))
+    outside = hashed.join(in_runs, list(TEXT_KEY), "left").select(*TEXT_KEY, lines)
+    return outside.select(*TEXT_KEY, F.col("hash").alias("hashes"), *ends)
 
 
 def _window_starts(lines: Column, size: int) -> Column:
@@ -125,16 +134,13 @@ def _fingerprints(lines: Column, size: int) -> Column:
 
 
 def _extended(places: DataFrame, size: int) -> DataFrame:
-    """Every way to extend each fingerprint up and down to a run of `size` lines, with the `numbers` of its blank ones.
-
-    Its other lines are judged singly, so that each keeps its earliest place even among rows with one id.
-    """
+    """Every way to extend each fingerprint up and down to a run of `size` lines."""
     run = F.slice("around", F.col("start"), size)
     return places.withColumn("start", F.explode(_window_starts(F.col("around"), size))).select(
         *TEXT_KEY,
         run["hash"].alias("hashes"),
         run[0]["number"].alias("first_line"),
-        F.array_except(F.sequence(run[0]["number"], run[size - 1]["number"]), run["number"]).alias("numbers"),
+        run[size - 1]["number"].alias("last_line"),
     )
 
 

@@ -106,9 +106,9 @@ def byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that occurred before, and the blank ones inside such runs of three."""
+    """Each document's text without the lines that occurred before, and how many went in runs of three or more."""
     cut = remove_repeated_lines(read_corpus(spark, data_dir), min_lines=3)
-    return cut.select("doc_id", "n_lines", "n_removed", "text")
+    return cut.select("doc_id", "n_lines", "n_removed", "text", "n_in_runs")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

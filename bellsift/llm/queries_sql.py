@@ -58,12 +58,15 @@ runs AS (
     SELECT doc_id, place, max(place) OVER next_three AS last_place, list(line) OVER next_three AS run
     FROM filled WINDOW next_three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
 repeats AS (FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
+in_runs AS (SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS is_in_run FROM repeats),
 removed AS (
-    SELECT doc_id, unnest(range(place, last_place + 1)) AS place, true AS is_removed FROM repeats
+    SELECT doc_id, place, true AS is_removed FROM in_runs
     UNION
     SELECT doc_id, place, true FROM filled QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1)
 SELECT doc_id, count(item) AS n_lines, count(is_removed) AS n_removed,
-    if(n_lines > 0, coalesce(string_agg(item, chr(10) ORDER BY place) FILTER (is_removed IS NULL), ''), NULL) AS text
+    if(n_lines > 0, coalesce(string_agg(item, chr(10) ORDER BY place) FILTER (is_removed IS NULL), ''), NULL) AS text,
+    count(is_in_run) AS n_in_runs
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, place)
+LEFT JOIN in_runs USING (doc_id, place)
 GROUP BY doc_id
 """

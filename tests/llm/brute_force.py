@@ -90,19 +90,20 @@ def without_repeated_bytes(rows, length):
         yield doc_id, bytes(byte for byte, cut in zip(data, gone) if not cut), len(data), sum(gone), spans
 
 
-def without_repeated_lines(rows, min_lines):
-    """Each row of distinct ids as (doc_id, kept text, lines, removed lines, their numbers)."""
+def without_repeated_lines(rows, min_lines, lone_lines=True):
+    """Each row of distinct ids as (doc_id, kept text, lines, removed lines, their numbers, those in runs)."""
     seen = set()
     for doc_id, text, *_ in sorted(rows):
         lines = [] if text is None else text.split("\n")
         filled = [(number, line.strip(" \t\v\f\r")) for number, line in enumerate(lines) if words_of(line)]
-        gone = set()
-        for run in windows(filled, 1) + (windows(filled, min_lines) if min_lines > 1 else []):
+        gone, in_runs = set(), set()
+        for run in windows(filled, min_lines) + (windows(filled, 1) if lone_lines and min_lines > 1 else []):
             if (content := tuple(line for _, line in run)) in seen:
-                gone.update(range(run[0][0], run[-1][0] + 1))
+                gone.update(numbers := range(run[0][0], run[-1][0] + 1))
+                in_runs.update(numbers if len(run) == min_lines else ())
             seen.add(content)
         kept = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        yield doc_id, kept, len(lines), len(gone), tuple(sorted(gone))
+        yield doc_id, kept, len(lines), len(gone), tuple(sorted(gone)), len(in_runs)
 
 
 def base_secrets(text):

@@ -8,15 +8,15 @@ from tests.llm import made_up
 from tests.llm.brute_force import rows_of, without_repeated_lines
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_every_later_run_is_found(documents, cluster_spark, min_lines):
+@pytest.mark.parametrize("min_lines, lone_lines", [(1, True), (3, True), (5, True), (3, False)])
+def test_every_later_run_is_found(documents, cluster_spark, min_lines, lone_lines):
     texts = [*made_up.ODD_TEXTS, "a\n\n b\r\nc\nd\ne", "top\na\nb\n \nc\nd\ne\n", "same\n" * 30]
     texts += ["\n".join(made_up.words(seed, 3 * seed, vocabulary=4)) for seed in range(25)]
     texts.append("\n".join(made_up.words(0, 30_000, vocabulary=40)))
     rows = [(doc_id * 7 % 41, text) for doc_id, text in enumerate(texts)]
     rows += [(100 + seed, "\n\n".join(made_up.words(50 + seed, 3 * seed, vocabulary=5))) for seed in range(25)]
-    cut = remove_repeated_lines(documents(rows, cluster_spark), min_lines)
-    assert rows_of(cut) == Counter(without_repeated_lines(rows, min_lines))
+    cut = remove_repeated_lines(documents(rows, cluster_spark), min_lines, lone_lines)
+    assert rows_of(cut) == Counter(without_repeated_lines(rows, min_lines, lone_lines))
 
 
 @pytest.mark.parametrize("line", ["Home", "All rights reserved."])
@@ -37,7 +37,7 @@ def test_repeats_of_one_or_two_lines_go(documents):
 
 def test_rows_with_one_id_keep_each_line_once(documents):
     cut = remove_repeated_lines(documents([(1, "a\n\n\nb\nc"), (1, "x\na\nb\nc")]))
-    assert rows_of(cut, "text") == Counter([("a\n\n",), ("x\nb\nc",)])
+    assert rows_of(cut, "text") == Counter([("a\n\n\nb\nc",), ("x",)])
 
 
 def test_repeated_rows_and_rows_without_an_id(documents):
@@ -59,5 +59,5 @@ def test_no_documents_give_no_rows(documents):
 
 
 def test_the_query_agrees_with_brute_force(spark, sample_dir, sample):
-    expected = Counter((row[0], row[2], row[3], row[1]) for row in without_repeated_lines(sample, 3))
+    expected = Counter((row[0], row[2], row[3], row[1], row[5]) for row in without_repeated_lines(sample, 3))
     assert rows_of(line_dedup(spark, sample_dir)) == expected
