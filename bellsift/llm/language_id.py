@@ -8,6 +8,7 @@ open a span and a quoted paragraph does.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +46,9 @@ _OTHER_SCRIPT = len(SCRIPTS) + 1
 MIN_SCRIPT_SHARE = 0.01
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 15.0
-_TRIGRAM_BITS = 16
-_TRIGRAMS = 1 << _TRIGRAM_BITS
-_FEATURES = _TRIGRAMS + _OTHER_SCRIPT + 1
+MODEL_BYTES = 64 << 20
+_MOST_BUCKETS = 1 << 16
+_SCRIPT_FEATURES = _OTHER_SCRIPT + 1
 _UNSEEN_SHARE = 0.01
 # A task works on so much text at once, and on less if text times languages would exceed the second bound.
 _BLOCK_BYTES = 512 << 10
@@ -74,7 +75,7 @@ def _script_of(character: str) -> int:
     return next((number for number, found in enumerate(holds, 1) if found), _OTHER_SCRIPT)
 
 
-def _words(texts: pa.Array) -> _Words:
+def _words(texts: pa.Array, buckets: int) -> _Words:
     strings = [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
     bounds = bounds_of(np.array([len(string) + 1 for string in strings])) + 1
     codes = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
@@ -86,36 +87,38 @@ def _words(texts: pa.Array) -> _Words:
     edges = np.flatnonzero(differs_from_previous(script))
     runs = np.flatnonzero(script[edges])
     start, stop = edges[runs], edges[runs + 1]
-    trigrams = (((letters[:-2] * 65599 + letters[1:-1]) * 65599 + letters[2:]) * 0x9E3779B1) >> (32 - _TRIGRAM_BITS)
+    hashes = ((letters[:-2] * 65599 + letters[1:-1]) * 65599 + letters[2:]) * 0x9E3779B1
+    trigrams = (hashes >> 16) * buckets >> 16
     text = owners(bounds, start)
     return _Words(text, start - bounds[text], stop - bounds[text], script[start], trigrams[script[1:-1] > 0])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the log probability of every hashed trigram, 256 KB, and the scripts it `writes`."""
+    """For each language the log probability of every bucket of hashed trigrams, and the scripts it `writes`."""
 
     languages: tuple[str, ...]
     log_probability: np.ndarray
     writes: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_languages: int = 256) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, model_bytes: int = MODEL_BYTES) -> "LanguageModel":
         """Learn from the `text` of all rows that have a `lang` and a letter. Other columns are ignored.
 
-        More than `max_languages` labels are refused, which bounds the size of the model.
+        Every label is learned, however many there are. The model travels to the tasks, so the languages share
+        `model_bytes`: each gets 256 KB of buckets for its trigrams, or its equal part if that is less.
         """
         labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-        if labelled.select("lang").distinct().count() > max_languages:
-            raise ValueError(f"the documents have more than {max_languages} languages")
-        partial_counts = labelled.mapInArrow(_count_features, "lang string, feature bigint, count bigint")
-        found = partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
+        bucket_bytes = np.float32().nbytes * max(labelled.select("lang").distinct().count(), 1)
+        buckets = min(max(model_bytes // bucket_bytes, 1), _MOST_BUCKETS)
+        tallies = labelled.mapInArrow(partial(_count_features, buckets), "lang string, feature bigint, count bigint")
+        found = tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
         languages = pc.unique(found["lang"]).sort()
-        counts = np.zeros((len(languages), _FEATURES))
+        counts = np.zeros((len(languages), buckets + _SCRIPT_FEATURES))
         language = pc.index_in(found["lang"], languages).to_numpy()
         counts[language, found["feature"].to_numpy()] = found["count"].to_numpy()
-        trigrams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_TRIGRAMS]))
-        smoothed = (1 - _UNSEEN_SHARE) * trigrams + _UNSEEN_SHARE / _TRIGRAMS
+        trigrams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [buckets]))
+        smoothed = (1 - _UNSEEN_SHARE) * trigrams + _UNSEEN_SHARE / buckets
         return cls(tuple(languages.to_pylist()), np.log(smoothed).astype(np.float32), scripts >= MIN_SCRIPT_SHARE)
 
     def verdict(self, text: Column, switch_penalty: float = SWITCH_PENALTY) -> Column:
@@ -140,7 +143,7 @@ class LanguageModel:
     def _verdicts(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         """The verdicts on one block of texts."""
         rows, names = len(texts), pa.array([*self.languages, UNDETERMINED])
-        words = _words(texts if self.languages else pa.nulls(rows))
+        words = _words(texts if self.languages else pa.nulls(rows), self.log_probability.shape[1])
         main, score, labels = np.full(rows, len(self.languages)), np.zeros(rows), np.zeros(0, np.int64)
         if len(words.text):
             sizes, letters = np.bincount(words.text, minlength=rows), words.stop - words.start
@@ -164,14 +167,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names.take(main), score, spans], ["lang_pred", "score", "spans"])
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts for each language: of the trigrams, and after them of the words of each script."""
     totals: dict[str, np.ndarray] = {}
     for chunk in chunks(batches):
         for lang in pc.unique(chunk["lang"]).to_pylist():
-            words = _words(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
-            features = np.append(words.trigrams, words.script.astype(np.uint32) + _TRIGRAMS)
-            totals[lang] = totals.get(lang, 0) + np.bincount(features, minlength=_FEATURES)
+            words = _words(chunk["text"].filter(pc.equal(chunk["lang"], lang)), buckets)
+            features = np.append(words.trigrams, words.script.astype(np.uint32) + buckets)
+            totals[lang] = totals.get(lang, 0) + np.bincount(features, minlength=buckets + _SCRIPT_FEATURES)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "count": counts[seen]})

@@ -1,3 +1,5 @@
+from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -48,13 +50,22 @@ def test_odd_texts_and_rows(documents, model):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 4, 4, 6]
 
 
-def test_empty_tables_and_too_many_labels(documents, model):
+def test_empty_tables(documents, model):
     blank, docs = LanguageModel.fit(documents([])), documents([(1, "some words"), (2, None)])
     assert {row.lang_pred for row in identify_languages(docs, blank).collect()} == {"und"}
     assert [row.doc_id for row in drop_unidentified(docs, blank).collect()] == [1]
     assert identify_languages(documents([]), model).collect() == []
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        LanguageModel.fit(documents(TRAINING), max_languages=2)
+
+
+def test_hundreds_of_labels_are_all_learned_within_the_size_of_the_model(documents):
+    def text(language, seed):
+        """Words of a made-up language."""
+        vocabulary = ["".join(Random(100 * language + n).choices(ascii_lowercase, k=6)) for n in range(12)]
+        return " ".join(Random(seed).choices(vocabulary, k=60))
+
+    model = LanguageModel.fit(documents([(n, text(n, 0), f"l{n}") for n in range(300)]), model_bytes=4 << 20)
+    verdicts = identify_languages(documents([(n, text(n, 1)) for n in range(300)]), model).collect()
+    assert model.log_probability.nbytes <= 4 << 20 and all(row.lang_pred == f"l{row.doc_id}" for row in verdicts)
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir, sample):
