@@ -157,6 +157,15 @@ def repeated_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -
     return lookup(singles, repeats.where("copies > 1").drop("copies"), _CONTENT)
 
 
+def copied_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
+    """The single windows of these stretches that hash like another, each with their `copies` and `original` place."""
+    split = with_stretches(texts, stretches, "inner", "anchor").mapInArrow(windows.split, _SCHEMA)
+    with temporary_table(split) as singles:
+        original = F.min(F.struct(*TEXT_KEY, "first")).alias("original")
+        contents = singles.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), original)
+        return materialize(lookup(singles, contents.where("copies > 1"), _CONTENT))
+
+
 def with_stretches(texts: DataFrame, stretches: DataFrame, how: str, *fields: str) -> DataFrame:
     """The texts with their `version` and their `stretches`, a list never longer than a few times the text.
 

@@ -8,11 +8,12 @@ finds them.
 Shards stay small without losing a repeat. A fragment alone under its minimizer needs no shard unless
 it is periodic. Of fragments that hash alike, only the earliest goes by its minimizer. The others meet
 it in shards of their own, some dozens of copies in each, where the transform compares their bytes. A
-minimizer with more different fragments than a shard may hold, such as a common footer's, is spread
-over the cluster window by window.
+minimizer with more different fragments than a shard may hold, such as a common footer's, is split
+by a second key, the hash of each whole window. Windows that share both keys meet their earliest in the
+same way. Hashes thus only choose shards: no byte goes unless a transform has found it repeated.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,7 +35,7 @@ from bellsift.llm.arrays import (
 )
 from bellsift.llm.burrows_wheeler import repeated_starts
 from bellsift.llm.corpus import SPANS, TEXT_KEY, texts_of
-from bellsift.llm.stretches import Windows, repeated_windows, shared_stretches, with_stretches
+from bellsift.llm.stretches import Windows, copied_windows, shared_stretches, with_stretches
 from bellsift.operators.frames import stack
 
 SEED_BYTES = 32
@@ -58,7 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, shard_fragment
 
     Every input row gives one row. A null text is empty, and a row without an id is not compared and
     loses nothing. A repeated row is a copy like any other, and different texts with one id are compared
-    like any others. Other columns are ignored.
+    like any others. A very long text is read whole, no rows give none, and other columns are ignored.
     """
     texts = texts_of(docs)
     windows = Windows(min_length, text_bytes, minimizers, self_repeats=True)
@@ -66,12 +67,12 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, shard_fragment
     shared = shared_stretches(texts, windows).withColumn("is_original", is_original)
     distinct = shared.where("is_original AND (variants > 1 OR periodic)")
     sharded = distinct.where(F.col("variants") <= shard_fragments)
-    groups = fragment_groups(texts, sharded, shared.where("copies > 1"), min_length)
-    repeats = [groups.mapInArrow(partial(_search, min_length), _REPEATS)]
+    copied = [shared.where("copies > 1")]
     crowded = distinct.where(F.col("variants") > shard_fragments)
     if not crowded.isEmpty():
-        repeats.append(repeated_windows(texts, crowded, windows))
-    return with_stretches(texts, stack(repeats), "left").mapInArrow(partial(_remove, windows), _RESULT)
+        copied.append(copied_windows(texts, crowded, windows).withColumn("is_original", is_original))
+    repeats = fragment_groups(texts, sharded, copied, min_length).mapInArrow(partial(_search, min_length), _REPEATS)
+    return with_stretches(texts, repeats, "left").mapInArrow(partial(_remove, windows), _RESULT)
 
 
 def minimizers(data: np.ndarray, window: int) -> np.ndarray:
@@ -89,15 +90,16 @@ def minimizers(data: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def fragment_groups(texts: DataFrame, distinct: DataFrame, copied: DataFrame, min_length: int) -> DataFrame:
+def fragment_groups(texts: DataFrame, distinct: DataFrame, copied: Sequence[DataFrame], min_length: int) -> DataFrame:
     """The `fragments` that have to meet in one shard, and their `size` in bytes.
 
-    The `distinct` stretches are grouped by minimizer. The `copied` ones are grouped by the block of text
-    that their original lies in, and salted into lots of about `LOT_COPIES`. Every lot gets the original.
+    The `distinct` stretches are grouped by minimizer. Each set of `copied` ones is grouped by the block of
+    text that the original lies in, and salted into lots of about `LOT_COPIES`. Every lot gets the original.
     """
     # As a power of two, the number of lots is mostly the same for neighbours, which can then be merged.
     lots = F.pow(2, F.greatest(F.ceil(F.log2(F.col("copies") / LOT_COPIES)), F.lit(0))).cast("bigint")
-    salted = copied.withColumns({"key": _block("original."), "lot": F.pmod(_block(), lots)})
+    keyed = (own.withColumn("key", _block("original.").bitwiseXOR(number)) for number, own in enumerate(copied))
+    salted = stack(keyed).withColumn("lot", F.pmod(_block(), lots))
     by_minimizer = distinct.withColumns({"key": F.col("anchor"), "lot": F.lit(0)})
     originals = _fragments(texts, salted.where("is_original").withColumn("lot", F.lit(0)), min_length).drop("lot")
     fragments = [
