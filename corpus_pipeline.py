@@ -20,6 +20,7 @@ from bellsift.llm.simhash import drop_near_duplicates
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.session import build_session
 from bellsift.runtime.workspace import output_folder, scratch_scope
+from bellsift.storage.landed_files import files_fingerprint
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,19 +77,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, each written as Parquet and read again, and return the last one's rows.
 
-    A run into the same `output_dir` goes on after the last finished stage, so take a new one for new input.
+    A run into the same `output_dir` goes on after the last stage that was finished on the same input files.
+    If their names or total size have changed, all stages run again, into new tables beside the old ones.
     """
     output = Folder(spark, output_folder(spark, output_dir, "corpus"))
     docs = read_corpus(spark, sf_dir)
+    done = f"_DONE-{files_fingerprint(docs)}-{files_fingerprint(read_corpus(spark, sf_dir, 'benchmark'))}"
     for name, stage in STAGES:
         attempt = 1
-        while output.has(f"{name}-{attempt}") and not output.has(f"{name}-{attempt}/_DONE"):
+        while output.has(f"{name}-{attempt}") and not output.has(f"{name}-{attempt}/{done}"):
             attempt += 1
         table = f"{name}-{attempt}"
         if not output.has(table):
             with scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{table}")
-            output.mark(f"{table}/_DONE")
+            output.mark(f"{table}/{done}")
         docs = spark.read.parquet(f"{output.path}/{table}")
     return docs
 
