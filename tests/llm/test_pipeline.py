@@ -70,5 +70,13 @@ def test_odd_rows_keep_their_columns_and_a_stopped_run_resumes(spark, documents,
     assert set(rows_of(mixed, *made_up.CLASHING_NAMES)) == {tuple(made_up.CLASHING_NAMES)}
 
 
+def test_a_rerun_takes_in_documents_that_have_landed_since(spark, documents, corpus_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    data_dir = corpus_dir([(1, "first")])
+    corpus_pipeline.run(spark, data_dir, output_dir)
+    documents([(2, "second")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, data_dir, output_dir), "doc_id") == {(1,): 1, (2,): 1}
+
+
 def test_no_documents_give_no_rows(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([])).collect() == []
