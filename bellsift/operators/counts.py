@@ -52,7 +52,7 @@ class PassingCounts:
     def table(self, spark: SparkSession) -> DataFrame:
         """The counts as `stage_counts` gives them. This waits until all watched rows have gone by."""
         counted = {
-            stage: {entry["item"]: entry["count"] for entry in json.loads(entries) if "item" in entry}
+            stage: {entry["item"]: entry["count"] for entry in json.loads(entries) if entry.get("item")}
             for observation in self._observations
             for stage, entries in observation.get.items()
         }

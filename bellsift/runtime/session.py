@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -31,8 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the SQL settings of this one, but for these. Work on the given session is not affected."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**inherited, **settings}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session may list settings of the whole application, which none can change.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
