@@ -15,7 +15,7 @@ one gap and one piece of each size, so no group is larger than twice the capacit
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from bellsift.llm.arrays import binary_array, bounds_of, chunks, spread
 from bellsift.llm.corpus import temporary_table, texts_of
-from bellsift.llm.tokenization import Encoder, Tokenizer
+from bellsift.llm.tokenization import Encoder, Tokenizer, worker_encoder
 from bellsift.operators.frames import stack, unused_name
 from bellsift.runtime.workspace import materialize
 
 ID_TYPE = np.dtype("<u4")
 
+_CHUNK_BYTES = 6 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SWEPT = "size bigint, is_piece boolean, id bigint, step bigint, range int, height bigint"
 
@@ -45,16 +46,15 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
     is the end id alone, a very long one is encoded whole, and no rows give none. Other columns are ignored.
     """
     _check(capacity)
-    return texts_of(docs).mapInArrow(partial(_cut, tokenizer, capacity, end_id), _PIECES)
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
+    return texts_of(docs).mapInArrow(partial(_cut, encoder, capacity, end_id), _PIECES)
 
 
 def _cut(
-    tokenizer: Tokenizer, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for chunk in chunks(batches):
-        encoder = encoder or Encoder(tokenizer)
-        ids, bounds = encoder.encode(chunk["text"])
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        ids, bounds = encoder().encode(chunk["text"])
         closed, sizes = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), np.diff(bounds) + 1
         text, piece = spread(0, -(-sizes // capacity))
         lengths = np.minimum(sizes[text] - piece * capacity, capacity)

@@ -17,14 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from bellsift.llm.arrays import binary_array, bounds_of, text_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 64 << 20
 
 _ID_LISTS = pa.list_(pa.int32())
-_TEXTS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 192
 _PROBE = "So, it's e.g. x.y,z 3.14 (a).\nb\n\nThen  two \n \tnaïve Ünï 漢字 😀 self.value,\r\nend. "
 # No word holds this, since a text is cut before such a blank. It parts the words that are encoded in one call.
 _DIVIDER = "\x7f "
@@ -136,7 +137,7 @@ class PieceTokenizer(Tokenizer):
 
 
 class Encoder:
-    """One task's tokenizer, with the ids of the words it has met. It forgets them at `REMEMBERED_BYTES`."""
+    """A loaded tokenizer, with the ids of the words it has met. It forgets them at `REMEMBERED_BYTES`."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._prefix = tokenizer.prefix
@@ -175,6 +176,19 @@ class Encoder:
         return self._ids.take(places)
 
 
+def worker_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], Encoder]:
+    """For tasks to call: the encoder of their Python worker, which still knows the words of its earlier tasks."""
+    # A worker keeps a broadcast value from task to task, and drops it when it turns to other work.
+    slot = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not slot.value:
+            slot.value.append(Encoder(tokenizer))
+        return slot.value[0]
+
+    return encoder
+
+
 def prefixed_bytes(texts: pa.Array, prefix: str) -> tuple[np.ndarray, np.ndarray]:
     """`text_bytes` with the prefix before each text that isn't empty."""
     raw = texts.cast(pa.binary())
