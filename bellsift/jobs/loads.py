@@ -108,9 +108,9 @@ class GridHistory:
             lambda: self.quarantine.insert_missing(grid.rejected_pages(parsed), _QUARANTINE_KEY),
         )
 
-    def behind(self, picks: DataFrame) -> DataFrame:
+    def behind(self, report: str, picks: DataFrame) -> DataFrame:
         """The rows of the views that these picks of the daily or cumulative report came from. No other is opened."""
-        return self.table.read_views(picks.withColumn("summary_mode", F.col("report")))
+        return self.table.read_views(picks.withColumn("summary_mode", F.lit(report)))
 
     def views(self) -> DataFrame:
         """Each stored view with its outcome, its rows and its distinct symbols."""

@@ -70,8 +70,9 @@ def test_views_chosen_through_a_join_open_no_other_file(cluster_spark, frame, ou
         if f"{day(1)}/mode=daily/method=market maker" not in str(file):
             file.write_bytes(b"not parquet")
     listings = frame("screener_rows", [{"run_date": day(1), "flow_method": "market maker"}, {"symbol": "OTHER"}])
-    picks = listings.join(frame("detail_pages", [{"symbol": "AAAAA"}]), "symbol").withColumn("report", F.lit("daily"))
-    assert tuples(history.behind(picks), "run_date", "summary_mode", "flow_method") == [(day(1), "daily", methods[1])]
+    picks = listings.join(frame("detail_pages", [{"symbol": "AAAAA"}]), "symbol")
+    rows = history.behind("daily", picks)
+    assert tuples(rows, "run_date", "summary_mode", "flow_method") == [(day(1), "daily", methods[1])]
 
 
 def test_a_date_stored_anew_loses_the_views_that_it_no_longer_has(spark, frame, output_dir):
