@@ -61,7 +61,7 @@ class ResponseImport:
             side_by_side(self.spark, *(partial(load, source) for source in PAGE_KINDS), set_aside)
 
     def manifest(self) -> DataFrame:
-        """Each imported page with the size and SHA-256 of its content, and the `records` that its reader finds in it."""
+        """Each imported page with the size and SHA-256 of its content, and the `records` that its reader finds."""
 
         def described(source: str) -> DataFrame:
             pages, content = self.pages(source), PAGE_KINDS[source].content

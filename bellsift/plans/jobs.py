@@ -142,7 +142,7 @@ def feed_completeness_check(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def print_table_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the typed prints in small loads and compact the closed dates, with a stop; what readers see of each date."""
+    """Store the typed prints in small loads and compact the closed dates, with a stop; each date as it is read."""
     table = PrintTable(spark, f"{output_folder(spark, output_dir, 'prints')}/typed_prints")
     # Cut by the minute of the hour, every session is spread over the loads, as when they run through the day.
     prints = read_table(spark, data_dir, "trade_prints").withColumn("minute", F.minute("received_at"))

@@ -38,7 +38,8 @@ sightings AS (
 due AS (
     SELECT run_date, min_lot, price_from, trade_number, max(lots) AS size FROM requests JOIN sightings USING (run_date)
     WHERE trade_number IS NOT NULL AND lots >= min_lot AND paid >= price_from GROUP BY ALL),
-missing AS (SELECT *, trade_number AS lost FROM due ANTI JOIN served USING (run_date, min_lot, price_from, trade_number))
+missing AS (
+    SELECT *, trade_number AS lost FROM due ANTI JOIN served USING (run_date, min_lot, price_from, trade_number))
 SELECT run_date, min_lot, price_from, count(trade_number) AS due, count(lost) AS missing,
        coalesce(sum(missing.size), 0)::BIGINT AS missing_lot, min(lost) AS first_missing, max(lost) AS last_missing
 FROM requests LEFT JOIN due USING (run_date, min_lot, price_from)

@@ -28,8 +28,9 @@ def capture(folder: Path, source: str, **page) -> None:
     if (content := page.pop(PAGE_KINDS[source].content, None)) is not None:
         page["file"] = f"{source} {page['page_id']}%.gz"
         (folder / page["file"]).write_bytes(content.encode())
+    entry = json.dumps({"source": source, "fetched_at": OPENING, **page}, default=lambda at: at.isoformat())
     with (folder / "captures.jsonl").open("a") as log:
-        print(json.dumps({"source": source, "fetched_at": OPENING, **page}, default=lambda at: at.isoformat()), file=log)
+        print(entry, file=log)
 
 
 def pages_of(data_dir, source):
