@@ -85,15 +85,6 @@ class LinkCounts:
     pairs: PerfectHash
     counts: np.ndarray
 
-    @classmethod
-    def of(cls, docs: DataFrame, tokenizers: TokenizerPair) -> "LinkCounts":
-        """Count over the whole `text` of every row. A repeated row counts again, and no rows give no pairs."""
-        tallied = texts_of(docs).mapInArrow(partial(_tally, tokenizers), "pair bigint, count bigint")
-        with temporary_table(tallied) as tallies:
-            pairs = PerfectHash.of(tallies.select("pair").distinct().toArrow()["pair"].to_numpy())
-            counts = tree_reduce(tallies, partial(_dense_counts, pairs), np.add)
-        return cls(tokenizers, pairs, np.zeros(0, np.int64) if counts is None else counts)
-
     def is_best(self) -> np.ndarray:
         """For each slot, whether no pair with its B id has a higher count."""
         b_ids, highest = self.pairs.keys & _B_ID, np.zeros(len(self.tokenizers.vocabularies[1]), np.int64)
@@ -107,6 +98,15 @@ class LinkCounts:
         return spark.createDataFrame(pa.table(columns))
 
 
+def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> LinkCounts:
+    """Count over the whole `text` of every row. A repeated row counts again, and no rows give no pairs."""
+    tallied = texts_of(docs).mapInArrow(partial(_tally, tokenizers), "pair bigint, count bigint")
+    with temporary_table(tallied) as tallies:
+        pairs = PerfectHash.of(tallies.select("pair").distinct().toArrow()["pair"].to_numpy())
+        counts = tree_reduce(tallies, partial(_dense_counts, pairs), np.add)
+    return LinkCounts(tokenizers, pairs, np.zeros(0, np.int64) if counts is None else counts)
+
+
 def _tally(tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's own count of each pair that it meets."""
     pairs = counts = np.zeros(0, np.int64)
