@@ -28,7 +28,7 @@ from bellsift.llm.arrays import (
     spread,
 )
 from bellsift.llm.corpus import TEXT_KEY, join_by_text, temporary_table, with_version
-from bellsift.operators.joins import lookup
+from bellsift.operators.joins import lookup, work_on_ids
 from bellsift.runtime.workspace import materialize
 
 _SCHEMA = "anchor bigint, context bigint, doc_id bigint, version int, first int, count int"
@@ -159,11 +159,14 @@ def repeated_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -
 
 def copied_windows(texts: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
     """The single windows of these stretches that hash like another, each with their `copies` and `original` place."""
-    split = with_stretches(texts, stretches, "inner", "anchor").mapInArrow(windows.split, _SCHEMA)
-    with temporary_table(split) as singles:
-        original = F.min(F.struct(*TEXT_KEY, "first")).alias("original")
-        contents = singles.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), original)
-        return materialize(lookup(singles, contents.where("copies > 1"), _CONTENT))
+
+    def split(holders: DataFrame) -> DataFrame:
+        return with_stretches(holders, stretches, "inner", "anchor").mapInArrow(windows.split, _SCHEMA)
+
+    singles = work_on_ids(texts, stretches.select("doc_id").distinct(), split)
+    original = F.min(F.struct(*TEXT_KEY, "first")).alias("original")
+    contents = singles.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), original)
+    return materialize(lookup(singles, contents.where("copies > 1"), _CONTENT))
 
 
 def with_stretches(texts: DataFrame, stretches: DataFrame, how: str, *fields: str) -> DataFrame:
