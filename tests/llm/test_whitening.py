@@ -25,7 +25,9 @@ def assert_whitened_like_a_dense_solver(result, rows, components=4):
     width = max(len(vector) for _, vector in finite)
     x = np.floor(256 * np.array([[*vector, *[0] * (width - len(vector))] for _, vector in finite])).astype(int)
     fitted = np.unique(x, axis=0)
-    values, vectors = np.linalg.eigh(np.atleast_2d(np.cov(fitted.T, bias=True)))
+    # Forming the covariance would cost the small eigenvalues half of their digits.
+    _, singular, axes = np.linalg.svd(fitted - fitted.mean(axis=0), full_matrices=False)
+    values, vectors = singular[::-1] ** 2 / len(fitted), axes[::-1].T
     leading = np.argsort(-values)[:components]
     expected = (x - fitted.mean(axis=0)) @ vectors[:, leading] / np.sqrt(values[leading])
 
