@@ -76,8 +76,8 @@ class Whitening:
             return cls(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
         _, mean, values, basis = tree_reduce(vectors, partial(_spectrum, dimension, block_rows), combine_spectra)
         subspace = basis[:, -(components + GUARD_VECTORS) :]
-        variances, rotation = np.linalg.eigh(_projected_covariance(vectors, mean, subspace))
-        leading = np.flatnonzero(variances > _FLAT_SHARE * values.sum() / count)[::-1][: components * values.any()]
+        variances, rotation = _ritz_pairs(_projected_covariance(vectors, mean, subspace))
+        leading = np.flatnonzero(variances > _FLAT_SHARE * values.sum() / count)[: components * values.any()]
         axes = subspace @ rotation[:, leading]
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(leading))])
         return cls(count, mean, axes * signs, variances[leading], float(values.sum() / count))
@@ -157,6 +157,17 @@ def _projected_covariance(vectors: DataFrame, origin: np.ndarray, projection: np
     return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
 
 
+def _ritz_pairs(projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The falling eigenvalues and the eigenvectors of a nearly diagonal covariance.
+
+    They are taken from a scaled square root of it, in which small variances keep their digits beside a huge one.
+    """
+    scales = np.sqrt(np.maximum(np.diagonal(projected), _FLAT_SHARE * np.abs(projected).max() or 1.0))
+    shares, turn = np.linalg.eigh(projected / np.outer(scales, scales))
+    _, deviations, axes = np.linalg.svd((turn * np.sqrt(shares.clip(0))).T * scales)
+    return deviations**2, axes.T
+
+
 def _vectors(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(is_finite(column)).select(F.col(column).alias("vector"))
 
