@@ -12,6 +12,9 @@ from bellsift.runtime.workspace import materialize
 from bellsift.sources.tables import read_table_at
 from bellsift.storage.tables import add_edition, next_edition, read_or_empty
 
+# A scan is told the names of so many files at most. More are taken in several loads.
+LOAD_FILES = 10_000
+
 
 class FileLog:
     """The record of the files that a job has taken in. A file that is written anew counts as another."""
@@ -23,14 +26,16 @@ class FileLog:
     def take_new(self, landed_path: str, table: str, load: Callable[[DataFrame], None]) -> None:
         """Hand the rows of the new files to `load`, if there are any. Old files are listed, but never opened.
 
-        Files are recorded after they are loaded, so after a stop `load` may get some of them again.
+        A backlog comes in loads of `LOAD_FILES`, in the order of the paths. Each is recorded once it is loaded,
+        so after a stop `load` gets the unfinished one again, and none of those before it.
         """
         listed = self.spark.read.format("binaryFile").load(landed_path).select(_file_id())
         fresh = materialize(listed.join(read_or_empty(self.spark, self.path, listed.schema), "file_id", "left_anti"))
-        # These are no more names than Spark itself holds to plan a scan of the table.
-        if names := [name for (name,) in fresh.collect()]:
-            load(read_table_at(self.spark, landed_path, table).where(_file_id().isin(names)))
-            add_edition(fresh, self.path, next_edition(self.spark, self.path))
+        landed, waiting = read_table_at(self.spark, landed_path, table), fresh
+        while names := [name for (name,) in waiting.orderBy("file_id").take(LOAD_FILES)]:
+            load(landed.where(_file_id().isin(names)))
+            add_edition(waiting.where(F.col("file_id") <= names[-1]), self.path, next_edition(self.spark, self.path))
+            waiting = fresh.where(F.col("file_id") > names[-1])
 
 
 def files_fingerprint(rows: DataFrame) -> str:
