@@ -111,6 +111,7 @@ def close_elements(page: ColumnOrName) -> Column:
 
     A tag of a table's parts tells which of them are open after it, and the next such tag which of those it
     ends. So no stack is needed, and tables may nest to any depth. A page with all its end tags keeps its tree.
+    Pages that a browser has saved lack none, so one search for any gap comes before the rewriting.
     """
     # For each tag to put in: the tags that count, the one that has to come before it, and the one that follows.
     rules = {
@@ -120,10 +121,18 @@ def close_elements(page: ColumnOrName) -> Column:
         f"<{_ROW_GROUP}>": (_TABLE_PARTS, f"table|/{_GROUPS}", "tr"),
         f"</{_ROW_GROUP}>": (_TABLE_PARTS, f"{_GROUPS}|/tr", f"{_GROUPS}|/table"),
     }
-    for tag, (counted, before, after) in rules.items():
-        pattern = rf"(?i)<(?:{before})(?=[\s/>]){_up_to_tag(counted)}(?=<(?:{after})[\s/>])"
-        page = F.regexp_replace(page, pattern, f"$0{tag}")
-    return page
+    gaps = {
+        tag: rf"(?:{before})(?=[\s/>]){_up_to_tag(counted)}(?=<(?:{after})[\s/>])"
+        for tag, (counted, before, after) in rules.items()
+    }
+
+    def closed(markup: Column) -> Column:
+        mended = markup
+        for tag, gap in gaps.items():
+            mended = F.regexp_replace(mended, f"(?i)<{gap}", f"$0{tag}")
+        return F.when(markup.rlike(f"(?i)<(?:{'|'.join(gaps.values())})"), mended).otherwise(markup)
+
+    return let(as_column(page), closed)
 
 
 def _unescape(text: Column) -> Column:
