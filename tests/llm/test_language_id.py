@@ -7,6 +7,8 @@ import pytest
 
 from bellsift.llm.language_id import LanguageModel, drop_unidentified, identify_languages
 from bellsift.llm.queries import language_labels
+from tests.llm import made_up
+from tests.llm.plain_languages import PlainLanguages
 
 # Sentences made up for the tests.
 SENTENCES = {
@@ -73,3 +75,24 @@ def test_held_out_documents_get_their_language(spark, sample_dir, sample):
     assert all(found[doc_id].held_out == (crc32(str(doc_id).encode()) % 5 == 0) for doc_id, *_ in sample)
     assert all(0 <= row.score <= 1 for row in found.values())
     assert np.mean([found[doc_id].lang_pred == lang for doc_id, _, lang, _ in sample if found[doc_id].held_out]) > 0.97
+
+
+def test_the_query_predicts_and_scores_as_brute_force_does(spark, sample_dir, sample):
+    plain = PlainLanguages(row[1:3] for row in sample if crc32(str(row[0]).encode()) % 5)
+    found = {row.doc_id: row for row in language_labels(spark, sample_dir).collect()}
+    assert len(found) == len(sample)
+    for doc_id, text, *_ in sample:
+        row, (lang, score, spans) = found[doc_id], plain.verdict(text)
+        assert (row.lang_pred, row.score, row.n_spans) == (lang, pytest.approx(score, abs=1e-4), len(spans))
+
+
+def test_spans_of_spliced_and_odd_texts_are_those_of_brute_force(documents, sample):
+    chance, training = Random(4), [*sample[:200], *TRAINING]
+    spliced = (" ".join((row[1] or "")[:300] for row in chance.sample(training, 3)) for _ in range(60))
+    texts = [*spliced, *made_up.ODD_TEXTS, "".join(SENTENCES.values())]
+    plain, model = PlainLanguages(row[1:3] for row in training), LanguageModel.fit(documents(training))
+    verdicts = identify_languages(documents(list(enumerate(texts))), model).collect()
+    assert sum(len(row.spans) > 1 for row in verdicts) > 20
+    for row in verdicts:
+        lang, score, spans = plain.verdict(texts[row.doc_id])
+        assert (row.lang_pred, row.score, row.spans) == (lang, pytest.approx(score, abs=1e-4), spans)

@@ -1,6 +1,9 @@
 from collections import Counter, defaultdict
+from itertools import accumulate
+from struct import pack
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from bellsift.llm.mixing import cycled_weights, document_sizes, plan_mix
 from bellsift.llm.queries import source_mix
@@ -38,6 +41,31 @@ def source_sizes(rows):
     return sizes
 
 
+def chained_hash(*values):
+    """Spark's `xxhash64` of several values, given as bytes: each one's hash is the seed of the next."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def fair_queue(rows):
+    """The stream as (doc_id, source, epoch, size), from one sorted list of all uses of all documents."""
+    sizes, uses, served, timed = source_sizes(rows), [], Counter(), []
+    targets = shared_out(sizes)
+    for doc_id, text, _, source in (row for row in rows if words_of(row[1])):
+        identity = [pack("<q", number) for number in (doc_id, chained_hash(text.encode())) if number is not None]
+        for epoch in (1, 2, 3):
+            lot = chained_hash(*identity, pack("<i", epoch), pack("<i", 0))
+            uses.append((epoch, lot, doc_id, source, len(words_of(text))))
+    for epoch, lot, doc_id, source, size in sorted(uses, key=lambda use: use[:2]):
+        served[source] += size
+        timed.append(((served[source] / targets[source], lot, source or ""), (doc_id, source, epoch, size)))
+    stream = [use for _, use in sorted(timed)]
+    totals = accumulate(size for *_, size in stream)
+    return [use for use, total in zip(stream, totals) if total <= sum(sizes.values())]
+
+
 def mix_of(docs, **options):
     sizes = document_sizes(docs)
     return plan_mix(sizes, cycled_weights(sizes), **options)
@@ -66,6 +94,18 @@ def test_the_stream_is_in_order_of_virtual_finish_and_ends_at_the_budget(documen
     assert rows_of(mix_of(documents(ROWS), seed=1).stream) != rows_of(mix.stream)
 
 
+def test_the_order_of_the_stream_is_that_of_brute_force(documents, cluster_spark):
+    stream = mix_of(documents(ROWS, cluster_spark)).stream.orderBy("position")
+    assert stream.select("doc_id", "source", "epoch", "size").collect() == fair_queue(ROWS)
+
+
+def test_the_query_takes_the_words_that_brute_force_takes(spark, sample_dir, sample):
+    taken = dict.fromkeys((doc_id for doc_id, *_ in sample), 0)
+    for doc_id, *_, size in fair_queue(sample):
+        taken[doc_id] += size
+    assert rows_of(source_mix(spark, sample_dir), "doc_id", "taken") == Counter(taken.items())
+
+
 def test_own_weights_and_a_budget_beyond_the_corpus(spark, documents):
     rows = [*ROWS, (403, made_up.prose(0, 200_000), "en", "a")]
     weights = spark.createDataFrame([("a", 2.0), (None, 0.5), ("B", 0.0), ("é", None)], "source string, weight double")

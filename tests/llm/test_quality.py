@@ -1,22 +1,48 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from bellsift.llm.quality import judge_quality
+from bellsift.llm.corpus import read_corpus
+from bellsift.llm.quality import DEFAULT_RULES, judge_quality
 from bellsift.llm.queries import quality_verdicts
-from bellsift.llm.risk_control import Guarantee, certified_cutoffs, tolerated_failures
+from bellsift.llm.risk_control import CUTOFFS, Guarantee, certified_cutoffs, tolerated_failures
 from tests.llm import made_up
-from tests.llm.brute_force import quality_measures, rows_of
+from tests.llm.brute_force import quality_measures, rows_of, words_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 LABELS = "doc_id bigint, quality int"
 
 
+def excess_of(text):
+    """The highest ratio of a signal to its limit; None if a base rule fails."""
+    counts, characters = dict(zip(MEASURES[1:], quality_measures(text))), Counter("".join(words_of(text)))
+    if counts["base_failed"]:
+        return None
+    counts["n_lines"] = sum(bool(words_of(line)) for line in text.split("\n"))
+    counts["n_capitals"] = sum(count for character, count in characters.items() if category(character) == "Lu")
+    counts["n_non_letters"] = sum(count for other, count in characters.items() if category(other)[0] not in "LM")
+    return max(counts[rule.part] / counts[rule.whole] / rule.limit for rule in DEFAULT_RULES)
+
+
+def best_safe_cutoff(good, bad, significance, rate=Fraction(1, 20)):
+    """Test the cutoffs from loose to strict until one fails, and take the first with the fewest errors."""
+    errors = {}
+    for cutoff in sorted(CUTOFFS, reverse=True):
+        rejected = sum(score > cutoff for score in good)
+        chances = (comb(len(good), k) * rate**k * (1 - rate) ** (len(good) - k) for k in range(rejected + 1))
+        if any(total > significance for total in accumulate(chances)):
+            break
+        errors[cutoff] = rejected + sum(score <= cutoff for score in bad)
+    return min(errors, key=errors.get, default=None)
+
+
 def test_base_measures_on_odd_texts_and_rows(spark, documents):
     rows = made_up.repetitive_corpus() + [(1, "a # b\n\n \n\na # b\na # b \n<|>"), (2, "a a a a a"), (3, "a a a a a a")]
     rows += [(4, made_up.prose(0, 40) + " a b c d e" * 2), (5, made_up.prose(0, 39) + " a b c d e" * 2)]
@@ -75,3 +101,29 @@ def test_the_query_keeps_good_documents_and_drops_junk(spark, large_sample_dir):
     labels = pq.read_table(f"{large_sample_dir}/labels.parquet").to_pylist()
     assert np.mean([kept[label["doc_id"]] for label in labels if label["quality"] == 1]) > 0.95
     assert np.mean([kept[label["doc_id"]] for label in labels if label["quality"] == 0]) < 0.05
+
+
+def test_the_cutoffs_and_verdicts_of_the_query_are_those_of_brute_force(spark, large_sample_dir):
+    docs = pq.read_table(f"{large_sample_dir}/documents.parquet").to_pylist()
+    scored = {doc["doc_id"]: (doc["lang"], excess_of(doc["text"])) for doc in docs}
+    good, bad = defaultdict(list), defaultdict(list)
+    for label in pq.read_table(f"{large_sample_dir}/labels.parquet").to_pylist():
+        lang, excess = scored[label["doc_id"]]
+        if excess is not None:
+            (good if label["quality"] else bad)[lang].append(excess)
+    cutoffs = {lang: best_safe_cutoff(good[lang], bad[lang], Fraction(1, 20 * len(good))) for lang in good}
+    expected = Counter(
+        (doc_id, cutoffs[lang], excess is not None and excess <= cutoffs[lang])
+        for doc_id, (lang, excess) in scored.items()
+    )
+    assert rows_of(quality_verdicts(spark, large_sample_dir), "doc_id", "cutoff", "kept") == expected
+
+
+def test_the_guarantee_holds_on_labels_that_the_calibration_has_not_seen(spark, large_sample_dir):
+    docs, labels = (read_corpus(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    judged = judge_quality(docs, labels.where(~is_held_out)).where("NOT base_failed")
+    unseen = judged.join(labels.where(is_held_out), "doc_id").select("stratum", "quality", "kept").collect()
+    for stratum in {row.stratum for row in unseen}:
+        assert np.mean([row.kept for row in unseen if row.quality and row.stratum == stratum]) >= 0.95
+    assert np.mean([row.kept for row in unseen if not row.quality]) < 0.1

@@ -3,6 +3,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 from hashlib import sha256
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -193,3 +194,27 @@ def test_an_archive_inside_a_record_is_only_its_block():
         found = list(extents([b"".join(parts)], with_blocks=True))
         assert [extent[1:3] for extent in found] == [(len(part), sha256(part).digest()) for part in parts]
         assert [[own.block for own in extent.records] for extent in found[:3]] == [[], [inner], [inner]]
+
+
+@pytest.mark.parametrize("copies", [3, 5])
+def test_random_damage_gets_the_verdicts_of_a_vote_on_every_record(trees, copies):
+    def damaged(content):
+        """An archive's records, some with a changed bit in their block, and maybe without the last ones."""
+        records = [content[start : start + 10_000] for start in range(0, len(content), 10_000)]
+        kept = records[: chance.choice([60, 60, 55, 30])]
+        return [flipped(own, chance.choice([500, 9000])) if chance.random() < 0.15 else own for own in kept]
+
+    chance, expected = Random(copies), Counter()
+    replicas = {f"site {n}": {archive: damaged(content) for archive, content in SOUND.items()} for n in range(copies)}
+    for archive, place in ((archive, place) for archive in SOUND for place in range(60)):
+        versions = {name: b"".join(files[archive][place : place + 1]) for name, files in replicas.items()}
+        ((usual, votes),) = Counter(versions.values()).most_common(1)
+        for name, own in versions.items():
+            if 2 * votes <= copies:
+                expected[name, archive, 10_000 * place, "disputed"] += 1
+            elif own != usual:
+                expected[name, archive, 10_000 * place, "missing" if not own else "altered" if usual else "extra"] += 1
+
+    stored = {name: [(archive, b"".join(own)) for archive, own in files.items()] for name, files in replicas.items()}
+    assert {"altered", "missing", "disputed"} <= {verdict for *_, verdict in expected}
+    assert rows_of(locate_corruption(trees(**stored)), *FINDING) == expected
