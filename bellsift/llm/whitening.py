@@ -6,35 +6,41 @@ rank-one updates. A last pass projects all vectors on the leading eigenvectors,
 that subspace removes the rounding errors that the updates have gathered.
 
 An update costs the cube of the dimension. So a block with more vectors than dimensions is first rotated
-into one row for each dimension, which leaves its scatter as it is, and those rows are the updates.
+into one row for each dimension, which leaves its scatter as it is, and those rows are the updates. Blocks
+grow with the square of the dimension, so that a vector costs only that square however wide it is. They are
+rotated chunk by chunk and never held whole.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellsift.functions import ColumnOrName, let
+from bellsift.functions import ColumnOrName, any_of, as_column, let
 from bellsift.llm.arrays import spread
 from bellsift.llm.secular import add_outer_product
 from bellsift.llm.trees import tree_reduce
 
-BLOCK_ROWS = 1024
+CHUNK_ROWS = 1024
 # The refinement looks at so many eigenvectors beyond the wanted ones, which parts close eigenvalues at the cut.
 GUARD_VECTORS = 4
 _FLAT_SHARE = 1e-13
 
 # A number of vectors, their mean, and the ascending eigenvalues and the eigenvectors of their scatter.
 Spectrum = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# A number of vectors, their mean, and rows whose outer products add up to their scatter.
+_Block = tuple[int, np.ndarray, np.ndarray]
 
 
 def is_finite(vector: ColumnOrName) -> Column:
     """Whether a vector is there and has only finite entries. Never null."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    entries = as_column(vector).cast("array<double>")
+    # Unlike a lambda, these searches are compiled. One that finds nothing is null if an entry is.
+    return any_of([F.array_contains(entries, value) for value in (np.inf, -np.inf, np.nan)]).eqNullSafe(False)
 
 
 def quantized(vector: ColumnOrName, steps: int) -> Column:
@@ -62,7 +68,7 @@ class Whitening:
     total_variance: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str, components: int, block_rows: int = BLOCK_ROWS) -> "Whitening":
+    def fit(cls, rows: DataFrame, column: str, components: int, block_rows: int | None = None) -> "Whitening":
         """Fit to all vectors of a column, by their covariance with the count as divisor. Other columns are ignored.
 
         Vectors that aren't `is_finite` are left out, short ones are filled up with zeros, and a repeated one
@@ -74,6 +80,7 @@ class Whitening:
         count, dimension = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.array_size("vector")))).first()
         if not dimension:
             return cls(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+        block_rows = block_rows or max(CHUNK_ROWS, dimension**2)
         _, mean, values, basis = tree_reduce(vectors, partial(_spectrum, dimension, block_rows), combine_spectra)
         subspace = basis[:, -(components + GUARD_VECTORS) :]
         variances, rotation = _ritz_pairs(_projected_covariance(vectors, mean, subspace))
@@ -127,30 +134,46 @@ def combine_spectra(one: Spectrum, other: Spectrum) -> Spectrum:
     return _absorb(one, (count, mean, (vectors * np.sqrt(values)).T[values > 0]))
 
 
-def _absorb(spectrum: Spectrum, group: tuple[int, np.ndarray, np.ndarray]) -> Spectrum:
-    """Take in so many vectors with this mean, whose scatter is the sum of the outer products of these rows."""
-    (count, mean, values, vectors), (more, their_mean, updates) = spectrum, group
+def _recentred(count: int, mean: np.ndarray, block: _Block) -> _Block:
+    """The count and mean once the block has joined so many vectors, and the rows that it adds to their scatter."""
+    more, their_mean, rows = block
     shift, total = their_mean - mean, count + more
-    for update in (*updates, shift * np.sqrt(count * more / total)):
+    return total, mean + shift * (more / total), np.vstack([rows, shift * np.sqrt(count * more / total)])
+
+
+def _absorb(spectrum: Spectrum, block: _Block) -> Spectrum:
+    count, mean, values, vectors = spectrum
+    count, mean, updates = _recentred(count, mean, block)
+    for update in updates:
         values, vectors = add_outer_product(values, vectors, update)
-    return total, mean + shift * (more / total), values, vectors
+    return count, mean, values, vectors
 
 
-def _spectrum(dimension: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Spectrum:
-    def groups() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for block in _blocks(batches, dimension, block_rows):
-            mean = block[0] + (block - block[0]).mean(axis=0)
-            yield len(block), mean, np.linalg.qr(block - mean, mode="r") if len(block) > dimension else block - mean
+def _extended(block: _Block, chunk: np.ndarray) -> _Block:
+    """The block with these vectors too, in no more rows than there are dimensions."""
+    count, mean, rows = block
+    centre = chunk[0] + (chunk - chunk[0]).mean(axis=0)
+    count, mean, more_rows = _recentred(count, mean, (len(chunk), centre, chunk - centre))
+    rows = np.vstack([rows, more_rows])
+    return count, mean, np.linalg.qr(rows, mode="r") if len(rows) > len(mean) else rows
 
-    return reduce(_absorb, groups(), (0, np.zeros(dimension), np.zeros(dimension), np.eye(dimension)))
+
+def _spectrum(dimension: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Spectrum:
+    spectrum = 0, np.zeros(dimension), np.zeros(dimension), np.eye(dimension)
+    block = empty = 0, np.zeros(dimension), np.zeros((0, dimension))
+    for chunk in _chunks(batches, dimension, min(block_rows, max(CHUNK_ROWS, dimension))):
+        block = _extended(block, chunk)
+        if block[0] >= block_rows:
+            spectrum, block = _absorb(spectrum, block), empty
+    return _absorb(spectrum, block) if block[0] else spectrum
 
 
 def _projected_covariance(vectors: DataFrame, origin: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """The covariance of the projected vectors. They are moved to an origin near their mean before any product."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        projected = ((block - origin) @ projection for block in _blocks(batches, len(origin), BLOCK_ROWS))
-        return sum(rows.T @ rows for rows in (np.insert(block, 0, 1, axis=1) for block in projected))
+        projected = ((chunk - origin) @ projection for chunk in _chunks(batches, len(origin), CHUNK_ROWS))
+        return sum(rows.T @ rows for rows in (np.insert(chunk, 0, 1, axis=1) for chunk in projected))
 
     sums = tree_reduce(vectors, moments, np.add)
     means = np.zeros((projection.shape[1] + 1,) * 2) if sums is None else sums / sums[0, 0]
@@ -172,15 +195,18 @@ def _vectors(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(is_finite(column)).select(F.col(column).alias("vector"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], dimension: int, block_rows: int) -> Iterator[np.ndarray]:
+def _chunks(batches: Iterator[pa.RecordBatch], dimension: int, chunk_rows: int) -> Iterator[np.ndarray]:
     for batch in batches:
-        for start in range(0, len(batch), block_rows):
-            yield _matrix(batch["vector"][start : start + block_rows], dimension)
+        for start in range(0, len(batch), chunk_rows):
+            yield _matrix(batch["vector"][start : start + chunk_rows], dimension)
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """A row for each vector, cut or filled up with zeros."""
-    row, place = spread(0, vectors.value_lengths().fill_null(0).to_numpy())
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    if (lengths == dimension).all():
+        return vectors.flatten().to_numpy().reshape(len(vectors), dimension).astype(float)
+    row, place = spread(0, lengths)
     matrix, fits = np.zeros((len(vectors), dimension)), place < dimension
     matrix[row[fits], place[fits]] = vectors.flatten().to_numpy()[fits]
     return matrix

@@ -3,10 +3,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from bellsift.llm import queries
+from bellsift.llm import queries, whitening
 from bellsift.llm.secular import add_outer_product, deflate
 from bellsift.llm.trees import tree_reduce
-from bellsift.llm.whitening import Whitening, exact_deviation
+from bellsift.llm.whitening import Whitening, exact_deviation, is_finite
 from tests.support.compare import table_of
 
 CHANCE = np.random.default_rng(5)
@@ -108,6 +108,29 @@ def test_the_fit_depends_on_neither_partitions_nor_blocks(spark, partitions, blo
     assert rows.where(model.apply("v").isNull()).count() == 1
 
 
+@pytest.mark.parametrize("block_rows, blocks", [(1500, 4), (4000, 2), (10_000, 1)])
+def test_a_block_spans_batches_and_costs_an_update_for_each_dimension(monkeypatch, block_rows, blocks):
+    def counted(values, vectors, update):
+        updates.append(update)
+        return add_outer_product(values, vectors, update)
+
+    updates, drift = [], np.linspace(0, 9, 6000)[:, None]
+    data = np.random.default_rng(2).normal(size=(6000, 24)) + drift + 1e4
+    monkeypatch.setattr(whitening, "add_outer_product", counted)
+    batches = pa.table({"vector": data.tolist()}).to_batches(500)
+    count, mean, values, _ = whitening._spectrum(24, block_rows, iter(batches))
+    assert count == len(data) and len(updates) == blocks * 25
+    assert np.allclose(mean, data.mean(axis=0), rtol=1e-13, atol=0)
+    assert np.allclose(values / count, np.linalg.eigvalsh(np.cov(data.T, bias=True)), rtol=1e-10, atol=0)
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_only_vectors_without_null_and_non_finite_entries_are_finite(spark, kind):
+    odd = [None, [None], *([1.0, entry] for entry in (None, np.inf, -np.inf, np.nan)), [None, np.nan]]
+    rows = table_of(spark, f"id int, v array<{kind}>", list(enumerate([[], [-0.0, 3e38], *odd])))
+    assert dict(rows.select("id", is_finite("v")).collect()) == {number: number < 2 for number in range(9)}
+
+
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = table_of(spark, "x array<bigint>", [([-(2**40)],), ([0],), ([2**40],)])
     assert dict(rows.select(rows.x[0], exact_deviation(rows, "x")).collect()) == {-(2**40): None, 0: 0, 2**40: None}
