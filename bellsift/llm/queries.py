@@ -18,7 +18,7 @@ from bellsift.llm.secret_scan import BASE_RULES, SecretLedger
 from bellsift.llm.simhash import near_duplicate_groups
 from bellsift.llm.substring_dedup import remove_repeated_passages
 from bellsift.llm.suffix_dedup import remove_repeated_bytes
-from bellsift.llm.token_alignment import TokenizerPair, align_documents, count_links
+from bellsift.llm.token_alignment import TokenizerPair, align_documents, count_links, tokenize
 from bellsift.llm.tokenization import JsonTokenizer, PieceTokenizer
 from bellsift.llm.whitening import Whitening, exact_deviation, is_finite, quantized
 from bellsift.runtime.workspace import materialize, output_folder
@@ -120,13 +120,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual their links are."""
-    docs = read_corpus(spark, data_dir)
     tokenizers = TokenizerPair(
         JsonTokenizer.read("byte_bpe_50k.json", tokenizer_dir, leading_space=True, plain_specials=True),
         PieceTokenizer.read("piece_bpe_32k.model", tokenizer_dir),
     )
+    tokens = materialize(tokenize(read_corpus(spark, data_dir), tokenizers))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return align_documents(docs, count_links(docs, tokenizers)).withColumn("groups_sha256", digest).drop("groups")
+    return align_documents(tokens, count_links(tokens, tokenizers)).withColumn("groups_sha256", digest).drop("groups")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

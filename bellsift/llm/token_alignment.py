@@ -3,7 +3,10 @@
 The byte offsets at which a token of A and a token of B both end cut a text into *groups*. The two tokens
 that end there are a *link*. A first pass counts the links of each pair of ids, in dense vectors that are
 indexed by a minimal perfect hash of the distinct pairs and summed in a tree. A second pass aligns the
-documents again and looks their links up. Neither texts nor tokens are ever shuffled or stored.
+documents again and looks their links up. Neither texts nor tokens are ever shuffled, and no link is stored.
+
+Both passes start from the ids that `tokenize` gives. Tokenizing costs more than both together, so those
+are worth storing. Where space is dearer than time, leave them unstored, and each pass tokenizes anew.
 
 Two linked tokens end together, so one is a suffix of the other. The distinct pairs are thus bounded by
 the suffixes in both vocabularies, some hundred thousands, however large the corpus is.
@@ -19,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from bellsift.llm.arrays import binary_array, bounds_of, chunks, text_bytes
+from bellsift.llm.arrays import binary_array, bounds_of, chunks, text_blocks, text_bytes
 from bellsift.llm.corpus import temporary_table, texts_of
 from bellsift.llm.perfect_hash import PerfectHash
 from bellsift.llm.tokenization import Encoder, Tokenizer, prefixed_bytes
@@ -29,6 +32,7 @@ _ID_BITS = 32
 _B_ID = (1 << _ID_BITS) - 1
 # What follows an id in the notation of groups: inside a side, after side A, after side B, at the end of a text.
 _SEPARATORS = (",", "|", ";", "")
+_SIDES = ("a_ids", "b_ids")
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -48,28 +52,55 @@ class TokenizerPair:
             raise ValueError("only one of the tokenizers puts a blank before a text")
         self.tokenizers = (a, b)
         self.vocabularies = tuple(pa.array(tokenizer.token_bytes(), pa.binary()) for tokenizer in (a, b))
+        self.id_type = np.min_scalar_type(max(map(len, self.vocabularies)) - 1).newbyteorder("<")
 
-    def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Side, _Side]]:
-        """A task's documents chunk by chunk, each with both of its sides."""
+    def encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's documents with the ids of both sides in place of their texts."""
         encoders = None
         for chunk in chunks(batches):
             encoders = encoders or [Encoder(tokenizer) for tokenizer in self.tokenizers]
-            yield chunk, *self._sides(chunk["text"], [encoder.encode(chunk["text"]) for encoder in encoders])
-
-    def _sides(self, texts: pa.Array, encoded: list[tuple[np.ndarray, np.ndarray]]) -> list[_Side]:
-        data, byte_bounds = prefixed_bytes(texts, self.tokenizers[0].prefix)
-        is_faithful, sizes = np.ones(len(texts), bool), []
-        for vocabulary, (ids, bounds) in zip(self.vocabularies, encoded):
+            sides = [encoder.encode(chunk["text"]) for encoder in encoders]
+            is_faithful, columns = self._spell_their_texts(sides, chunk["text"]), {"doc_id": chunk["doc_id"]}
+            for name, (ids, bounds) in zip(_SIDES, sides):
+                counts = np.diff(bounds)
+                kept = ids.astype(self.id_type)[np.repeat(is_faithful, counts)]
+                columns[name] = binary_array(kept.view(np.uint8), bounds_of(counts * is_faithful) * kept.itemsize)
+            yield pa.record_batch(columns)
+
+    def _spell_their_texts(self, sides: list[tuple[np.ndarray, np.ndarray]], texts: pa.Array) -> np.ndarray:
+        wanted, is_faithful = binary_array(*prefixed_bytes(texts, self.tokenizers[0].prefix)), np.ones(len(texts), bool)
+        for vocabulary, (ids, bounds) in zip(self.vocabularies, sides):
             decoded, offsets = text_bytes(vocabulary.take(ids))
-            is_faithful &= np.asarray(pc.equal(binary_array(decoded, offsets[bounds]), binary_array(data, byte_bounds)))
-            sizes.append(np.diff(offsets))
-        kept, tokens_ending = [], np.zeros(len(data) + 1, np.uint8)
-        for size, (ids, bounds) in zip(sizes, encoded):
-            is_kept = np.repeat(is_faithful, np.diff(bounds))
-            ends = size[is_kept].cumsum()
-            tokens_ending[ends] += 1
-            kept.append((ids[is_kept], bounds_of(np.diff(bounds) * is_faithful), ends))
-        return [_Side(ids, bounds, tokens_ending[ends] == 2) for ids, bounds, ends in kept]
+            is_faithful &= np.asarray(pc.equal(binary_array(decoded, offsets[bounds]), wanted))
+        return is_faithful
+
+    def aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Side, _Side]]:
+        """A task's `encoded` documents chunk by chunk, each with both of its sides."""
+        for batch in batches:
+            for block in text_blocks(batch[_SIDES[0]]):
+                yield batch[block], *self._sides(batch[block])
+
+    def _sides(self, chunk: pa.RecordBatch) -> list[_Side]:
+        sides, ends = [], []
+        for name, vocabulary in zip(_SIDES, self.vocabularies):
+            packed, bounds = text_bytes(chunk[name])
+            ids = packed.view(self.id_type).astype(np.int32)
+            sides.append((ids, bounds // self.id_type.itemsize))
+            ends.append(pc.binary_length(vocabulary).take(ids).to_numpy().cumsum(dtype=np.int64))
+        tokens_ending = np.zeros(ends[0].max(initial=0) + 1, np.uint8)
+        for own in ends:
+            tokens_ending[own] += 1
+        return [_Side(*side, tokens_ending[own] == 2) for side, own in zip(sides, ends)]
+
+
+def tokenize(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """Each row's `doc_id` with the `a_ids` and `b_ids` of its whole text, packed as the pair's `id_type`.
+
+    A text that is null, empty, or not what the tokens of either side spell has no ids. Repeated rows and
+    those without an id are like any others, no rows give none, and other columns are ignored.
+    """
+    schema = f"doc_id bigint, {', '.join(f'{name} binary' for name in _SIDES)}"
+    return texts_of(docs).mapInArrow(tokenizers.encoded, schema)
 
 
 def _links(a: _Side, b: _Side) -> np.ndarray:
@@ -98,9 +129,9 @@ class LinkCounts:
         return spark.createDataFrame(pa.table(columns))
 
 
-def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> LinkCounts:
-    """Count over the whole `text` of every row. A repeated row counts again, and no rows give no pairs."""
-    tallied = texts_of(docs).mapInArrow(partial(_tally, tokenizers), "pair bigint, count bigint")
+def count_links(tokens: DataFrame, tokenizers: TokenizerPair) -> LinkCounts:
+    """Count over all rows that `tokenize` gave for this pair. A repeated row counts again, and none give no pairs."""
+    tallied = tokens.select(*_SIDES).mapInArrow(partial(_tally, tokenizers), "pair bigint, count bigint")
     with temporary_table(tallied) as tallies:
         pairs = PerfectHash.of(tallies.select("pair").distinct().toArrow()["pair"].to_numpy())
         counts = tree_reduce(tallies, partial(_dense_counts, pairs), np.add)
@@ -124,8 +155,8 @@ def _dense_counts(pairs: PerfectHash, batches: Iterator[pa.RecordBatch]) -> np.n
     return counts
 
 
-def align_documents(docs: DataFrame, counts: LinkCounts) -> DataFrame:
-    """Each document's alignment, and how usual its links are in the corpus that was counted.
+def align_documents(tokens: DataFrame, counts: LinkCounts) -> DataFrame:
+    """The alignment of each row from `tokenize`, and how usual its links are in the corpus that was counted.
 
     Returns `doc_id`; the numbers `n_a`, `n_b`, `n_groups` and `n_links`; `n_best`, the links whose count is
     the highest of their B id, ties included; the `count_sum` over its links; and the ids of its `groups`,
@@ -136,7 +167,7 @@ def align_documents(docs: DataFrame, counts: LinkCounts) -> DataFrame:
     empty groups. No rows give none. Other columns are ignored.
     """
     schema = f"doc_id bigint, {', '.join(f'{name} bigint' for name in _FIGURES)}, groups binary"
-    aligned = texts_of(docs).mapInArrow(partial(_report, counts), schema)
+    aligned = tokens.select("doc_id", *_SIDES).mapInArrow(partial(_report, counts), schema)
     return aligned.withColumn("groups", aligned["groups"].cast("string"))
 
 
