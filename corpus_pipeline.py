@@ -27,6 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't mainly in one of the languages that the corpus is labelled with.
 
     Null and letterless texts go. A row is judged by its text alone, whatever its own `lang` says.
+    A very long text is read whole, and no rows give none.
     """
     return drop_unidentified(docs, LanguageModel.fit(docs))
 
@@ -35,6 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every line that occurred before, alone or in a run, and drop the documents that this empties.
 
     Null and empty texts, rows without an id and repeats of a row pass unchanged.
+    A very long text is read whole, and no rows give none.
     """
     return drop_repeated_lines(docs, min_lines=3)
 
@@ -43,6 +45,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, once even if its row is repeated.
 
     Null and empty texts are one group. Rows without an id pass unchanged.
+    A very long text is read whole, and no rows give none.
     """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
@@ -51,6 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop the documents that have ten consecutive words of a benchmark item, or all of a shorter one.
 
     Null and empty texts stay. Only its text decides on a row, also if its id is null or repeated.
+    A very long text is read whole, and no rows give none.
     """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), window=10)
 
@@ -59,7 +63,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training stream: a row with `position` and `epoch` for each of up to three uses of a document.
 
     Sources weigh 1, 2, 3 in turn, null last. Documents without words aren't used, and a repeated row is
-    one document.
+    one document. A very long text is taken whole or not at all, and no rows give none. The two new columns
+    replace any of their names.
     """
     sizes = document_sizes(docs)
     return plan_mix(sizes, cycled_weights(sizes, (1, 2, 3)), epochs=3).documents(docs)
