@@ -18,6 +18,7 @@ def contamination_report(index: PhraseIndex, benchmark: DataFrame, window: int =
 
     Every indexed row gives one row, with the matches of its own text even if its id is null or repeated. A
     repeated item counts once, and one without an id hits words but isn't listed. Other columns are ignored.
+    A very long text is searched whole. No documents give no rows, and no items give no hits.
     """
     found = (
         index.search(benchmark, window, slop)

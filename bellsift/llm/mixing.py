@@ -69,6 +69,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
     A null text has no words. Null is a source and an id like any other. Rows that agree in id, source
     and text are one document. Other columns are ignored.
+    A very long text is read whole, and no rows give none.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     return materialize(docs.select(*_identity(), size.alias("size")).distinct())
@@ -88,6 +89,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: int | None = None, ep
     what it can't give is shared among the others. A source without a positive weight gives nothing, nor
     does a document without words. The stream ends with the last document that fits the budget. Ties are
     broken by the shuffled order, so the same input and seed always give the same stream.
+    A very long document is taken whole or not at all, and no documents give an empty stream.
     """
     weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
     source_sizes = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
