@@ -22,16 +22,8 @@ def corpus_dir(documents, tmp_path):
     return write
 
 
-def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir, sample, tmp_path, output_dir):
-    # A copy that is made up for the test. Rewrapped, it shares no line with its original, so only SimHash finds it.
-    _, original, lang, source = min(sample)
-    copy = (max(sample)[0] + 1, " ".join(original.split()), lang, source)
-    sample = [*sample, copy]
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    added = spark.createDataFrame([(*copy, len(copy[1]))], docs.schema)
-    docs.union(added).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.read.parquet(f"{sample_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
-    mixed = corpus_pipeline.run(spark, str(tmp_path), output_dir).collect()
+def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir, sample, output_dir):
+    mixed = corpus_pipeline.run(spark, sample_dir, output_dir).collect()
     identified, cut, distinct, clean = (stage_rows(output_dir, name) for name, _ in corpus_pipeline.STAGES[:4])
     assert identified.items() <= {row[:2] for row in sample} and len(identified) > 0.99 * len(sample)
     assert cut == {row[0]: row[1] for row in without_repeated_lines(identified.items(), 3) if row[1].strip()}
@@ -39,11 +31,20 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     assert distinct == {doc_id: cut[doc_id] for doc_id in groups.values()}
     items = [tuple(item.values()) for item in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
     assert clean == {row[0]: distinct[row[0]] for row in contamination(distinct.items(), items, 10) if not row[2]}
-    assert len(identified) > len(cut) > len(distinct) > len(clean)
+    # In the sample, line dedup leaves SimHash no copy. The next test has one that only SimHash finds.
+    assert len(identified) > len(cut) and len(distinct) > len(clean)
     assert all(clean[row.doc_id] == row.text for row in mixed)
     assert sorted(row.position for row in mixed) == list(range(1, len(mixed) + 1))
 
 
+def test_a_rewrapped_copy_passes_line_dedup_and_goes_as_a_near_duplicate(spark, documents):
+    words, stages = made_up.words(1, 200), dict(corpus_pipeline.STAGES)
+    rows = [(1, " ".join(words)), (2, f"{' '.join(words[:90])}\n{' '.join(words[90:])}"), (3, made_up.prose(2, 200))]
+    cut = stages["line_dedup"](spark, documents(rows), "").select("doc_id", "text").collect()
+    assert sorted(cut) == rows
+    assert rows_of(stages["simhash_near_dedup"](spark, documents(cut), ""), "doc_id") == {(1,): 1, (3,): 1}
+
+
 def test_a_lone_shared_line_is_cut_and_its_documents_stay(spark, documents):
     # The footer is made up for the test.
     footer, passage = "All rights reserved.", made_up.prose(1, 60)
