@@ -19,7 +19,7 @@ from bellsift.llm.simhash import near_duplicate_groups
 from bellsift.llm.substring_dedup import remove_repeated_passages
 from bellsift.llm.suffix_dedup import remove_repeated_bytes
 from bellsift.llm.token_alignment import TokenizerPair, align_documents, count_links, tokenize
-from bellsift.llm.tokenization import JsonTokenizer, PieceTokenizer
+from bellsift.llm.tokenization import JsonTokenizer, LowerCaseTokenizer, PieceTokenizer
 from bellsift.llm.whitening import Whitening, exact_deviation, is_finite, quantized
 from bellsift.runtime.workspace import materialize, output_folder
 
@@ -113,7 +113,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 4096 tokens."""
-    tokenizer = JsonTokenizer.read("word_bpe_49k.json", tokenizer_dir)
+    tokenizer = LowerCaseTokenizer.read("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -6,7 +6,10 @@ to the tokenizer, and gathers the ids of all others from its memory. That gives
 texts several times faster. A tokenizer that encodes a probe differently when it is cut gets whole texts.
 """
 
+import codecs
+import json
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -15,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
@@ -31,6 +35,8 @@ _PROBE = "So, it's e.g. x.y,z 3.14 (a).\nb\n\nThen  two \n \tnaïve Ünï 漢字
 _DIVIDER = "\x7f "
 # Appended to a SentencePiece model, this protocol buffer sets `normalizer_spec.add_dummy_prefix` to false.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+# A byte-level vocabulary writes a visible byte as itself, and these others in turn from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
 
 Encode = Callable[[list[str]], pa.ListArray]
 
@@ -103,15 +109,50 @@ class JsonTokenizer(Tokenizer):
         return encode_texts, encode_words
 
     def token_bytes(self) -> list[bytes]:
-        # A byte-level vocabulary writes a visible byte as itself, and the others in turn from U+0100 on.
-        hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
         byte_of = {chr(byte): bytes([byte]) for byte in range(256)}
-        byte_of |= {chr(256 + turn): bytes([byte]) for turn, byte in enumerate(hidden)}
+        byte_of |= {chr(256 + turn): bytes([byte]) for turn, byte in enumerate(_HIDDEN_BYTES)}
         entries = {number: entry for entry, number in self._parsed().get_vocab().items()}
         spelled = (entries.get(number, "") for number in range(max(entries) + 1))
         return [b"".join(byte_of.get(letter) or letter.encode() for letter in entry) for entry in spelled]
 
 
+@dataclass(frozen=True)
+class LowerCaseTokenizer(JsonTokenizer):
+    """A `.json` tokenizer that lower-cases a text, keeps the matches of one pattern and encodes their bytes.
+
+    Most of the library's time goes into the first two steps, in which it tracks the offset of every character.
+    Words in Latin-1, which composing to NFC never changes, take those steps here and go straight to the model.
+    """
+
+    def load(self) -> tuple[Encode, Encode]:
+        encode_texts, encode_others = super().load()
+        settings = json.loads(self.definition)
+        split, _ = settings["pre_tokenizer"]["pretokenizers"]
+        matches, tokenize = regex.compile(split["pattern"]["Regex"]).findall, self._parsed().model.tokenize
+        # A word with the first character of an added token may hold that token, which only the library finds.
+        latin = {letter for letter in map(chr, range(256)) if letter.isprintable() or letter in "\t\n\r"}
+        latin -= {token["content"][0] for token in settings["added_tokens"]}
+        is_latin = re.compile(f"[{re.escape(''.join(latin))}]*").fullmatch
+        shown = {byte: chr(256 + turn) for turn, byte in enumerate(_HIDDEN_BYTES)}
+        letters = "".join(shown.get(byte, chr(byte)) for byte in range(256))
+
+        def encode_latin(word: str) -> list[int]:
+            return [
+                token.id
+                for match in matches(word.lower(), concurrent=False)
+                for token in tokenize(codecs.charmap_decode(match.encode(), "strict", letters)[0])
+            ]
+
+        def encode_words(words: list[str]) -> pa.ListArray:
+            found = [encode_latin(word) if is_latin(word) else None for word in words]
+            if others := [word for word, ids in zip(words, found) if ids is None]:
+                theirs = iter(encode_others(others).to_pylist())
+                found = [next(theirs) if ids is None else ids for ids in found]
+            return pa.array(found, _ID_LISTS)
+
+        return encode_texts, encode_words
+
+
 @dataclass(frozen=True)
 class PieceTokenizer(Tokenizer):
     """A SentencePiece `.model` file. Such a model puts a blank before a text by itself."""

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from bellsift.llm import tokenization
-from bellsift.llm.tokenization import Encoder, JsonTokenizer, PieceTokenizer
+from bellsift.llm.tokenization import Encoder, JsonTokenizer, LowerCaseTokenizer, PieceTokenizer
 from tests.llm import made_up, plain_tokenizers
 
 KINDS = {
@@ -35,6 +35,17 @@ def test_the_ids_are_those_of_the_whole_texts(tokenizer_dir, sample, monkeypatch
         assert id_lists(encoder, batch) == list(map(whole, batch))
 
 
+def test_words_that_skip_the_librarys_normalizer_get_the_ids_of_the_whole_texts(tokenizer_dir, sample):
+    encoder = Encoder(LowerCaseTokenizer.read("word_bpe_49k.json", tokenizer_dir))
+    whole, letters = plain_tokenizers.word_ids(tokenizer_dir), list(map(chr, range(258)))
+    all_pairs = [" ".join(one + other for other in letters) for one in letters]
+    inside_words = [f"Ab{letter}Cd'S 1{letter}2 {letter}<|endoftext|> <|ENDOFTEXT|>{letter}" for letter in letters]
+    odd = [*made_up.ODD_TEXTS, *made_up.tricky_texts(6000), "x" * 20_000]
+    assert encoder.by_word
+    for batch in ([], ["漢字"], all_pairs, inside_words, odd, [row[1] for row in sample[:100]]):
+        assert id_lists(encoder, batch) == list(map(whole, batch))
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     # The vocabulary is made up for the test.
     crossing = Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")]))
