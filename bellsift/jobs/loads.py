@@ -13,6 +13,7 @@ from bellsift.sources import exchange, feed, grid, quotes
 from bellsift.sources.prints import valid_prints
 from bellsift.sources.quarantine import QUARANTINE_SCHEMA
 from bellsift.sources.tables import GRID_CELLS, PAGE_ORDER, VIEW_COLUMNS, VIEW_SCHEMA, text_columns
+from bellsift.storage.keyed import KeyedTable
 from bellsift.storage.landed_files import FileLog
 from bellsift.storage.ledger import Ledger
 from bellsift.storage.tables import DatedTable, GrowingTable
@@ -121,7 +122,8 @@ class GridHistory:
 class CurrentTrades:
     """One row for each trade: its latest print, and how many `copies` of it have arrived.
 
-    The prints are remembered by `row_id`, so each counts once however many loads bring it.
+    The prints are remembered by `row_id`, so each counts once however many loads bring it. They are
+    indexed by trade, and a load looks up only the earlier prints of its own trades.
     """
 
     key = ("trade_number", "run_date")
@@ -131,7 +133,7 @@ class CurrentTrades:
             "run_date date, trade_number bigint, row_id bigint, symbol string, price bigint, lot bigint, is_buy boolean"
         )
         self.table = DatedTable(spark, f"{output_dir}/current_trades", f"{schema}, copies bigint")
-        self.used_prints = GrowingTable(spark, f"{output_dir}/used_prints", schema)
+        self.used_prints = KeyedTable(spark, f"{output_dir}/used_prints", schema, "trade_number")
         self.loaded_files = FileLog(spark, f"{output_dir}/loaded_print_files")
 
     def load_new(self, landed_path: str) -> None:
@@ -150,17 +152,20 @@ class CurrentTrades:
             changed = prints.agg(latest.alias("latest"), F.count("*").alias("copies")).select("*", "latest.*")
             return stack([stored.join(touched, list(self.key), "left_anti"), changed])
 
-        self.used_prints.insert_missing(arrivals, ["row_id"])
+        self.used_prints.insert_missing(arrivals, ["trade_number", "row_id"])
         self.table.merge(distinct_dates(arrivals), revise, load_id)
 
 
 class ServedTrades:
-    """One row for each trade that the feed has served, as it was first served, under whichever filter."""
+    """One row for each trade that the feed has served, as it was first served, under whichever filter.
+
+    The table is its own index of trade numbers, so a stale page in a load doesn't make it read the whole day.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         cells = text_columns(*feed.PRINT_KEYS.values())
         schema = f"run_date date, trade_number bigint, page_id bigint, min_lot int, {cells}"
-        self.table = GrowingTable(spark, f"{output_dir}/served_trades", schema)
+        self.table = KeyedTable(spark, f"{output_dir}/served_trades", schema, "trade_number")
         self.progress = Ledger(spark, f"{output_dir}/loaded_pages", "last_page_id bigint")
 
     def load_new(self, pages: DataFrame) -> None:

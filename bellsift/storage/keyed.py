@@ -1,4 +1,4 @@
-"""Private tables of a streaming job, in which a batch looks up its own keys without reading its whole day.
+"""Tables in which a micro-batch or a load looks up its own keys without reading its whole day.
 
 Files are sorted by the key and have small pages, so Parquet's statistics and page index lead to the one
 page that may hold a key. Late rows give every batch's file a wide range of keys, which statistics can't
@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from bellsift.functions import any_of
+from bellsift.functions import ColumnOrName
+from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.frames import stack
 from bellsift.operators.ranking import with_previous
 from bellsift.runtime.workspace import materialize
-from bellsift.storage.tables import GrowingTable
+from bellsift.storage.tables import GrowingTable, date_folder
 
-# A scan is told so many stretches of keys. With more, the closest are joined: that reads more rows and loses none.
+# A scan is told so many stretches of keys, as it tests each row that it decodes against them all. A larger
+# table gets more scans. Beyond those, the closest stretches are joined: that reads more rows and loses none.
 STRETCHES = 256
+BYTES_PER_SCAN = 2 << 20
+MOST_SCANS = 32
 PAGE_ROWS = 512
 ROW_GROUP_ROWS = 1 << 16
 
@@ -59,12 +63,29 @@ class KeyedTable(GrowingTable):
 
     def probe(self, rows: DataFrame, dates: Collection[date], batch_id: int) -> DataFrame:
         """The earlier rows that have the date and the key of one of these rows. A null key matches nothing."""
-        earlier, column = self.read_earlier(dates, batch_id), F.col(self._sort_key)
-        stretches = key_stretches(rows.select(self._sort_value), STRETCHES) if self.held(dates) else []
+        near = self._in_stretches(self.read_earlier(dates, batch_id), rows, dates)
+        return near.join(rows, ["run_date", self.key], "left_semi")
+
+    def _near(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
+        if not isinstance(column, str) or column != self.key:
+            return super()._near(rows, column)
+        stored = self.read(dates := distinct_dates(rows))
+        return stack([self._in_stretches(stored, rows, dates), stored.where(F.isnull(self._sort_key))])
+
+    def _in_stretches(self, stored: DataFrame, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        """The stored rows of these dates whose keys lie in the stretches that cover the keys of `rows`."""
+        size, name = sum(self._folder.size(date_folder(day)) for day in dates), f"`{self._sort_key}`"
+        most = STRETCHES * min(1 + size // BYTES_PER_SCAN, MOST_SCANS)
+        stretches = key_stretches(rows.select(self._sort_value), most) if size else []
         # Bloom filters only answer for single keys, and a range beside those would make them admit every file.
-        lone_keys = any_of([column == low for low, high in stretches if low == high])
-        ranges = any_of([column.between(low, high) for low, high in stretches if low < high])
-        return stack(map(earlier.where, (lone_keys, ranges))).join(rows, ["run_date", self.key], "left_semi")
+        lone_keys = [f"{name} = {low}L" for low, high in stretches if low == high]
+        ranges = [f"{name} >= {low}L AND {name} <= {high}L" for low, high in stretches if low < high]
+        scans = (
+            stored.where(" OR ".join(tests[start : start + STRETCHES]))
+            for tests in (lone_keys, ranges)
+            for start in range(0, len(tests), STRETCHES)
+        )
+        return stack([stored.limit(0), *scans])
 
     def admit(self, rows: DataFrame, dates: Collection[date], batch_id: int) -> DataFrame:
         """Those rows whose key no earlier batch has brought for their date. From now on their keys are known too.

@@ -97,15 +97,18 @@ class _Table(ABC):
         Each date's range of the first key column reaches the scan, which skips the files outside it. If
         the rows are few, Spark sends their keys to that scan, and no other stored row is shuffled.
         """
-        lead = as_column(key[0])
+        near, identity = self._near(rows, key[0]), F.struct("run_date", *key)
+        return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
+
+    def _near(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
+        """The stored rows that a scan can't tell from those with the date and this column of one of these rows."""
+        lead = as_column(column)
         ranges = rows.groupBy("run_date").agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).collect()
         in_range = [
             (F.col("run_date") == day) & (lead.between(lowest, highest) | (lead.isNull() & has_null))
             for day, lowest, highest, has_null in ranges
         ]
-        near = self.read([day for day, *_ in ranges]).where(any_of(in_range))
-        identity = F.struct("run_date", *key)
-        return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
+        return self.read([day for day, *_ in ranges]).where(any_of(in_range))
 
     def _write(self, rows: DataFrame, **subfolders: Column | int | str) -> None:
         folders = ["run_date", *subfolders]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from bellsift.jobs.loads import CurrentTrades, ServedTrades
 from bellsift.runtime.session import with_settings
 from bellsift.sources.tables import read_table_at
 from bellsift.storage import keyed
@@ -17,7 +18,7 @@ from bellsift.streaming.ingest import PrintDedup
 from bellsift.streaming.intraday import BuyBursts, WatchlistAlerts
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 from tests.support.compare import data_files, table_of, tuples
-from tests.support.made_up import DAY, NEGOTIATED, at, day, write_table
+from tests.support.made_up import DAY, NEGOTIATED, at, day, feed_body, write_table
 from tests.support.scans import counting_scans, rows_scanned
 
 LEADERS = [{"code": f"BUSY{number}", "lot": "900,000", "trade_action": "sell"} for number in range(15)] * 20
@@ -102,6 +103,40 @@ def test_more_scattered_keys_than_a_scan_is_told_are_all_found(spark, index, mon
         assert tuples(admitted, "number") == [(None,), *zip(sorted(second - first))]
 
 
+def test_a_large_index_reads_a_page_for_each_scattered_key_in_several_scans(spark, index, monkeypatch):
+    monkeypatch.setattr(keyed, "STRETCHES", 8)
+    index.append_batch(spark.range(200_000).select(F.lit(DAY).alias("run_date"), F.col("id").alias("number")), 0)
+    repeats, read = range(7, 200_000, 5000), {}
+    for scan_bytes in (1 << 30, 1 << 16):
+        monkeypatch.setattr(keyed, "BYTES_PER_SCAN", scan_bytes)
+        found = index.probe(numbers(spark, repeats), [DAY], 1)
+        read[scan_bytes] = rows_scanned(found, index.path)
+        assert tuples(found, "number") == list(zip(repeats))
+    assert read[1 << 16] <= len(repeats) * keyed.PAGE_ROWS < 150_000 < read[1 << 30]
+
+
+@pytest.mark.parametrize("kind, one, other", [("bigint", -(2**63), 2**63 - 1), ("string", "A", "")])
+def test_an_index_takes_in_only_missing_keys_and_null_once(spark, output_dir, kind, one, other):
+    schema = f"run_date date, name {kind}, load int"
+    table = KeyedTable(spark, output_dir, schema, "name")
+    for load, names in enumerate([(None, one), (None, one, other)]):
+        table.insert_missing(table_of(spark, schema, [(DAY, name, load) for name in names]), ["name"])
+    assert tuples(table.read(), "load", "name") == [(0, None), (0, one), (1, other)]
+
+
+def test_a_load_with_one_old_trade_reads_a_page_of_the_stored_ones(spark, frame, output_dir):
+    served, current = ServedTrades(spark, output_dir), CurrentTrades(spark, output_dir)
+    for load, trades in enumerate([range(10_000), [7, *range(10_000, 10_100)]]):
+        prints = [{"trade_number": number, "row_id": 20_000 * load + number} for number in trades]
+        with counting_scans(served.table.path) as served_read:
+            served.load_new(frame("feed_pages", [{"page_id": load, "body": feed_body(*prints)}]))
+        with counting_scans(current.used_prints.path) as prints_read:
+            current.upsert(frame("trade_prints", prints))
+    assert 0 < sum(served_read) <= keyed.PAGE_ROWS and 0 < sum(prints_read) <= 3 * keyed.PAGE_ROWS
+    assert served.table.read().count() == 10_100
+    assert tuples(current.table.read().groupBy("copies").count()) == [(1, 10_099), (2, 1)]
+
+
 def test_keys_are_cut_at_their_widest_gaps(cluster_spark):
     keys = numbers(cluster_spark, [1, 2, 3, 3, 5, 70, 1000, 1001, None]).select("number")
     assert key_stretches(keys, 3) == [(1, 5), (70, 70), (1000, 1001)]
