@@ -30,11 +30,13 @@ from bellsift.storage.published import TARGET_FILE_BYTES
 from bellsift.streaming.base import StreamJob
 from bellsift.streaming.ingest import FeedIngest, PrintDedup, PrintIngest
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
+from bellsift.streaming.relay import FeedRelay
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 
 LOADS = ("quote-rows", "quote-pages", "grid-rows", "grid-pages", "served-trades", "current-trades")
 STREAMS = {
     "feed-ingest": FeedIngest,
+    "feed-relay": FeedRelay,
     "print-ingest": PrintIngest,
     "print-dedup": PrintDedup,
     "symbol-totals": SymbolTotals,
@@ -183,8 +185,8 @@ def stream(options: argparse.Namespace) -> None:
     """Follow a folder of landing Parquet files or saved responses, and keep a streaming job's tables current."""
     if (STREAMS[options.job] is WatchlistAlerts) != bool(options.grid_rows):
         raise SystemExit("--grid-rows goes with the watchlist-alerts job, and only with that")
-    if options.responses and (STREAMS[options.job] is not FeedIngest or options.max_files):
-        raise SystemExit("--responses goes only with the feed-ingest job, and without --max-files")
+    if options.responses and (STREAMS[options.job].source != "feed_pages" or options.max_files):
+        raise SystemExit("--responses goes only with feed-ingest and feed-relay, and without --max-files")
     job = _stream_job(options.job, options.output, options.grid_rows)
     if options.responses:
         job.follow(feed_stream(job.spark, options.responses), options.interval).awaitTermination()

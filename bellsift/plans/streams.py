@@ -10,6 +10,7 @@ from bellsift.sources.tables import read_table
 from bellsift.streaming.base import StreamJob
 from bellsift.streaming.ingest import FeedIngest, PrintDedup
 from bellsift.streaming.intraday import BuyBursts, IntradayBars, WatchlistAlerts
+from bellsift.streaming.relay import FeedRelay
 from bellsift.streaming.screens import AccumulationLists, NonregScreen, SymbolTotals, TradeShortlist
 
 
@@ -25,6 +26,11 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _replayed(FeedIngest, spark, data_dir, output_dir)
 
 
+def stream_feed_relay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The live table of prints that results from landing each trade of the feed's pages once, with its times."""
+    return _replayed(FeedRelay, spark, data_dir, output_dir).drop("row_id")
+
+
 def stream_print_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The prints that pass when each trade is let through once, even if it is delivered again days later."""
     return _replayed(PrintDedup, spark, data_dir, output_dir)

@@ -9,6 +9,14 @@ STREAM_FEED_INGEST = f"""
 SELECT page_id, row_no, run_date, trade_number, symbol, price, lot, is_buy
 FROM ({typed(f"({FEED_PRINTS})")}) WHERE price IS NOT NULL AND lot IS NOT NULL"""
 
+STREAM_FEED_RELAY = f"""
+SELECT run_date, trade_number, code, trade_action, price_change, price, lot,
+       make_timestamp(epoch_us(fetched_at)) AS received_at,
+       CASE WHEN regexp_full_match(record ->> 'time', '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+            THEN run_date + TRY_CAST(record ->> 'time' AS TIME) - INTERVAL 7 HOUR END AS traded_at
+FROM ({FEED_PRINTS}) JOIN (SELECT page_id, fetched_at FROM feed_pages) USING (page_id)
+QUALIFY trade_number IS NULL OR row_number() OVER (PARTITION BY run_date, trade_number ORDER BY page_id, row_no) = 1"""
+
 STREAM_PRINT_DEDUP = """
 SELECT row_id, run_date, trade_number, code, trade_action, price, lot FROM trade_prints
 QUALIFY trade_number IS NULL OR row_id = min(row_id) OVER (PARTITION BY run_date, trade_number)"""

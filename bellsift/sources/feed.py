@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellsift.functions.dates import MARKET_UTC_OFFSET, in_micros
 from bellsift.functions.text import render
 from bellsift.operators.frames import compute_once
 from bellsift.operators.joins import lookup
@@ -16,6 +17,7 @@ PRINT_KEYS = {"code": "code", "action": "trade_action", "change": "price_change"
 
 # The trade number is read as text, so that an odd one costs that number and not its whole page.
 PRINT_TYPE = f"struct<trade_number: string, {', '.join(f'{key}: string' for key in PRINT_KEYS)}>"
+TIMED_PRINT_TYPE = f"{PRINT_TYPE.removesuffix('>')}, time: string>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -80,6 +82,18 @@ def page_prints(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
+def timed_prints(parsed: DataFrame) -> DataFrame:
+    """`page_prints` of pages that were parsed as `TIMED_PRINT_TYPE`, with `received_at` and `traded_at`.
+
+    The feed gives a time of day on the market's clock. Anything but a proper `HH:mm:ss` is no trade time.
+    """
+    rows = page_prints(parsed, "fetched_at", "record.time").withColumnRenamed("fetched_at", "received_at")
+    is_time = F.col("time").rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    as_if_utc = F.concat(F.col("run_date").cast("string"), F.lit("T"), "time", F.lit("Z")).try_cast("timestamp")
+    traded_at = F.timestamp_micros(F.unix_micros(as_if_utc) - in_micros(MARKET_UTC_OFFSET))
+    return rows.withColumn("traded_at", F.when(is_time, traded_at)).drop("time")
+
+
 def rejected_pages(parsed: DataFrame) -> DataFrame:
     """The pages that can't be read, as quarantine rows with their HTTP status."""
     unreadable = parsed.where(~F.col("verdict").isin(*READABLE_VERDICTS))
