@@ -144,16 +144,20 @@ class CurrentTrades:
         """Merge a load. Loads may overlap and come in any order; one whose id was applied is passed over."""
         numbered = valid_prints(raw_prints).where(F.col("trade_number").isNotNull())
         arrivals = materialize(numbered.select(*self.used_prints.schema.names))
+        dates = distinct_dates(arrivals)
+        touched = arrivals.where(F.col("run_date").isin(self.used_prints.held(dates))).select(*self.key).distinct()
+        earlier = materialize(self.used_prints.read_matching(touched, ["trade_number"]))
 
         def revise(stored: DataFrame) -> DataFrame:
             latest = F.max_by(F.struct("row_id", "symbol", "price", "lot", "is_buy"), "row_id")
-            touched = arrivals.select(*self.key).distinct()
-            prints = self.used_prints.read_matching(touched, ["trade_number"]).groupBy(*self.key)
+            fresh = lookup(arrivals, earlier, ["row_id", *self.key], "left_anti")
+            prints = stack([earlier, fresh]).groupBy(*self.key)
             changed = prints.agg(latest.alias("latest"), F.count("*").alias("copies")).select("*", "latest.*")
-            return stack([stored.join(touched, list(self.key), "left_anti"), changed])
+            return stack([stored.join(earlier.select(*self.key).distinct(), list(self.key), "left_anti"), changed])
 
-        self.used_prints.insert_missing(arrivals, ["trade_number", "row_id"])
-        self.table.merge(distinct_dates(arrivals), revise, load_id)
+        # The prints go in first, so every stored trade has earlier prints, wherever a run has stopped.
+        self.used_prints.insert_missing(arrivals, ["trade_number", "row_id"], found=earlier)
+        self.table.merge(dates, revise, load_id)
 
 
 class ServedTrades:

@@ -7,6 +7,7 @@ rule out. Parquet's Bloom filters do.
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,16 @@ from bellsift.operators.ranking import with_previous
 from bellsift.runtime.workspace import materialize
 from bellsift.storage.tables import GrowingTable, date_folder
 
-# A scan is told so many stretches of keys, as it tests each row that it decodes against them all. A larger
+# A scan is told so many stretches of keys, as it tests each row group and page against them all. A larger
 # table gets more scans. Beyond those, the closest stretches are joined: that reads more rows and loses none.
 STRETCHES = 256
 BYTES_PER_SCAN = 2 << 20
 MOST_SCANS = 32
+# Where a large load has a row for so many stored bytes, reading them costs less than sorting its keys.
+DENSE_BYTES_PER_ROW = 128
 PAGE_ROWS = 512
 ROW_GROUP_ROWS = 1 << 16
+_TESTS_IN_A_ROW = 8
 
 
 class KeyedTable(GrowingTable):
@@ -64,7 +68,7 @@ class KeyedTable(GrowingTable):
     def probe(self, rows: DataFrame, dates: Collection[date], batch_id: int) -> DataFrame:
         """The earlier rows that have the date and the key of one of these rows. A null key matches nothing."""
         near = self._in_stretches(self.read_earlier(dates, batch_id), rows, dates)
-        return near.join(rows, ["run_date", self.key], "left_semi")
+        return self._matching(near, rows.where(F.col(self.key).isNotNull()), [self.key])
 
     def _near(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
         if not isinstance(column, str) or column != self.key:
@@ -73,19 +77,41 @@ class KeyedTable(GrowingTable):
         return stack([self._in_stretches(stored, rows, dates), stored.where(F.isnull(self._sort_key))])
 
     def _in_stretches(self, stored: DataFrame, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        """The stored rows of these dates whose keys lie in the stretches that cover the keys of `rows`."""
-        size, name = sum(self._folder.size(date_folder(day)) for day in dates), f"`{self._sort_key}`"
+        """The stored rows of these dates whose keys lie in the stretches that cover the keys of `rows`.
+
+        The dates that `rows` fill densely are read as one stretch, which costs a few stored rows for each of theirs.
+        """
+        sizes = {day: size for day in dates if (size := self._folder.size(date_folder(day)))}
+        spans = rows.groupBy("run_date").agg(F.count("*"), F.min(self._sort_value), F.max(self._sort_value)).dropna()
+        dense, sparse = {}, {}
+        for day, count, low, high in spans.where(F.col("run_date").isin(*sizes)).collect() if sizes else ():
+            if count > max(STRETCHES * MOST_SCANS, sizes[day] // DENSE_BYTES_PER_ROW):
+                dense[day] = (low, high)
+            else:
+                sparse[day] = sizes[day]
+
+        scans = [stored.limit(0)]
+        if dense:
+            lows, highs = zip(*dense.values())
+            in_span = F.col(self._sort_key).between(min(lows), max(highs))
+            scans.append(stored.where(F.col("run_date").isin(*dense) & in_span))
+        if sparse:
+            on_dates = F.col("run_date").isin(*sparse)
+            scans += self._scans(stored.where(on_dates), rows.where(on_dates), sum(sparse.values()))
+        return stack(scans)
+
+    def _scans(self, stored: DataFrame, rows: DataFrame, size: int) -> list[DataFrame]:
+        """Scans of so many stored bytes that skip the gaps between the keys of `rows`. No row is in two of them."""
         most = STRETCHES * min(1 + size // BYTES_PER_SCAN, MOST_SCANS)
-        stretches = key_stretches(rows.select(self._sort_value), most) if size else []
+        stretches = join_close_stretches(key_stretches(rows.select(self._sort_value), most), STRETCHES)
         # Bloom filters only answer for single keys, and a range beside those would make them admit every file.
-        lone_keys = [f"{name} = {low}L" for low, high in stretches if low == high]
-        ranges = [f"{name} >= {low}L AND {name} <= {high}L" for low, high in stretches if low < high]
-        scans = (
-            stored.where(" OR ".join(tests[start : start + STRETCHES]))
-            for tests in (lone_keys, ranges)
-            for start in range(0, len(tests), STRETCHES)
-        )
-        return stack([stored.limit(0), *scans])
+        lone_keys = [(low, high) for low, high in stretches if low == high]
+        ranges = [(low, high) for low, high in stretches if low < high]
+        return [
+            stored.where(_in_any(f"`{self._sort_key}`", alike[start : start + STRETCHES]))
+            for alike in (lone_keys, ranges)
+            for start in range(0, len(alike), STRETCHES)
+        ]
 
     def admit(self, rows: DataFrame, dates: Collection[date], batch_id: int) -> DataFrame:
         """Those rows whose key no earlier batch has brought for their date. From now on their keys are known too.
@@ -105,3 +131,28 @@ def key_stretches(keys: DataFrame, most: int) -> list[tuple[int, int]]:
     ends = keys.toDF("key").agg(F.max("key"), F.min("key")).dropna()
     found = ends.union(widest).collect()
     return list(zip(sorted(low for _, low in found), sorted(high for high, _ in found)))
+
+
+def join_close_stretches(stretches: Sequence[tuple[int, int]], fewest: int) -> list[tuple[int, int]]:
+    """Close the narrowest gaps between ascending ranges while that no more than doubles what they cover.
+
+    Such gaps save too little to be worth further scans. No gap is closed once `fewest` ranges are left.
+    """
+    if len(stretches) <= fewest:
+        return list(stretches)
+    gaps = sorted((above - below - 1, below, above) for (_, below), (above, _) in pairwise(stretches))
+    covered = sum(high - low + 1 for low, high in stretches)
+    closed = sum(added <= covered for added in accumulate(width for width, *_ in gaps[: len(stretches) - fewest]))
+    ends = sorted([stretches[0][0], stretches[-1][1], *(end for _, *gap in gaps[closed:] for end in gap)])
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _in_any(name: str, stretches: Sequence[tuple[int, int]]) -> str:
+    """SQL for whether a column lies in one of these ascending ranges. It halves them, so a row meets only a few."""
+    if len(stretches) <= _TESTS_IN_A_ROW:
+        return " OR ".join(
+            f"{name} = {low}L" if low == high else f"{name} >= {low}L AND {name} <= {high}L" for low, high in stretches
+        )
+    half = len(stretches) // 2
+    lower, upper, middle = _in_any(name, stretches[:half]), _in_any(name, stretches[half:]), stretches[half][0]
+    return f"{name} < {middle}L AND ({lower}) OR {name} >= {middle}L AND ({upper})"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellsift.functions import ColumnOrName, any_of, as_column
+from bellsift.operators.frames import compute_once
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.sizing import cluster_for_write
 
@@ -97,8 +98,15 @@ class _Table(ABC):
         Each date's range of the first key column reaches the scan, which skips the files outside it. If
         the rows are few, Spark sends their keys to that scan, and no other stored row is shuffled.
         """
-        near, identity = self._near(rows, key[0]), F.struct("run_date", *key)
-        return near.join(rows.select(identity.alias("_wanted")), identity == F.col("_wanted"), "left_semi")
+        return self._matching(self._near(rows, key[0]), rows, key)
+
+    @staticmethod
+    def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[ColumnOrName]) -> DataFrame:
+        """Those stored rows that have the date and key of one of `rows`, in one join however many scans read them."""
+        identity = F.struct("run_date", *key)
+        # On a plain key, the optimizer would copy the join, with all of `rows`, into each scan of a union.
+        held, wanted = compute_once(stored, _held=identity), rows.select(identity.alias("_wanted"))
+        return held.join(wanted, F.col("_held") == F.col("_wanted"), "left_semi").drop("_held")
 
     def _near(self, rows: DataFrame, column: ColumnOrName) -> DataFrame:
         """The stored rows that a scan can't tell from those with the date and this column of one of these rows."""
@@ -197,13 +205,14 @@ class GrowingTable(_Table):
         """Add the rows of a batch. Given again under the same id, a batch takes the place of its first copy."""
         self._write(rows, batch_id=batch_id)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[ColumnOrName]) -> None:
+    def insert_missing(self, rows: DataFrame, key: Sequence[ColumnOrName], found: DataFrame | None = None) -> None:
         """Add the rows whose key their date doesn't hold yet, and change no stored row.
 
-        The rows must differ in their keys; null equals null.
+        The rows must differ in their keys; null equals null. A caller that has already read the stored rows
+        with these keys, among others or alone, saves the lookup by giving them as `found`.
         """
         identity = F.struct("run_date", *key)
-        known = self.read_matching(rows, key).select(identity.alias("known"))
+        known = (self.read_matching(rows, key) if found is None else found).select(identity.alias("known"))
         self.append_batch(rows.join(known, identity == F.col("known"), "left_anti"), str(uuid.uuid4()))
 
     def compact(self, dates: Collection[date], next_batch_id: int | str) -> None:

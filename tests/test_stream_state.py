@@ -115,6 +115,52 @@ def test_a_large_index_reads_a_page_for_each_scattered_key_in_several_scans(spar
     assert read[1 << 16] <= len(repeats) * keyed.PAGE_ROWS < 150_000 < read[1 << 30]
 
 
+def spaced(spark, *bounds, date=DAY):
+    return spark.range(*bounds).select(F.lit(date).alias("run_date"), F.col("id").alias("number"))
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_lookup_joins_its_keys_once_however_many_scans_it_takes(spark, index, monkeypatch):
+    monkeypatch.setattr(keyed, "STRETCHES", 20)
+    monkeypatch.setattr(keyed, "BYTES_PER_SCAN", 1)
+    index.append_batch(spaced(spark, 100_000), 0)
+    repeats = spaced(spark, 7, 100_000, 2000)
+    for found in (index.probe(repeats, [DAY], 1), index.read_matching(repeats, ["number"])):
+        assert plan_of(found).count("parquet") >= 3 and plan_of(found).count("Join ") == 1
+        assert rows_scanned(found, index.path) <= 50 * keyed.PAGE_ROWS
+        assert tuples(found, "number") == list(zip(range(7, 100_000, 2000)))
+
+
+def test_a_dense_load_reads_its_date_in_one_scan_and_a_page_for_a_late_key(spark, index, monkeypatch):
+    monkeypatch.setattr(keyed, "BYTES_PER_SCAN", 1)
+    index.append_batch(spaced(spark, 0, 60_000, 2).union(spaced(spark, 30_000, date=day(-1))), 0)
+    load = spaced(spark, 0, 60_000, 3).union(spaced(spark, 7, 8, date=day(-1)))
+    found = index.probe(load, [day(-1), DAY], 1)
+    assert plan_of(found).count("parquet") == 2 and rows_scanned(found, index.path) <= 30_000 + keyed.PAGE_ROWS
+    assert tuples(found, "run_date", "number") == [(day(-1), 7), *((DAY, number) for number in range(0, 60_000, 6))]
+
+
+def test_only_gaps_that_save_little_are_closed():
+    stretches = [(0, 0), (1000, 1100), (1110, 1200), (1205, 1300)]
+    assert keyed.join_close_stretches(stretches, 1) == [(0, 0), (1000, 1300)]
+    assert keyed.join_close_stretches(stretches, 3) == [(0, 0), (1000, 1100), (1110, 1300)]
+    assert keyed.join_close_stretches(stretches, 4) == stretches and keyed.join_close_stretches([], 1) == []
+
+
+def test_a_load_of_prints_looks_up_its_trades_once_and_does_not_read_itself_back(spark, frame, output_dir):
+    current = CurrentTrades(spark, output_dir)
+    for load, trades in enumerate([range(2000), [7, *range(2000, 4000)]]):
+        prints = [{"trade_number": number, "row_id": 4000 * load + number} for number in trades]
+        with counting_scans(current.used_prints.path) as read:
+            current.upsert(frame("trade_prints", prints))
+    assert 0 < sum(read) <= keyed.PAGE_ROWS
+    assert tuples(current.table.read().where("copies <> 1"), "trade_number", "row_id", "copies") == [(7, 4007, 2)]
+    assert current.table.read().count() == 4000
+
+
 @pytest.mark.parametrize("kind, one, other", [("bigint", -(2**63), 2**63 - 1), ("string", "A", "")])
 def test_an_index_takes_in_only_missing_keys_and_null_once(spark, output_dir, kind, one, other):
     schema = f"run_date date, name {kind}, load int"
