@@ -169,11 +169,8 @@ def named_report_tracker(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish the five reports and the quotes as named tables; from those, how each pick has done since."""
     history, folder = History(spark, data_dir).with_stored_quotes(), output_folder(spark, output_dir, "catalog")
     database = f"reports_{sha256(folder.encode()).hexdigest()[:12]}"
-    catalog, shortlists = side_by_side(
-        spark,
-        lambda: ReportCatalog(spark, folder, database, buckets_for(history.quotes)),
-        lambda: materialize(history.shortlists()),
-    )
+    shortlists = materialize(history.shortlists())
+    catalog = ReportCatalog(spark, folder, database, buckets_for(history.quotes, shortlists))
     dated = shortlists.join(shortlists.groupBy("report").agg(F.max("run_date").alias("newest")), "report")
     side_by_side(
         spark,

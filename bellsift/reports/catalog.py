@@ -12,7 +12,6 @@ from bellsift.analytics.returns import track_picks
 from bellsift.operators.frames import stack
 from bellsift.runtime.folders import Folder
 from bellsift.runtime.session import side_by_side
-from bellsift.runtime.sizing import source_bytes
 from bellsift.screens import accumulation, nonreg, trades
 from bellsift.sources.quotes import LOTS, MEASURES
 from bellsift.sources.sheets import TAB_REPORTS
@@ -24,7 +23,7 @@ QUOTES = "Quotes"
 MODES = ("read", "append", "overwrite")
 REPORT_NAMES = {report: name for name, report in TAB_REPORTS.items()}
 
-_BUCKET_BYTES = 1 << 30
+_BUCKET_ROWS = 500_000
 # Spark's own limit.
 _MOST_BUCKETS = 100_000
 _FIGURES = {
@@ -35,9 +34,13 @@ _FIGURES = {
 _QUOTE_COLUMNS = ["row_id bigint", *(f"{n} bigint" for n in MEASURES.values()), *(f"{n} double" for n in LOTS)]
 
 
-def buckets_for(quotes: DataFrame) -> int:
-    """So many buckets that one task can take a bucket's share of the files behind these quotes."""
-    return min(max(2, math.ceil(source_bytes(quotes) / _BUCKET_BYTES)), _MOST_BUCKETS)
+def buckets_for(quotes: DataFrame, *reports: DataFrame) -> int:
+    """So many buckets that one task can sort a bucket's share of the largest of these tables in memory.
+
+    The rows are counted, as the size of compressed files says little about the memory that they take.
+    """
+    rows = max(table.count() for table in (quotes, *reports))
+    return min(max(2, math.ceil(rows / _BUCKET_ROWS)), _MOST_BUCKETS)
 
 
 class ReportCatalog:

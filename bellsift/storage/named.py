@@ -4,11 +4,13 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bellsift.operators.calendar import distinct_dates
 from bellsift.operators.frames import stack
 from bellsift.runtime.folders import Folder
+from bellsift.runtime.sizing import cluster_for_write
 from bellsift.runtime.workspace import materialize, scratch_scope
 from bellsift.storage.tables import no_rows, stored_dates
 
@@ -70,9 +72,10 @@ class NamedTable:
         self.replace(rows, stored_dates(self._folder))
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        """Partitioned as the buckets are, the rows give one file for each date and bucket."""
+        """The rows, brought together by date and bucket: each pair gets few files, and no task a bucket's history."""
         filled = stack([no_rows(self.spark, self.schema), rows])
-        return filled.select(*self.spark.table(self.name).columns).repartition(self.buckets, "symbol")
+        filed = filled.withColumn("_file", F.struct("run_date", F.pmod(F.hash("symbol"), F.lit(self.buckets))))
+        return cluster_for_write(filed, "_file").select(*self.spark.table(self.name).columns)
 
 
 def _literal(text: str) -> str:

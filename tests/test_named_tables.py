@@ -3,10 +3,12 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from bellsift.cli import main
 from bellsift.jobs.screeners import NonregScreener, Run
-from bellsift.reports.catalog import QUOTES, ReportCatalog
+from bellsift.reports.catalog import QUOTES, ReportCatalog, buckets_for
+from bellsift.runtime.workspace import materialize
 from tests.support.compare import data_files, table_of, tuples
 from tests.support.made_up import NEGOTIATED, day, exchange_cells, exchange_html, usable_details
 
@@ -75,6 +77,22 @@ def test_reopened_tables_join_without_a_shuffle(catalog, picks, output_dir):
     ]
 
 
+def test_buckets_follow_the_rows_of_the_largest_table_however_well_they_compress(spark):
+    few, many = spark.range(10), materialize(spark.range(3_000_000).select(F.lit(100).alias("close_price")))
+    assert buckets_for(few.limit(0)) == buckets_for(few) == 2
+    assert buckets_for(many) == buckets_for(few, many) == 6
+
+
+def test_more_tasks_than_buckets_share_a_history_and_write_one_file_for_each_date_and_bucket(cluster_spark, output_dir):
+    table = ReportCatalog(cluster_spark, output_dir, new_database(), buckets=2).table(QUOTES)
+    quotes = [(f"S{number}", day(offset)) for number in range(20) for offset in range(10)]
+    table.append(table_of(cluster_spark, "symbol string, run_date date", quotes))
+    files = data_files(table.path.removeprefix("file:"))
+    tasks = {file.name.split("-")[1] for file in files}
+    assert len(files) == 10 * table.buckets and len(tasks) > table.buckets
+    assert tuples(table.read(), "symbol", "run_date") == sorted(quotes)
+
+
 def test_a_screener_publishes_and_withdraws_its_picks(catalog, land, tmp_path):
     def screen(**cells):
         pages = [{"html": exchange_html([exchange_cells(**cells)])}]
